@@ -1,0 +1,2 @@
+-- uses: financials_pivot
+SELECT DISTINCT ON (ticker) ticker, fiscal_year, free_cash_flow FROM financials_pivot ORDER BY fiscal_year DESC
