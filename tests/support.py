@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickerhouse.runtime import small_frame
 from tickerhouse.sources.raw import SCHEMAS, without_nan
@@ -34,6 +40,22 @@ def raw_frame(spark: SparkSession, table: str, records: Sequence[Mapping]) -> Da
     return without_nan(small_frame(spark, records, SCHEMAS[table]))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
+    """Add a file of records to each named raw table in a folder."""
+    for name, records in tables.items():
+        dataset = folder / f"{name}.parquet"
+        dataset.mkdir(parents=True, exist_ok=True)
+        rows = pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+        pq.write_table(rows, dataset / f"{uuid.uuid4().hex}.parquet", write_statistics=False)
+    return str(folder)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -72,5 +94,6 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "the statement finds nothing to compare"
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))

@@ -7,12 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A feed time such as "Tue, 03 Mar 2026 23:30:00 -0500". The group leaves out the optional weekday.
-_FEED_TIME = (
-    r"(?i)^\s*(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?"
-    r"(\d\d? [a-z]{3} \d{4} \d\d:\d\d:\d\d (?:GMT|[+-]\d{4}))\s*\z"
-)
-_FEED_TIME_FORMAT = "d MMM yyyy HH:mm:ss [Z][O]"
+# A feed time such as "Tue, 03 Mar 2026 23:30:00 -0500", up to its zone. The weekday is optional.
+_FEED_CLOCK = r"(?i)^ *(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?\d\d? [a-z]{3} \d{4} \d\d:\d\d:\d\d "
+_FEED_TIME_FORMAT = "d MMM yyyy HH:mm:ss Z"
 
 # A statement header that opens with a date, such as "Dec 27, 2025 (Q4)".
 _HEADER_DATE = r"^\s*([A-Za-z]{3} \d\d?, \d{4})\s*(?:\(|\z)"
@@ -31,9 +28,13 @@ def to_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
 
 
-def feed_timestamp(text: Column | str) -> Column:
+def feed_timestamp(text: Column) -> Column:
     """Read an RFC 822 feed time as UTC; null for any other form and for times that do not exist."""
-    return to_utc(F.try_to_timestamp(F.regexp_extract(text, _FEED_TIME, 1), F.lit(_FEED_TIME_FORMAT)))
+    without_weekday = F.trim(F.substring_index(text, ",", -1))
+    with_offset = F.when(text.rlike(_FEED_CLOCK + r"[+-]\d{4} *\z"), without_weekday).when(
+        text.rlike(_FEED_CLOCK + r"GMT *\z"), F.regexp_replace(without_weekday, "(?i)GMT", "+0000")
+    )
+    return to_utc(F.try_to_timestamp(with_offset, F.lit(_FEED_TIME_FORMAT)))
 
 
 def period_year(header: Column | str) -> Column:
@@ -41,19 +42,17 @@ def period_year(header: Column | str) -> Column:
     return F.regexp_extract(header, r"\d{4}", 0).try_cast("int")
 
 
-def fiscal_year(header: Column) -> Column:
-    """The year a header ends with, else its first year: "FY 2024-2025" belongs to 2025."""
-    return F.when(header.rlike(r"\d{4}\z"), F.substring(header, -4, 4).cast("int")).otherwise(
-        period_year(header)
-    )
+def fiscal_year(header: Column, year: Column) -> Column:
+    """The year a header ends with, else its first ``year``: "FY 2024-2025" belongs to 2025."""
+    ending = F.substring(header, -4, 4)
+    return F.when(ending.rlike(r"\d{4}"), ending.cast("int")).otherwise(year)
 
 
-def period_end(header: Column) -> Column:
-    """The date a header opens with, else the last day of its fiscal year."""
+def period_end(header: Column, year: Column) -> Column:
+    """The date a header opens with, else the last day of its fiscal ``year``."""
     written = F.try_to_date(F.regexp_extract(header, _HEADER_DATE, 1), _HEADER_DATE_FORMAT)
-    year_end = F.make_date(fiscal_year(header), F.lit(12), F.lit(31))
     # The cheap test spares yearly headers a failing parse, which costs far more than a successful one.
-    return F.coalesce(F.when(header.contains(","), written), year_end)
+    return F.coalesce(F.when(header.contains(","), written), F.make_date(year, F.lit(12), F.lit(31)))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tickerhouse.functions.dates import fetch_date, time_literal
 from tickerhouse.lake.layout import Lake
 from tickerhouse.models import company, financials, news, prices
+from tickerhouse.operators.relational import latest_per_key
 
 
 def land_bars(lake: Lake, bars: DataFrame) -> None:
@@ -34,13 +35,12 @@ def land_snapshots(lake: Lake, info: DataFrame) -> None:
 
 def land_cells(lake: Lake, cells: DataFrame) -> None:
     """Replace each ticker, statement and year that a newer fetch covers; cells of the same fetch add up."""
-
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        together = stored.unionByName(new).dropDuplicates([*financials.LINE_KEY, "period_pos"])
-        return financials.of_newest_fetch(together)
-
     table = lake["financials"]
-    table.merge(cells.select(*table.columns), newest, on=financials.STATEMENT_YEAR)
+    table.merge(
+        latest_per_key(cells.select(*table.columns), table.keys),
+        lambda stored, new: financials.of_newest_fetch(stored.unionByName(new)).distinct(),
+        on=financials.STATEMENT_YEAR,
+    )
 
 
 def land_entries(lake: Lake, dated: DataFrame) -> None:
@@ -51,4 +51,4 @@ def land_entries(lake: Lake, dated: DataFrame) -> None:
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:
     """Set rejected rows aside. A row that is there already stays as it is, with its first stamp."""
     table = lake.quarantine(source)
-    table.insert_missing(rejected.dropDuplicates(list(table.keys)).withColumn("quarantined_at", time_literal(now)))
+    table.insert_missing(rejected.withColumn("quarantined_at", time_literal(now)).select(*table.columns).distinct())

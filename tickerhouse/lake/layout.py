@@ -12,9 +12,8 @@ from tickerhouse.models.company import SNAPSHOT_KEY
 from tickerhouse.models.financials import ITEM_KEY, LINE_KEY, STATEMENT_YEAR, YEAR_KEY
 from tickerhouse.models.news import ARTICLE_KEY, DAY_KEY
 from tickerhouse.models.prices import BAR_KEY
-from tickerhouse.operators.relational import union_all
 from tickerhouse.runtime import scratch_folder
-from tickerhouse.sources.listings import misplaced_files
+from tickerhouse.sources.listings import bronze_listing, misplaced_files
 from tickerhouse.sources.raw import FETCH_KEY
 from tickerhouse.sources.raw import SCHEMAS as RAW
 
@@ -30,6 +29,7 @@ _LAYERS: dict[str, dict[str, _Definition]] = {
     },
     "silver": {
         "stg_stock_prices": (schemas.PRICES, BAR_KEY, by_month("trade_date")),
+        "stg_gated_prices": (schemas.FETCHED_PRICES, BAR_KEY, by_month("trade_date")),
         "stg_company_info": (schemas.SNAPSHOTS, SNAPSHOT_KEY, by_month("snapshot_date")),
         "stg_financials": (schemas.LINE_ITEMS, ITEM_KEY, by_value("fiscal_year")),
         "stg_news": (schemas.ARTICLES, ARTICLE_KEY, by_day("published_at", "publish_day")),
@@ -46,8 +46,6 @@ _LAYERS: dict[str, dict[str, _Definition]] = {
     "state": {
         "price_coverage": (schemas.PRICE_COVERAGE, ("ticker",), UNPARTITIONED),
         "fetch_state": (schemas.FETCH_STATE, ("ticker", "source"), UNPARTITIONED),
-        "runs": (schemas.RUNS, ("job", "started_at"), UNPARTITIONED),
-        "assertion_results": (schemas.ASSERTION_RESULTS, ("job", "started_at", "table_name"), UNPARTITIONED),
     },
 }
 BRONZE_DOMAINS = tuple(_LAYERS["bronze"])
@@ -61,7 +59,6 @@ _QUARANTINED = {
     "news": (RAW["news_entries"], (*FETCH_KEY, "item_pos")),
     "news_feeds": (RAW["news_feeds"], ("ticker", "feed_id")),
 }
-QUARANTINE_SOURCES = tuple(_QUARANTINED)
 
 
 class LayoutError(RuntimeError):
@@ -92,6 +89,10 @@ class Lake:
         """What ingestion decided about each fetch of one source."""
         return self._table(f"state/verdicts/{source}", schemas.VERDICTS[source], FETCH_KEY, by_month("fetched_at"))
 
+    def runs(self, job: str) -> Table:
+        """One row per finished run of a job, with its counts and the results of its assertions."""
+        return self._table(f"state/runs/{job}", schemas.RUNS, ("started_at",), UNPARTITIONED)
+
     def publish_views(self, names: tuple[str, ...] = BRONZE_DOMAINS, prefix: str = "bronze_") -> dict[str, str]:
         """Create or replace a temporary SQL view per table, as it is now. Returns the view names by table."""
         views = {name: prefix + name for name in names}
@@ -101,12 +102,8 @@ class Lake:
 
     def misplaced_files(self, *domains: str) -> DataFrame:
         """The data files in bronze folders that lack one of their table's folder keys."""
-        listings = [
-            self[domain].root.parquet_files().select(F.concat(F.lit(f"bronze/{domain}/"), "name").alias("path"))
-            for domain in domains
-        ]
         layouts = {domain: (LOAD, *self[domain].partitioning.keys) for domain in domains}
-        return misplaced_files(union_all(listings), layouts)
+        return misplaced_files(bronze_listing(self.spark, f"{self.folder}/bronze", domains), layouts)
 
     def audit(self, *domains: str) -> None:
         """Refuse to go on if a bronze folder holds misplaced files. A missing folder is a first load."""

@@ -61,9 +61,8 @@ VERDICTS = {
     "financials": _VERDICT.format("status string, reason string, statements_landed bigint, cells_landed bigint"),
     "news": _VERDICT.format("entries bigint, newest_day date, status string, reason string"),
 }
-ASSERTION_RESULTS = """
-    job string, started_at timestamp_ntz, table_name string, assertion string, column_name string,
-    severity string, failures bigint, status string"""
-RUNS = """
-    job string, started_at timestamp_ntz, fetched_from timestamp_ntz, fetched_until timestamp_ntz,
-    successful bigint, quarantined bigint, failed bigint, status string"""
+ASSERTION_REPORT = """
+    table_name string, assertion string, column_name string, severity string, failures bigint, status string"""
+RUNS = f"""
+    started_at timestamp_ntz, status string, fetched_from timestamp_ntz, last_fetched_at timestamp_ntz,
+    successful bigint, quarantined bigint, failed bigint, assertions array<struct<{ASSERTION_REPORT}>>"""

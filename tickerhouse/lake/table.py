@@ -7,14 +7,16 @@ wrong moment loses rows. Here every write is an ordinary Spark write into a new
 
 and then one small file under ``<table>/_commits`` names the folders that now make up the table. Until that
 file exists, readers see the table as it was. Nothing is ever deleted; ``superseded_folders`` tells a
-retention policy what it may remove. A table has one writer at a time.
+retention policy what it may remove.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import batched
 
@@ -31,6 +33,18 @@ LOAD = "load"
 _COMPACTED = "-compacted"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first; this write did not take effect."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """The folders that make up a table after a number of writes, with their sizes in bytes."""
+
+    number: int
+    folders: dict[str, int]
+
+
 def _load_of(folder: str) -> str:
     return folder.partition("/")[0]
 
@@ -39,8 +53,8 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:09d}.json"
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:09d}.json"
 
 
 def _distinct_names(rows: DataFrame, name: Column) -> set[str]:
@@ -51,6 +65,11 @@ def _distinct_names(rows: DataFrame, name: Column) -> set[str]:
 class Table:
     """A keyed table with a declared schema. It reads as empty until it is first written."""
 
+    # Up to this many folders and bytes, a merge rewrites them all without asking which it has to. That costs
+    # less than asking, and keeps frequent small loads from piling up small files.
+    few_folders = 12
+    few_bytes = 32 << 20
+
     def __init__(
         self,
         spark: SparkSession,
@@ -68,47 +87,42 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._rows(self.folders())
+        return self._rows(self.version().folders)
 
     def read_from(self, start: datetime | date | int | None) -> DataFrame:
         """The calendar partitions from the one holding ``start`` on; earlier folders are not even listed."""
-        if start is None:
-            return self.read()
-        first = calendar_position(str(start))
-        positions = {folder: calendar_position(_partition_of(folder)) for folder in self.folders()}
-        return self._rows([folder for folder, at in positions.items() if at >= first[: len(at)]])
+        first = () if start is None else calendar_position(str(start))
+        return self._rows([folder for folder, at in self._calendar().items() if at >= first[: len(at)]])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The partitions into which ``rows`` would fall."""
-        return self._rows(self._in_partitions_of(self.folders(), rows))
+        """The partitions into which ``rows`` would fall, or more."""
+        version = self.version()
+        return self._rows(self._in_partitions_of(rows, version))
 
     def newest(self) -> datetime | date | int | None:
         """The greatest value of the calendar column, found in the last partition; None if there is none."""
-        positions = {folder: calendar_position(_partition_of(folder)) for folder in self.folders()}
-        if not positions:
+        calendar = self._calendar()
+        if not calendar:
             return None
-        last = max(positions.values())
-        rows = self._rows([folder for folder, at in positions.items() if at == last])
+        last = max(calendar.values())
+        rows = self._rows([folder for folder, at in calendar.items() if at == last])
         return rows.agg(F.max(self.partitioning.column)).first()[0]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._commit(self.version(), self._write(rows))
+    def replace(self, rows: DataFrame, based_on: Version | None = None) -> None:
+        """Replace the whole table, provided that it is still at the version ``based_on``, if one is given."""
+        version = based_on or self.version()
+        self._write(rows, version, instead_of=version.folders)
 
     def append(self, rows: DataFrame, separate_by: Column | None = None) -> None:
         """Add rows without looking at the stored ones; as one load per value of ``separate_by``, if given."""
-        version, folders = self._snapshot()
-        self._commit(version, [*folders, *self._write(rows, separate_by=separate_by)])
+        self._write(rows, self.version(), separate_by=separate_by)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        version, folders = self._snapshot()
-        if not folders:
-            self._commit(version, self._write(rows))
-            return
-        with cached(rows):
-            stored = self._rows(self._in_partitions_of(folders, rows.select(*self.keys)))
-            self._commit(version, [*folders, *self._write(not_matching(rows, stored, self.keys))])
+        version = self.version()
+        with self._reusing(rows, version):
+            stored = self._rows(self._in_partitions_of(rows.select(*self.keys), version))
+            self._write(not_matching(rows, stored, self.keys), version)
 
     def merge(
         self,
@@ -121,101 +135,111 @@ class Table:
         Only the key columns of the partitions that ``rows`` fall into are read to find those folders, so a
         new ticker's long backfill rewrites nothing. ``on`` defaults to the table's key.
         """
-        version, folders = self._snapshot()
-        if not folders:
-            self._commit(version, self._write(combine(self._rows([]), rows)))
-            return
-        with cached(rows):
-            touched = self._holding(folders, rows.select(*(on or self.keys)).distinct())
-            written = self._write(combine(self._rows(touched), rows))
-        self._commit(version, [*(set(folders) - touched), *written])
+        version = self.version()
+        with self._reusing(rows, version):
+            touched = self._holding(rows.select(*(on or self.keys)), version)
+            self._write(combine(self._rows(touched), rows), version, instead_of=touched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows with distinct keys, replacing any stored row of the same key."""
-        self.merge(rows.select(*self.columns), lambda old, new: not_matching(old, new, self.keys).unionByName(new))
+        self.merge(self._declared(rows), lambda old, new: not_matching(old, new, self.keys).union(new))
 
     def keep_latest(self, rows: DataFrame, by: Sequence[str] = ("fetched_at",)) -> None:
         """Keep per key the row, stored or new, that is greatest in ``by``, whichever came first."""
-        self.merge(rows.select(*self.columns), lambda old, new: latest_per_key(old.unionByName(new), self.keys, by))
+        latest = latest_per_key(self._declared(rows), self.keys, by)
+        if self.version().folders:
+            self.merge(latest, lambda old, new: latest_per_key(old.union(new), self.keys, by))
+        else:
+            self.insert_missing(latest)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``groups`` in all its columns, and add ``rows``."""
         on = groups.columns
-        rows = rows.select(*self.columns)
-        self.merge(groups, lambda old, dropped: not_matching(old, dropped, on).unionByName(rows), on)
+        self.merge(groups, lambda old, dropped: not_matching(old, dropped, on).union(self._declared(rows)), on)
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None, partitions_per_step: int = 24) -> None:
         """Rewrite each partition loaded since its last compaction into few files, optionally through ``reduce``.
 
         Every step is committed on its own, so a stopped compaction resumes with the partitions left over.
         """
-        pending = {_partition_of(f) for f in self.folders() if not _load_of(f).endswith(_COMPACTED)}
-        for step in batched(sorted(pending, key=calendar_position), partitions_per_step):
-            version, folders = self._snapshot()
-            old = {folder for folder in folders if _partition_of(folder) in step}
-            rows = reduce(self._rows(old)) if reduce else self._rows(old)
-            self._commit(version, [*(set(folders) - old), *self._write(rows, suffix=_COMPACTED)])
+        loaded = [folder for folder in self.version().folders if not _load_of(folder).endswith(_COMPACTED)]
+        for step in batched(sorted(set(map(_partition_of, loaded)), key=calendar_position), partitions_per_step):
+            version = self.version()
+            old = {folder for folder in version.folders if _partition_of(folder) in step}
+            rows = self._rows(old)
+            self._write(reduce(rows) if reduce else rows, version, instead_of=old, suffix=_COMPACTED)
 
     def file_statistics(self, *measures: Column) -> DataFrame:
         """Per partition: the number of ``files`` and ``rows``, and any further aggregates."""
         counts = [F.count_distinct("_file").alias("files"), F.count("*").alias("rows")]
-        files = self._scan(self.folders()).withColumn("_file", F.col("_metadata.file_path"))
+        files = self._scan(self.version().folders).withColumn("_file", F.col("_metadata.file_path"))
         return files.withColumns(self.partitioning.values()).groupBy(*self.partitioning.keys).agg(*counts, *measures)
 
-    def version(self) -> int:
-        """The number of commits so far, found by a doubling search rather than by listing them."""
-        version, step = 0, 1
+    def version(self) -> Version:
+        """The current version, found by a doubling search so that the commits are never listed."""
+        number, step = 0, 1
         while step:
-            if self.root.exists(_commit_file(version + step)):
-                version, step = version + step, step * 2
+            if self.root.exists(_commit_file(number + step)):
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        return version
-
-    def folders(self) -> list[str]:
-        """The folders that make up the table, relative to its root."""
-        return self._snapshot()[1]
+        return Version(number, json.loads(self.root.read_text(_commit_file(number))) if number else {})
 
     def superseded_folders(self) -> list[str]:
-        """The folders that are no longer part of the table, or never were because their write stopped."""
-        return sorted(set(self._find_folders("*")) - set(self.folders()))
-
-    def _snapshot(self) -> tuple[int, list[str]]:
+        """The folders that later writes replaced or overtook; never those of a write still in progress."""
         version = self.version()
-        return version, json.loads(self.root.read_text(_commit_file(version))) if version else []
+        unused = set(self._find_folders("*")) - set(version.folders)
+        return sorted(folder for folder in unused if calendar_position(folder)[0] <= version.number)
 
-    def _commit(self, after_version: int, folders: Iterable[str]) -> None:
-        self.root.create_text(_commit_file(after_version + 1), json.dumps(sorted(folders), indent=0))
+    def _calendar(self) -> dict[str, tuple[int, ...]]:
+        return {folder: calendar_position(_partition_of(folder)) for folder in self.version().folders}
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root.path}/{folder}" for folder in sorted(folders)]
         reader = self.spark.read.schema(self.schema)
         if not paths:
-            return reader.parquet().where(F.lit(False))
+            return reader.parquet().where("false")
         return reader.option("basePath", self.root.path).parquet(*paths)
 
     def _rows(self, folders: Iterable[str]) -> DataFrame:
-        return self._scan(folders).selectExpr(*self.columns)
+        return self._declared(self._scan(folders))
+
+    def _are_few(self, folders: Collection[str], version: Version) -> bool:
+        return len(folders) <= self.few_folders and sum(map(version.folders.get, folders)) <= self.few_bytes
 
-    def _in_partitions_of(self, folders: list[str], rows: DataFrame) -> list[str]:
-        if not folders or self.partitioning.column not in rows.columns:
-            return folders
+    def _reusing(self, rows: DataFrame, version: Version):
+        """Cache rows that will be searched for before they are written."""
+        return nullcontext() if self._are_few(version.folders, version) else cached(rows)
+
+    def _in_partitions_of(self, rows: DataFrame, version: Version) -> set[str]:
+        if self._are_few(version.folders, version) or self.partitioning.column not in rows.columns:
+            return set(version.folders)
         partitions = _distinct_names(rows, folder_name(self.partitioning.values()))
-        return [folder for folder in folders if _partition_of(folder) in partitions]
+        return {folder for folder in version.folders if _partition_of(folder) in partitions}
 
-    def _holding(self, folders: list[str], keys: DataFrame) -> set[str]:
-        candidates = self._in_partitions_of(folders, keys)
-        if not candidates:
-            return set()
+    def _holding(self, keys: DataFrame, version: Version) -> set[str]:
+        candidates = self._in_partitions_of(keys, version)
+        if self._are_few(candidates, version):
+            return candidates
         name = folder_name({key: F.col(key) for key in (LOAD, *self.partitioning.keys)})
-        return _distinct_names(matching(self._scan(candidates), keys, keys.columns), name)
+        return _distinct_names(matching(self._scan(candidates), keys.distinct(), keys.columns), name)
 
     def _find_folders(self, load_pattern: str) -> list[str]:
         return self.root.glob("/".join([f"{LOAD}={load_pattern}", *(f"{key}=*" for key in self.partitioning.keys)]))
 
-    def _write(self, rows: DataFrame, separate_by: Column | None = None, suffix: str = "") -> list[str]:
-        """Write rows as a new load and return its folders. Rebalancing splits hot partitions over tasks."""
-        load = f"{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}{suffix}"
+    def _write(
+        self,
+        rows: DataFrame,
+        version: Version,
+        instead_of: Collection[str] = (),
+        separate_by: Column | None = None,
+        suffix: str = "",
+    ) -> None:
+        """Write rows as a new load and commit it. Rebalancing spreads a hot partition over several tasks."""
+        load = f"{version.number + 1:06d}-{uuid.uuid4().hex[:8]}{suffix}"
         target, folder_keys = f"{self.root.path}/{LOAD}={load}", self.partitioning.values()
         if separate_by is not None:
             target = self.root.path
@@ -228,4 +252,9 @@ class Table:
             .write.partitionBy(*folder_keys)
             .parquet(target, mode="append")
         )
-        return self._find_folders(load if separate_by is None else f"{load}-*")
+        folders = {folder: size for folder, size in version.folders.items() if folder not in instead_of}
+        folders |= {folder: self.root.size(folder) for folder in self._find_folders(f"{load}*")}
+        try:
+            self.root.create_text(_commit_file(version.number + 1), json.dumps(folders, indent=0, sort_keys=True))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(self.root.path) from error

@@ -8,6 +8,7 @@ widen their own tolerance, and a lively stock is not held to a quiet one's stand
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,33 +21,48 @@ _NEIGHBOURS = 5
 _MIN_BARS = 3
 # The standard deviation of a normal variable, in units of its median absolute value.
 _MEDIAN_TO_SIGMA = 1.4826
-# However steady a ticker has been, this much daily change in log price, or log volume, is ordinary.
-_LEAST_SIGMA = {"log_price": 0.005, "log_volume": 0.1}
-# However wild its few bars are, a ticker's tolerance grows no further than this.
-_GREATEST_SIGMA = {"log_price": 0.2, "log_volume": 1.5}
-_LEAST_PRICE_MOVE = math.log(1.3)
-_LEAST_VOLUME_MOVE = math.log(20)
 _UNIT_TOLERANCE = math.log10(1.3)
 
 
+class _Measure(NamedTuple):
+    """Bounds on a ticker's learned daily variation, and the smallest deviation worth reporting."""
+
+    least_sigma: float
+    greatest_sigma: float
+    least_move: float
+
+
+_MEASURES = {"log_price": _Measure(0.005, 0.2, math.log(1.3)), "log_volume": _Measure(0.1, 1.0, math.log(20))}
+
+
 def _median_of(name: str, first: int, last: int) -> Column:
-    """The lower median of a column over the bars from ``first`` to ``last`` rows away; null if too few."""
-    values = F.sort_array(F.collect_list(name).over(by_trade_date().rowsBetween(first, last)))
+    """The lower median of a measure over the bars from ``first`` to ``last`` rows away; null if too few."""
+    values = F.sort_array(F.array_compact(F.slice(f"{name}_around", _NEIGHBOURS + 1 + first, last - first + 1)))
     return F.when(F.size(values) >= _MIN_BARS, F.get(values, F.floor((F.size(values) - 1) / 2).cast("int")))
 
 
-def _with_usual_behaviour(bars: DataFrame) -> DataFrame:
-    """Add each measure's change since the bar before, its distance from the local median, and its sigma."""
-    steps = {f"{name}_step": F.col(name) - F.lag(name).over(by_trade_date()) for name in _LEAST_SIGMA}
-    offsets = {f"{name}_offset": F.col(name) - _median_of(name, -_NEIGHBOURS, _NEIGHBOURS) for name in _LEAST_SIGMA}
-    shift = _median_of("log_price", 0, _NEIGHBOURS - 1) - _median_of("log_price", -_NEIGHBOURS, -1)
+def _suspects(bars: DataFrame) -> DataFrame:
+    """The bars that differ much from any neighbour, with their distance from the local medians, and sigmas."""
+    reach = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
+    around = {f"{name}_around": F.array(*[F.lead(name, k).over(by_trade_date()) for k in reach]) for name in _MEASURES}
+    steps = {f"{name}_step": F.col(name) - F.lag(name).over(by_trade_date()) for name in _MEASURES}
 
-    def sigma(name: str) -> Column:
+    def sigma(name: str, measure: _Measure) -> Column:
         typical = F.median(F.abs(f"{name}_step")).over(Window.partitionBy("ticker")) * _MEDIAN_TO_SIGMA
-        return F.least(F.greatest(typical, F.lit(_LEAST_SIGMA[name])), F.lit(_GREATEST_SIGMA[name]))
+        return F.least(F.greatest(typical, F.lit(measure.least_sigma)), F.lit(measure.greatest_sigma))
 
-    sigmas = {f"{name}_sigma": sigma(name) for name in _LEAST_SIGMA}
-    return bars.withColumns(steps | offsets | {"log_price_shift": shift}).withColumns(sigmas)
+    varies = any_of(
+        F.array_max(f"{name}_around") - F.array_min(f"{name}_around") >= measure.least_move
+        for name, measure in _MEASURES.items()
+    )
+    offsets = {f"{name}_offset": F.col(name) - _median_of(name, -_NEIGHBOURS, _NEIGHBOURS) for name in _MEASURES}
+    shift = _median_of("log_price", 0, _NEIGHBOURS - 1) - _median_of("log_price", -_NEIGHBOURS, -1)
+    return (
+        bars.withColumns(around | steps)
+        .withColumns({f"{name}_sigma": sigma(name, measure) for name, measure in _MEASURES.items()})
+        .where(varies)
+        .withColumns(offsets | {"log_price_shift": shift})
+    )
 
 
 def _finding(kind: str, measure: str, observed: str, offset: Column) -> Column:
@@ -67,18 +83,18 @@ def find_anomalies(current_bars: DataFrame, sigmas: float = 8.0) -> DataFrame:
     """
     is_sound = ~any_of(rule.row_offends() for rule in declared_suites()["stock_prices"].rules)
     bars = adjust_for_splits(stage_bars(current_bars.withColumn("is_sound", is_sound))).where("is_sound")
-    bars = _with_usual_behaviour(
+    bars = _suspects(
         bars.withColumns({"log_price": F.ln("adj_close"), "log_volume": F.ln(F.col("volume") * F.col("split_factor"))})
     )
     offset, step, volume = F.col("log_price_offset"), F.col("log_price_step"), F.col("log_volume_offset")
 
-    def is_far(change: Column) -> Column:
-        return F.abs(change) >= F.greatest(sigmas * F.col("log_price_sigma"), F.lit(_LEAST_PRICE_MOVE))
+    def is_far(change: Column, measure: str = "log_price") -> Column:
+        return F.abs(change) >= F.greatest(sigmas * F.col(f"{measure}_sigma"), F.lit(_MEASURES[measure].least_move))
 
     decades = F.abs(offset) / math.log(10)
     is_power_of_ten = (F.rint(decades) >= 1) & (F.abs(decades - F.rint(decades)) <= _UNIT_TOLERANCE)
     lasts = is_far(F.col("log_price_shift")) & (step * F.col("log_price_shift") > 0)
-    is_heavy = volume >= F.greatest(sigmas * F.col("log_volume_sigma"), F.lit(_LEAST_VOLUME_MOVE))
+    is_heavy = (volume > 0) & is_far(volume, "log_volume")
     finding = (
         F.when(is_far(offset) & is_power_of_ten, _finding("wrong_unit", "log_price", "close_price", offset))
         .when(is_far(offset), _finding("price_spike", "log_price", "close_price", offset))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.models.financials import MEASURE_LABELS
+from tickerhouse.models.financials import MEASURE_LABELS, melt
 from tickerhouse.operators.graph import connected_components
 from tickerhouse.operators.relational import first_per_key, union_all
 from tickerhouse.runtime import materialize
@@ -37,11 +37,16 @@ def _words(wording: str) -> Column:
     return F.split(F.substring_index(wording, "|", -1), " ")
 
 
-def _renamings(cells: DataFrame) -> DataFrame:
-    """Pairs of wordings under which one company reported the same non-zero figures for the same periods."""
+def _renamings(lines: DataFrame, uses: DataFrame) -> DataFrame:
+    """Pairs of wordings, one dropped and one new, under which a company reported the same non-zero figures."""
+    statement = ["ticker", "statement"]
+    filed = uses.groupBy(*statement).agg(F.min("since").alias("first_filed"), F.max("until").alias("last_filed"))
+    passing = uses.join(filed, statement).where("since > first_filed OR until < last_filed")
     return (
-        cells.where(F.col("value") != 0)
-        .groupBy("ticker", "statement", "period", "value")
+        melt(lines)
+        .join(materialize(passing.select(*statement, "label", "wording"), "passing"), [*statement, "label"])
+        .where(F.col("value") != 0)
+        .groupBy(*statement, "period", "value")
         .agg(F.min("wording").alias("a"), F.max("wording").alias("b"))
         .where(F.col("a") != F.col("b"))
         .groupBy("ticker", "a", "b")
@@ -71,38 +76,52 @@ def _near_matches(wordings: DataFrame) -> DataFrame:
     )
 
 
-def _synonyms(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+def _synonyms(candidates: DataFrame, uses: DataFrame) -> DataFrame:
     """The candidate pairs that are substitutes: all renamings, and each wording's best near match."""
-    uses = cells.select("ticker", "fetched_at", "wording").distinct()
+
+    def uses_of(name: str) -> DataFrame:
+        return uses.select("ticker", "wording", "since", "until").toDF("ticker", name, f"{name}_since", f"{name}_until")
+
+    at_once = (F.col("a_since") <= F.col("b_until")) & (F.col("b_since") <= F.col("a_until"))
     substitutes = (
-        uses.withColumnRenamed("wording", "a")
+        uses_of("a")
         .join(candidates, "a")
-        .join(uses.toDF("ticker", "fetched_at", "b").withColumn("both", F.lit(1)), ["ticker", "fetched_at", "b"], "left")
+        .join(uses_of("b"), ["ticker", "b"], "left")
         .groupBy(*candidates.columns)
-        .agg((F.count("both") / F.count("*")).alias("side_by_side"))
+        .agg((F.count_if(at_once) / F.count("*")).alias("side_by_side"))
         .where(F.col("side_by_side") <= F.when(F.col("is_renaming"), 0).otherwise(_MAX_SIDE_BY_SIDE_SHARE))
-        .withColumn("rival_group", F.when(F.col("is_renaming"), F.col("b")))
+        .withColumn("renamed_to", F.when(F.col("is_renaming"), F.col("b")))
     )
-    return first_per_key(substitutes, ["a", "rival_group"], [F.desc("similarity"), F.asc("b")]).select("a", "b")
+    return first_per_key(substitutes, ["a", "renamed_to"], [F.desc("similarity"), F.asc("b")]).select("a", "b")
 
 
-def learn_mapping(cells: DataFrame) -> DataFrame:
-    """One row per statement and label of the melted cells, with the ``canonical_label`` of its line item.
+def _label_uses(lines: DataFrame) -> DataFrame:
+    """Per company and label: its wording and section, and the first and last fetch that had it."""
+    return (
+        lines.where(F.col("label").isNotNull())
+        .groupBy("ticker", "statement", "label")
+        .agg(F.min("section").alias("section"), F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+        .fillna("", ["section"])
+        .withColumn("wording", _wording())
+    )
+
+
+def learn_mapping(lines: DataFrame) -> DataFrame:
+    """One row per statement and label, with the ``canonical_label`` of its line item.
 
     That is the label the pivot looks for, if the item has one, and else the one most ``tickers`` use.
     ``match`` tells how the two relate: canonical, spelling (the same wording) or synonym.
     """
-    named = cells.where(F.col("label").isNotNull())
-    labels = named.groupBy("statement", "label").agg(
-        F.count_distinct("ticker").alias("tickers"), F.mode("section", deterministic=True).alias("section")
-    )
-    labels = materialize(labels.withColumn("wording", _wording()).fillna("", ["section"]), "labels")
-    worded = named.join(labels.select("statement", "label", "wording"), ["statement", "label"])
-    wordings = labels.groupBy("statement", "wording").agg(
-        F.sum("tickers").alias("users"), F.max_by("section", F.struct("tickers", "label")).alias("section")
+    uses = materialize(_label_uses(lines), "label-uses")
+    labels = uses.groupBy("statement", "label", "wording").agg(F.count("*").alias("tickers"))
+    wordings = (
+        uses.groupBy("statement", "wording", "section")
+        .count()
+        .groupBy("statement", "wording")
+        .agg(F.sum("count").alias("users"), F.max(F.struct("count", "section"))["section"].alias("section"))
     )
-    candidates = union_all([_renamings(worded), _near_matches(wordings)])
-    components = connected_components(_synonyms(candidates, worded)).toDF("wording", "component")
+    candidates = union_all([_renamings(lines, uses), _near_matches(wordings)])
+    components = connected_components(_synonyms(candidates, uses)).toDF("wording", "component")
     items = labels.join(components, "wording", "left").withColumn("item", F.coalesce("component", "wording"))
     preference = [F.col("label").isin(*MEASURE_LABELS.values()).desc(), F.desc("tickers"), F.asc("label")]
     canonical = first_per_key(items, ["item"], preference).select(

@@ -49,7 +49,7 @@ def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement label, with the canonical label of the line item it means."""
-    return labels.learn_mapping(financials.melt(read_raw(spark, data_dir, "statement_lines")))
+    return labels.learn_mapping(read_raw(spark, data_dir, "statement_lines"))
 
 
 def harmonized_financials(spark: SparkSession, data_dir: str) -> DataFrame:

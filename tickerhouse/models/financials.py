@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import fiscal_year, period_end, period_year
 from tickerhouse.functions.numbers import nan_as_null
-from tickerhouse.operators.relational import first_per_key, latest_per_key, pivot_greatest
+from tickerhouse.operators.relational import first_per_key, latest_per_key, pivot_greatest, where_computable
 
 STATEMENTS = ("income", "balance", "cash")
 LINE_KEY = ("ticker", "fetched_at", "statement", "line_no")
@@ -50,34 +50,35 @@ def gather_periods(wide: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(list(LINE_KEY))
+    """Each line once."""
+    return first_per_key(lines, LINE_KEY, [F.asc("line_no")])
 
 
-def all_cells(lines: DataFrame) -> DataFrame:
-    """One row per line and period, including those without a value."""
-    cells = lines.select(*LINE_KEY, *LINE_COLUMNS, F.posexplode("periods").alias("period_pos", "cell"))
-    return cells.select(*LINE_KEY, "period_pos", *LINE_COLUMNS, "cell.period", nan_as_null("cell.value").alias("value"))
-
-
-def melt(lines: DataFrame) -> DataFrame:
-    """The cells that have a value, with the years and the end date read from their header."""
-    header = F.col("period")
+def _filled_cells(lines: DataFrame) -> DataFrame:
     return (
-        all_cells(lines)
+        lines.select(*LINE_KEY, *LINE_COLUMNS, F.posexplode("periods").alias("period_pos", "cell"))
+        .select(*LINE_KEY, "period_pos", *LINE_COLUMNS, "cell.period", nan_as_null("cell.value").alias("value"))
         .where(F.col("value").isNotNull())
-        .withColumns(
-            {"year": period_year(header), "fiscal_year": fiscal_year(header), "period_end": period_end(header)}
-        )
     )
 
 
+def _with_period_dates(cells: DataFrame) -> DataFrame:
+    fiscal = cells.withColumn("fiscal_year", fiscal_year(F.col("period"), F.col("year")))
+    return fiscal.withColumn("period_end", period_end(F.col("period"), F.col("fiscal_year")))
+
+
+def melt(lines: DataFrame) -> DataFrame:
+    """One row per line and period that has a value, with the years and the end date read from its header."""
+    return _with_period_dates(_filled_cells(lines).withColumn("year", period_year("period")))
+
+
 def dated_cells(lines: DataFrame) -> DataFrame:
     """The melted cells whose header names a year."""
-    return melt(lines).where(F.col("year").isNotNull())
+    return _with_period_dates(where_computable(_filled_cells(lines), "year", period_year("period")))
 
 
 def of_newest_fetch(cells: DataFrame) -> DataFrame:
-    """Of distinct cells, those from the latest fetch that covers their statement and year."""
+    """Of cells that are already reduced to one per line, those from the latest fetch of their statement year."""
     recency = F.rank().over(Window.partitionBy(*STATEMENT_YEAR).orderBy(F.desc("fetched_at")))
     return cells.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
 

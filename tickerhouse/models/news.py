@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import feed_timestamp
-from tickerhouse.operators.relational import latest_per_key, with_costly_column
+from tickerhouse.operators.relational import latest_per_key, where_computable
 
 ARTICLE_KEY = ("ticker", "article_id")
 DAY_KEY = ("ticker", "publish_day", "article_id")
@@ -25,13 +25,17 @@ def is_identified() -> Column:
 
 def with_publish_time(entries: DataFrame) -> DataFrame:
     """Add ``published_at`` and ``publish_day`` in UTC; both are null if ``published`` is unreadable."""
-    timed = with_costly_column(entries, "published_at", feed_timestamp("published"))
-    return timed.withColumn("publish_day", F.col("published_at").cast("date"))
+    return _with_publish_day(entries.withColumn("published_at", feed_timestamp(F.col("published"))))
 
 
 def dated_entries(entries: DataFrame) -> DataFrame:
     """The raw entries that have a readable time, with that time and their article id."""
-    return with_article_id(with_publish_time(entries)).where(F.col("published_at").isNotNull())
+    dated = where_computable(entries, "published_at", feed_timestamp(F.col("published")))
+    return with_article_id(_with_publish_day(dated))
+
+
+def _with_publish_day(timed: DataFrame) -> DataFrame:
+    return timed.withColumn("publish_day", F.col("published_at").cast("date"))
 
 
 def daily_articles(dated: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """``union_all`` with a leading column that holds each frame's name."""
+    return union_all(frame.select(F.lit(tag).alias(name), "*") for tag, frame in frames.items())
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
@@ -89,6 +94,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def where_computable(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, and keep the rows for which it is not null."""
+    return with_costly_column(rows, name, value).where(F.col(name).isNotNull())
+
+
 def pivot_greatest(
     rows: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[str, str]
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
@@ -9,15 +10,18 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerhouse.lake import schemas
 from tickerhouse.lake.layout import Lake, scratch_lake
-from tickerhouse.models import financials, news, prices
+from tickerhouse.models import prices
 from tickerhouse.models.warehouse import Warehouse
-from tickerhouse.operators.relational import union_all
-from tickerhouse.plans import fetching, ingest
-from tickerhouse.plans.jobs import check_tables, run_job
+from tickerhouse.operators.relational import stack
+from tickerhouse.plans import fetching
+from tickerhouse.plans.ingest import Ingestion, IngestReport
+from tickerhouse.plans.jobs import JOBS, check_tables, run_job
 from tickerhouse.plans.rebuild import rebuild
-from tickerhouse.quality import assertions, verdicts
-from tickerhouse.runtime import run_together, small_frame, utc_now
+from tickerhouse.quality import assertions
+from tickerhouse.quality.verdicts import FilingCheck, NewsCheck, PriceCheck, SnapshotCheck, daily_summary
+from tickerhouse.runtime import run_together, small_frame
 from tickerhouse.sources.raw import DEFAULT_CUTOFFS, RawTables
 
 log = logging.getLogger(__name__)
@@ -25,9 +29,9 @@ log = logging.getLogger(__name__)
 DEFAULT_PLANNING_DAY = date(2026, 3, 20)
 
 
-def _ingested(raw: RawTables, source: str, step: Callable[[RawTables, Lake, datetime], object]) -> DataFrame:
+def _ingested(raw: RawTables, source: str, ingest: Callable[[Ingestion], IngestReport]) -> DataFrame:
     lake = scratch_lake(raw.spark)
-    step(raw.listed(), lake, utc_now())
+    ingest(Ingestion(raw.listed(), lake))
     return lake.verdicts(source).read()
 
 
@@ -37,17 +41,17 @@ def _rows_per_ticker(lake: Lake, table: str, name: str) -> DataFrame:
 
 def ingest_prices_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, check and quarantine the listed tickers' bars and snapshots; one verdict per fetch."""
-    return _ingested(RawTables(spark, data_dir), "stock_prices", ingest.ingest_prices_and_company)
+    return _ingested(RawTables(spark, data_dir), "stock_prices", Ingestion.prices_and_company)
 
 
 def ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Melt and check the listed tickers' statements, and land the accepted ones; one verdict per fetch."""
-    return _ingested(RawTables(spark, data_dir), "financials", ingest.ingest_statements)
+    return _ingested(RawTables(spark, data_dir), "financials", Ingestion.filings)
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the listed tickers' feed polls into bronze, and check them; one verdict per poll."""
-    return _ingested(RawTables(spark, data_dir), "news", ingest.ingest_polls)
+    return _ingested(RawTables(spark, data_dir), "news", Ingestion.news)
 
 
 def daily_prices_company_job(
@@ -91,14 +95,12 @@ def all_sources_job(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAU
     """Run all three jobs on one lake, each second run in two goes; where every listed ticker ends up."""
     lake, raw = scratch_lake(spark), RawTables(spark, data_dir)
 
-    def run_twice(*jobs: str) -> None:
-        for job in jobs:
-            run_job(job, raw, lake, cutoff)
-        for job in jobs:
-            run_job(job, raw, lake, stop_after_bronze=True)
-            run_job(job, raw, lake)
+    def run_all(**options: object) -> None:
+        run_together(spark, *[functools.partial(run_job, job, raw, lake, **options) for job in JOBS])
 
-    run_twice("prices", "filings", "news")
+    run_all(cutoff=cutoff)
+    run_all(stop_after_bronze=True)
+    run_all()
     counted = {
         "bars": "stg_stock_prices",
         "snapshots": "stg_company_info",
@@ -115,7 +117,7 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six silver and two gold tables from all fetches; their rows per ticker."""
     lake = scratch_lake(spark)
     rebuild(lake, RawTables(spark, data_dir))
-    rows = union_all(lake[name].read().select(F.lit(name).alias("table_name"), "ticker") for name in assertions.ASSERTIONS)
+    rows = stack({name: lake[name].read().select("ticker") for name in assertions.ASSERTIONS}, "table_name")
     return rows.groupBy("table_name", "ticker").agg(F.count("*").alias("row_count"))
 
 
@@ -125,22 +127,19 @@ def table_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild(lake, RawTables(spark, data_dir))
     results = check_tables(lake, list(assertions.ASSERTIONS))
     log.info("table assertions %s", "passed" if assertions.passes(results) else "failed")
-    return small_frame(spark, [result.asDict() for result in results], assertions.REPORT_SCHEMA)
+    return small_frame(spark, [result.asDict() for result in results], schemas.ASSERTION_REPORT)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day, how many listed tickers were ingested, quarantined, failed or not delivered."""
     raw = RawTables(spark, data_dir).listed()
-    bars, info = raw.read("price_bars"), raw.read("company_info")
-    cells, entries = financials.melt(raw.read("statement_lines")), news.with_publish_time(raw.read("news_entries"))
-    judged = {
-        "stock_prices": verdicts.price_verdicts(
-            verdicts.check_bars(bars), verdicts.check_snapshots(info), prices.coverage(bars)
-        ),
-        "financials": verdicts.filing_verdicts(verdicts.check_statements(cells)),
-        "news": verdicts.news_verdicts(verdicts.check_polls(entries)),
+    bars = raw.read("price_bars")
+    verdicts = {
+        "stock_prices": PriceCheck(bars).verdicts(SnapshotCheck(raw.read("company_info")), prices.coverage(bars)),
+        "financials": FilingCheck(raw.read("statement_lines")).verdicts(),
+        "news": NewsCheck(raw.read("news_entries")).verdicts(),
     }
-    return verdicts.daily_summary(judged, raw.tickers())
+    return daily_summary(verdicts, raw.tickers())
 
 
 def price_fetch_plan(spark: SparkSession, data_dir: str, day: date = DEFAULT_PLANNING_DAY) -> DataFrame:

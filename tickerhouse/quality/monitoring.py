@@ -87,7 +87,7 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
     redelivered = (
         bars.groupBy(*BAR_KEY).agg((F.min("fetched_at") < F.max("fetched_at")).alias("again")).where("again")
     )
-    deliveries = bars.join(redelivered, list(BAR_KEY), "left_semi").dropDuplicates([*BAR_KEY, "fetched_at"])
+    deliveries = bars.join(redelivered, list(BAR_KEY), "left_semi").distinct()
     paired = with_adjacent(deliveries, BAR_KEY, "fetched_at", F.struct("fetched_at", *BAR_VALUES), "previous")
     changed = names_where({name: ~F.col(name).eqNullSafe(F.col(f"previous.{name}")) for name in BAR_VALUES})
     return (

@@ -7,17 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerhouse.lake import landing, schemas
+from tickerhouse.lake import landing
 from tickerhouse.lake.layout import scratch_lake
-from tickerhouse.lake.partitioning import by_month
-from tickerhouse.lake.table import Table
 from tickerhouse.models import financials, news, prices
 from tickerhouse.models.company import SNAPSHOT_KEY
 from tickerhouse.models.warehouse import Warehouse
-from tickerhouse.operators.relational import union_all
-from tickerhouse.quality import assertions, monitoring, validation, verdicts
+from tickerhouse.operators.relational import stack
+from tickerhouse.quality import assertions, monitoring, validation
 from tickerhouse.quality.profile import profile_columns
 from tickerhouse.quality.rules import Rule, declared_suites
+from tickerhouse.quality.verdicts import FilingCheck, NewsCheck, PriceCheck, SnapshotCheck
 from tickerhouse.runtime import cached, run_together, utc_now
 from tickerhouse.sources.raw import DEFAULT_CUTOFFS, FETCH_KEY, RawTables, read_raw
 
@@ -34,10 +33,6 @@ def _checked_rows(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def _stack(frames: dict[str, DataFrame], name: str) -> DataFrame:
-    return union_all(frame.select(F.lit(tag).alias(name), "*") for tag, frame in frames.items())
-
-
 def _quarantined(source: str, rejected: DataFrame, *shown: str) -> DataFrame:
     lake = scratch_lake(rejected.sparkSession)
     landing.quarantine(lake, source, rejected, utc_now())
@@ -46,54 +41,45 @@ def _quarantined(source: str, rejected: DataFrame, *shown: str) -> DataFrame:
 
 def quarantine_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine stale and rule-breaking price fetches, with the reason for each bar."""
-    bars = read_raw(spark, data_dir, "price_bars")
-    rejected = verdicts.rejected_bars(bars, verdicts.check_bars(bars))
+    rejected = PriceCheck(read_raw(spark, data_dir, "price_bars")).rejected()
     return _quarantined("stock_prices", rejected, "trade_date", *prices.BAR_VALUES)
 
 
 def quarantine_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine company snapshots that lack identity, classification or a usable price."""
-    info = read_raw(spark, data_dir, "company_info")
-    rejected = verdicts.rejected_snapshots(info, verdicts.check_snapshots(info))
+    rejected = SnapshotCheck(read_raw(spark, data_dir, "company_info")).rejected()
     return _quarantined("company_info", rejected, "symbol", "exchange", "sector", "industry", "current_price")
 
 
 def quarantine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the income cells of companies that stopped filing, and cells with a bad label or confidence."""
-    cells = financials.melt(read_raw(spark, data_dir, "statement_lines"))
-    rejected = verdicts.rejected_cells(cells, verdicts.check_statements(cells))
+    rejected = FilingCheck(read_raw(spark, data_dir, "statement_lines")).rejected()
     shown = ["statement", "line_no", "period_pos", "label", "confidence", "period", "value"]
     return _quarantined("financials", rejected, *shown)
 
 
 def quarantine_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine stale feed polls, and entries with no title, no readable time or a repeated link."""
-    timed = news.with_publish_time(read_raw(spark, data_dir, "news_entries"))
-    rejected = verdicts.rejected_entries(timed, verdicts.check_polls(timed))
+    rejected = NewsCheck(read_raw(spark, data_dir, "news_entries")).rejected()
     return _quarantined("news", rejected, "item_pos", "id", "title", "link", "published")
 
 
 def gated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver prices from only the fetches that pass validation, and quarantine the others."""
-    lake, bars = scratch_lake(spark), read_raw(spark, data_dir, "price_bars")
-    silver = Table(spark, f"{lake.folder}/silver/gated_prices", schemas.FETCHED_PRICES, prices.BAR_KEY, by_month("trade_date"))
-    with cached(verdicts.check_bars(bars)) as checked:
+    lake, check = scratch_lake(spark), PriceCheck(read_raw(spark, data_dir, "price_bars"))
+    with cached(check.batches):
         run_together(
             spark,
-            lambda: landing.quarantine(lake, "stock_prices", verdicts.rejected_bars(bars, checked), utc_now()),
-            lambda: silver.keep_latest(prices.stage_bars(verdicts.accepted_bars(bars, checked))),
+            lambda: landing.quarantine(lake, "stock_prices", check.rejected(), utc_now()),
+            lambda: lake["stg_gated_prices"].keep_latest(prices.stage_bars(check.accepted())),
         )
-    return silver.read()
+    return lake["stg_gated_prices"].read()
 
 
 def rule_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each declared rule fails, over all batches of the four sources."""
-    rows = _checked_rows(RawTables(spark, data_dir))
-    reports = {
-        source: validation.rule_report(suite, validation.tally(suite, rows[source]))
-        for source, suite in declared_suites().items()
-    }
-    return _stack(reports, "source")
+    rows, suites = _checked_rows(RawTables(spark, data_dir)), declared_suites()
+    return stack({source: validation.rule_report(suite, rows[source]) for source, suite in suites.items()}, "source")
 
 
 def batch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +88,7 @@ def batch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     ages = {source: validation.freshness(suites[source], rows[source]) for source in ("stock_prices", "news")}
     income = validation.freshness(suites["financials"], rows["financials"].where(F.col("statement") == "income"))
     filings = read_raw(spark, data_dir, "statement_lines").select(*FETCH_KEY).distinct()
-    return _stack(ages | {"financials": filings.join(income.drop("statement"), list(FETCH_KEY), "left")}, "source")
+    return stack(ages | {"financials": filings.join(income.drop("statement"), list(FETCH_KEY), "left")}, "source")
 
 
 def statement_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +131,13 @@ def company_assertion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values, ranges and lengths of every column of the four raw sources."""
     names = ("price_bars", "company_info", "statement_lines", "news_entries")
-    return _stack({name: profile_columns(read_raw(spark, data_dir, name)) for name in names}, "table_name")
+    return stack({name: profile_columns(read_raw(spark, data_dir, name)) for name in names}, "table_name")
 
 
 def quarantine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quarantined bars a later delivery healed, and how many are still served."""
     bars = read_raw(spark, data_dir, "price_bars")
-    return monitoring.quarantine_outcomes(verdicts.rejected_bars(bars, verdicts.check_bars(bars)), bars)
+    return monitoring.quarantine_outcomes(PriceCheck(bars).rejected(), bars)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,4 +174,4 @@ def watermark_losses(spark: SparkSession, data_dir: str, cutoff: datetime = DEFA
         name: monitoring.rows_behind_watermark(build(early), build(full), keys, column)
         for name, (build, keys, column) in tables.items()
     }
-    return _stack(losses, "table_name")
+    return stack(losses, "table_name")

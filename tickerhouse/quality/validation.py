@@ -1,7 +1,7 @@
 """Run a suite on all batches of a table at once.
 
-Rows are flagged where they lie and tallied by aggregation, and the few failing batches are joined back to
-their rows. No step sorts or gathers a whole batch, so a batch may be of any size.
+Rows are flagged where they lie, tallied before the shuffle, and matched with the few failing batches. No
+step sorts or gathers a whole batch, so a batch may be of any size.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType
 
 from tickerhouse.functions.dates import fetch_date
 from tickerhouse.operators.relational import any_of, names_where
 from tickerhouse.quality.rules import MULTI_COLUMN, Rule, Suite
+from tickerhouse.runtime import materialize
 
 
 def _flag_name(rule: Rule) -> str:
@@ -25,8 +27,21 @@ def offending(rule: Rule) -> Column:
     return F.col(f"`{_flag_name(rule)}`")
 
 
+def offends_any(suite: Suite) -> Column:
+    """Whether a row from ``flag_rows`` breaks any rule."""
+    return any_of(offending(rule) for rule in suite.rules)
+
+
+def fails(rule: Rule) -> Column:
+    """Whether a batch of a ``tally`` fails the rule."""
+    return F.col(f"`fails_{rule.name}`")
+
+
 def _with_repeats_flagged(rows: DataFrame, suite: Suite, rule: Rule) -> DataFrame:
-    """Flag every row whose value also occurs on another row of its batch."""
+    """Flag every row whose value also occurs on another row of its batch.
+
+    The repeated values are written out first: knowing how few they are, Spark need not shuffle the rows.
+    """
     if not suite.row_keys:
         return rows.withColumn(_flag_name(rule), F.lit(False))
     value_key = [*suite.batch_keys, rule.checked_column]
@@ -36,7 +51,8 @@ def _with_repeats_flagged(rows: DataFrame, suite: Suite, rule: Rule) -> DataFram
         .agg(any_of(F.min(key) != F.max(key) for key in suite.row_keys).alias(_flag_name(rule)))
         .where(offending(rule))
     )
-    return rows.join(repeated, value_key, "left").withColumn(_flag_name(rule), offending(rule).isNotNull())
+    flagged = rows.join(materialize(repeated, "repeats"), value_key, "left")
+    return flagged.withColumn(_flag_name(rule), offending(rule).isNotNull())
 
 
 def flag_rows(suite: Suite, rows: DataFrame) -> DataFrame:
@@ -47,101 +63,98 @@ def flag_rows(suite: Suite, rows: DataFrame) -> DataFrame:
     return rows.withColumns({_flag_name(rule): rule.row_offends() for rule in suite.rules if rule.kind != "unique"})
 
 
-def fails(rule: Rule) -> Column:
-    """Whether a batch of a ``tally`` fails the rule."""
-    return rule.batch_fails(offending(rule), F.col("row_count"))
-
-
-def with_age(suite: Suite, batches: DataFrame) -> DataFrame:
-    """Add ``age_days`` and ``is_stale`` to batches with a ``newest_date``; both are null without one."""
+def _with_age(suite: Suite, batches: DataFrame) -> DataFrame:
     age = F.datediff(fetch_date(), "newest_date")
     return batches.withColumns({"age_days": age, "is_stale": age > suite.freshness.max_age_days})
 
 
 def freshness(suite: Suite, rows: DataFrame) -> DataFrame:
-    """Per batch: ``newest_date``, ``age_days`` and ``is_stale``, without running the rules."""
+    """Per batch: ``newest_date``, ``age_days`` and ``is_stale``, all null if it has no date."""
     newest = F.max(suite.freshness.date_column).alias("newest_date")
-    return with_age(suite, rows.groupBy(*suite.batch_keys).agg(newest))
+    return _with_age(suite, rows.groupBy(*suite.batch_keys).agg(newest))
 
 
-def tally(suite: Suite, rows: DataFrame, *measures: Column) -> DataFrame:
-    """One row per batch, counting repeated rows once.
+def _row_bits(suite: Suite, rows: DataFrame) -> tuple[list[Column | str], Column]:
+    """The keys of a block of up to 64 rows of a batch, and the bit that stands for a row within its block.
 
-    It holds ``row_count``, each rule's count of offending rows, the names of the ``failed_rules``, the
-    columns of ``freshness`` if the suite has a limit, and any further aggregates.
+    Copies of a row set the same bit, so counting bits counts distinct rows while shuffling only blocks.
     """
-    measures = [*measures, *[F.count_if(offending(rule)).alias(_flag_name(rule)) for rule in suite.rules]]
-    if suite.freshness:
-        measures.append(F.max(suite.freshness.date_column).alias("newest_date"))
-    batches = (
-        flag_rows(suite, rows)
-        .dropDuplicates(suite.keys)
-        .groupBy(*suite.batch_keys)
-        .agg(F.count("*").alias("row_count"), *measures)
-        .withColumn("failed_rules", names_where({rule.name: fails(rule) for rule in suite.rules}))
-    )
-    return with_age(suite, batches) if suite.freshness else batches.withColumn("is_stale", F.lit(False))
-
+    kind = rows.schema[suite.row_keys[-1]].dataType if suite.row_keys else None
+    if not isinstance(kind, IntegerType | DateType):
+        return list(suite.row_keys), F.lit(1)
+    *leading, last = suite.row_keys
+    number = f"unix_date({last})" if isinstance(kind, DateType) else last
+    return [*leading, F.expr(f"shiftright({number}, 6)")], F.expr(f"shiftleft(1L, {number} & 63)")
 
-def breaks_rules() -> Column:
-    """Whether a batch of a ``tally`` fails any rule."""
-    return F.size("failed_rules") > 0
 
+def tally(suite: Suite, flagged: DataFrame) -> DataFrame:
+    """One row per batch of flagged rows, counting repeated rows once.
 
-def _reason(expectation: str, column: str) -> Column:
-    return F.struct(F.lit(expectation).alias("failed_expectation"), F.lit(column).alias("failed_column"))
+    It holds ``row_count``, each rule's ``offending`` count and whether the batch ``fails`` it, whether it
+    ``breaks_rules`` at all, and the columns of ``freshness``.
+    """
+    block, bit = _row_bits(suite, flagged)
+    bits = {"row_count": bit} | {_flag_name(rule): F.when(offending(rule), bit).otherwise(0) for rule in suite.rules}
+    day = F.col(suite.freshness.date_column) if suite.freshness else F.lit(None).cast("date")
+    failing = {f"fails_{rule.name}": rule.batch_fails(offending(rule), F.col("row_count")) for rule in suite.rules}
+    batches = (
+        flagged.groupBy(*suite.batch_keys, *block)
+        .agg(F.max(day).alias("day"), *[F.bit_count(F.bit_or(mask)).alias(name) for name, mask in bits.items()])
+        .groupBy(*suite.batch_keys)
+        .agg(F.max("day").alias("newest_date"), *[F.sum(f"`{name}`").alias(name) for name in bits])
+        .withColumns(failing | {"breaks_rules": any_of(failing.values())})
+    )
+    return _with_age(suite, batches) if suite.freshness else batches.withColumn("is_stale", F.lit(False))
 
 
-def _with_first_reason(flagged: DataFrame, columns: list[str], reasons: Iterable[Column]) -> DataFrame:
-    reasoned = flagged.withColumn("_reason", F.coalesce(*reasons))
-    return reasoned.where(F.col("_reason").isNotNull()).select(*columns, "_reason.*")
+def _with_first_reason(rows: DataFrame, reasons: Iterable[tuple[Column, str, str]]) -> DataFrame:
+    """Keep the rows that meet a condition, named by the expectation and column of the first they meet."""
+    conditions, expectations, columns = zip(*reasons)
+    names = {"failed_expectation": expectations, "failed_column": columns}
+    return rows.where(any_of(conditions)).withColumns(
+        {column: F.coalesce(*map(F.when, conditions, values)) for column, values in names.items()}
+    )
 
 
-def rejected_rows(suite: Suite, rows: DataFrame, batches: DataFrame, quarantine_date: Column) -> DataFrame:
+def rejected_rows(suite: Suite, flagged: DataFrame, batches: DataFrame, quarantine_date: Column) -> DataFrame:
     """The rows to quarantine from the tallied ``batches``, with ``failed_expectation`` and ``failed_column``.
 
     A stale batch is rejected whole. Otherwise a row is named after the last failed column rule it breaks. A
     batch that fails only rules across columns is rejected whole, since these cast doubt on the delivery.
     """
-    failing = batches.where(F.col("is_stale") | breaks_rules()).select(
-        *suite.batch_keys, "is_stale", "failed_rules", quarantine_date.alias("quarantine_date")
+    failing = batches.where("is_stale OR breaks_rules").select(
+        *suite.batch_keys, "is_stale", *map(fails, suite.rules), quarantine_date.alias("quarantine_date")
     )
-    flagged = flag_rows(suite, rows.join(failing, list(suite.batch_keys)))
-
-    def failed(rule: Rule) -> Column:
-        return F.array_contains("failed_rules", rule.name)
-
     single = [rule for rule in reversed(suite.rules) if rule.column != MULTI_COLUMN]
     across = [rule for rule in reversed(suite.rules) if rule.column == MULTI_COLUMN]
-    no_single_failed = ~any_of(failed(rule) for rule in single)
+    no_single_failed = ~any_of(map(fails, single))
     reasons = [
-        *([F.when(F.col("is_stale"), _reason("freshness", suite.freshness.reported_as))] if suite.freshness else []),
-        *(F.when(failed(rule) & offending(rule), _reason(rule.expectation, rule.column)) for rule in single),
-        *(F.when(failed(rule) & no_single_failed, _reason(rule.expectation, rule.column)) for rule in across),
+        *([(F.col("is_stale"), "freshness", suite.freshness.reported_as)] if suite.freshness else []),
+        *((fails(rule) & offending(rule), rule.expectation, rule.column) for rule in single),
+        *((fails(rule) & no_single_failed, rule.expectation, rule.column) for rule in across),
     ]
-    return _with_first_reason(flagged, [*rows.columns, "quarantine_date"], reasons)
+    return _with_first_reason(flagged.join(materialize(failing, "failing"), list(suite.batch_keys)), reasons)
 
 
 def split_rows(suite: Suite, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge every row alone: the sound rows, and the others named after the last rule they break."""
     flagged = flag_rows(suite, rows)
-    is_bad = any_of(offending(rule) for rule in suite.rules)
-    reasons = [F.when(offending(rule), _reason(rule.expectation, rule.column)) for rule in reversed(suite.rules)]
-    return flagged.where(~is_bad).select(*rows.columns), _with_first_reason(flagged, rows.columns, reasons)
+    reasons = [(offending(rule), rule.expectation, rule.column) for rule in reversed(suite.rules)]
+    return flagged.where(~offends_any(suite)), _with_first_reason(flagged, reasons)
 
 
 def violations(suite: Suite, rows: DataFrame) -> DataFrame:
     """The key of every row that breaks a rule, with all the rules it breaks as ``failed_rules``."""
     return (
         flag_rows(suite, rows)
-        .where(any_of(offending(rule) for rule in suite.rules))
+        .where(offends_any(suite))
         .select(*suite.keys, names_where({rule.name: offending(rule) for rule in suite.rules}).alias("failed_rules"))
         .distinct()
     )
 
 
-def rule_report(suite: Suite, batches: DataFrame) -> DataFrame:
-    """One row per rule: the tallied batches, those that fail it, and its offending rows."""
+def rule_report(suite: Suite, rows: DataFrame) -> DataFrame:
+    """One row per rule: the batches checked, those that fail it, and its offending rows."""
     per_rule = [
         F.struct(
             F.lit(rule.kind).alias("rule"),
@@ -152,4 +165,4 @@ def rule_report(suite: Suite, batches: DataFrame) -> DataFrame:
         )
         for rule in suite.rules
     ]
-    return batches.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+    return tally(suite, flag_rows(suite, rows)).agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))

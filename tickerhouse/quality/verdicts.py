@@ -1,6 +1,6 @@
 """What becomes of each fetch: it is successful, quarantined, or failed because it is unusable.
 
-For every source, ``check_*`` tallies its batches. The verdicts, the rejected rows and, where validation
+Each source has a check that tallies its ``batches``. The verdicts, the rejected rows and, where validation
 gates the landing, the accepted rows all derive from that small tally, which callers may cache.
 """
 
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import fetch_date
-from tickerhouse.models.financials import STATEMENTS
-from tickerhouse.operators.relational import union_all
-from tickerhouse.quality.rules import declared_suites
-from tickerhouse.quality.validation import breaks_rules, rejected_rows, tally
+from tickerhouse.models.financials import STATEMENTS, melt
+from tickerhouse.models.news import with_publish_time
+from tickerhouse.operators.relational import stack
+from tickerhouse.quality.rules import Rule, Suite, declared_suites
+from tickerhouse.quality.validation import fails, flag_rows, offends_any, rejected_rows, split_rows, tally
+from tickerhouse.runtime import materialize
 from tickerhouse.sources.raw import FETCH_KEY
 
 STATUSES = ("successful", "quarantined", "failed")
@@ -32,119 +34,123 @@ def _with_status(fetches: DataFrame, failed: Mapping[str, Column], quarantined:
     return fetches.withColumn("reason", reason).withColumn("status", status)
 
 
-def check_bars(bars: DataFrame) -> DataFrame:
-    return tally(declared_suites()["stock_prices"], bars)
-
-
-def rejected_bars(bars: DataFrame, checked: DataFrame) -> DataFrame:
-    """Filed under the fetch's newest trading day, so that they can be traced to a market session."""
-    return rejected_rows(declared_suites()["stock_prices"], bars, checked, F.col("newest_date"))
-
-
-def accepted_bars(bars: DataFrame, checked: DataFrame) -> DataFrame:
-    """The bars of the fetches that are fresh and break no rule."""
-    return bars.join(checked.where(F.col("is_stale") | breaks_rules()), list(FETCH_KEY), "left_anti")
-
-
-def check_snapshots(info: DataFrame) -> DataFrame:
-    return tally(declared_suites()["company_info"], info)
-
-
-def rejected_snapshots(info: DataFrame, checked: DataFrame) -> DataFrame:
-    return rejected_rows(declared_suites()["company_info"], info, checked, fetch_date())
-
-
-def price_verdicts(checked_bars: DataFrame, checked_snapshots: DataFrame, coverage: DataFrame) -> DataFrame:
-    """One verdict per fetch of bars and company snapshot.
-
-    ``coverage`` tells when each ticker's first bars arrived; a fetch before that has no history and fails.
-    """
-    bars = checked_bars.select(*FETCH_KEY, "row_count", "is_stale", breaks_rules().alias("bad_bars"))
-    snapshots = checked_snapshots.select(*FETCH_KEY, breaks_rules().alias("bad_snapshot"))
-    fetches = bars.join(snapshots, list(FETCH_KEY), "full").join(coverage, "ticker", "left")
-    judged = _with_status(
-        fetches,
-        failed={"no_history": ~(F.col("first_fetched_at") <= F.col("fetched_at")).eqNullSafe(True)},
-        quarantined={
-            "stale": F.col("is_stale"),
-            "price_rules": F.col("bad_bars"),
-            "company_rules": F.col("bad_snapshot"),
-        },
-    )
-    return judged.select(*FETCH_KEY, F.coalesce("row_count", F.lit(0)).alias("bars"), "status", "reason")
-
-
-def check_statements(cells: DataFrame) -> DataFrame:
-    """Tally each statement, and mark it with its fetch's verdict and whether it ``is_accepted``.
-
-    Only the income statement decides on freshness. A fetch has at most three rows here, so windows are safe.
-    """
-    statements = tally(
-        declared_suites()["financials"],
-        cells.where(F.col("statement").isin(*STATEMENTS)),
-        F.count_if(F.col("year").isNull()).alias("yearless_cells"),
-    ).withColumn("is_stale", (F.col("statement") == "income") & F.col("is_stale"))
-    fetch = Window.partitionBy(*FETCH_KEY)
-    judged = _with_status(
-        statements,
-        failed={
-            "incomplete": F.count("*").over(fetch) < len(STATEMENTS),
-            "bad_period": F.sum("yearless_cells").over(fetch) > 0,
-        },
-        quarantined={"stale": F.bool_or("is_stale").over(fetch), "rules": F.bool_or(breaks_rules()).over(fetch)},
-    )
-    reached_rules = F.col("reason").isNull() | (F.col("reason") == "rules")
-    return judged.withColumn("is_accepted", reached_rules & ~breaks_rules())
-
-
-def rejected_cells(cells: DataFrame, checked: DataFrame) -> DataFrame:
-    """The income cells of stale fetches, and the rule-breaking cells of fresh ones."""
-    rejected = checked.where((F.col("reason") == "rules") | ((F.col("reason") == "stale") & F.col("is_stale")))
-    return rejected_rows(declared_suites()["financials"], cells, rejected, fetch_date())
-
-
-def accepted_cells(cells: DataFrame, checked: DataFrame) -> DataFrame:
-    """A statement lands whole or not at all; one that fails does not hold back the other two."""
-    withheld = checked.where(~F.col("is_accepted"))
-    return cells.where(F.col("statement").isin(*STATEMENTS)).join(withheld, [*FETCH_KEY, "statement"], "left_anti")
-
-
-def filing_verdicts(checked: DataFrame) -> DataFrame:
-    return checked.groupBy(*FETCH_KEY, "status", "reason").agg(
-        F.count_if("is_accepted").alias("statements_landed"),
-        F.sum(F.when(F.col("is_accepted"), F.col("row_count")).otherwise(0)).alias("cells_landed"),
-    )
-
-
-def check_polls(timed: DataFrame) -> DataFrame:
-    """Tally feed entries that carry their parsed publish time."""
-    return tally(declared_suites()["news"], timed)
-
-
-def rejected_entries(timed: DataFrame, checked: DataFrame) -> DataFrame:
-    """Filed under the poll's newest publish day; a poll without one has failed and leaves no rows."""
-    dated = checked.where(F.col("newest_date").isNotNull())
-    return rejected_rows(declared_suites()["news"], timed, dated, F.col("newest_date"))
-
-
-def news_verdicts(checked: DataFrame) -> DataFrame:
-    judged = _with_status(
-        checked,
-        failed={"undated": F.col("newest_date").isNull()},
-        quarantined={"stale": F.col("is_stale"), "rules": breaks_rules()},
-    )
-    return judged.select(
-        *FETCH_KEY, F.col("row_count").alias("entries"), F.col("newest_date").alias("newest_day"), "status", "reason"
-    )
+def _except_batches(rows: DataFrame, suite: Suite, withheld: DataFrame) -> DataFrame:
+    keys = list(suite.batch_keys)
+    return rows.join(materialize(withheld.select(*keys), "withheld"), keys, "left_anti")
+
+
+class SnapshotCheck:
+    """A fetch holds a single company snapshot, so each is judged alone."""
+
+    def __init__(self, info: DataFrame, suite: Suite | None = None) -> None:
+        self.suite = suite or declared_suites()["company_info"]
+        self.rows = info
+
+    def outcomes(self) -> DataFrame:
+        """Per fetch, whether it has a ``bad_snapshot``."""
+        is_bad = F.bool_or(offends_any(self.suite)).alias("bad_snapshot")
+        return flag_rows(self.suite, self.rows).groupBy(*FETCH_KEY).agg(is_bad)
+
+    def rejected(self) -> DataFrame:
+        return split_rows(self.suite, self.rows)[1].withColumn("quarantine_date", fetch_date())
+
+
+class PriceCheck:
+    """Freshness and rules on the bars of each fetch."""
+
+    def __init__(self, bars: DataFrame, suite: Suite | None = None) -> None:
+        self.suite = suite or declared_suites()["stock_prices"]
+        self.rows = flag_rows(self.suite, bars)
+        self.batches = tally(self.suite, self.rows)
+
+    def rejected(self) -> DataFrame:
+        """Filed under the fetch's newest trading day, so that they can be traced to a market session."""
+        return rejected_rows(self.suite, self.rows, self.batches, F.col("newest_date"))
+
+    def accepted(self) -> DataFrame:
+        """The bars of the fetches that are fresh and break no rule."""
+        return _except_batches(self.rows, self.suite, self.batches.where("is_stale OR breaks_rules"))
+
+    def verdicts(self, snapshots: SnapshotCheck, coverage: DataFrame) -> DataFrame:
+        """One verdict per fetch, from its bars and its company snapshot; either may be absent.
+
+        ``coverage`` tells when each ticker's first bars arrived; a fetch before that has no history and fails.
+        """
+        judged = _with_status(
+            self.batches.join(snapshots.outcomes(), list(FETCH_KEY), "full").join(coverage, "ticker", "left"),
+            failed={"no_history": ~(F.col("first_fetched_at") <= F.col("fetched_at")).eqNullSafe(True)},
+            quarantined={
+                "stale": F.col("is_stale"),
+                "price_rules": F.col("breaks_rules"),
+                "company_rules": F.col("bad_snapshot"),
+            },
+        )
+        return judged.select(*FETCH_KEY, F.coalesce("row_count", F.lit(0)).alias("bars"), "status", "reason")
+
+
+class FilingCheck:
+    """Completeness, freshness and rules on the three statements of each fetch; a batch is one statement."""
+
+    def __init__(self, lines: DataFrame, suite: Suite | None = None) -> None:
+        has_year = Rule("not_null", "year")
+        self.suite = (suite or declared_suites()["financials"]).with_rule(has_year)
+        self.rows = flag_rows(self.suite, melt(lines.where(F.col("statement").isin(*STATEMENTS))))
+        is_stale_income = (F.col("statement") == "income") & F.col("is_stale")
+        # At most three rows, one per statement.
+        fetch = Window.partitionBy(*FETCH_KEY)
+        judged = _with_status(
+            tally(self.suite, self.rows).withColumn("is_stale", is_stale_income),
+            failed={
+                "incomplete": F.count("*").over(fetch) < len(STATEMENTS),
+                "bad_period": F.bool_or(fails(has_year)).over(fetch),
+            },
+            quarantined={"stale": F.bool_or("is_stale").over(fetch), "rules": F.bool_or("breaks_rules").over(fetch)},
+        )
+        reached_rules = F.col("reason").isNull() | (F.col("reason") == "rules")
+        self.batches = judged.withColumn("is_accepted", reached_rules & ~F.col("breaks_rules"))
+
+    def rejected(self) -> DataFrame:
+        """The income cells of stale fetches, and the rule-breaking cells of fresh ones."""
+        blamed = self.batches.where("reason = 'rules' OR reason = 'stale' AND is_stale")
+        return rejected_rows(self.suite, self.rows, blamed, fetch_date())
+
+    def accepted(self) -> DataFrame:
+        """A statement's cells land whole or not at all; one that fails does not hold back the other two."""
+        return _except_batches(self.rows, self.suite, self.batches.where("NOT is_accepted"))
+
+    def verdicts(self) -> DataFrame:
+        return self.batches.groupBy(*FETCH_KEY, "status", "reason").agg(
+            F.count_if("is_accepted").alias("statements_landed"),
+            F.sum(F.when(F.col("is_accepted"), F.col("row_count")).otherwise(0)).alias("cells_landed"),
+        )
+
+
+class NewsCheck:
+    """Freshness and rules on each feed poll as it was delivered, before its articles are merged."""
+
+    def __init__(self, entries: DataFrame, suite: Suite | None = None) -> None:
+        self.suite = suite or declared_suites()["news"]
+        self.rows = flag_rows(self.suite, with_publish_time(entries))
+        self.batches = tally(self.suite, self.rows)
+
+    def rejected(self) -> DataFrame:
+        """Filed under the poll's newest publish day; a poll without one has failed and leaves no rows."""
+        return rejected_rows(self.suite, self.rows, self.batches.where("newest_date IS NOT NULL"), F.col("newest_date"))
+
+    def verdicts(self) -> DataFrame:
+        judged = _with_status(
+            self.batches.withColumnsRenamed({"row_count": "entries", "newest_date": "newest_day"}),
+            failed={"undated": F.col("newest_day").isNull()},
+            quarantined={"stale": F.col("is_stale"), "rules": F.col("breaks_rules")},
+        )
+        return judged.select(*FETCH_KEY, "entries", "newest_day", "status", "reason")
 
 
 def daily_summary(verdicts: Mapping[str, DataFrame], tickers: DataFrame) -> DataFrame:
     """Per source and day, how the listed tickers fared in their last fetch, and how many had none."""
-    tagged = union_all(
-        rows.select(F.lit(source).alias("source"), *FETCH_KEY, "status") for source, rows in verdicts.items()
-    )
     return (
-        tagged.groupBy("source", fetch_date().alias("run_date"), "ticker")
+        stack(verdicts, "source")
+        .groupBy("source", fetch_date().alias("run_date"), "ticker")
         .agg(F.max_by("status", "fetched_at").alias("status"))
         .groupBy("source", "run_date")
         .agg(*[F.count_if(F.col("status") == status).alias(status) for status in STATUSES])

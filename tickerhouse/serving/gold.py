@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.lake.layout import Lake
 from tickerhouse.models.news import is_identified
-from tickerhouse.models.prices import BAR_KEY, adjust_for_splits
+from tickerhouse.models.prices import BAR_KEY, adjust_for_splits, by_trade_date
+from tickerhouse.operators.rolling import with_trailing_range, with_trailing_sums
 from tickerhouse.runtime import run_together
 
 ARTICLE_COLUMNS = ("headline", "summary", "source_name", "source_link", "published_at")
-_DAYS_IN_52_WEEKS = 364
+# Fifty-two weeks, and the day itself.
+_DAYS_IN_RANGE = 365
 
 
 def price_chart(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """Split-adjusted closes with moving averages, the 52-week range, and the company's name and currency."""
-    by_day = Window.partitionBy("ticker").orderBy("day_number")
-    year = by_day.rangeBetween(-_DAYS_IN_52_WEEKS, 0)
-
-    def average(bars: int) -> Column:
-        mean = F.avg("adj_close").over(by_day.rowsBetween(1 - bars, 0))
-        return F.when(F.row_number().over(by_day) >= bars, mean).alias(f"average_{bars}")
-
+    days = with_trailing_range(adjust_for_splits(staged), ["ticker"], "trade_date", "adj_close", _DAYS_IN_RANGE)
     return (
-        adjust_for_splits(staged)
-        .withColumn("day_number", F.unix_date("trade_date"))
+        with_trailing_sums(days, by_trade_date(), "adj_close", [10, 50, 200])
         .join(companies.select("ticker", "company_name", "currency"), "ticker", "left")
         .select(
             *BAR_KEY,
@@ -33,10 +28,10 @@ def price_chart(staged: DataFrame, companies: DataFrame) -> DataFrame:
             "currency",
             "close_price",
             "adj_close",
-            average(50),
-            average(200),
-            F.max("adj_close").over(year).alias("high_52w"),
-            F.min("adj_close").over(year).alias("low_52w"),
+            (F.col("sum_50") / 50).alias("average_50"),
+            (F.col("sum_200") / 200).alias("average_200"),
+            F.col("highest").alias("high_52w"),
+            F.col("lowest").alias("low_52w"),
         )
     )
 

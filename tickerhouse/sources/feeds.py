@@ -72,7 +72,7 @@ def feed_entries(documents: DataFrame) -> DataFrame:
         "item.title",
         "item.link",
         "item.summary",
-        feed_timestamp("item.published").alias("published_at"),
+        feed_timestamp(F.col("item.published")).alias("published_at"),
     )
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A rename on HDFS refuses to replace a file, but one on a local disk does not.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder that may not exist yet. Names passed to its methods are relative to it."""
@@ -30,6 +34,10 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under a name."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -45,8 +53,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        with _RENAMING:
+            if self.exists(name) or not self._system.rename(draft, self._child(name)):
+                raise FileExistsError(f"{self.path}/{name}")
 
     def parquet_files(self) -> DataFrame:
         """List the Parquet files at any depth, without opening them: ``uri``, ``name`` and ``size_bytes``."""

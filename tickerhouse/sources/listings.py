@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import date_from_parts
-from tickerhouse.operators.relational import names_where
+from tickerhouse.operators.relational import names_where, union_all
 from tickerhouse.runtime import small_frame
+from tickerhouse.sources.files import Folder
 
 Layouts = Mapping[str, Sequence[str]]
 
@@ -27,6 +28,16 @@ _DAILY_FILE = (
 )
 
 
+def bronze_listing(spark: SparkSession, bronze_dir: str, domains: Iterable[str] = tuple(TICKER_LAYOUTS)) -> DataFrame:
+    """List the data files of a real bronze folder, as paths of the form ``bronze/<domain>/...``."""
+    return union_all(
+        Folder(spark, f"{bronze_dir}/{domain}")
+        .parquet_files()
+        .select(F.concat(F.lit(f"bronze/{domain}/"), "name").alias("path"))
+        for domain in domains
+    )
+
+
 def _audited(files: DataFrame, layouts: Layouts) -> DataFrame:
     """The data files of the bronze domains, each with the folder keys that its path lacks."""
     path = F.col("path")
@@ -70,7 +81,7 @@ def domain_verdicts(files: DataFrame, layouts: Layouts = TICKER_LAYOUTS) -> Data
 def inventory(files: DataFrame) -> DataFrame:
     """Files, bytes and stored span per ticker, for the domains that keep a folder per ticker and day."""
 
-    def folder_value(level: int, key: str):
+    def folder_value(level: int, key: str) -> Column:
         return F.substr(F.col("folders")[level], F.lit(len(key) + 2))
 
     day = date_from_parts(folder_value(3, "year"), folder_value(4, "month"), folder_value(5, "date"))

@@ -20,7 +20,7 @@ from tickerhouse.lake import landing
 from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.partitioning import Partitioning
 from tickerhouse.lake.table import Table
-from tickerhouse.runtime import cached, run_together, utc_now
+from tickerhouse.runtime import run_together, utc_now
 from tickerhouse.sources.raw import RawTables, stream_raw
 
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
         self.lake = Lake(spark, folder)
 
     def rows(self, inbox: str) -> DataFrame:
-        """The stream whose increments go to ``update``; the place for steps that look at one row at a time."""
+        """The stream whose increments go to ``update``. Only columns dropped here are spared from reading."""
         return stream_raw(self.spark, inbox, self.raw_tables[0])
 
     @abstractmethod
@@ -50,7 +50,7 @@ class StreamJob(ABC):
         """Follow the raw tables in ``inbox`` at an interval such as "5 minutes", or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows(inbox).writeStream.option("checkpointLocation", f"{self.lake.folder}/checkpoint")
-        return writer.foreachBatch(self._on_increment).trigger(**trigger).start()
+        return writer.foreachBatch(lambda increment, _: self.update(increment)).trigger(**trigger).start()
 
     def catch_up(self, inbox: str) -> None:
         """Resume from the checkpoint, process the files that have arrived since, and stop."""
@@ -67,10 +67,6 @@ class StreamJob(ABC):
             run_together(self.spark, *copies)
             self.catch_up(inbox)
 
-    def _on_increment(self, increment: DataFrame, _number: int) -> None:
-        with cached(increment):
-            self.update(increment)
-
     def _table(self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning) -> Table:
         return Table(self.spark, f"{self.lake.folder}/live/{name}", schema, keys, partitioning)
 

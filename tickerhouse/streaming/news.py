@@ -33,27 +33,24 @@ class ArticleStream(StreamJob):
         schema = f"{schemas.ARTICLES}, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, item_pos int"
         self.output = self._table("articles", schema, ARTICLE_KEY, by_day("published_at", "publish_day"))
 
-    def rows(self, inbox: str) -> DataFrame:
-        return with_article_id(with_publish_time(super().rows(inbox)))
-
     def update(self, increment: DataFrame) -> None:
-        accepted, rejected = split_rows(_PLACEABLE, increment)
+        accepted = dated_entries(increment).where(F.col("article_id").isNotNull())
+        _, rejected = split_rows(_PLACEABLE, with_article_id(with_publish_time(increment)))
         seen = {"first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at")}
-        sightings = under_silver_names(accepted).withColumns(seen).select(*self.output.columns)
+        articles = self._one_per_article(under_silver_names(accepted).withColumns(seen))
         run_together(
             self.spark,
-            lambda: self.output.merge(sightings, self._combine),
+            lambda: self.output.merge(articles, lambda stored, new: self._one_per_article(stored.unionByName(new))),
             lambda: self._quarantine("news", rejected),
         )
 
     def read(self) -> DataFrame:
         return self.output.read().drop("item_pos")
 
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        version = F.struct(*[name for name in stored.columns if name not in (*ARTICLE_KEY, "first_fetched_at")])
+    def _one_per_article(self, sightings: DataFrame) -> DataFrame:
+        version = F.struct(*[name for name in self.output.columns if name not in (*ARTICLE_KEY, "first_fetched_at")])
         return (
-            stored.unionByName(new)
-            .groupBy(*ARTICLE_KEY)
+            sightings.groupBy(*ARTICLE_KEY)
             .agg(
                 F.min("first_fetched_at").alias("first_fetched_at"),
                 F.max_by(version, F.struct("last_fetched_at", "item_pos")).alias("latest"),
@@ -114,15 +111,17 @@ class NewsVolumeStream(StreamJob):
         self.output = self._table("news_volume", counts, self._WINDOW_KEY, by_month("window_start"))
 
     def rows(self, inbox: str) -> DataFrame:
-        entries = dated_entries(super().rows(inbox)).where(F.col("article_id").isNotNull())
-        start = window_start(F.col("published_at"), self._WINDOW_HOURS)
-        return entries.withColumn("window_start", start).select(*self.seen.columns)
+        return super().rows(inbox).select("ticker", "id", "link", "published")
 
     def update(self, increment: DataFrame) -> None:
-        self.seen.keep_latest(increment, by=["published_at"])
-        touched = increment.select(*self._WINDOW_KEY).distinct()
-        self.output.upsert(
-            matching(self.seen.read_partitions_of(increment), touched, self._WINDOW_KEY)
-            .groupBy(*self._WINDOW_KEY)
-            .agg(F.count("*").alias("articles"), F.max("published_at").alias("last_published_at"))
-        )
+        # Overlapping polls repeat these few columns exactly, so most rows go before their time is parsed.
+        entries = dated_entries(increment.distinct()).where(F.col("article_id").isNotNull())
+        start = window_start(F.col("published_at"), self._WINDOW_HOURS)
+        with cached(entries.withColumn("window_start", start).select(*self.seen.columns)) as sightings:
+            self.seen.keep_latest(sightings, by=["published_at"])
+            touched = sightings.select(*self._WINDOW_KEY).distinct()
+            self.output.upsert(
+                matching(self.seen.read_partitions_of(sightings), touched, self._WINDOW_KEY)
+                .groupBy(*self._WINDOW_KEY)
+                .agg(F.count("*").alias("articles"), F.max("published_at").alias("last_published_at"))
+            )
