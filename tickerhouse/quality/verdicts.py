@@ -95,6 +95,7 @@ class FilingCheck:
         has_year = Rule("not_null", "year")
         self.suite = (suite or declared_suites()["financials"]).with_rule(has_year)
         self.rows = flag_rows(self.suite, melt(lines.where(F.col("statement").isin(*STATEMENTS))))
+        self.fetches = lines.select(*FETCH_KEY).distinct()
         is_stale_income = (F.col("statement") == "income") & F.col("is_stale")
         # At most three rows, one per statement.
         fetch = Window.partitionBy(*FETCH_KEY)
@@ -119,9 +120,15 @@ class FilingCheck:
         return _except_batches(self.rows, self.suite, self.batches.where("NOT is_accepted"))
 
     def verdicts(self) -> DataFrame:
-        return self.batches.groupBy(*FETCH_KEY, "status", "reason").agg(
+        """One verdict per fetch, including those without a single cell and hence without a batch."""
+        judged = self.batches.groupBy(*FETCH_KEY, "status", "reason").agg(
             F.count_if("is_accepted").alias("statements_landed"),
-            F.sum(F.when(F.col("is_accepted"), F.col("row_count")).otherwise(0)).alias("cells_landed"),
+            F.sum(F.when(F.col("is_accepted"), F.col("row_count"))).alias("cells_landed"),
+        )
+        return (
+            self.fetches.join(judged, list(FETCH_KEY), "left")
+            .withColumn("reason", F.when(F.col("status").isNull(), "incomplete").otherwise(F.col("reason")))
+            .fillna({"status": "failed", "statements_landed": 0, "cells_landed": 0})
         )
 
 

@@ -51,6 +51,7 @@ class JdbcDatabase:
 
     Executors fill a staging table, and one transaction moves its distinct rows over. Readers therefore never
     see half a load, and a task that is retried after it committed adds no duplicates. Lists become JSON text.
+    ``text_type`` is for databases that cannot compare the type in which Spark stores text.
     """
 
     spark: SparkSession
@@ -73,17 +74,15 @@ class JdbcDatabase:
     def write(self, name: str, rows: DataFrame, mode: str) -> None:
         rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
         table, staging = f'"{name}"', f'"{name}_staging"'
-        self._save(rows.coalesce(self.connections), staging, "overwrite")
-        self._save(rows.where(F.lit(False)), table, "append")
+        rows.coalesce(self.connections).write.jdbc(self.url, staging, "overwrite", dict(self.properties))
+        rows.where("false").write.jdbc(self.url, table, "append", dict(self.properties))
+        columns = [
+            f'CAST("{column}" AS {self.text_type})' if self.text_type and kind == "string" else f'"{column}"'
+            for column, kind in rows.dtypes
+        ]
         clear = [f"DELETE FROM {table}"] if mode == "overwrite" else []
-        self._transact(*clear, f"INSERT INTO {table} SELECT DISTINCT * FROM {staging}", f"DROP TABLE {staging}")
-
-    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write
-        if self.text_type:
-            texts = [f"{column} {self.text_type}" for column, kind in rows.dtypes if kind == "string"]
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.jdbc(self.url, table, mode, dict(self.properties))
+        move = f"INSERT INTO {table} SELECT DISTINCT {', '.join(columns)} FROM {staging}"
+        self._transact(*clear, move, f"DROP TABLE {staging}")
 
     def _connect(self):
         java = self.spark._jvm.java

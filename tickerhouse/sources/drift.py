@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 
 # Spark has no nanosecond timestamp; it reads such a column as a count of nanoseconds.
 _NANOSECONDS = "nanoseconds"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _NUMBERS = _INTEGERS | {"float", "double", "decimal"}
 _TIMES = {"timestamp", "timestamp_ntz", _NANOSECONDS}
@@ -138,6 +139,7 @@ def read_drifting(
             _as_stored(name.lower(), scan.types.get(name.lower())).try_cast(kind).alias(name)
             for name, kind in columns.items()
         ]
-        return spark.read.schema(schema).option("basePath", path).parquet(*scan.uris).select(*converted, *folder_keys)
+        files = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in scan.uris]
+        return spark.read.schema(schema).option("basePath", path).parquet(*files).select(*converted, *folder_keys)
 
     return union_all(read(scan) for scan in scans)
