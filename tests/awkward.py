@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tickerhouse.analytics.filings import RATIO_LABELS
-from tickerhouse.models.financials import MEASURE_LABELS
+from tickerhouse.models.financials import MEASURE_LABELS, STATEMENTS
 from tickerhouse.sources.raw import COMPANY_NUMBER_FIELDS
 
 NAN, INF = float("nan"), float("inf")
@@ -43,7 +43,10 @@ class _Dice(random.Random):
 def _bar(dice: _Dice, dirt: float) -> dict:
     close = dice.pick(10.0, 10.5, 11.0, 9.25, round(dice.uniform(8, 12), 2))
     usual = {"open": close, "high": close + 1, "low": close - 1, "close": close}
-    bar = {name: dice.mostly(value, None, NAN, INF, 0.0, -0.0, 0.01, 0.009, 50.0, share=dirt) for name, value in usual.items()}
+    bar = {
+        name: dice.mostly(value, None, NAN, INF, 0.0, -0.0, 0.01, 0.009, 50.0, share=dirt)
+        for name, value in usual.items()
+    }
     return bar | {
         "volume": dice.mostly(100, None, -1, 0, 2**53 + 1, 2**53, share=dirt),
         "dividends": dice.mostly(0.0, None, NAN, 0.5),
@@ -87,18 +90,31 @@ def _company_info(dice: _Dice, ticker: str):
 def _statement_lines(dice: _Dice, ticker: str):
     quarter_ends = [date(2025, 12, 27) - timedelta(days=91 * back) for back in range(10)]
     quarters = [f"{end:%b} {end.day}, {end.year} (Q{4 - at % 4})" for at, end in enumerate(quarter_ends)]
-    odd = ["FY 2024-2025", "FY 2025-2026", "FY 2026", "feb 30, 2026 (Q1)", " NOV 8, 2025 ", "2023", "x12025", "TTM", None]
+    odd = [
+        "FY 2024-2025",
+        "FY 2025-2026",
+        "FY 2026",
+        "feb 30, 2026 (Q1)",
+        " NOV 8, 2025 ",
+        "2023",
+        "x12025",
+        "TTM",
+        None,
+    ]
     headers = dice.pick(quarters, ["FY 2025", "FY 2024", "FY 2022"], ["FY 2024", "FY 2023"], quarters[2:])
     labels = [*MEASURE_LABELS.values(), *RATIO_LABELS.values(), "total revenue", "Assets "]
     own_labels = {"income": ["Total Revenue"], "cash": [MEASURE_LABELS["operating_cash_flow"], MEASURE_LABELS["capex"]]}
     for fetched_at in dice.fetch_times(5):
         newer = ["FY 2027"] if fetched_at >= datetime(2026, 3, 9) and dice.random() < 0.3 else []
-        columns = newer + dice.mostly(headers, headers[:1], headers[1:], share=0.3) + dice.sample(odd, dice.pick(0, 0, 2))
-        for statement in dice.mostly(["income", "balance", "cash"], ["income"], ["equity"], ["income", "balance", "cash", ""]):
+        columns = newer + dice.mostly(headers, headers[:1], headers[1:], share=0.3)
+        columns += dice.sample(odd, dice.pick(0, 0, 2))
+        for statement in dice.mostly(STATEMENTS, ["income"], ["equity"], [*STATEMENTS, ""]):
             dirt = dice.pick(0, 0, 0, 0.2)
             for line_no, label in enumerate(own_labels.get(statement, []) + dice.choices(labels, k=5)):
                 cells = [
-                    {"period": header, "value": dice.mostly(float(dice.randint(-2, 9)), None, NAN)} for header in columns
+                    {
+                        "period": header, "value": dice.mostly(float(dice.randint(-2, 9)), None, NAN)
+                    } for header in columns
                 ]
                 yield {
                     "fetched_at": fetched_at,

@@ -47,7 +47,9 @@ def raw(spark, tmp_path_factory) -> RawTables:
             snapshot("LATE", SECOND, exchange=None),
         ],
         "statement_lines": [*filing("A", FIRST), *filing("A", SECOND, "FY 2026"), *filing("BAD", SECOND, "FY 2020")],
-        "news_entries": [entry("A", FIRST, 0, "a"), entry("A", SECOND, 0, "a"), entry("BAD", SECOND, 0, "b", title=None)],
+        "news_entries": [
+            entry("A", FIRST, 0, "a"), entry("A", SECOND, 0, "a"), entry("BAD", SECOND, 0, "b", title=None)
+        ],
     }
     return RawTables(spark, write_tables(tmp_path_factory.mktemp("raw"), tables))
 
@@ -160,10 +162,18 @@ def test_repeating_a_load_of_the_fetch_log_changes_nothing(spark, awkward_dir, l
 
 def test_compaction_keeps_one_bar_per_ticker_and_day_in_fewer_files(spark, awkward_dir):
     months: dict[tuple, list] = {}
-    for ticker, day, fetched_at in rows_of(RawTables(spark, awkward_dir).read("price_bars"), "ticker", "trade_date", "fetched_at"):
+    delivered = RawTables(spark, awkward_dir).read("price_bars")
+    for ticker, day, fetched_at in rows_of(delivered, "ticker", "trade_date", "fetched_at"):
         months.setdefault((day.year, day.month), []).append((ticker, day, fetched_at.date()))
     expected = [
-        (*month, len(bars), len({row[:2] for row in bars}), len({row[0] for row in bars}), len({row[2] for row in bars}), 1)
+        (
+            *month,
+            len(bars),
+            len({row[:2] for row in bars}),
+            len({row[0] for row in bars}),
+            len({row[2] for row in bars}),
+            1,
+        )
         for month, bars in months.items()
     ]
     assert_rows(compact_price_lake(spark, awkward_dir), expected)

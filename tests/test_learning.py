@@ -26,27 +26,47 @@ def test_sentiment_is_accurate_on_holdout_labels_that_it_never_sees(spark, sampl
     entries, labels = read_raw(spark, sample_dir, "news_entries"), read_raw(spark, sample_dir, "article_labels")
     result = rows_of(queries.news_sentiment(spark, sample_dir))
     truth = dict(rows_of(labels, "article_id", "sentiment"))
-    assert {row[0] for row in result} == {row[0] for row in rows_of(entries.selectExpr("coalesce(id, link)"))} - {None, ""}
+    articles = {article for (article,) in rows_of(entries.selectExpr("coalesce(id, link)"))}
+    assert {row[0] for row in result} == articles - {None, ""}
     assert np.mean([predicted == truth[article] for article, use, predicted, _ in result if use == "holdout"]) > 0.8
     assert all(0 <= confidence <= 1 for *_, confidence in result)
 
     spoiled = F.when(F.col("is_holdout") & F.col("sentiment").isNotNull(), "negative").otherwise(F.col("sentiment"))
-    again = sentiment.learn_and_classify(entries.repartition(3), labels.withColumn("sentiment", spoiled), str(tmp_path / "m"))
+    again = sentiment.learn_and_classify(
+        entries.repartition(3), labels.withColumn("sentiment", spoiled), str(tmp_path / "m")
+    )
     assert_rows(again.select("article_id", "label_use", "predicted", "confidence"), result)
 
 
-@pytest.mark.parametrize(("label", "is_holdout", "expected"), [("positive", True, "neutral"), ("negative", False, "negative")])
+@pytest.mark.parametrize(
+    ("label", "is_holdout", "expected"), [("positive", True, "neutral"), ("negative", False, "negative")]
+)
 def test_sentiment_with_nothing_or_one_class_to_learn(spark, tmp_path, label, is_holdout, expected):
-    entries = raw_frame(spark, "news_entries", [entry("A", "2026-03-02", 0, "a"), entry("A", "2026-03-02", 1, "b", title=None)])
-    labels = frame(spark, "article_id string, sentiment string, is_holdout boolean", [("a", label, is_holdout), ("b", "meh", False)])
+    entries = raw_frame(
+        spark, "news_entries", [entry("A", "2026-03-02", 0, "a"), entry("A", "2026-03-02", 1, "b", title=None)]
+    )
+    labels = frame(
+        spark,
+        "article_id string, sentiment string, is_holdout boolean",
+        [("a", label, is_holdout), ("b", "meh", False)],
+    )
     classified = sentiment.learn_and_classify(entries, labels, str(tmp_path / "model"))
     uses = [("a", "holdout" if is_holdout else "train", expected), ("b", "unlabelled", expected)]
     assert_rows(classified.where("confidence BETWEEN 0 AND 1").select("article_id", "label_use", "predicted"), uses)
 
 
 def test_the_weekly_mood_spans_seven_calendar_days(spark):
-    articles = [("a", "2026-03-01", "positive"), ("b", "2026-03-07", "negative"), ("c", "2026-03-07", "neutral"), ("d", "2026-03-08", "neutral")]
-    staged = frame(spark, "ticker string, article_id string, published_at timestamp_ntz", [("A", a, at(day)) for a, day, _ in articles])
+    articles = [
+        ("a", "2026-03-01", "positive"),
+        ("b", "2026-03-07", "negative"),
+        ("c", "2026-03-07", "neutral"),
+        ("d", "2026-03-08", "neutral"),
+    ]
+    staged = frame(
+        spark,
+        "ticker string, article_id string, published_at timestamp_ntz",
+        [("A", a, at(day)) for a, day, _ in articles],
+    )
     classified = frame(spark, "article_id string, predicted string", [(a, mood) for a, _, mood in articles])
     assert_rows(
         sentiment.daily_mood(staged, classified),
@@ -77,14 +97,18 @@ def test_peer_clusters_are_nearly_as_tight_as_the_best_of_many_tries(spark, samp
     result = queries.peer_clusters(spark, sample_dir).toArrow().to_pandas().set_index("ticker")
     assert set(result.index) == set(points.index) and set(result.cluster_id) == set(range(8))
     result = result.loc[points.index]
-    assert np.allclose(result.distance, np.linalg.norm(points - points.groupby(result.cluster_id).transform("mean"), axis=1))
+    assert np.allclose(
+        result.distance, np.linalg.norm(points - points.groupby(result.cluster_id).transform("mean"), axis=1)
+    )
     assert (result.cluster_size == result.groupby("cluster_id").cluster_id.transform("size")).all()
 
     def lloyd(seed: int, values: np.ndarray = points.to_numpy()) -> float:
         centres = np.random.default_rng(seed).choice(values, 8, replace=False)
         for _ in range(15):
             costs = ((values[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([values[costs.argmin(axis=1) == used].mean(axis=0) for used in set(costs.argmin(axis=1))])
+            centres = np.array(
+                [values[costs.argmin(axis=1) == used].mean(axis=0) for used in set(costs.argmin(axis=1))]
+            )
         return costs.min(axis=1).sum()
 
     assert (result.distance**2).sum() <= 1.15 * min(map(lloyd, range(200)))
@@ -124,7 +148,11 @@ def test_labels_are_mapped_by_spelling_renaming_and_substitution(spark, tmp_path
         ]
 
     lines = [
-        *(row for n in range(6) for row in statement(f"T{n}", "2026-03-02", "Total Revenue", "Cost of Sales", "Other Revenue Total")),
+        *(
+            row
+            for n in range(6)
+            for row in statement(f"T{n}", "2026-03-02", "Total Revenue", "Cost of Sales", "Other Revenue Total")
+        ),
         *statement("SPELT", "2026-03-02", "revenues, total ", "Sales Costs"),
         *statement("NEAR", "2026-03-02", "Total Net Revenue", "Cost of Sales"),
         *statement("RENAMED", "2026-03-02", "Total Revenue", "Cost of Sales"),

@@ -64,8 +64,15 @@ def test_adjacent_values_are_found_across_minutes(spark, dice, many_partitions,
 
 
 def test_distribution_gives_exact_ranks_and_medians(spark, dice, many_partitions):
-    groups = {"hot": [float(dice.randint(-40, 40)) for _ in range(400)], None: [1.0, 4.0], "one": [-0.0], "odd": [3.0, 3.0, 9.0]}
-    values = frame(spark, "key string, value double", [(key, value) for key, group in groups.items() for value in group])
+    groups = {
+        "hot": [float(dice.randint(-40, 40)) for _ in range(400)],
+        None: [1.0, 4.0],
+        "one": [-0.0],
+        "odd": [3.0, 3.0, 9.0],
+    }
+    values = frame(
+        spark, "key string, value double", [(key, value) for key, group in groups.items() for value in group]
+    )
     distribution = sequences.value_distribution(values, ["key"], "value")
     assert_rows(
         distribution,
@@ -83,7 +90,9 @@ def test_distribution_gives_exact_ranks_and_medians(spark, dice, many_partitions
 def test_asof_join_takes_the_latest_row_whole(spark, same_day, expected):
     days = [on(f"2026-01-0{day}") for day in (1, 2, 3, 4)]
     left = frame(spark, "key string, day date", [("a", day) for day in days])
-    right = frame(spark, "key string, since date, value int", [("a", days[1], 1), ("a", days[3], None), ("b", days[0], 9)])
+    right = frame(
+        spark, "key string, since date, value int", [("a", days[1], 1), ("a", days[3], None), ("b", days[0], 9)]
+    )
     joined = asof_join(left, right, ["key"], "day", "since", same_day=same_day)
     assert_rows(joined.select("day", "value"), zip(days, expected))
 
@@ -105,14 +114,26 @@ def test_rolling_statistics_survive_gaps_and_outliers(spark, dice):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, dice):
     chain = dice.sample(range(300), 300)
-    edges = [*pairwise(chain), *((1500, spoke) for spoke in range(1000, 1400)), (2000, 2000), (2002, 2001), (2001, 2002)]
-    expected = [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in [*range(1001, 1400), 1500]), (2002, 2001)]
+    edges = [
+        *pairwise(chain),
+        *((1500, spoke) for spoke in range(1000, 1400)),
+        (2000, 2000),
+        (2002, 2001),
+        (2001, 2002),
+    ]
+    expected = [
+        *((node, 0) for node in range(1, 300)),
+        *((node, 1000) for node in [*range(1001, 1400), 1500]),
+        (2002, 2001),
+    ]
     assert_rows(graph.connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
 def test_shared_groups_are_counted_across_blocks(spark, dice):
     groups = [range(40), range(40), [5], *(dice.sample(range(50), dice.randint(2, 9)) for _ in range(30))]
-    memberships = frame(spark, "story int, member int", [(at, member) for at, group in enumerate(groups) for member in group])
+    memberships = frame(
+        spark, "story int, member int", [(at, member) for at, group in enumerate(groups) for member in group]
+    )
     shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     found = graph.shared_groups(memberships, "story", "member", block_size=4)
     assert_rows(found, [(*pair, count) for pair, count in shared.items()])
@@ -151,7 +172,9 @@ def test_the_index_finds_nearly_best_neighbours_despite_a_crowded_cell(spark):
 
 
 def test_k_means_finds_planted_clusters_however_rows_are_partitioned(spark, dice):
-    points = [(planted, 1000 * planted + dice.randint(0, 99), dice.randint(0, 99)) for planted in range(8) for _ in range(150)]
+    points = [
+        (planted, 1000 * planted + dice.randint(0, 99), dice.randint(0, 99)) for planted in range(8) for _ in range(150)
+    ]
     rows = frame(spark, "planted int, x bigint, y bigint", points)
     found = rows_of(k_means(rows, ["x", "y"], 8))
     assert found == rows_of(k_means(rows.repartition(5), ["x", "y"], 8))

@@ -21,7 +21,12 @@ def test_the_package_declares_21_rules_and_36_assertions():
 
 @pytest.mark.parametrize(
     "declaration",
-    [{"kind": "positive"}, {"kind": "not_null"}, {"kind": "between", "column": "x"}, {"kind": "unique", "column": "x", "mostly": 2}],
+    [
+        {"kind": "positive"},
+        {"kind": "not_null"},
+        {"kind": "between", "column": "x"},
+        {"kind": "unique", "column": "x", "mostly": 2},
+    ],
 )
 def test_incomplete_rules_are_refused(declaration):
     with pytest.raises(ValueError):
@@ -31,7 +36,10 @@ def test_incomplete_rules_are_refused(declaration):
 def test_a_rule_of_your_own_is_added_once(spark):
     suite = declared_suites()["stock_prices"].with_rule(Rule("heavy trade", offends=F.col("volume") > 99))
     suite = suite.with_rule(Rule("heavy trade", offends="true"))
-    bars = [bar("A", "2026-03-02", "2026-03-02", volume=100, open=None), bar("B", "2026-03-02", "2026-03-02", volume=None)]
+    bars = [
+        bar("A", "2026-03-02", "2026-03-02", volume=100, open=None),
+        bar("B", "2026-03-02", "2026-03-02", volume=None),
+    ]
     found = validation.violations(suite, raw_frame(spark, "price_bars", bars * 2))
     assert_rows(found.select("ticker", "failed_rules"), [("A", ["open_not_null", "heavy trade"])])
 

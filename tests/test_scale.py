@@ -21,7 +21,7 @@ from tickerhouse.sources.raw import RawTables
 def test_the_score_reads_no_long_texts_and_reduces_before_it_shuffles(spark, sample_dir):
     plan = physical_plan(Warehouse.of(spark, sample_dir).scored_companies().select("ticker", "total_score"))
     assert "long_business_summary" not in plan
-    assert len(re.findall(r"row_number\(\), 1, Partial", plan)) == len(re.findall(r"row_number\(\), 1, Final", plan)) > 0
+    assert plan.count("row_number(), 1, Partial") == plan.count("row_number(), 1, Final") > 0
 
 
 def test_a_runs_window_reaches_the_scan_and_times_are_parsed_once(spark, sample_dir):

@@ -20,10 +20,16 @@ FIRST, SECOND = "2026-03-02 22:00", "2026-03-10 22:00"
 def data_dir(spark, tmp_path_factory) -> str:
     bank = {"sector_disp": "Financial Services", "currency": "EUR", "total_revenue": 4.12e9, "quick_ratio": 3.0}
     tables = {
-        "price_bars": [bar("A", FIRST, "2026-03-02"), bar("A", SECOND, "2026-03-02", close=99.0), bar("A", SECOND, "2026-03-10")],
+        "price_bars": [
+            bar("A", FIRST, "2026-03-02"),
+            bar("A", SECOND, "2026-03-02", close=99.0),
+            bar("A", SECOND, "2026-03-10"),
+        ],
         "company_info": [
             snapshot("A", FIRST),
-            snapshot("A", SECOND, long_name="A Bank", profit_margins=0.25, revenue_growth=-0.031, trailing_pe=-4.0, **bank),
+            snapshot(
+                "A", SECOND, long_name="A Bank", profit_margins=0.25, revenue_growth=-0.031, trailing_pe=-4.0, **bank
+            ),
         ],
         "statement_lines": filing("A", FIRST),
         "news_entries": [entry("A", FIRST, 0, "a"), entry("A", SECOND, 0, "b")],
@@ -47,10 +53,14 @@ def test_publishing_overwrites_dimensions_and_appends_only_new_facts(spark, lake
     name = f"serving_{uuid.uuid4().hex}"
     # Spark ships with Derby, which here lives in the test's own memory and opens no port.
     url = f"jdbc:derby:memory:{name};create=true"
-    database = JdbcDatabase(spark, url, text_type="VARCHAR(999)") if kind == "jdbc" else CatalogDatabase(spark, name, str(tmp_path))
+    database = JdbcDatabase(
+        spark, url, text_type="VARCHAR(999)"
+    ) if kind == "jdbc" else CatalogDatabase(spark, name, str(tmp_path))
 
     def served(table: str, *columns: str) -> list[tuple]:
-        return rows_of(spark.read.jdbc(url, f'"{table}"') if kind == "jdbc" else spark.table(f"{name}.{table}"), *columns)
+        return rows_of(
+            spark.read.jdbc(url, f'"{table}"') if kind == "jdbc" else spark.table(f"{name}.{table}"), *columns
+        )
 
     for lake, new_facts in zip([*lakes, lakes[-1]], [1, 1, 0]):
         written = dict(rows_of(publish(lake, database), "table_name", "rows_written"))

@@ -75,7 +75,12 @@ def test_sample_feeds_match_parsing_each_item_on_its_own(spark, sample_dir):
             return None
 
     expected = [
-        (feed_id, position, *(text(item, tag) for tag in ("guid", "title", "link", "description")), utc(text(item, "pubDate")))
+        (
+            feed_id,
+            position,
+            *(text(item, tag) for tag in ("guid", "title", "link", "description")),
+            utc(text(item, "pubDate")),
+        )
         for feed_id, xml in set(rows_of(read_raw(spark, sample_dir, "news_feeds"), "feed_id", "xml"))
         for position, item in enumerate(map(ElementTree.fromstring, re.findall("(?s)<item>.*?</item>", xml or "")))
     ]
@@ -90,7 +95,8 @@ def _payload_rows(spark, texts):
 
 
 def _decoded(spark, texts):
-    return payloads.decode_company_payloads(_payload_rows(spark, texts)).select("payload_id", "is_valid", "symbol", "beta")
+    decoded = payloads.decode_company_payloads(_payload_rows(spark, texts))
+    return decoded.select("payload_id", "is_valid", "symbol", "beta")
 
 
 def test_payload_fields_take_only_values_of_their_own_type(spark):
@@ -118,8 +124,9 @@ def test_a_key_written_twice_counts_once(spark):
 
 
 _TEXTS = st.text('s"\\{}[],:e1 é\n', max_size=6)
+_NUMBERS = st.integers(-(10**20), 10**20) | st.floats(allow_nan=False, allow_infinity=False)
 _VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**20), 10**20) | st.floats(allow_nan=False, allow_infinity=False) | _TEXTS,
+    st.none() | st.booleans() | _NUMBERS | _TEXTS,
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_TEXTS, inner, max_size=2),
     max_leaves=3,
 )
@@ -137,7 +144,9 @@ def test_payloads_with_any_one_character_damaged_decode_as_in_python(spark, obje
         symbol, beta = members.get("symbol"), members.get("beta")
         return True, symbol if isinstance(symbol, str) else None, beta if isinstance(beta, float) else None
 
-    damaged = [text[:at] + put + text[at + 1 :] for text in objects for at in range(len(text)) for put in ("", '"', "}")]
+    damaged = [
+        text[:at] + put + text[at + 1 :] for text in objects for at in range(len(text)) for put in ("", '"', "}")
+    ]
     texts = objects + damaged
     assert_rows(_decoded(spark, texts), [(number, *decode(text)) for number, text in enumerate(texts)])
 
@@ -146,9 +155,15 @@ def test_payloads_with_any_one_character_damaged_decode_as_in_python(spark, obje
 def drifting_folder(tmp_path) -> str:
     noon = at("2026-03-08 12:00")
     files = {
-        "a b.parquet": {"key": ["a"], "size": pa.array([1], pa.int32()), "seen": pa.array([noon], pa.timestamp("ns", "UTC"))},
-        "deep/er/b.parquet": {"Size": [2.5], "key": ["b"], "code": [7], "seen": pa.array([noon], pa.timestamp("us", "UTC"))},
-        "c[1].parquet": {"code": ["x"], "key": ["c"], "size": pa.nulls(1), "seen": pa.array([noon], pa.timestamp("us"))},
+        "a b.parquet": {
+            "key": ["a"], "size": pa.array([1], pa.int32()), "seen": pa.array([noon], pa.timestamp("ns", "UTC"))
+        },
+        "deep/er/b.parquet": {
+            "Size": [2.5], "key": ["b"], "code": [7], "seen": pa.array([noon], pa.timestamp("us", "UTC"))
+        },
+        "c[1].parquet": {
+            "code": ["x"], "key": ["c"], "size": pa.nulls(1), "seen": pa.array([noon], pa.timestamp("us"))
+        },
     }
     for name, columns in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)

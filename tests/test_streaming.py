@@ -90,10 +90,16 @@ def test_feed_documents_update_articles_and_broken_ones_are_set_aside(spark, tmp
 
     newest = document(2, "2026-03-05", item("first", 4), item("last", 1), item("undated", 40), item("unknown", 1, ""))
     broken = document(3, "2026-03-06")
-    late = [document(9, "2026-03-04", item("older", 3), item("by link", 3, "<link>b</link>")), document(1, "2026-03-05", item("tied", 2))]
+    late = [
+        document(9, "2026-03-04", item("older", 3), item("by link", 3, "<link>b</link>")),
+        document(1, "2026-03-05", item("tied", 2)),
+    ]
     job = FeedDocumentStream(spark, str(tmp_path / "job"))
     for delivery in ([newest, broken], [*late, broken]):
         job.catch_up(write_tables(tmp_path / "inbox", {"news_feeds": delivery}))
-    expected = [("A", "a", "last", None, None, at("2026-03-01 10:00")), ("A", "b", "by link", "b", None, at("2026-03-03 10:00"))]
+    expected = [
+        ("A", "a", "last", None, None, at("2026-03-01 10:00")),
+        ("A", "b", "by link", "b", None, at("2026-03-03 10:00")),
+    ]
     assert_rows(job.read(), expected)
     assert rows_of(job.lake.quarantine("news_feeds").read(), "feed_id", "xml") == [(3, broken["xml"])]

@@ -138,4 +138,6 @@ def score_history(metrics: DataFrame, lines: DataFrame) -> DataFrame:
     """Score every daily snapshot with only the filings fetched by its day, beside the label before it."""
     scored = with_score(asof_join(metrics, known_cash_flow(lines), ["ticker"], "snapshot_date", "known_from"))
     previous = F.lag("health_label").over(Window.partitionBy("ticker").orderBy("snapshot_date"))
-    return scored.select(*SNAPSHOT_KEY, "free_cash_flow", "total_score", "health_label", previous.alias("previous_label"))
+    return scored.select(
+        *SNAPSHOT_KEY, "free_cash_flow", "total_score", "health_label", previous.alias("previous_label")
+    )

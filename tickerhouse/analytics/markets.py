@@ -18,7 +18,9 @@ MIN_DAYS_FOR_BETA = 20
 
 def chart_bars(staged: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Roll up the daily bars whose four prices are all usable; prices stay as traded."""
-    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains
+    ]
     return (
         staged.where(all_of(is_usable_price(f"{name}_price") for name in PRICES))
         .select("*", F.inline(F.array(*periods)))
@@ -40,7 +42,9 @@ def risk(adjusted: DataFrame) -> DataFrame:
     The market's return on a day is the plain mean of all tickers' log returns.
     """
     peak = F.max("adj_close").over(by_trade_date().rowsBetween(Window.unboundedPreceding, 0))
-    days = adjusted.select(*BAR_KEY, F.ln("gross_return").alias("own"), F.try_divide("adj_close", peak).alias("of_peak"))
+    days = adjusted.select(
+        *BAR_KEY, F.ln("gross_return").alias("own"), F.try_divide("adj_close", peak).alias("of_peak")
+    )
     # One row per date, so the calendar bounds its size.
     market = F.broadcast(days.groupBy("trade_date").agg(F.avg("own").alias("market")))
     market_return = F.when(F.col("own").isNotNull(), F.col("market"))

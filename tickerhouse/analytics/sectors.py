@@ -24,7 +24,11 @@ def _scored_ratios(companies: DataFrame) -> DataFrame:
 def health_summary(scored: DataFrame) -> DataFrame:
     """Label counts, mean score and median P/E per industry, per sector and for the whole market."""
     none = F.lit(None).cast("string")
-    levels = {"industry": (F.col("sector"), F.col("industry")), "sector": (F.col("sector"), none), "market": (none, none)}
+    levels = {
+        "industry": (F.col("sector"), F.col("industry")),
+        "sector": (F.col("sector"), none),
+        "market": (none, none),
+    }
     groups = [
         F.struct(F.lit(level).alias("level"), sector.alias("sector"), industry.alias("industry"))
         for level, (sector, industry) in levels.items()

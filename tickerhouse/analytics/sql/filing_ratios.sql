@@ -1,7 +1,11 @@
 -- uses: stage_financials
 WITH figures AS (
     SELECT ticker, fiscal_year, map(list(label), list(value)) AS line
-    FROM (SELECT ticker, fiscal_year, coalesce(label, '') AS label, max(value) AS value FROM stage_financials GROUP BY ALL)
+    FROM (
+        SELECT ticker, fiscal_year, coalesce(label, '') AS label, max(value) AS value
+        FROM stage_financials
+        GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT

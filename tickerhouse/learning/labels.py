@@ -132,7 +132,9 @@ def learn_mapping(lines: DataFrame) -> DataFrame:
         .when(F.col("wording") == F.col("canonical_wording"), "spelling")
         .otherwise("synonym")
     )
-    return items.join(canonical, "item").select("statement", "label", "canonical_label", match.alias("match"), "tickers")
+    return items.join(canonical, "item").select(
+        "statement", "label", "canonical_label", match.alias("match"), "tickers"
+    )
 
 
 def with_canonical_labels(lines: DataFrame, mapping: DataFrame) -> DataFrame:

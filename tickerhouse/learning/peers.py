@@ -53,7 +53,9 @@ def return_profiles(staged: DataFrame, days: int) -> DataFrame:
     series = with_costly_column(series, "mean", _total(F.col("returns")) / F.size("returns"))
     centred = F.transform("returns", lambda value: value - F.col("mean"))
     series = with_costly_column(series, "length", F.sqrt(_total(F.transform(centred, lambda value: value * value))))
-    return series.select(F.col("ticker").alias("id"), F.transform(centred, lambda x: x / F.col("length")).alias("vector"))
+    return series.select(
+        F.col("ticker").alias("id"), F.transform(centred, lambda x: x / F.col("length")).alias("vector")
+    )
 
 
 def most_correlated(staged: DataFrame, days: int = 60, peers: int = 5) -> DataFrame:

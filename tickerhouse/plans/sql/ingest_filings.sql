@@ -1,6 +1,8 @@
 -- uses: judged_cells
 WITH without_cells AS (
-    SELECT ticker, fetched_at, 'incomplete' AS reason FROM statement_lines ANTI JOIN judged_cells USING (ticker, fetched_at)
+    SELECT ticker, fetched_at, 'incomplete' AS reason
+    FROM statement_lines
+    ANTI JOIN judged_cells USING (ticker, fetched_at)
 )
 SELECT
     ticker, fetched_at,

@@ -64,10 +64,18 @@ _CHECK_WORDINGS = {
         _PERCENT,
     ),
     "revenue_growth_pct": Wording(
-        "Revenue growth", "This is whether the company sells more than before.", "Sales grew by {}.", _PERCENT, "Sales fell by {}."
+        "Revenue growth",
+        "This is whether the company sells more than before.",
+        "Sales grew by {}.",
+        _PERCENT,
+        "Sales fell by {}.",
     ),
     "earnings_growth_pct": Wording(
-        "Earnings growth", "This is whether the company earns more than before.", "Profit grew by {}.", _PERCENT, "Profit fell by {}."
+        "Earnings growth",
+        "This is whether the company earns more than before.",
+        "Profit grew by {}.",
+        _PERCENT,
+        "Profit fell by {}.",
     ),
     "free_cash_flow": Wording(
         "Free cash flow",
@@ -79,7 +87,9 @@ _CHECK_WORDINGS = {
 }
 
 _FIGURE_WORDINGS = {
-    "current_price": Wording("Share price", "This is what one piece of the company costs.", "A share costs {}.", _MONEY),
+    "current_price": Wording(
+        "Share price", "This is what one piece of the company costs.", "A share costs {}.", _MONEY
+    ),
     "revenue": Wording("Revenue", "This is all the money from sales, before any costs.", "It sells {} a year.", _MONEY),
     "trailing_eps": Wording(
         "Earnings per share (EPS)",
@@ -140,7 +150,9 @@ def _explain_check(check: Check) -> Column:
     }
     outcome = F.coalesce(*[F.when(holds, name) for name, (holds, _) in verdicts.items()])
     verdict = F.coalesce(*[F.when(holds, text) for holds, text in verdicts.values()])
-    return _row("check", check.name, wording.title, value, outcome, F.lit(wording.meaning), _reading(value, wording), verdict)
+    return _row(
+        "check", check.name, wording.title, value, outcome, F.lit(wording.meaning), _reading(value, wording), verdict
+    )
 
 
 def _explain_figure(name: str, wording: Wording) -> Column:

@@ -55,4 +55,6 @@ def replace_gold_facts(lake: Lake) -> None:
     """Rebuild both fact tables from a lake's silver tables. A split restates a ticker's whole chart."""
     chart = price_chart(lake["stg_stock_prices"].read(), lake["mart_company"].read())
     articles = distinct_articles(lake["stg_news"].read())
-    run_together(lake.spark, lambda: lake["mart_price_history"].replace(chart), lambda: lake["mart_news"].replace(articles))
+    run_together(
+        lake.spark, lambda: lake["mart_price_history"].replace(chart), lambda: lake["mart_news"].replace(articles)
+    )

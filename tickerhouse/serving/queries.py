@@ -54,7 +54,9 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's card: key figures, readable exchange name, health, last close and news count."""
     warehouse = Warehouse.of(spark, data_dir)
     exchanges = warehouse.raw.read("exchange_names")
-    return screens.company_cards(warehouse.scored_companies("exchange"), warehouse.prices(), warehouse.articles(), exchanges)
+    return screens.company_cards(
+        warehouse.scored_companies("exchange"), warehouse.prices(), warehouse.articles(), exchanges
+    )
 
 
 def health_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ def company_cards(scored: DataFrame, prices: DataFrame, articles: DataFrame, exc
         .groupBy("ticker")
         .agg(F.max("trade_date").alias("last_trade_date"), F.max_by("close_price", "trade_date").alias("last_close"))
     )
-    news = articles.groupBy("ticker").agg(F.count("*").alias("articles"), F.max("published_at").alias("last_published_at"))
+    news = articles.groupBy("ticker").agg(
+        F.count("*").alias("articles"), F.max("published_at").alias("last_published_at")
+    )
     return (
         scored.join(closes, "ticker", "left")
         .join(news, "ticker", "left")

@@ -18,7 +18,8 @@ def parse_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of the raw RSS documents. Documents that yield none are counted in the log."""
     documents = feeds.with_items(read_raw(spark, data_dir, "news_feeds"))
     documents = materialize(documents.withColumn("xml", F.when(F.size("items") == 0, F.col("xml"))), "documents")
-    for reason, count, example in feeds.itemless(documents).groupBy("reason").agg(F.count("*"), F.min("feed_id")).collect():
+    by_reason = feeds.itemless(documents).groupBy("reason").agg(F.count("*"), F.min("feed_id"))
+    for reason, count, example in by_reason.collect():
         log.info("%d feed document(s) yield no item (%s), such as feed %d", count, reason, example)
     return feeds.feed_entries(documents)
 
