@@ -89,7 +89,7 @@ def test_the_price_job_resumes_without_loss_or_duplicates(raw, lake, monkeypatch
         ],
     )
     assert lake["int_company_metrics"].read().count() == 5
-    assert rows_of(lake["company_scd"].read(), "ticker") == [("A",), ("A",), ("BAD",), ("LATE",)]
+    assert rows_of(lake["mart_company_history"].read(), "ticker") == [("A",), ("A",), ("BAD",), ("LATE",)]
     assert rows_of(lake.quarantine("company_info").read(), "ticker", "failed_column") == [("LATE", "exchange")]
     assert lake.verdicts("stock_prices").read().count() == 6
     [(stamp,)] = rows_of(lake.quarantine("stock_prices").read(), "quarantined_at")

@@ -57,7 +57,7 @@ def test_a_newer_fetch_drops_the_lines_it_omits_but_not_the_years(spark):
         line("A", "2026-03-02", "balance", 0, "Assets", {"FY 2025": 1.0, "FY 2024": 2.0}),
         line("A", "2026-03-09", "balance", 0, "Liabilities", {"FY 2025": 3.0}),
     ]
-    items = financials.current_line_items(financials.dated_cells(raw_frame(spark, "statement_lines", lines)))
+    items = financials.current_line_items(raw_frame(spark, "statement_lines", lines))
     assert_rows(items.select("fiscal_year", "label", "value"), [(2025, "Liabilities", 3.0), (2024, "Assets", 2.0)])
 
 

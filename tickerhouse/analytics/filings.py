@@ -9,7 +9,7 @@ from tickerhouse.functions.dates import fetch_date
 from tickerhouse.functions.numbers import percent_change, percent_of
 from tickerhouse.models import financials
 from tickerhouse.models.company import SNAPSHOT_KEY
-from tickerhouse.models.financials import ITEM_KEY, MEASURE_LABELS, STATEMENT_YEAR, YEAR_KEY
+from tickerhouse.models.financials import CASH_FLOW_LABELS, ITEM_KEY, MEASURE_LABELS, STATEMENT_YEAR, YEAR_KEY
 from tickerhouse.models.health import with_score
 from tickerhouse.operators.asof import asof_join
 from tickerhouse.operators.relational import first_per_key, latest_per_key, pivot_greatest
@@ -26,7 +26,6 @@ RATIO_LABELS = _DEBT_LABELS | {
     "current_assets": "Current Assets",
     "current_liabilities": "Current Liabilities",
 }
-_CASH_FLOW_LABELS = {name: MEASURE_LABELS[name] for name in ("operating_cash_flow", "capex")}
 
 # How far apart period ends may lie to count as four consecutive quarters, and as one year.
 _FOUR_QUARTERS_DAYS = 300
@@ -104,10 +103,11 @@ def health_metrics(companies: DataFrame, years: DataFrame, quarters: DataFrame)
 def _cells_in_force(cells: DataFrame) -> DataFrame:
     """Repeat each cell for every ``filing``, a ticker's numbered fetch day, until a later fetch displaces it."""
     contenders = first_per_key(
-        cells.withColumn("fetched_on", fetch_date()),
+        financials.last_reported(cells.withColumn("fetched_on", fetch_date())),
         [*ITEM_KEY, "year", "fetched_on"],
         [F.desc("fetched_at"), *financials.most_trusted_first()],
     )
+    # A ticker now has three labels at most per statement, year and day, so the calendar bounds these windows.
     ticker, statement_year = Window.partitionBy("ticker"), Window.partitionBy(*STATEMENT_YEAR).orderBy("filing")
     numbered = contenders.withColumn("filing", F.dense_rank().over(ticker.orderBy("fetched_on")))
     later = Window.partitionBy(*STATEMENT_YEAR).orderBy(F.desc("filing")).rangeBetween(Window.unboundedPreceding, -1)
@@ -122,13 +122,13 @@ def _cells_in_force(cells: DataFrame) -> DataFrame:
 
 def known_cash_flow(lines: DataFrame) -> DataFrame:
     """For every day on which a ticker's statements were fetched, the latest free cash flow known by then."""
-    cells = _cells_in_force(financials.dated_cells(financials.only_labels(lines, _CASH_FLOW_LABELS)))
+    cells = _cells_in_force(financials.competing_cells(lines, CASH_FLOW_LABELS))
     items = first_per_key(
         cells.withColumn("known_from", F.max("fetched_on").over(Window.partitionBy("ticker", "filing"))),
         [*ITEM_KEY, "known_from"],
         financials.most_trusted_first(),
     )
-    years = pivot_greatest(items, [*YEAR_KEY, "known_from"], "label", "value", _CASH_FLOW_LABELS)
+    years = pivot_greatest(items, [*YEAR_KEY, "known_from"], "label", "value", CASH_FLOW_LABELS)
     return latest_per_key(years, ["ticker", "known_from"], ["fiscal_year"]).select(
         "ticker", "known_from", financials.free_cash_flow().alias("free_cash_flow")
     )

@@ -20,6 +20,7 @@ from tickerhouse.serving.gold import replace_gold_facts
 from tickerhouse.serving.screens import Search, search_companies
 from tickerhouse.session import get_spark
 from tickerhouse.sources.raw import RawTables
+from tickerhouse.streaming.base import DEFAULT_BUCKETS
 from tickerhouse.streaming.companies import CompanyHistoryStream, FinancialsStream, HealthScoreStream
 from tickerhouse.streaming.news import ArticleStream, FeedDocumentStream, NewsVolumeStream
 from tickerhouse.streaming.outages import OutageStream
@@ -67,7 +68,7 @@ def _plan(lake: Lake, args: argparse.Namespace) -> None:
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Keep a table current as raw files arrive."""
-    job = STREAMS[args.name](lake.spark, f"{lake.folder}/streams/{args.name}")
+    job = STREAMS[args.name](lake.spark, f"{lake.folder}/streams/{args.name}", args.buckets)
     job.start(args.data, args.every).awaitTermination()
 
 
@@ -139,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='an interval such as "5 minutes"; without it, stop when caught up')
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of tables keyed by ticker")
 
     serve = command(_publish)
     serve.add_argument("database", help="a JDBC URL, or the name of a database in Spark's catalog")

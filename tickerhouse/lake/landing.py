@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from tickerhouse.functions.dates import fetch_date, time_literal
 from tickerhouse.lake.layout import Lake
+from tickerhouse.lake.table import Table
 from tickerhouse.models import company, financials, news, prices
-from tickerhouse.operators.relational import latest_per_key
 
 
 def land_bars(lake: Lake, bars: DataFrame) -> None:
@@ -33,19 +33,25 @@ def land_snapshots(lake: Lake, info: DataFrame) -> None:
     lake["company_info"].keep_latest(company.with_snapshot_date(info))
 
 
-def land_cells(lake: Lake, cells: DataFrame) -> None:
-    """Replace each ticker, statement and year that a newer fetch covers; cells of the same fetch add up."""
-    table = lake["financials"]
+def merge_lines(table: Table, lines: DataFrame) -> None:
+    """Melt statement lines into a table of cells.
+
+    A newer fetch replaces each ticker, statement and year that it covers; lines of the same fetch add up.
+    """
     table.merge(
-        latest_per_key(cells.select(*table.columns), table.keys),
+        financials.last_reported(financials.filled_cells(lines)),
         lambda stored, new: financials.of_newest_fetch(stored.unionByName(new)).distinct(),
         on=financials.STATEMENT_YEAR,
     )
 
 
-def land_entries(lake: Lake, dated: DataFrame) -> None:
-    """Merge dated feed entries into their publish days, keeping the last arrival of each article."""
-    lake["news"].keep_latest(dated, by=news.ARRIVAL_ORDER)
+def land_lines(lake: Lake, lines: DataFrame) -> None:
+    merge_lines(lake["financials"], lines)
+
+
+def land_entries(lake: Lake, entries: DataFrame) -> None:
+    """Merge the feed entries that have a readable time into their publish days; the last arrival wins."""
+    lake["news"].keep_latest(news.last_arrivals(entries), by=news.ARRIVAL_ORDER)
 
 
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:

@@ -9,10 +9,11 @@ from tickerhouse.lake import schemas
 from tickerhouse.lake.partitioning import UNPARTITIONED, Partitioning, by_day, by_month, by_value
 from tickerhouse.lake.table import LOAD, Table
 from tickerhouse.models.company import SNAPSHOT_KEY
-from tickerhouse.models.financials import ITEM_KEY, LINE_KEY, STATEMENT_YEAR, YEAR_KEY
+from tickerhouse.models.financials import CELL_KEY, ITEM_KEY, LINE_KEY, YEAR_KEY
 from tickerhouse.models.news import ARTICLE_KEY, DAY_KEY
 from tickerhouse.models.prices import BAR_KEY
 from tickerhouse.runtime import scratch_folder
+from tickerhouse.session import split_skewed_joins
 from tickerhouse.sources.listings import bronze_listing, misplaced_files
 from tickerhouse.sources.raw import FETCH_KEY
 from tickerhouse.sources.raw import SCHEMAS as RAW
@@ -24,7 +25,7 @@ _LAYERS: dict[str, dict[str, _Definition]] = {
     "bronze": {
         "stock_prices": (schemas.BRONZE_PRICES, BAR_KEY, by_month("trade_date")),
         "company_info": (schemas.BRONZE_COMPANY, SNAPSHOT_KEY, by_value("snapshot_date")),
-        "financials": (schemas.BRONZE_FINANCIALS, (*STATEMENT_YEAR, "line_no", "period_pos"), by_value("year")),
+        "financials": (schemas.BRONZE_FINANCIALS, CELL_KEY, by_value("year")),
         "news": (schemas.BRONZE_NEWS, DAY_KEY, by_value("publish_day")),
     },
     "silver": {
@@ -41,7 +42,7 @@ _LAYERS: dict[str, dict[str, _Definition]] = {
         "mart_health_score": (schemas.SCORES, ("ticker",), UNPARTITIONED),
         "mart_price_history": (schemas.PRICE_HISTORY, BAR_KEY, by_month("trade_date")),
         "mart_news": (schemas.NEWS, ("article_id",), by_month("published_at")),
-        "company_scd": (f"{schemas.VERSIONS}, scd_id string", ("ticker", "valid_from"), UNPARTITIONED),
+        "mart_company_history": (f"{schemas.VERSIONS}, scd_id string", ("ticker", "valid_from"), UNPARTITIONED),
     },
     "state": {
         "price_coverage": (schemas.PRICE_COVERAGE, ("ticker",), UNPARTITIONED),
@@ -69,6 +70,7 @@ class Lake:
     """A folder holding the bronze, silver and gold tables, the quarantine and the jobs' state."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        split_skewed_joins(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, Table] = {}

@@ -44,8 +44,8 @@ def by_month(column: str) -> Partitioning:
     return Partitioning(column, {"year": f"year({column})", "month": f"month({column})"})
 
 
-def by_hash(column: str, buckets: int = 8) -> Partitioning:
-    """For tables without a time axis. The number of buckets must stay the same for the table's life."""
+def by_hash(column: str, buckets: int) -> Partitioning:
+    """For tables without a time axis."""
     return Partitioning(column, {"bucket": f"pmod(xxhash64({column}), {buckets})"})
 
 

@@ -12,7 +12,7 @@ from tickerhouse.lake import incremental, landing, schemas
 from tickerhouse.lake.layout import scratch_lake
 from tickerhouse.lake.partitioning import by_month
 from tickerhouse.lake.table import Table
-from tickerhouse.models import company, financials, news, prices
+from tickerhouse.models import company, news, prices
 from tickerhouse.models.warehouse import Warehouse
 from tickerhouse.operators.relational import join_on_keys, union_all
 from tickerhouse.runtime import run_together, scratch_folder
@@ -29,11 +29,19 @@ def land_prices(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]
     return lake["stock_prices"].read().select(*prices.BAR_KEY, *prices.BAR_VALUES)
 
 
+def land_company(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:
+    """Bronze company snapshots after successive loads: the last fetch of each ticker and day, with all fields."""
+    lake = scratch_lake(spark)
+    for load in RawTables(spark, data_dir).split_at(cutoffs):
+        landing.land_snapshots(lake, load.read("company_info"))
+    return lake["company_info"].read()
+
+
 def land_statements(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:
     """Bronze statement cells after successive loads, each replacing the statement years it covers."""
     lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        landing.land_cells(lake, financials.dated_cells(load.read("statement_lines")))
+        landing.land_lines(lake, load.read("statement_lines"))
     table = lake["financials"]
     return table.read().select(*table.keys, "fetched_at", "label", "section", "confidence", "period", "value")
 
@@ -42,7 +50,7 @@ def land_news(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] =
     """Bronze news after successive loads of overlapping polls: the last arrival per article and publish day."""
     lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        landing.land_entries(lake, news.dated_entries(load.read("news_entries")))
+        landing.land_entries(lake, load.read("news_entries"))
     return lake["news"].read().select(*news.DAY_KEY, "published_at", "title", "link", "summary", "source")
 
 
@@ -53,8 +61,8 @@ def publish_bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: landing.land_bars(lake, raw.read("price_bars")),
         lambda: landing.land_snapshots(lake, raw.read("company_info")),
-        lambda: landing.land_cells(lake, financials.dated_cells(raw.read("statement_lines"))),
-        lambda: landing.land_entries(lake, news.dated_entries(raw.read("news_entries"))),
+        lambda: landing.land_lines(lake, raw.read("statement_lines")),
+        lambda: landing.land_entries(lake, raw.read("news_entries")),
     )
     years = {
         "stock_prices": F.col("year"),
@@ -89,7 +97,7 @@ def _load_prices(
     folder, schema = scratch_folder(raw.spark, "prices"), f"{schemas.PRICES}, load_run int"
     table = Table(raw.spark, folder, schema, prices.BAR_KEY, by_month("trade_date"))
     for run, fetches in enumerate(raw.growing_until(cutoffs), start=1):
-        new = prices.silver_prices(select_new(table, fetches.read("price_bars")))
+        new = select_new(table, Warehouse(fetches).prices())
         table.append(new.withColumn("load_run", F.lit(run)))
     return table.read()
 
@@ -129,7 +137,7 @@ def upsert_financials(spark: SparkSession, data_dir: str, cutoff: datetime = DEF
 
 def company_snapshot(spark: SparkSession, data_dir: str, days: Sequence[date] = DEFAULT_SNAPSHOT_DAYS) -> DataFrame:
     """The stored type 2 company history after a merge on each of ``days``; the last one sees all fetches."""
-    history = scratch_lake(spark)["company_scd"]
+    history = scratch_lake(spark)["mart_company_history"]
     midnights = [datetime.combine(day + timedelta(days=1), time()) for day in days[:-1]]
     for day, fetches in zip(days, RawTables(spark, data_dir).growing_until(midnights)):
         incremental.merge_history(history, Warehouse(fetches).companies(), company.TRACKED, day)

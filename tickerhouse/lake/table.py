@@ -183,7 +183,12 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return Version(number, json.loads(self.root.read_text(_commit_file(number))) if number else {})
+        if not number:
+            return Version(0, {})
+        commit = json.loads(self.root.read_text(_commit_file(number)))
+        if commit["partitioning"] != self.partitioning.keys:
+            raise ValueError(f"{self.root.path} is partitioned by {commit['partitioning']}")
+        return Version(number, commit["folders"])
 
     def superseded_folders(self) -> list[str]:
         """The folders that later writes replaced or overtook; never those of a write still in progress."""
@@ -254,7 +259,8 @@ class Table:
         )
         folders = {folder: size for folder, size in version.folders.items() if folder not in instead_of}
         folders |= {folder: self.root.size(folder) for folder in self._find_folders(f"{load}*")}
+        commit = json.dumps({"partitioning": self.partitioning.keys, "folders": folders}, indent=1, sort_keys=True)
         try:
-            self.root.create_text(_commit_file(version.number + 1), json.dumps(folders, indent=0, sort_keys=True))
+            self.root.create_text(_commit_file(version.number + 1), commit)
         except FileExistsError as error:
             raise ConcurrentWriteError(self.root.path) from error

@@ -16,6 +16,7 @@ LINE_KEY = ("ticker", "fetched_at", "statement", "line_no")
 LINE_COLUMNS = ("label", "depth", "is_abstract", "is_total", "section", "confidence")
 # A fetch replaces everything stored under this key, so that lines it omits disappear.
 STATEMENT_YEAR = ("ticker", "statement", "year")
+CELL_KEY = (*STATEMENT_YEAR, "line_no", "period_pos")
 ITEM_KEY = ("ticker", "fiscal_year", "statement", "label")
 YEAR_KEY = ("ticker", "fiscal_year")
 
@@ -28,6 +29,7 @@ MEASURE_LABELS = {
     "total_assets": "Assets",
     "total_liabilities": "Liabilities",
 }
+CASH_FLOW_LABELS = {name: MEASURE_LABELS[name] for name in ("operating_cash_flow", "capex")}
 MEASURES = (
     "total_revenue",
     "net_income",
@@ -54,7 +56,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return first_per_key(lines, LINE_KEY, [F.asc("line_no")])
 
 
-def _filled_cells(lines: DataFrame) -> DataFrame:
+def filled_cells(lines: DataFrame) -> DataFrame:
+    """One row per line and period that has a value."""
     return (
         lines.select(*LINE_KEY, *LINE_COLUMNS, F.posexplode("periods").alias("period_pos", "cell"))
         .select(*LINE_KEY, "period_pos", *LINE_COLUMNS, "cell.period", nan_as_null("cell.value").alias("value"))
@@ -68,17 +71,26 @@ def _with_period_dates(cells: DataFrame) -> DataFrame:
 
 
 def melt(lines: DataFrame) -> DataFrame:
-    """One row per line and period that has a value, with the years and the end date read from its header."""
-    return _with_period_dates(_filled_cells(lines).withColumn("year", period_year("period")))
+    """The filled cells, with the years and the end date read from their header."""
+    return _with_period_dates(filled_cells(lines).withColumn("year", period_year("period")))
 
 
-def dated_cells(lines: DataFrame) -> DataFrame:
-    """The melted cells whose header names a year."""
-    return _with_period_dates(where_computable(_filled_cells(lines), "year", period_year("period")))
+def last_reported(cells: DataFrame) -> DataFrame:
+    """Each different filled cell once, melted, with the last ``fetched_at`` that reported it.
+
+    Every fetch resends whole statements, so this sheds most cells before the shuffle and before any header is
+    parsed. Cells whose header names no year are left out.
+    """
+    content = [name for name in cells.columns if name != "fetched_at"]
+    reports = cells.groupBy(*content).agg(F.max("fetched_at").alias("fetched_at"))
+    return _with_period_dates(where_computable(reports, "year", period_year("period")))
 
 
 def of_newest_fetch(cells: DataFrame) -> DataFrame:
-    """Of cells that are already reduced to one per line, those from the latest fetch of their statement year."""
+    """Of cells without copies, those from the latest fetch of their statement year.
+
+    Spark drops outranked cells before the shuffle too, so a task receives about one statement per group.
+    """
     recency = F.rank().over(Window.partitionBy(*STATEMENT_YEAR).orderBy(F.desc("fetched_at")))
     return cells.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
 
@@ -99,21 +111,23 @@ def line_items(landed: DataFrame) -> DataFrame:
     )
 
 
-def current_line_items(cells: DataFrame) -> DataFrame:
-    """``line_items`` straight from the dated cells of any number of fetches.
+def competing_cells(lines: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """The filled cells, with only the columns that decide a line item.
 
-    Each label is first reduced to its best cell, which sheds resent and repeated cells before the shuffle.
+    With ``labels``, the cells of all other lines are blanked so that they collapse early. They are not
+    filtered out, because a year that has none of the labels is still a reported year.
     """
-    contenders = first_per_key(cells, [*ITEM_KEY, "year"], [F.desc("fetched_at"), *most_trusted_first()])
-    return line_items(of_newest_fetch(contenders))
-
+    content = ["label", "section", "confidence", "value"]
+    cells = filled_cells(lines).select("ticker", "fetched_at", "statement", "period", *content)
+    if labels is None:
+        return cells
+    is_wanted = F.col("label").isin(*labels.values())
+    return cells.withColumns({name: F.when(is_wanted, F.col(name)) for name in content})
 
-def only_labels(cells: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """Blank all labels but the given ones, so that the other lines collapse early.
 
-    They are not filtered out, because a year that has none of the labels is still a reported year.
-    """
-    return cells.withColumn("label", F.when(F.col("label").isin(*labels.values()), F.col("label")))
+def current_line_items(lines: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """``line_items`` straight from the raw lines of any number of fetches; see ``competing_cells`` for ``labels``."""
+    return line_items(of_newest_fetch(last_reported(competing_cells(lines, labels))))
 
 
 def free_cash_flow() -> Column:
@@ -132,8 +146,7 @@ def pivot(items: DataFrame, extra_labels: Mapping[str, str] | None = None) -> Da
 
 def yearly_financials(lines: DataFrame, extra_labels: Mapping[str, str] | None = None) -> DataFrame:
     """The pivot, straight from raw statement lines."""
-    wanted = only_labels(lines, MEASURE_LABELS | dict(extra_labels or {}))
-    return pivot(current_line_items(dated_cells(wanted)), extra_labels)
+    return pivot(current_line_items(lines, {**MEASURE_LABELS, **(extra_labels or {})}), extra_labels)
 
 
 def latest_year(years: DataFrame) -> DataFrame:

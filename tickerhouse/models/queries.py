@@ -44,6 +44,11 @@ def financials_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.of(spark, data_dir).years()
 
 
+def latest_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's newest fiscal year, the one that its health score uses."""
+    return financials.latest_year(Warehouse.of(spark, data_dir).years())
+
+
 def company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold company table: the newest snapshot of every ticker, with ratios in percent."""
     table = scratch_lake(spark)["mart_company"]

@@ -39,14 +39,15 @@ class Warehouse:
         newest = latest_per_key(self.raw.read("company_info"), ["ticker"])
         return company.in_percent(company.stage_snapshots(company.with_snapshot_date(newest), *also))
 
-    def line_items(self) -> DataFrame:
-        return financials.current_line_items(financials.dated_cells(self.raw.read("statement_lines")))
+    def line_items(self, labels: Mapping[str, str] | None = None) -> DataFrame:
+        return financials.current_line_items(self.raw.read("statement_lines"), labels)
 
     def years(self, extra_labels: Mapping[str, str] | None = None) -> DataFrame:
         return financials.yearly_financials(self.raw.read("statement_lines"), extra_labels)
 
     def articles(self) -> DataFrame:
-        return news.stage_articles(news.dated_entries(self.raw.read("news_entries")))
+        return news.stage_articles(news.last_arrivals(self.raw.read("news_entries")))
 
     def scored_companies(self, *also: str) -> DataFrame:
-        return health.scored_companies(self.companies(*also), self.years())
+        cash_flows = financials.pivot(self.line_items(financials.CASH_FLOW_LABELS))
+        return health.scored_companies(self.companies(*also), cash_flows)

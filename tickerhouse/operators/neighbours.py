@@ -43,7 +43,7 @@ def _with_cells(vectors: DataFrame, size: int, cell_size: int, min_probes: int)
     """Add ``cells``, the cells that a vector searches; it is stored in the first of them."""
     spark = vectors.sparkSession
     cells = min(math.ceil(size / cell_size), _MAX_CELLS)
-    probes = max(min_probes, math.ceil(2 * math.sqrt(cells)))
+    probes = max(min_probes, math.ceil(math.sqrt(cells)))
     if cells <= probes:
         return vectors.withColumn("cells", F.array(F.lit(0)))
     training = vectors.sample(fraction=min(1.0, _TRAINING_VECTORS_PER_CELL * cells / size), seed=0)
@@ -84,7 +84,8 @@ def _search_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
     for _ in range(count):
         best = scores.argmax(axis=1)
         # Summed pair by pair, so that a pair's similarity does not depend on the tile it was found in.
-        picks = pd.DataFrame({"id": ids, "neighbour": candidates[best], "similarity": (left * right[best]).sum(1)})
+        similarity = (left * right[best]).sum(axis=1).clip(-1, 1)
+        picks = pd.DataFrame({"id": ids, "neighbour": candidates[best], "similarity": similarity})
         found.append(picks[np.isfinite(scores[rows, best])])
         scores[rows, best] = -np.inf
     return pd.concat(found)

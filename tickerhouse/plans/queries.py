@@ -10,18 +10,17 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerhouse.lake import schemas
 from tickerhouse.lake.layout import Lake, scratch_lake
 from tickerhouse.models import prices
 from tickerhouse.models.warehouse import Warehouse
 from tickerhouse.operators.relational import stack
 from tickerhouse.plans import fetching
 from tickerhouse.plans.ingest import Ingestion, IngestReport
-from tickerhouse.plans.jobs import JOBS, check_tables, run_job
+from tickerhouse.plans.jobs import JOBS, run_job
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.quality import assertions
 from tickerhouse.quality.verdicts import FilingCheck, NewsCheck, PriceCheck, SnapshotCheck, daily_summary
-from tickerhouse.runtime import run_together, small_frame
+from tickerhouse.runtime import materialize, run_together
 from tickerhouse.sources.raw import DEFAULT_CUTOFFS, RawTables
 
 log = logging.getLogger(__name__)
@@ -69,7 +68,7 @@ def daily_prices_company_job(
         .select("ticker", "snapshot_date", "company_name")
         .join(lake["mart_health_score"].read(), "ticker")
         .join(bars.agg(F.count("*").alias("bars"), F.max("trade_date").alias("last_trade_date")), "ticker", "left")
-        .join(_rows_per_ticker(lake, "company_scd", "versions"), "ticker")
+        .join(_rows_per_ticker(lake, "mart_company_history", "versions"), "ticker")
         .fillna(0, ["bars"])
     )
 
@@ -125,9 +124,10 @@ def table_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver and gold tables and evaluate all their assertions. The overall verdict is logged."""
     lake = scratch_lake(spark)
     rebuild(lake, RawTables(spark, data_dir))
-    results = check_tables(lake, list(assertions.ASSERTIONS))
-    log.info("table assertions %s", "passed" if assertions.passes(results) else "failed")
-    return small_frame(spark, [result.asDict() for result in results], schemas.ASSERTION_REPORT)
+    report = assertions.assertion_report({name: lake[name].read() for name in assertions.ASSERTIONS})
+    report = materialize(report, "assertions")
+    log.info("table assertions %s", "passed" if assertions.passes(report.collect()) else "failed")
+    return report
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

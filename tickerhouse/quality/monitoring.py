@@ -11,13 +11,25 @@ from tickerhouse.functions.numbers import nan_as_null
 from tickerhouse.models.financials import LINE_KEY, STATEMENTS, most_trusted_first
 from tickerhouse.models.news import ARTICLE_KEY
 from tickerhouse.models.prices import BAR_KEY, BAR_VALUES, by_trade_date
-from tickerhouse.operators.relational import compare_by_key, first_per_key, names_where
+from tickerhouse.operators.relational import compare_by_key, first_per_key, names_where, union_all
 from tickerhouse.operators.sequences import with_adjacent
 from tickerhouse.quality.rules import declared_suites
+from tickerhouse.runtime import materialize
 
 _FILED_UNIT = 1_000_000
 
 
+def list_upkeep(ticker_list: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
+    """Per known ticker: how often it is listed, its last fetch, and whether it is active, silent or unlisted."""
+    mentions = union_all([ticker_list, *(rows.select("ticker", "fetched_at") for rows in deliveries)])
+    status = F.when(F.col("listings") == 0, "unlisted").when(F.col("last_fetched_at").isNull(), "silent")
+    return (
+        mentions.groupBy("ticker")
+        .agg(F.count_if(F.col("fetched_at").isNull()).alias("listings"), F.max("fetched_at").alias("last_fetched_at"))
+        .withColumn("status", status.otherwise("active"))
+    )
+
+
 def completeness(tickers: DataFrame, bars: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame:
     """Per listed ticker: whether it has prices and news, and which statements its latest filing lacks."""
 
@@ -155,6 +167,7 @@ def conflicting_article_keys(daily_articles: DataFrame) -> DataFrame:
 
 def rows_behind_watermark(stored: DataFrame, complete: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per ticker, the rows of a complete build that no incremental load of ``stored`` will add or correct."""
+    stored = materialize(stored, "stored")
     values = [name for name in complete.columns if name not in keys]
     watermark = stored.select(F.max(column)).scalar()
     return (

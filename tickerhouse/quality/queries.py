@@ -20,6 +20,7 @@ from tickerhouse.quality.verdicts import FilingCheck, NewsCheck, PriceCheck, Sna
 from tickerhouse.runtime import cached, run_together, utc_now
 from tickerhouse.sources.raw import DEFAULT_CUTOFFS, FETCH_KEY, RawTables, read_raw
 
+_SOURCE_TABLES = ("price_bars", "company_info", "statement_lines", "news_entries")
 _FAILURE_COLUMNS = ("failed_expectation", "failed_column", "quarantine_date", "quarantined_at")
 
 
@@ -82,6 +83,12 @@ def rule_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({source: validation.rule_report(suite, rows[source]) for source, suite in suites.items()}, "source")
 
 
+def failed_batch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules each failing batch fails, to trace the suite report to its fetches."""
+    rows, suites = _checked_rows(RawTables(spark, data_dir)), declared_suites()
+    return stack({source: validation.failed_rules(suite, rows[source]) for source, suite in suites.items()}, "source")
+
+
 def batch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of every price, filing and news fetch, and whether it exceeds the source's limit."""
     rows, suites = _checked_rows(RawTables(spark, data_dir)), declared_suites()
@@ -104,11 +111,17 @@ def custom_rule_violations(spark: SparkSession, data_dir: str, *rules: Rule) ->
     low, high = F.col("low"), F.col("high")
     encloses = Rule("ohlc_consistency", offends=(low > F.least("open", "close")) | (high < F.greatest("open", "close")))
     suite = declared_suites()["stock_prices"].without_rule(encloses.name)
-    for rule in rules or (encloses, encloses):
+    for rule in rules or [encloses]:
         suite = suite.with_rule(rule)
     return validation.violations(suite, read_raw(spark, data_dir, "price_bars"))
 
 
+def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept ticker list against the deliveries: entries that repeat, get no data, or are missing."""
+    raw = RawTables(spark, data_dir)
+    return monitoring.list_upkeep(raw.read("tickers"), [raw.read(name) for name in _SOURCE_TABLES])
+
+
 def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed tickers lack a price history, one of the three statements, or any news."""
     raw = RawTables(spark, data_dir)
@@ -117,7 +130,7 @@ def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_news_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article keys in bronze news that would break the article table's unique or not-null assertion."""
-    dated = news.dated_entries(read_raw(spark, data_dir, "news_entries"))
+    dated = news.last_arrivals(read_raw(spark, data_dir, "news_entries"))
     return monitoring.conflicting_article_keys(news.daily_articles(dated))
 
 
@@ -130,8 +143,7 @@ def company_assertion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values, ranges and lengths of every column of the four raw sources."""
-    names = ("price_bars", "company_info", "statement_lines", "news_entries")
-    return stack({name: profile_columns(read_raw(spark, data_dir, name)) for name in names}, "table_name")
+    return stack({name: profile_columns(read_raw(spark, data_dir, name)) for name in _SOURCE_TABLES}, "table_name")
 
 
 def quarantine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

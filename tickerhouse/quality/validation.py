@@ -153,12 +153,25 @@ def violations(suite: Suite, rows: DataFrame) -> DataFrame:
     )
 
 
+def _described(rule: Rule) -> list[Column]:
+    return [F.lit(rule.kind).alias("rule"), F.lit(rule.column).alias("column_name")]
+
+
+def failed_rules(suite: Suite, rows: DataFrame) -> DataFrame:
+    """One row per batch and rule that it fails, with its ``offending_rows`` out of ``row_count``."""
+    per_rule = [
+        F.struct(*_described(rule), offending(rule).alias("offending_rows"), fails(rule).alias("failed"))
+        for rule in suite.rules
+    ]
+    batches = tally(suite, flag_rows(suite, rows)).where("breaks_rules")
+    return batches.select(*suite.batch_keys, F.inline(F.array(*per_rule)), "row_count").where("failed").drop("failed")
+
+
 def rule_report(suite: Suite, rows: DataFrame) -> DataFrame:
     """One row per rule: the batches checked, those that fail it, and its offending rows."""
     per_rule = [
         F.struct(
-            F.lit(rule.kind).alias("rule"),
-            F.lit(rule.column).alias("column_name"),
+            *_described(rule),
             F.count("*").alias("batches"),
             F.count_if(fails(rule)).alias("failed_batches"),
             F.coalesce(F.sum(offending(rule)), F.lit(0)).alias("offending_rows"),

@@ -35,6 +35,7 @@ def _with_status(fetches: DataFrame, failed: Mapping[str, Column], quarantined:
 
 
 def _except_batches(rows: DataFrame, suite: Suite, withheld: DataFrame) -> DataFrame:
+    """The withheld batches are written out first: knowing how few they are, Spark need not shuffle the rows."""
     keys = list(suite.batch_keys)
     return rows.join(materialize(withheld.select(*keys), "withheld"), keys, "left_anti")
 
@@ -51,6 +52,10 @@ class SnapshotCheck:
         is_bad = F.bool_or(offends_any(self.suite)).alias("bad_snapshot")
         return flag_rows(self.suite, self.rows).groupBy(*FETCH_KEY).agg(is_bad)
 
+    def accepted(self, verdicts: DataFrame) -> DataFrame:
+        """The snapshots of all fetches that did not fail; breaking a rule does not keep one from landing."""
+        return _except_batches(self.rows, self.suite, verdicts.where("status = 'failed'"))
+
     def rejected(self) -> DataFrame:
         return split_rows(self.suite, self.rows)[1].withColumn("quarantine_date", fetch_date())
 
@@ -94,7 +99,8 @@ class FilingCheck:
     def __init__(self, lines: DataFrame, suite: Suite | None = None) -> None:
         has_year = Rule("not_null", "year")
         self.suite = (suite or declared_suites()["financials"]).with_rule(has_year)
-        self.rows = flag_rows(self.suite, melt(lines.where(F.col("statement").isin(*STATEMENTS))))
+        self.lines = lines.where(F.col("statement").isin(*STATEMENTS))
+        self.rows = flag_rows(self.suite, melt(self.lines))
         self.fetches = lines.select(*FETCH_KEY).distinct()
         is_stale_income = (F.col("statement") == "income") & F.col("is_stale")
         # At most three rows, one per statement.
@@ -116,8 +122,8 @@ class FilingCheck:
         return rejected_rows(self.suite, self.rows, blamed, fetch_date())
 
     def accepted(self) -> DataFrame:
-        """A statement's cells land whole or not at all; one that fails does not hold back the other two."""
-        return _except_batches(self.rows, self.suite, self.batches.where("NOT is_accepted"))
+        """A statement's lines land whole or not at all; one that fails does not hold back the other two."""
+        return _except_batches(self.lines, self.suite, self.batches.where("NOT is_accepted"))
 
     def verdicts(self) -> DataFrame:
         """One verdict per fetch, including those without a single cell and hence without a batch."""

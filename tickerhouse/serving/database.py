@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.table import Table
-from tickerhouse.operators.relational import not_matching
-from tickerhouse.runtime import cached, run_together, small_frame
+from tickerhouse.operators.relational import not_matching, union_all
+from tickerhouse.runtime import materialize, run_together
 
 # The serving tables, and the gold tables they are loaded from.
 DIMENSIONS = {"company_lookup": "mart_company", "health_score": "mart_health_score"}
@@ -21,8 +21,8 @@ FACTS = {"price_history": "mart_price_history", "news": "mart_news"}
 
 
 class ServingDatabase(Protocol):
-    def stored_keys(self, name: str, source: Table) -> DataFrame | None:
-        """The keys that a fact table holds; None if it does not exist."""
+    def read(self, name: str, source: Table) -> DataFrame | None:
+        """A table that is loaded from ``source``; None if it does not exist."""
 
     def write(self, name: str, rows: DataFrame, mode: str) -> None:
         """Create the table if need be, and ``overwrite`` or ``append`` to it."""
@@ -36,9 +36,9 @@ class CatalogDatabase:
     name: str
     location: str
 
-    def stored_keys(self, name: str, source: Table) -> DataFrame | None:
+    def read(self, name: str, source: Table) -> DataFrame | None:
         table = f"{self.name}.{name}"
-        return self.spark.table(table).select(*source.keys) if self.spark.catalog.tableExists(table) else None
+        return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
 
     def write(self, name: str, rows: DataFrame, mode: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{location}}", location=self.location)
@@ -60,16 +60,16 @@ class JdbcDatabase:
     connections: int = 8
     text_type: str | None = None
 
-    def stored_keys(self, name: str, source: Table) -> DataFrame | None:
+    def read(self, name: str, source: Table) -> DataFrame | None:
         if not self._has_table(name):
             return None
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=f'"{name}"', **self.properties)
         time = source.partitioning.column
-        first, last = source.read().agg(F.min(time), F.max(time)).first()
+        first, last = source.read().agg(F.min(time), F.max(time)).first() if time else (None, None)
         if first is not None:
             bounds = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
             reader = reader.options(partitionColumn=time, **bounds)
-        return reader.load().select(*source.keys)
+        return reader.load()
 
     def write(self, name: str, rows: DataFrame, mode: str) -> None:
         rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
@@ -109,18 +109,21 @@ class JdbcDatabase:
             connection.close()
 
 
-def _load(database: ServingDatabase, name: str, source: Table, mode: str) -> dict[str, object]:
+def _load(database: ServingDatabase, name: str, source: Table, mode: str) -> DataFrame:
     rows = source.read()
-    if mode == "append" and (stored := database.stored_keys(name, source)) is not None:
-        rows = not_matching(rows, stored, source.keys)
-    with cached(rows):
-        written = rows.count()
-        database.write(name, rows, mode)
-    return {"table_name": name, "load_mode": mode, "gold_rows": source.read().count(), "rows_written": written}
+    if mode == "append" and (stored := database.read(name, source)) is not None:
+        rows = materialize(not_matching(rows, stored, source.keys), "unpublished")
+    database.write(name, rows, mode)
+    return database.read(name, source).select(
+        F.lit(name).alias("table_name"),
+        F.lit(mode).alias("load_mode"),
+        F.lit(rows.count()).cast("bigint").alias("rows_written"),
+        F.count("*").alias("rows_served"),
+    )
 
 
 def publish(lake: Lake, database: ServingDatabase, *, reload_facts: bool = False) -> DataFrame:
-    """Load the four gold tables and report the rows written to each. Publishing again appends nothing.
+    """Load the four gold tables and report the rows written and served. Publishing again appends nothing.
 
     A fact keeps the values it was first published with; ``reload_facts`` replaces them, as after a split.
     """
@@ -128,5 +131,4 @@ def publish(lake: Lake, database: ServingDatabase, *, reload_facts: bool = False
     loads = [
         functools.partial(_load, database, name, lake[gold], modes[name]) for name, gold in (DIMENSIONS | FACTS).items()
     ]
-    schema = "table_name string, load_mode string, gold_rows bigint, rows_written bigint"
-    return small_frame(lake.spark, run_together(lake.spark, *loads), schema)
+    return union_all(run_together(lake.spark, *loads))

@@ -10,11 +10,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key over several tasks even when the next step then has to shuffle again.
+_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _ALWAYS_SPLIT_SKEW: "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A job runs a few hundred distinct stages, and a stream repeats its stages in every increment.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -33,6 +35,12 @@ LOCAL_SETTINGS = {
 }
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Turn on the one setting that joins on a busy ticker rely on, unless the session has its own choice."""
+    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")
+
+
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` it is the one that ``spark-submit`` configured."""
     builder = SparkSession.builder.appName("tickerhouse").config(map=SETTINGS)

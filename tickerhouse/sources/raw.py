@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import time_literal
 from tickerhouse.functions.numbers import nan_as_null
+from tickerhouse.session import split_skewed_joins
 
 # The fields of a vendor's company snapshot.
 COMPANY_TEXT_FIELDS = (
@@ -96,6 +97,9 @@ class RawTables:
     end: datetime | None = None
     only_listed: bool = False
 
+    def __post_init__(self) -> None:
+        split_skewed_joins(self.spark)
+
     def between(self, start: datetime | None, end: datetime | None) -> RawTables:
         """Only the fetches from ``start`` up to but excluding ``end``; either bound may be open."""
         return replace(self, start=start, end=end)

@@ -18,21 +18,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerhouse.functions.dates import fetch_date
 from tickerhouse.lake import landing
 from tickerhouse.lake.layout import Lake
-from tickerhouse.lake.partitioning import Partitioning
+from tickerhouse.lake.partitioning import Partitioning, by_hash
 from tickerhouse.lake.table import Table
 from tickerhouse.runtime import run_together, utc_now
 from tickerhouse.sources.raw import RawTables, stream_raw
 
+DEFAULT_BUCKETS = 8
+
 
 class StreamJob(ABC):
-    """A stream with a folder of its own for its tables, its quarantine and its checkpoint."""
+    """A stream with a folder of its own for its tables, its quarantine and its checkpoint.
+
+    Tables without a time axis are spread over ``buckets`` by ticker, so that an increment with few tickers
+    reads and rewrites only theirs. The number is fixed when the stream first runs.
+    """
 
     raw_tables: ClassVar[tuple[str, ...]]
     output: Table
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.lake = Lake(spark, folder)
+        self.buckets = buckets
+        self.by_ticker = by_hash("ticker", buckets)
+        self.define_tables()
+
+    @abstractmethod
+    def define_tables(self) -> None:
+        """Set ``output`` and any other tables that the job keeps."""
 
     def rows(self, inbox: str) -> DataFrame:
         """The stream whose increments go to ``update``. Only columns dropped here are spared from reading."""

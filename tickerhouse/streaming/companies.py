@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.lake import landing, schemas
-from tickerhouse.lake.partitioning import by_hash, by_value
+from tickerhouse.lake.partitioning import by_value
+from tickerhouse.lake.table import Table
 from tickerhouse.models import company, financials, health
 from tickerhouse.operators.relational import union_all
-from tickerhouse.runtime import run_together
+from tickerhouse.runtime import cached, run_together
 from tickerhouse.sources.raw import stream_raw
 from tickerhouse.streaming.base import StreamJob
 
 
-def _of_tickers(rows: DataFrame, increment: DataFrame) -> DataFrame:
-    return rows.join(increment.select("ticker").distinct(), "ticker", "left_semi")
+def _stored_for(table: Table, tickers: DataFrame) -> DataFrame:
+    return table.read_partitions_of(tickers).join(tickers, "ticker", "left_semi")
 
 
 def _staged(info: DataFrame) -> DataFrame:
@@ -23,19 +24,20 @@ def _staged(info: DataFrame) -> DataFrame:
 
 
 class FinancialsStream(StreamJob):
-    """Keeps the yearly pivot current. Cells land in bronze, and the touched tickers are pivoted again."""
+    """Keeps the yearly pivot current: lines are merged into the stored cells, and their tickers pivoted again."""
 
     raw_tables = ("statement_lines",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.output = self._table("yearly_financials", schemas.YEARS, financials.YEAR_KEY, by_hash("ticker"))
+    def define_tables(self) -> None:
+        self.cells = self._table("cells", schemas.BRONZE_FINANCIALS, financials.CELL_KEY, self.by_ticker)
+        self.output = self._table("yearly_financials", schemas.YEARS, financials.YEAR_KEY, self.by_ticker)
 
     def update(self, increment: DataFrame) -> None:
-        landing.land_cells(self.lake, financials.dated_cells(increment))
-        cells = financials.only_labels(self.lake["financials"].read(), financials.MEASURE_LABELS)
-        years = financials.pivot(financials.line_items(_of_tickers(cells, increment)))
-        self.output.replace_groups(increment.select("ticker").distinct(), years)
+        with cached(increment.select("ticker").distinct()) as tickers:
+            if tickers.count():
+                landing.merge_lines(self.cells, increment)
+                years = financials.pivot(financials.line_items(_stored_for(self.cells, tickers)))
+                self.output.replace_groups(tickers, years)
 
 
 class CompanyHistoryStream(StreamJob):
@@ -47,12 +49,11 @@ class CompanyHistoryStream(StreamJob):
 
     raw_tables = ("company_info",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def define_tables(self) -> None:
         tracked = ", ".join(f"{name} string" for name in company.TRACKED)
         schema = f"ticker string, snapshot_date date, fetched_at timestamp_ntz, {tracked}"
         self.days = self._table("daily_profiles", schema, company.SNAPSHOT_KEY, by_value("snapshot_date"))
-        self.output = self._table("company_history", schemas.VERSIONS, ("ticker", "valid_from"), by_hash("ticker"))
+        self.output = self._table("company_history", schemas.VERSIONS, ("ticker", "valid_from"), self.by_ticker)
 
     def rows(self, inbox: str) -> DataFrame:
         return _staged(super().rows(inbox)).select(*self.days.columns)
@@ -64,7 +65,8 @@ class CompanyHistoryStream(StreamJob):
         self.days.keep_latest(increment)
         touched = increment.groupBy("ticker").agg(F.min("snapshot_date").alias("changed_from"))
         is_settled = F.col("snapshot_date") < F.col("changed_from")
-        versions = self.output.read().withColumnRenamed("valid_from", "snapshot_date").join(touched, "ticker")
+        stored = self.output.read_partitions_of(touched)
+        versions = stored.withColumnRenamed("valid_from", "snapshot_date").join(touched, "ticker")
         days = self.days.read_from(earliest).join(touched, "ticker")
         history = company.history(union_all([versions.where(is_settled), days.where(~is_settled)]))
         self.output.replace_groups(touched.select("ticker"), history)
@@ -79,14 +81,13 @@ class HealthScoreStream(StreamJob):
 
     raw_tables = ("company_info", "statement_lines")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.financials = FinancialsStream(spark, folder)
+    def define_tables(self) -> None:
+        self.financials = FinancialsStream(self.spark, self.lake.folder, self.buckets)
         ratios = ", ".join(f"{check.metric} double" for check in health.RATIO_CHECKS)
         schema = f"ticker string, fetched_at timestamp_ntz, snapshot_date date, sector string, {ratios}"
-        self.companies = self._table("companies", schema, ["ticker"], by_hash("ticker"))
+        self.companies = self._table("companies", schema, ["ticker"], self.by_ticker)
         scores = "ticker string, snapshot_date date, fiscal_year int, total_score double, health_label string"
-        self.output = self._table("health_scores", scores, ["ticker"], by_hash("ticker"))
+        self.output = self._table("health_scores", scores, ["ticker"], self.by_ticker)
 
     def rows(self, inbox: str) -> DataFrame:
         info, lines = (stream_raw(self.spark, inbox, name) for name in self.raw_tables)
@@ -99,5 +100,6 @@ class HealthScoreStream(StreamJob):
             lambda: self.companies.keep_latest(increment.where(is_snapshot)),
             lambda: self.financials.update(increment.where(~is_snapshot)),
         )
-        companies, years = (_of_tickers(table.read(), increment) for table in (self.companies, self.financials.output))
-        self.output.upsert(health.scored_companies(companies, years))
+        with cached(increment.select("ticker").distinct()) as tickers:
+            companies, years = _stored_for(self.companies, tickers), _stored_for(self.financials.output, tickers)
+            self.output.upsert(health.scored_companies(companies, years))

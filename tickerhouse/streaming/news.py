@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import window_start
@@ -28,8 +28,7 @@ class ArticleStream(StreamJob):
 
     raw_tables = ("news_entries",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def define_tables(self) -> None:
         schema = f"{schemas.ARTICLES}, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, item_pos int"
         self.output = self._table("articles", schema, ARTICLE_KEY, by_day("published_at", "publish_day"))
 
@@ -65,8 +64,7 @@ class FeedDocumentStream(StreamJob):
     raw_tables = ("news_feeds",)
     _ARRIVAL_ORDER = ("fetched_at", "feed_id", "item_pos")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def define_tables(self) -> None:
         schema = """
             ticker string, article_id string, headline string, source_link string, summary string,
             published_at timestamp_ntz, fetched_at timestamp_ntz, feed_id bigint, item_pos int"""
@@ -98,8 +96,7 @@ class NewsVolumeStream(StreamJob):
     _WINDOW_HOURS = 4
     _WINDOW_KEY = ("ticker", "window_start")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def define_tables(self) -> None:
         window = "ticker string, window_start timestamp_ntz"
         self.seen = self._table(
             "window_articles",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.lake.partitioning import by_day, by_hash
+from tickerhouse.lake.partitioning import by_day
 from tickerhouse.operators.sequences import with_adjacent
 from tickerhouse.plans.fetching import FEED_KEY, fetch_outcomes
 from tickerhouse.runtime import cached
@@ -51,14 +51,13 @@ class OutageStream(StreamJob):
 
     raw_tables = ("fetch_log",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def define_tables(self) -> None:
         fetches = "ticker string, source string, fetched_at timestamp_ntz, succeeded boolean"
         self.fetches = self._table("fetches", fetches, (*FEED_KEY, "fetched_at"), by_day("fetched_at", "day"))
         outages = """
             ticker string, source string, started_at timestamp_ntz, last_failed_at timestamp_ntz,
             failed_fetches bigint, recovered_at timestamp_ntz"""
-        self.output = self._table("outages", outages, (*FEED_KEY, "started_at"), by_hash("ticker"))
+        self.output = self._table("outages", outages, (*FEED_KEY, "started_at"), self.by_ticker)
 
     def rows(self, inbox: str) -> DataFrame:
         return super().rows(inbox).drop("attempt_id")

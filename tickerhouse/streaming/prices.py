@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickerhouse.lake import schemas
 from tickerhouse.lake.partitioning import by_month
@@ -18,8 +18,7 @@ class PriceStream(StreamJob):
 
     raw_tables = ("price_bars",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def define_tables(self) -> None:
         self.output = self._table("prices", schemas.FETCHED_PRICES, BAR_KEY, by_month("trade_date"))
 
     def update(self, increment: DataFrame) -> None:
