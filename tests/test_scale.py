@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, physical_plan
+from tests.support import at, physical_plan, rows_of, settings
 from tickerhouse.analytics import queries as analytics
 from tickerhouse.models.warehouse import Warehouse
+from tickerhouse.operators.relational import with_group_measures
 from tickerhouse.plans.queries import ingest_news
 from tickerhouse.quality import queries as quality
 from tickerhouse.runtime import materialize, run_together, scratch_folder
@@ -50,6 +53,19 @@ def test_plans_have_no_python_no_nested_loops_and_no_global_window(spark, sample
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
 
+def test_a_hot_key_is_split_when_its_rows_meet_their_own_aggregate(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    rows = spark.range(50_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    with settings(spark, as_if_large):
+        measured = with_group_measures(rows, ["key"], F.count("*").alias("size"))
+        assert Counter(size for *_, size in rows_of(measured)) == {45_000: 45_000, 1: 5_000}
+        assert "skew=true" in physical_plan(measured)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

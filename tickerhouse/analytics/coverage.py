@@ -9,6 +9,7 @@ from tickerhouse.functions.dates import fetch_date
 from tickerhouse.lake.table import Table
 from tickerhouse.models.news import ARTICLE_KEY, is_identified, with_article_id
 from tickerhouse.operators.graph import connected_components, page_rank, shared_groups
+from tickerhouse.operators.relational import join_on_keys, with_group_measures
 from tickerhouse.runtime import materialize
 
 # 2^14 registers give a standard error of about 0.8 percent.
@@ -23,11 +24,9 @@ def co_mentions(entries: DataFrame) -> DataFrame:
     """The pairs of tickers that share articles: how many, and what share of the articles under either."""
     mentions = materialize(_mentions(entries), "mentions")
     totals = mentions.groupBy("ticker").count()
-    pairs = (
-        shared_groups(mentions, "article_id", "ticker")
-        .join(totals.toDF("a", "under_a"), "a")
-        .join(totals.toDF("b", "under_b"), "b")
-    )
+    pairs = shared_groups(mentions, "article_id", "ticker")
+    for side in ("a", "b"):
+        pairs = join_on_keys(pairs, totals.toDF(side, f"under_{side}"), [side])
     return pairs.select(
         F.col("a").alias("ticker_a"),
         F.col("b").alias("ticker_b"),
@@ -51,7 +50,7 @@ def stories(entries: DataFrame) -> DataFrame:
     link = F.when(F.col("link") != "", F.col("link")).alias("link")
     sightings = entries.where(F.col("id") != "").select("id", link).distinct()
     anchors = sightings.where(F.col("link").isNotNull()).groupBy("link").agg(F.min("id").alias("anchor"))
-    anchored = materialize(sightings.join(anchors, "link", "left").drop("link"), "anchors")
+    anchored = materialize(join_on_keys(sightings, anchors, ["link"], "left").drop("link"), "anchors")
     components = connected_components(anchored.toDF("a", "b")).toDF("id", "component")
     ids = (
         anchored.groupBy("id")
@@ -59,8 +58,8 @@ def stories(entries: DataFrame) -> DataFrame:
         .join(components, "id", "left")
         .withColumn("group_id", F.coalesce("component", "id"))
     )
-    sizes = ids.groupBy("group_id").agg(F.count("*").alias("group_ids"), F.sum("anchored_links").alias("group_links"))
-    return ids.join(sizes, "group_id").select("id", "group_id", "group_ids", "group_links")
+    sizes = [F.count("*").alias("group_ids"), F.sum("anchored_links").alias("group_links")]
+    return with_group_measures(ids, ["group_id"], *sizes).select("id", "group_id", "group_ids", "group_links")
 
 
 def sketch_table(spark: SparkSession, path: str) -> Table:

@@ -51,8 +51,8 @@ def peer_ranks(companies: DataFrame) -> DataFrame:
     distribution = value_distribution(values, keys, "value")
     lower_is_better = F.col("metric").isin([check.metric for check in RATIO_CHECKS if check.lower_is_better])
     greater = F.col("total") - F.col("before") - F.col("ties")
-    places = distribution.join(medians(distribution, keys, "value", "sector_median"), keys)
-    return values.join(places, [*keys, "value"]).select(
+    places = join_on_keys(distribution, medians(distribution, keys, "value", "sector_median"), keys)
+    return join_on_keys(values, places, [*keys, "value"]).select(
         "ticker",
         "metric",
         "sector",

@@ -40,7 +40,7 @@ def merge_lines(table: Table, lines: DataFrame) -> None:
     """
     table.merge(
         financials.last_reported(financials.filled_cells(lines)),
-        lambda stored, new: financials.of_newest_fetch(stored.unionByName(new)).distinct(),
+        lambda stored, new: financials.of_newest_fetch(financials.without_resends(stored.unionByName(new))),
         on=financials.STATEMENT_YEAR,
     )
 

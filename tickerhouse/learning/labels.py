@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.models.financials import MEASURE_LABELS, melt
 from tickerhouse.operators.graph import connected_components
-from tickerhouse.operators.relational import first_per_key, union_all
+from tickerhouse.operators.relational import first_per_key, join_on_keys, union_all, with_group_measures
 from tickerhouse.runtime import materialize
 
 _FILLER_WORDS = ["", "a", "and", "by", "for", "from", "in", "of", "on", "the", "to"]
@@ -40,8 +40,8 @@ def _words(wording: str) -> Column:
 def _renamings(lines: DataFrame, uses: DataFrame) -> DataFrame:
     """Pairs of wordings, one dropped and one new, under which a company reported the same non-zero figures."""
     statement = ["ticker", "statement"]
-    filed = uses.groupBy(*statement).agg(F.min("since").alias("first_filed"), F.max("until").alias("last_filed"))
-    passing = uses.join(filed, statement).where("since > first_filed OR until < last_filed")
+    filed = [F.min("since").alias("first_filed"), F.max("until").alias("last_filed")]
+    passing = with_group_measures(uses, statement, *filed).where("since > first_filed OR until < last_filed")
     return (
         melt(lines)
         .join(materialize(passing.select(*statement, "label", "wording"), "passing"), [*statement, "label"])
@@ -59,8 +59,8 @@ def _renamings(lines: DataFrame, uses: DataFrame) -> DataFrame:
 
 def _near_matches(wordings: DataFrame) -> DataFrame:
     """Pairs of a wording ``a`` and a more used, standard wording ``b`` that share enough of their words."""
-    most_used = wordings.groupBy("statement").agg(F.max("users").alias("most_users"))
-    standard = wordings.join(most_used, "statement").where(F.col("users") >= _STANDARD_SHARE * F.col("most_users"))
+    compared = with_group_measures(wordings, ["statement"], F.max("users").alias("most_users"))
+    standard = compared.where(F.col("users") >= _STANDARD_SHARE * F.col("most_users"))
 
     def by_word(rows: DataFrame, name: str) -> DataFrame:
         named = [F.col("wording").alias(name), F.col("users").alias(f"{name}_users")]
@@ -84,8 +84,7 @@ def _synonyms(candidates: DataFrame, uses: DataFrame) -> DataFrame:
 
     at_once = (F.col("a_since") <= F.col("b_until")) & (F.col("b_since") <= F.col("a_until"))
     substitutes = (
-        uses_of("a")
-        .join(candidates, "a")
+        join_on_keys(uses_of("a"), candidates, ["a"])
         .join(uses_of("b"), ["ticker", "b"], "left")
         .groupBy(*candidates.columns)
         .agg((F.count_if(at_once) / F.count("*")).alias("side_by_side"))

@@ -9,7 +9,7 @@ from tickerhouse.functions.numbers import is_finite
 from tickerhouse.models.prices import adjust_for_splits, is_usable_price
 from tickerhouse.operators.clustering import k_means
 from tickerhouse.operators.neighbours import nearest_neighbours
-from tickerhouse.operators.relational import all_of, pivot_greatest, with_costly_column
+from tickerhouse.operators.relational import all_of, join_on_keys, pivot_greatest, with_costly_column
 from tickerhouse.operators.sequences import value_distribution
 from tickerhouse.runtime import materialize
 
@@ -24,7 +24,7 @@ def fundamental_clusters(companies: DataFrame, clusters: int = 8) -> DataFrame:
     """
     complete = companies.where(all_of(is_finite(name) for name in FUNDAMENTALS))
     values = complete.unpivot("ticker", list(FUNDAMENTALS), "metric", "value")
-    ranked = values.join(value_distribution(values, ["metric"], "value"), ["metric", "value"])
+    ranked = join_on_keys(values, value_distribution(values, ["metric"], "value"), ["metric", "value"])
     points = pivot_greatest(ranked, ["ticker", "total"], "metric", "before", {name: name for name in FUNDAMENTALS})
     return k_means(materialize(points, "points"), FUNDAMENTALS, clusters).select(
         "ticker", "cluster_id", "cluster_size", (F.col("distance") / F.col("total")).alias("distance")

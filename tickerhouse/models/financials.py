@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import fiscal_year, period_end, period_year
 from tickerhouse.functions.numbers import nan_as_null
-from tickerhouse.operators.relational import first_per_key, latest_per_key, pivot_greatest, where_computable
+from tickerhouse.operators.relational import first_per_key, latest_per_key, matching, pivot_greatest, where_computable
 
 STATEMENTS = ("income", "balance", "cash")
 LINE_KEY = ("ticker", "fetched_at", "statement", "line_no")
@@ -75,24 +75,24 @@ def melt(lines: DataFrame) -> DataFrame:
     return _with_period_dates(filled_cells(lines).withColumn("year", period_year("period")))
 
 
+def without_resends(cells: DataFrame) -> DataFrame:
+    """Each different cell once, with the last ``fetched_at`` that reported it."""
+    content = [name for name in cells.columns if name != "fetched_at"]
+    return cells.groupBy(*content).agg(F.max("fetched_at").alias("fetched_at"))
+
+
 def last_reported(cells: DataFrame) -> DataFrame:
-    """Each different filled cell once, melted, with the last ``fetched_at`` that reported it.
+    """Filled cells without resends, melted; those whose header names no year are left out.
 
-    Every fetch resends whole statements, so this sheds most cells before the shuffle and before any header is
-    parsed. Cells whose header names no year are left out.
+    Every fetch resends whole statements, so most cells go before the shuffle and before any header is parsed.
     """
-    content = [name for name in cells.columns if name != "fetched_at"]
-    reports = cells.groupBy(*content).agg(F.max("fetched_at").alias("fetched_at"))
-    return _with_period_dates(where_computable(reports, "year", period_year("period")))
+    return _with_period_dates(where_computable(without_resends(cells), "year", period_year("period")))
 
 
 def of_newest_fetch(cells: DataFrame) -> DataFrame:
-    """Of cells without copies, those from the latest fetch of their statement year.
-
-    Spark drops outranked cells before the shuffle too, so a task receives about one statement per group.
-    """
-    recency = F.rank().over(Window.partitionBy(*STATEMENT_YEAR).orderBy(F.desc("fetched_at")))
-    return cells.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+    """The cells from the latest fetch that covers their ticker, statement and year."""
+    newest = cells.groupBy(*STATEMENT_YEAR).agg(F.max("fetched_at").alias("fetched_at"))
+    return matching(cells, newest, newest.columns)
 
 
 def most_trusted_first() -> list[Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerhouse.operators.relational import join_on_keys, with_group_measures
 from tickerhouse.runtime import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -16,7 +17,7 @@ def _edges(*ends: tuple[str, str]) -> Column:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return with_group_measures(edges, ["a"], F.min("b").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     received = F.sum(F.col("value") * F.col("weight") / F.col("strength"))
     for done in range(1, iterations + 1):
         nodes = (
-            links.join(nodes, "a")
+            join_on_keys(links, nodes, ["a"])
             .groupBy(F.col("b").alias("a"))
             .agg(
                 F.count("*").alias("degree"),
@@ -96,9 +97,10 @@ def shared_groups(memberships: DataFrame, group: str, member: str, block_size: i
     unit of work, so no task holds a whole group. Equal units from different groups are expanded only once,
     with a weight.
     """
-    sizes = memberships.groupBy(group).count().where(F.col("count") > 1)
     blocks = (
-        memberships.join(sizes.select(group, F.ceil(F.col("count") / block_size).alias("blocks")), group)
+        with_group_measures(memberships, [group], F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .withColumn("blocks", F.ceil(F.col("size") / block_size))
         .groupBy(group, "blocks", F.pmod(F.xxhash64(member), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerhouse.operators.relational import top_per_key
+from tickerhouse.operators.relational import join_on_keys, top_per_key
 from tickerhouse.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -59,7 +59,7 @@ def _with_cells(vectors: DataFrame, size: int, cell_size: int, min_probes: int)
 
 def _tiled(rows: DataFrame, shards: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one shard of its own side, and copy it to every shard of the other side."""
-    return rows.join(shards, "cell").select(
+    return join_on_keys(rows, shards, ["cell"]).select(
         "cell",
         F.pmod(F.xxhash64("id"), own).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),

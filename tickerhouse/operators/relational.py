@@ -58,12 +58,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ("f
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided equi-join in which null keys match each other."""
+    """An inner or left-sided equi-join in which null keys match each other, and ``left`` may have hot keys.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle, and it skips the
+    shuffle of a side that was just aggregated by the same keys. Null-safe keys hash differently, which keeps it.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without gathering the group in one task."""
+    return join_on_keys(rows, rows.groupBy(*keys).agg(*measures), keys)
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return join_on_keys(rows, others.select(*keys), keys, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.lake.table import Table
+from tickerhouse.operators.relational import join_on_keys
 
 BACKFILL_MONTHS = 24
 FEED_KEY = ("ticker", "source")
@@ -56,11 +57,9 @@ def _advance_state(stored: DataFrame, fetches: DataFrame) -> DataFrame:
         *FEED_KEY, F.col("last_fetched_at").alias("failed_at"), "failures_since"
     )
     unanswered = F.col("last_success_at").isNull() | (F.col("failed_at") > F.col("last_success_at"))
-    return (
-        latest.join(failures, list(FEED_KEY), "left")
-        .groupBy(*latest.columns)
-        .agg(F.sum(F.when(unanswered, F.col("failures_since")).otherwise(0)).alias("failures_since"))
-    )
+    open_failures = join_on_keys(failures, latest, FEED_KEY).where(unanswered).groupBy(*FEED_KEY)
+    counts = open_failures.agg(F.sum("failures_since").alias("failures_since"))
+    return latest.join(counts, list(FEED_KEY), "left").fillna(0, ["failures_since"])
 
 
 def update_fetch_state(state: Table, attempts: DataFrame) -> None:

@@ -11,7 +11,14 @@ from tickerhouse.functions.numbers import nan_as_null
 from tickerhouse.models.financials import LINE_KEY, STATEMENTS, most_trusted_first
 from tickerhouse.models.news import ARTICLE_KEY
 from tickerhouse.models.prices import BAR_KEY, BAR_VALUES, by_trade_date
-from tickerhouse.operators.relational import compare_by_key, first_per_key, names_where, union_all
+from tickerhouse.operators.relational import (
+    compare_by_key,
+    first_per_key,
+    join_on_keys,
+    matching,
+    names_where,
+    union_all,
+)
 from tickerhouse.operators.sequences import with_adjacent
 from tickerhouse.quality.rules import declared_suites
 from tickerhouse.runtime import materialize
@@ -99,7 +106,7 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
     redelivered = (
         bars.groupBy(*BAR_KEY).agg((F.min("fetched_at") < F.max("fetched_at")).alias("again")).where("again")
     )
-    deliveries = bars.join(redelivered, list(BAR_KEY), "left_semi").distinct()
+    deliveries = matching(bars, redelivered, BAR_KEY).distinct()
     paired = with_adjacent(deliveries, BAR_KEY, "fetched_at", F.struct("fetched_at", *BAR_VALUES), "previous")
     changed = names_where({name: ~F.col(name).eqNullSafe(F.col(f"previous.{name}")) for name in BAR_VALUES})
     return (
@@ -119,8 +126,9 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
 def restatements(cells: DataFrame) -> DataFrame:
     """The fetches that report another value for a label and period than the fetch before."""
     figure = ["ticker", "statement", "label", "period"]
+    cells = cells.dropna(subset=figure)
     disputed = cells.groupBy(*figure).agg((F.min("value") != F.max("value")).alias("varies")).where("varies")
-    reported = first_per_key(cells.join(disputed, figure, "left_semi"), [*figure, "fetched_at"], most_trusted_first())
+    reported = first_per_key(matching(cells, disputed, figure), [*figure, "fetched_at"], most_trusted_first())
     return (
         with_adjacent(reported, figure, "fetched_at", F.struct("fetched_at", "value"), "previous")
         .where(F.col("previous.value") != F.col("value"))
@@ -141,7 +149,7 @@ def quarantine_outcomes(rejected: DataFrame, bars: DataFrame) -> DataFrame:
     newest_rejected = rejected.groupBy(*BAR_KEY).agg(F.max("fetched_at").alias("newest_rejected"))
     is_current, is_healed = F.col("fetched_at") == F.col("newest"), F.col("newest_rejected") < F.col("newest")
     return (
-        rejected.join(newest_rejected.join(newest, list(BAR_KEY)), list(BAR_KEY))
+        join_on_keys(rejected, newest_rejected.join(newest, list(BAR_KEY)), BAR_KEY)
         .groupBy("ticker", "failed_expectation", "failed_column")
         .agg(
             F.count("*").alias("quarantined"),

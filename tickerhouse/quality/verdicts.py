@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerhouse.functions.dates import fetch_date
 from tickerhouse.models.financials import STATEMENTS, melt
 from tickerhouse.models.news import with_publish_time
-from tickerhouse.operators.relational import stack
+from tickerhouse.operators.relational import join_on_keys, stack
 from tickerhouse.quality.rules import Rule, Suite, declared_suites
 from tickerhouse.quality.validation import fails, flag_rows, offends_any, rejected_rows, split_rows, tally
 from tickerhouse.runtime import materialize
@@ -81,8 +81,9 @@ class PriceCheck:
 
         ``coverage`` tells when each ticker's first bars arrived; a fetch before that has no history and fails.
         """
+        fetches = self.batches.join(snapshots.outcomes(), list(FETCH_KEY), "full")
         judged = _with_status(
-            self.batches.join(snapshots.outcomes(), list(FETCH_KEY), "full").join(coverage, "ticker", "left"),
+            join_on_keys(fetches, coverage, ["ticker"], "left"),
             failed={"no_history": ~(F.col("first_fetched_at") <= F.col("fetched_at")).eqNullSafe(True)},
             quarantined={
                 "stale": F.col("is_stale"),

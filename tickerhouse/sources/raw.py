@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import time_literal
 from tickerhouse.functions.numbers import nan_as_null
+from tickerhouse.operators.relational import matching
 from tickerhouse.session import split_skewed_joins
 
 # The fields of a vendor's company snapshot.
@@ -130,7 +131,7 @@ class RawTables:
         if self.end is not None:
             rows = rows.where(F.col("fetched_at") < time_literal(self.end))
         if self.only_listed:
-            rows = rows.join(self.tickers(), "ticker", "left_semi")
+            rows = matching(rows, self.tickers(), ["ticker"])
         return without_nan(rows)
 
 

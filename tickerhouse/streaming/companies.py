@@ -9,14 +9,14 @@ from tickerhouse.lake import landing, schemas
 from tickerhouse.lake.partitioning import by_value
 from tickerhouse.lake.table import Table
 from tickerhouse.models import company, financials, health
-from tickerhouse.operators.relational import union_all
+from tickerhouse.operators.relational import matching, union_all
 from tickerhouse.runtime import cached, run_together
 from tickerhouse.sources.raw import stream_raw
 from tickerhouse.streaming.base import StreamJob
 
 
 def _stored_for(table: Table, tickers: DataFrame) -> DataFrame:
-    return table.read_partitions_of(tickers).join(tickers, "ticker", "left_semi")
+    return matching(table.read_partitions_of(tickers), tickers, ["ticker"])
 
 
 def _staged(info: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.lake.partitioning import by_day
+from tickerhouse.operators.relational import join_on_keys
 from tickerhouse.operators.sequences import with_adjacent
 from tickerhouse.plans.fetching import FEED_KEY, fetch_outcomes
 from tickerhouse.runtime import cached
@@ -16,6 +17,14 @@ def _any_succeeded(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy(*FEED_KEY, "fetched_at").agg(F.bool_or("succeeded").alias("succeeded"))
 
 
+def _unsettled_since(attempts: DataFrame, outages: DataFrame) -> DataFrame:
+    """Per ticker and source with new attempts: their earliest time, or the start of an outage they fall into."""
+    touched = attempts.groupBy(*FEED_KEY).agg(F.min("fetched_at").alias("since"))
+    reopened = join_on_keys(outages, touched, FEED_KEY).where("last_failed_at >= since")
+    starts = touched.union(reopened.select(*FEED_KEY, "started_at"))
+    return starts.groupBy(*FEED_KEY).agg(F.min("since").alias("since"))
+
+
 def _as_spans(fetches: DataFrame) -> DataFrame:
     """Each fetch in the shape of an outage; one that succeeded has no failed fetches."""
     return fetches.select(
@@ -59,24 +68,18 @@ class OutageStream(StreamJob):
             failed_fetches bigint, recovered_at timestamp_ntz"""
         self.output = self._table("outages", outages, (*FEED_KEY, "started_at"), self.by_ticker)
 
-    def rows(self, inbox: str) -> DataFrame:
-        return super().rows(inbox).drop("attempt_id")
-
     def update(self, increment: DataFrame) -> None:
         self.fetches.merge(fetch_outcomes(increment).drop("retries"), _any_succeeded)
-        stored, feed = self.output.read(), list(FEED_KEY)
-        touched = increment.groupBy(*feed).agg(F.min("fetched_at").alias("since"))
-        reopened = stored.join(touched, feed).where(F.col("last_failed_at") >= F.col("since"))
-        starts = touched.union(reopened.select(*feed, "started_at")).groupBy(*feed).agg(F.min("since").alias("since"))
-        with cached(starts):
+        stored = self.output.read_partitions_of(increment)
+        with cached(_unsettled_since(increment, stored)) as starts:
             (earliest,) = starts.agg(F.min("since")).first()
             if earliest is None:
                 return
             earlier = (
-                stored.join(starts, feed)
-                .where(F.col("last_failed_at") < F.col("since"))
+                join_on_keys(stored, starts, FEED_KEY)
+                .where("last_failed_at < since")
                 .withColumn("recovered_at", F.when(F.col("recovered_at") < F.col("since"), F.col("recovered_at")))
-                .drop("since")
             )
-            recent = self.fetches.read_from(earliest).join(starts, feed).where(F.col("fetched_at") >= F.col("since"))
-            self.output.replace_groups(starts.select(*feed), _outages(earlier.unionByName(_as_spans(recent))))
+            recent = join_on_keys(self.fetches.read_from(earliest), starts, FEED_KEY).where("fetched_at >= since")
+            spans = earlier.drop("since").unionByName(_as_spans(recent))
+            self.output.replace_groups(starts.select(*FEED_KEY), _outages(spans))
