@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 
 from tests.records import entry
-from tests.support import assert_rows, at, on, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, on, write_tables
 from tickerhouse import cli
+from tickerhouse.portable_sql import load_sql
+from tickerhouse.streaming.outages import OutageStream
 
 
 @pytest.fixture
@@ -58,6 +60,14 @@ def test_nothing_is_imported_from_a_tree_with_a_misplaced_file(lake, old_bronze)
     assert not Path(lake.folder).exists()
 
 
+def test_a_stream_can_follow_a_table_that_is_a_single_file(spark, lake, sample_dir):
+    assert cli.main(["--lake", lake.folder, "stream", "outages", "--data", sample_dir, "--buckets", "2"]) == 0
+    folder = f"{lake.folder}/streams/outages"
+    assert_matches_sql(OutageStream(spark, folder, buckets=2).read(), load_sql("stream_fetch_outages"), sample_dir)
+    with pytest.raises(ValueError, match="is partitioned by"):
+        OutageStream(spark, folder, buckets=3).read()
+
+
 def test_a_job_whose_assertions_fail_exits_with_an_error(lake, tmp_path):
     tables = {"tickers": [{"ticker": "A"}], "news_entries": [entry("A", "2026-03-02", 0, None, link=None)]}
     data_dir = write_tables(tmp_path / "raw", tables)

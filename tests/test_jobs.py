@@ -17,7 +17,7 @@ from tickerhouse.lake.queries import compact_price_lake
 from tickerhouse.lake.table import Table
 from tickerhouse.plans import refresh
 from tickerhouse.plans.fetching import update_fetch_state
-from tickerhouse.plans.jobs import run_job
+from tickerhouse.plans.jobs import Policy, run_job
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.sources.files import Folder
 from tickerhouse.sources.raw import RawTables
@@ -102,6 +102,17 @@ def test_the_price_job_resumes_without_loss_or_duplicates(raw, lake, monkeypatch
     assert_rows(recovered, [("A", 11.0), ("LATE", 10.0)])
 
 
+def test_a_strict_policy_keeps_bad_fetches_out_and_lets_late_histories_in(raw, lake):
+    policy = Policy(gate=True, per_ticker=True)
+    rebuild(lake, raw.listed().between(None, CUTOFF), ["stock_prices"])
+    assert run_job("prices", raw, lake, policy=policy).status == "succeeded"
+    assert rows_of(lake["stg_stock_prices"].read(), "ticker") == [("A",), ("A",), ("LATE",), ("LATE",)]
+    assert rows_of(lake["mart_company"].read(), "ticker") == [("A",)]
+    run_job("news", raw, lake, policy=policy, stop_after_bronze=True)
+    assert rows_of(lake["news"].read(), "ticker") == [("A",), ("A",)]
+    assert lake["stg_news"].read().isEmpty()
+
+
 def test_the_filings_job_resumes_without_loss_or_duplicates(raw, lake, monkeypatch):
     run_job("filings", raw, lake, CUTOFF)
     _run_with_a_stop_before_each_of(monkeypatch, "filings", raw, lake, ["int_financials_pivot"])

@@ -106,7 +106,7 @@ def test_a_stopped_compaction_loses_nothing_and_resumes(spark, table):
 def test_only_a_watermark_per_key_admits_a_new_tickers_backfill(spark, table):
     offered = frame(spark, SCHEMA, [("NEW", JAN, 1), ("0700", FEB, 2), ("0700", OCT, 3)])
     assert rows_of(incremental.past_watermark(table, offered), "value") == [(3,)]
-    assert rows_of(incremental.past_own_watermark(table, offered, ["ticker"]), "value") == [(1,), (3,)]
+    assert rows_of(incremental.past_ticker_watermark(table, offered), "value") == [(1,), (3,)]
 
 
 def test_history_merges_open_close_and_leave_versions(spark, tmp_path):

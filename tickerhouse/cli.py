@@ -6,14 +6,16 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from tickerhouse.lake import landing
 from tickerhouse.lake.layout import BRONZE_DOMAINS, TABLE_NAMES, Lake, LayoutError
 from tickerhouse.plans.fetching import plan_price_fetches, update_fetch_state
-from tickerhouse.plans.jobs import JOBS, check_tables, run_job
+from tickerhouse.plans.jobs import JOBS, Policy, check_tables, run_job
 from tickerhouse.plans.migration import import_ticker_folders
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.quality.assertions import ASSERTIONS, passes
+from tickerhouse.quality.rules import parse_suites
 from tickerhouse.runtime import utc_now
 from tickerhouse.serving.database import CatalogDatabase, JdbcDatabase, publish
 from tickerhouse.serving.gold import replace_gold_facts
@@ -28,8 +30,9 @@ from tickerhouse.streaming.prices import PriceStream
 
 log = logging.getLogger(__name__)
 
-ASSERTIONS_FAILED = 1
-LAYOUT_BROKEN = 3
+# Exit codes that a scheduler can tell from a crash (1) and from wrong arguments (2).
+ASSERTIONS_FAILED = 3
+LAYOUT_BROKEN = 4
 
 STREAMS = {
     "prices": PriceStream,
@@ -45,7 +48,8 @@ STREAMS = {
 
 def _run(lake: Lake, args: argparse.Namespace) -> int | None:
     """Run a scheduled job on the fetches since its last run."""
-    report = run_job(args.job, RawTables(lake.spark, args.data), lake, args.cutoff, since=args.since)
+    policy = Policy(parse_suites(args.rules.read_text("utf-8")) if args.rules else {}, args.gate, args.per_ticker)
+    report = run_job(args.job, RawTables(lake.spark, args.data), lake, args.cutoff, since=args.since, policy=policy)
     return ASSERTIONS_FAILED if report.status == "failed" else None
 
 
@@ -126,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS)
     run.add_argument("--cutoff", type=datetime.fromisoformat, help="leave fetches from this UTC time on for later")
     run.add_argument("--since", type=datetime.fromisoformat, help="take the fetches from this UTC time on again")
+    run.add_argument("--rules", type=Path, help="a TOML file of rule suites that replace the declared ones")
+    run.add_argument("--gate", action="store_true", help="land only what passes validation")
+    run.add_argument("--per-ticker", action="store_true", help="keep a watermark per ticker, not per table")
 
     full = command(_rebuild)
     full.add_argument("--data", help="the folder of raw tables; without it, bronze is the input")

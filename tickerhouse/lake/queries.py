@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,9 +91,7 @@ def compact_price_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_prices(
-    raw: RawTables, cutoffs: Sequence[datetime], select_new: Callable[[Table, DataFrame], DataFrame]
-) -> DataFrame:
+def _load_prices(raw: RawTables, cutoffs: Sequence[datetime], select_new: incremental.Watermark) -> DataFrame:
     folder, schema = scratch_folder(raw.spark, "prices"), f"{schemas.PRICES}, load_run int"
     table = Table(raw.spark, folder, schema, prices.BAR_KEY, by_month("trade_date"))
     for run, fetches in enumerate(raw.growing_until(cutoffs), start=1):
@@ -111,8 +109,7 @@ def incremental_prices_per_ticker(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Silver prices loaded behind a watermark per ticker, so that a ticker added later keeps its backfill."""
-    raw = RawTables(spark, data_dir)
-    return _load_prices(raw, cutoffs, lambda table, bars: incremental.past_own_watermark(table, bars, ["ticker"]))
+    return _load_prices(RawTables(spark, data_dir), cutoffs, incremental.past_ticker_watermark)
 
 
 def company_metrics(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:

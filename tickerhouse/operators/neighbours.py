@@ -92,7 +92,7 @@ def _search_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, *, cell_size: int = 256, min_probes: int = 16, tile_size: int = 2048
+    vectors: DataFrame, count: int, *, cell_size: int = 256, min_probes: int = 16, tile_size: int = 320
 ) -> DataFrame:
     """For ``(id, vector)`` rows of unit length, return ``(id, neighbour, similarity, rank)``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tickerhouse.lake import landing
 from tickerhouse.lake.layout import Lake, LayoutError
-from tickerhouse.models import financials, news, prices
+from tickerhouse.models import prices
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.runtime import run_together
 from tickerhouse.sources import ticker_folders
@@ -30,11 +30,10 @@ def import_ticker_folders(lake: Lake, bronze_dir: str) -> list[str]:
         landing.land_snapshots(lake, ticker_folders.read_snapshots(spark, f"{bronze_dir}/company_info"))
 
     def import_statements() -> None:
-        lines = ticker_folders.read_statement_lines(spark, f"{bronze_dir}/financials")
-        landing.land_cells(lake, financials.dated_cells(lines))
+        landing.land_lines(lake, ticker_folders.read_statement_lines(spark, f"{bronze_dir}/financials"))
 
     def import_entries() -> None:
-        landing.land_entries(lake, news.dated_entries(ticker_folders.read_entries(spark, f"{bronze_dir}/news")))
+        landing.land_entries(lake, ticker_folders.read_entries(spark, f"{bronze_dir}/news"))
 
     imports = {
         "stock_prices": import_bars,

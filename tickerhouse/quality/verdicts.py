@@ -52,9 +52,10 @@ class SnapshotCheck:
         is_bad = F.bool_or(offends_any(self.suite)).alias("bad_snapshot")
         return flag_rows(self.suite, self.rows).groupBy(*FETCH_KEY).agg(is_bad)
 
-    def accepted(self, verdicts: DataFrame) -> DataFrame:
-        """The snapshots of all fetches that did not fail; breaking a rule does not keep one from landing."""
-        return _except_batches(self.rows, self.suite, verdicts.where("status = 'failed'"))
+    def accepted(self, verdicts: DataFrame, only_sound: bool = False) -> DataFrame:
+        """The snapshots of the fetches that did not fail; with ``only_sound``, those of them that break no rule."""
+        rows = split_rows(self.suite, self.rows)[0] if only_sound else self.rows
+        return _except_batches(rows, self.suite, verdicts.where("status = 'failed'"))
 
     def rejected(self) -> DataFrame:
         return split_rows(self.suite, self.rows)[1].withColumn("quarantine_date", fetch_date())
@@ -144,6 +145,7 @@ class NewsCheck:
 
     def __init__(self, entries: DataFrame, suite: Suite | None = None) -> None:
         self.suite = suite or declared_suites()["news"]
+        self.entries = entries
         self.rows = flag_rows(self.suite, with_publish_time(entries))
         self.batches = tally(self.suite, self.rows)
 
@@ -151,6 +153,10 @@ class NewsCheck:
         """Filed under the poll's newest publish day; a poll without one has failed and leaves no rows."""
         return rejected_rows(self.suite, self.rows, self.batches.where("newest_date IS NOT NULL"), F.col("newest_date"))
 
+    def accepted(self) -> DataFrame:
+        """The entries of the polls that are fresh and break no rule."""
+        return _except_batches(self.entries, self.suite, self.batches.where("is_stale OR breaks_rules"))
+
     def verdicts(self) -> DataFrame:
         judged = _with_status(
             self.batches.withColumnsRenamed({"row_count": "entries", "newest_date": "newest_day"}),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -30,7 +31,10 @@ class ServingDatabase(Protocol):
 
 @dataclass(frozen=True)
 class CatalogDatabase:
-    """A database in the session's catalog, for the SQL clients of the cluster's own metastore."""
+    """A database in the session's catalog, for the SQL clients of the cluster's own metastore.
+
+    A table is overwritten by pointing it at a new folder, so readers never see half a load.
+    """
 
     spark: SparkSession
     name: str
@@ -41,8 +45,16 @@ class CatalogDatabase:
         return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
 
     def write(self, name: str, rows: DataFrame, mode: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{location}}", location=self.location)
-        rows.write.saveAsTable(f"{self.name}.{name}", format="parquet", mode=mode)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{folder}}", folder=self.location)
+        table, folder = f"{self.name}.{name}", f"{self.location}/{name}-{uuid.uuid4().hex[:12]}"
+        if not self.spark.catalog.tableExists(table):
+            rows.write.saveAsTable(table, format="parquet", path=folder)
+        elif mode == "append":
+            rows.write.insertInto(table)
+        else:
+            rows.write.parquet(folder)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+            self.spark.catalog.refreshTable(table)
 
 
 @dataclass(frozen=True)

@@ -148,4 +148,5 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_raw(spark: SparkSession, folder: str, name: str, max_bytes_per_increment: int = 64 << 30) -> DataFrame:
     """Follow a raw table as its files arrive; a backlog is worked off in increments of bounded size."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_increment)
-    return without_nan(reader.parquet(f"{folder}/{name}.parquet"))
+    # As a glob pattern, the path may match a single file as well as a folder of them.
+    return without_nan(reader.parquet(f"{folder}/{{{name}.parquet}}"))
