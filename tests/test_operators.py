@@ -141,9 +141,9 @@ def test_shared_groups_are_counted_across_blocks(spark, dice):
 
 def _factor_vectors(count: int) -> np.ndarray:
     """Unit vectors that share a market factor and one of forty industry factors."""
-    random = np.random.default_rng(3)
-    factors = random.normal(size=(41, 60))
-    vectors = 0.6 * factors[40] + 0.7 * factors[random.integers(40, size=count)] + random.normal(size=(count, 60))
+    generator = np.random.default_rng(3)
+    factors = generator.normal(size=(41, 60))
+    vectors = 0.6 * factors[40] + 0.7 * factors[generator.integers(40, size=count)] + generator.normal(size=(count, 60))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 

@@ -11,6 +11,7 @@ from tests.awkward import awkward_tables
 from tests.records import bar, filing, snapshot
 from tests.support import assert_matches_sql, assert_rows, at, on, raw_frame, rows_of, write_tables
 from tickerhouse.portable_sql import load_sql
+from tickerhouse.sources.queries import parse_feed_documents
 from tickerhouse.streaming import queries
 from tickerhouse.streaming.base import StreamJob
 from tickerhouse.streaming.companies import CompanyHistoryStream, FinancialsStream, HealthScoreStream
@@ -58,6 +59,16 @@ def test_replaying_stored_fetches_in_order(spark, awkward_dir, large_tables):
     assert_matches_sql(queries.stream_fetch_outages(spark, awkward_dir), load_sql("stream_fetch_outages"), awkward_dir)
 
 
+def test_replayed_feed_documents_end_with_the_last_version_of_every_item(spark, sample_dir):
+    latest = {}
+    items = parse_feed_documents(spark, sample_dir).collect()
+    for item in sorted(items, key=lambda item: (item.fetched_at, item.feed_id, item.item_pos)):
+        article = item.link if item.id is None else item.id
+        if article is not None and item.published_at is not None:
+            latest[item.ticker, article] = (item.title, item.link, item.summary, item.published_at)
+    assert_rows(queries.stream_feed_documents(spark, sample_dir), [(*key, *version) for key, version in latest.items()])
+
+
 def test_a_rejected_bar_is_quarantined_once_and_replaces_nothing(spark, tmp_path):
     job = PriceStream(spark, str(tmp_path))
     sound, bad = bar("A", "2026-03-02", "2026-03-02"), bar("A", "2026-03-03", "2026-03-02", volume=-1)

@@ -1,13 +1,17 @@
-"""News sentiment: logistic regression on the words of title and summary, learned from readers' labels."""
+"""News sentiment: sparse logistic regression on the words of title and summary, learned from readers' labels.
+
+The saved model is a small table with a weight per term and class, in hundredths. Whole numbers drop the noise
+that the order of floating-point sums leaves in a fit, so the same input always gives the same predictions.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +22,13 @@ from tickerhouse.runtime import cached, materialize, small_frame
 log = logging.getLogger(__name__)
 
 CLASSES = ("negative", "neutral", "positive")
-# The number of most frequent words that the model weighs; it bounds the model, which every task receives.
+_MODEL_SCHEMA = "term string, weights array<bigint>"
+_WEIGHT_SCALE = 100
+# A log-odds beyond which a class is as good as certain, or as good as ruled out.
+_DECISIVE = 50.0
+# The number of most frequent terms that the model weighs. It bounds the model, which every task receives.
 _VOCABULARY_SIZE = 1 << 16
-# Present in every article, so that even articles without text have something to be classified by.
+# Present in every article; its weights are the intercepts.
 _CONSTANT_TERM = "<article>"
 
 
@@ -31,7 +39,7 @@ def _terms() -> Column:
         return F.array_distinct(F.split(F.lower(F.coalesce(name, F.lit(""))), r"[^\p{L}\p{N}]+"))
 
     in_title = F.transform(words("title"), lambda word: F.concat(F.lit("title:"), word))
-    return F.concat(F.array(F.lit(_CONSTANT_TERM)), in_title, words("summary"))
+    return F.concat(in_title, words("summary"))
 
 
 def labelled_articles(entries: DataFrame, labels: DataFrame) -> DataFrame:
@@ -43,29 +51,49 @@ def labelled_articles(entries: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def train(articles: DataFrame, model_path: str) -> None:
-    """Fit a model on the training articles and save it. With none, the model calls everything neutral."""
-    examples = articles.where(F.col("label_use") == "train")
-    if examples.isEmpty():
-        schema = "title string, summary string, sentiment string"
-        examples = small_frame(articles.sparkSession, [{"sentiment": "neutral"}], schema)
-    label = F.array_position(F.lit(list(CLASSES)), F.col("sentiment")) - 1
+def _fit(examples: DataFrame) -> dict[str, np.ndarray]:
+    """The weights per class of each term. With no examples, or one class only, there is nothing to tell apart."""
+    seen = [label for (label,) in examples.select("label").distinct().collect()] or [CLASSES.index("neutral")]
+    intercepts = np.full(len(CLASSES), -_DECISIVE)
+    if len(seen) == 1:
+        intercepts[seen] = 0
+        return {_CONSTANT_TERM: intercepts}
     steps = [
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=40, tol=1e-4),
+        LogisticRegression(family="multinomial", regParam=0.02, elasticNetParam=0.5, maxIter=12),
     ]
-    with cached(examples.select(_terms().alias("terms"), label.alias("label"))) as rows:
-        Pipeline(stages=steps).fit(rows).save(model_path)
+    vectorizer, regression = Pipeline(stages=steps).fit(examples).stages
+    weights = np.zeros((regression.numFeatures, len(CLASSES)))
+    weights[:, seen] = regression.coefficientMatrix.toArray().T[:, seen]
+    intercepts[seen] = regression.interceptVector.toArray()[seen]
+    return {term: row for term, row in zip(vectorizer.vocabulary, weights) if row.any()} | {_CONSTANT_TERM: intercepts}
+
+
+def train(articles: DataFrame, model_path: str) -> None:
+    """Fit a model on the articles whose ``label_use`` is train, and save it in a new folder."""
+    label = F.array_position(F.lit(list(CLASSES)), F.col("sentiment")) - 1
+    with cached(
+        articles.where("label_use = 'train'").select(_terms().alias("terms"), label.alias("label"))
+    ) as examples:
+        fitted = _fit(examples)
+    rows = [{"term": term, "weights": np.rint(row * _WEIGHT_SCALE).astype(int)} for term, row in fitted.items()]
+    small_frame(articles.sparkSession, rows, _MODEL_SCHEMA).write.parquet(model_path)
 
 
 def classify(articles: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted`` and ``confidence`` to rows with a title and summary, using a saved model."""
-    scored = PipelineModel.load(model_path).transform(articles.withColumn("terms", _terms()))
-    return scored.select(
-        *articles.columns,
-        F.lit(list(CLASSES))[F.col("prediction").cast("int")].alias("predicted"),
-        # Four decimals hide the noise that the order of floating-point sums leaves in the weights.
-        F.round(F.array_max(vector_to_array("probability")), 4).alias("confidence"),
+    """Replace the title and summary of distinct articles by a saved model's ``predicted`` and ``confidence``."""
+    model = articles.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_path)
+    kept = articles.drop("title", "summary").columns
+    scores = [F.sum(F.col("weights")[number]) / _WEIGHT_SCALE for number in range(len(CLASSES))]
+    best = F.greatest(*scores)
+    return (
+        articles.select(*kept, F.explode(F.array_append(_terms(), _CONSTANT_TERM)).alias("term"))
+        .join(F.broadcast(model), "term")
+        .groupBy(*kept)
+        .agg(
+            F.coalesce(*[F.when(score == best, name) for name, score in zip(CLASSES, scores)]).alias("predicted"),
+            (1 / sum(F.exp(score - best) for score in scores)).alias("confidence"),
+        )
     )
 
 
