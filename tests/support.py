@@ -50,6 +50,13 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def mount(spark: SparkSession, folder: str | Path) -> str:
+    """A URI under which Hadoop, but no local file operation, finds a folder."""
+    name = f"mount{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", f"file://{folder}")
+    return f"viewfs://{name}/data"
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.records import bar, entry, line
+from tests.records import bar, entry, line, snapshot
 from tests.support import assert_rows, at, frame, on, raw_frame, rows_of, run_sql, write_tables
 from tickerhouse.analytics import queries as analytics
 from tickerhouse.learning import anomalies, queries, sentiment
@@ -22,6 +22,11 @@ from tickerhouse.portable_sql import load_sql
 from tickerhouse.sources.raw import read_raw
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def test_sentiment_is_accurate_on_holdout_labels_that_it_never_sees(spark, sample_dir, tmp_path):
     entries, labels = read_raw(spark, sample_dir, "news_entries"), read_raw(spark, sample_dir, "article_labels")
     result = rows_of(queries.news_sentiment(spark, sample_dir))
@@ -55,6 +60,23 @@ def test_sentiment_with_nothing_or_one_class_to_learn(spark, tmp_path, label, is
     assert_rows(classified.where("confidence BETWEEN 0 AND 1").select("article_id", "label_use", "predicted"), uses)
 
 
+def test_the_mood_follows_each_articles_latest_text_and_not_its_label(spark, tmp_path):
+    titles = {"positive": "Profit soars", "negative": "Profit sinks"}
+    taught = [(f"{mood}{number}", mood) for mood in titles for number in range(10)]
+    labels = [{"article_id": article, "sentiment": mood, "is_holdout": False} for article, mood in taught]
+    entries = [
+        *(entry("TAUGHT", "2026-03-02", n, article, title=titles[mood]) for n, (article, mood) in enumerate(taught)),
+        entry("A", "2026-03-02", 0, "edited", title="Sales SINKS"),
+        *[entry("B", "2026-03-03", 0, "edited", title="市場 " * 5000 + "soars")] * 2,
+        entry("B", "2026-03-03", 1, None, title="It sinks", link="known-by-link"),
+        entry("B", "2026-03-03", 2, "", title="It sinks"),
+    ]
+    labels.append({"article_id": "edited", "sentiment": "negative", "is_holdout": True})
+    folder = write_tables(tmp_path, {"news_entries": entries, "article_labels": labels})
+    mood = queries.ticker_daily_sentiment(spark, folder).select("ticker", "negative", "neutral", "positive")
+    assert_rows(mood, [("TAUGHT", 10, 0, 10), ("A", 0, 0, 1), ("B", 1, 0, 1)])
+
+
 def test_the_weekly_mood_spans_seven_calendar_days(spark):
     articles = [
         ("a", "2026-03-01", "positive"),
@@ -90,6 +112,30 @@ def test_correlated_peers_are_the_true_top_five(spark, sample_dir):
     assert_rows(queries.correlated_peers(spark, sample_dir), expected)
 
 
+def test_only_complete_and_varying_histories_get_peers_and_ties_go_by_ticker(spark, tmp_path):
+    days = [str(on("2026-01-01") + timedelta(days=day)) for day in range(61)]
+    zigzag = [10.0 + day % 2 for day in range(61)]
+    closes = dict.fromkeys(["A", "B", "C"], zigzag) | {
+        "OPPOSITE": [21 - close for close in zigzag],
+        "FLAT": [10.0] * 61,
+        "HOLE": [*zigzag[:30], None, *zigzag[31:]],
+    }
+    bars = [
+        bar(ticker, "2026-03-09", day, close=close) for ticker in closes for day, close in zip(days, closes[ticker])
+    ]
+    peers = queries.correlated_peers(spark, write_tables(tmp_path, {"price_bars": bars * 2}))
+    expected = [("A", 1, "B", 1.0), ("A", 2, "C", 1.0), ("A", 3, "OPPOSITE", -1.0)]
+    assert_rows(peers.where("ticker IN ('A', 'FLAT', 'HOLE')"), expected)
+
+
+def test_companies_with_equal_fundamentals_share_a_cluster_and_incomplete_ones_have_none(spark, tmp_path):
+    fields = ["profit_margins", "return_on_equity", "revenue_growth", "debt_to_equity", "quick_ratio"]
+    values = {"A": 0.0, "TWIN": -0.0, "FAR": 1e300, "NAN": float("nan"), "INFINITE": float("inf"), "BLANK": None}
+    info = [snapshot(ticker, "2026-03-02", **dict.fromkeys(fields, value)) for ticker, value in values.items()]
+    clusters = queries.peer_clusters(spark, write_tables(tmp_path, {"company_info": info * 2}))
+    assert_rows(clusters.drop("cluster_id"), [("A", 2, 0.0), ("TWIN", 2, 0.0), ("FAR", 1, 0.0)])
+
+
 def test_peer_clusters_are_nearly_as_tight_as_the_best_of_many_tries(spark, sample_dir):
     companies = run_sql(load_sql("company_lookup"), sample_dir).to_pandas().set_index("ticker")[list(FUNDAMENTALS)]
     companies = companies[np.isfinite(companies).all(axis=1)]
@@ -174,27 +220,27 @@ def test_labels_are_mapped_by_spelling_renaming_and_substitution(spark, tmp_path
     assert Counter(rows_of(queries.harmonized_financials(spark, data_dir), "total_revenue")) == {(10.0,): 9, (20.0,): 9}
 
 
-def test_article_counts_are_estimated_within_five_percent(spark, sample_dir):
+def test_article_counts_are_estimated_within_five_percent(spark, data_dir):
     periods = defaultdict(list)
-    entries = read_raw(spark, sample_dir, "news_entries").selectExpr("coalesce(id, link)", "ticker", "fetched_at")
+    entries = read_raw(spark, data_dir, "news_entries").selectExpr("coalesce(id, link)", "ticker", "fetched_at")
     for article, ticker, fetched_at in rows_of(entries.dropna()):
         day = fetched_at.date()
         for period in [("day", day), ("week", day - timedelta(days=day.weekday())), ("all", None)]:
             periods[period].append((article, ticker))
-    estimates = rows_of(analytics.approx_article_counts(spark, sample_dir))
+    estimates = rows_of(analytics.approx_article_counts(spark, data_dir))
     assert Counter(row[:2] for row in estimates) == Counter(list(periods))
     for grain, start, count, *estimated in estimates:
         assert count == len(periods[grain, start])
         assert estimated == pytest.approx([len(set(values)) for values in zip(*periods[grain, start])], rel=0.05)
 
 
-def test_sector_percentiles_are_within_one_percent_of_their_position(spark, sample_dir):
+def test_sector_percentiles_are_within_one_percent_of_their_position(spark, data_dir):
     groups = defaultdict(list)
-    for row in run_sql(load_sql("company_metrics"), sample_dir).to_pylist():
+    for row in run_sql(load_sql("company_metrics"), data_dir).to_pylist():
         for check in RATIO_CHECKS:
             if row[check.metric] is not None and math.isfinite(row[check.metric]):
                 groups[row["sector"], check.metric].append(row[check.metric])
-    result = rows_of(analytics.approx_sector_quantiles(spark, sample_dir))
+    result = rows_of(analytics.approx_sector_quantiles(spark, data_dir))
     assert {row[:2]: row[2] for row in result} == {key: len(values) for key, values in groups.items()}
     for sector, metric, count, *estimates in result:
         values = sorted(groups[sector, metric])

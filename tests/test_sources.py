@@ -14,7 +14,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_rows, at, physical_plan, raw_frame, rows_of
+from tests.support import assert_rows, at, mount, physical_plan, raw_frame, rows_of
 from tickerhouse.sources import feeds, payloads, queries
 from tickerhouse.sources.drift import read_drifting
 from tickerhouse.sources.raw import read_raw
@@ -178,6 +178,11 @@ def test_drifting_columns_unite_and_widen(spark, drifting_folder):
     assert "EqualTo(key,b)" in physical_plan(rows.where("key = 'b'"))
 
 
+def test_drifting_files_on_a_file_system_that_only_hadoop_knows(spark, drifting_folder):
+    mounted = mount(spark, drifting_folder)
+    assert_rows(read_drifting(spark, mounted).select("key", "size"), [("a", 1.0), ("b", 2.5), ("c", None)])
+
+
 def test_declared_columns_override_the_stored_types(spark, drifting_folder):
     rows = read_drifting(spark, drifting_folder, {"key": "string", "code": "double", "absent": "int"})
     assert_rows(rows, [("a", None, None), ("b", 7.0, None), ("c", None, None)])

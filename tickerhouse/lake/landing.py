@@ -46,12 +46,13 @@ def merge_lines(table: Table, lines: DataFrame) -> None:
 
 
 def land_lines(lake: Lake, lines: DataFrame) -> None:
+    """``merge_lines`` into bronze financials."""
     merge_lines(lake["financials"], lines)
 
 
 def land_entries(lake: Lake, entries: DataFrame) -> None:
     """Merge the feed entries that have a readable time into their publish days; the last arrival wins."""
-    lake["news"].keep_latest(news.last_arrivals(entries), by=news.ARRIVAL_ORDER)
+    lake["news"].keep_latest(news.dated_entries(entries), by=news.ARRIVAL_ORDER)
 
 
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:

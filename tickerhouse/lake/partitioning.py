@@ -25,6 +25,7 @@ class Partitioning:
     keys: Mapping[str, str]
 
     def values(self) -> dict[str, Column]:
+        """The folder keys as columns."""
         return {key: F.expr(expression) for key, expression in self.keys.items()}
 
 
@@ -37,10 +38,12 @@ def by_value(column: str) -> Partitioning:
 
 
 def by_day(column: str, key: str) -> Partitioning:
+    """One folder, named by ``key``, per day of a timestamp column."""
     return Partitioning(column, {key: f"CAST({column} AS DATE)"})
 
 
 def by_month(column: str) -> Partitioning:
+    """``year=/month=`` folders for a date or timestamp column."""
     return Partitioning(column, {"year": f"year({column})", "month": f"month({column})"})
 
 

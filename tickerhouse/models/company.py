@@ -18,6 +18,7 @@ FRACTIONS = ("profit_margin", "return_on_equity", "return_on_assets", "revenue_g
 
 
 def with_snapshot_date(info: DataFrame) -> DataFrame:
+    """A snapshot is dated by the day it was fetched."""
     return info.withColumn("snapshot_date", fetch_date())
 
 

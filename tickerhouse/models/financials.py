@@ -131,6 +131,7 @@ def current_line_items(lines: DataFrame, labels: Mapping[str, str] | None = None
 
 
 def free_cash_flow() -> Column:
+    """Operating cash flow less capital spending, whose sign is taken as filed."""
     return F.col("operating_cash_flow") - F.col("capex")
 
 

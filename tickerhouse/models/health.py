@@ -25,10 +25,12 @@ class Check:
         return self.metric.removesuffix("_pct")
 
     def passes(self) -> Column:
+        """Whether a row meets the threshold; never null."""
         value = nan_as_null(self.metric)
         return (value < self.threshold if self.lower_is_better else value > self.threshold).eqNullSafe(True)
 
     def applies(self) -> Column:
+        """Whether the check counts for a row's sector. All checks count for an unknown one."""
         return ~F.col("sector").isin(*self.exempt_sectors).eqNullSafe(True)
 
 

@@ -34,11 +34,6 @@ def dated_entries(entries: DataFrame) -> DataFrame:
     return with_article_id(_with_publish_day(dated))
 
 
-def last_arrivals(entries: DataFrame) -> DataFrame:
-    """``dated_entries`` without the earlier polls of an unchanged article, which go before any time is parsed."""
-    return dated_entries(latest_per_key(with_article_id(entries), [*ARTICLE_KEY, "published"], ARRIVAL_ORDER))
-
-
 def _with_publish_day(timed: DataFrame) -> DataFrame:
     return timed.withColumn("publish_day", F.col("published_at").cast("date"))
 
@@ -49,6 +44,7 @@ def daily_articles(dated: DataFrame) -> DataFrame:
 
 
 def under_silver_names(entries: DataFrame) -> DataFrame:
+    """Rename the feed's title, link and source to the article table's columns."""
     return entries.withColumnsRenamed({"title": "headline", "link": "source_link", "source": "source_name"})
 
 

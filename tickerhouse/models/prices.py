@@ -20,6 +20,7 @@ def by_trade_date() -> WindowSpec:
 
 
 def is_usable_price(name: str) -> Column:
+    """Whether a price column is finite and at least a cent."""
     return is_finite(name) & (F.col(name) >= MIN_PRICE)
 
 

@@ -50,10 +50,12 @@ class Rule:
 
     @property
     def name(self) -> str:
+        """What identifies the rule within a suite, such as ``open_between``."""
         return self.kind if self.column == MULTI_COLUMN else f"{self.column}_{self.kind}"
 
     @property
     def expectation(self) -> str:
+        """What the quarantine calls this kind of rule."""
         return _EXPECTATIONS.get(self.kind, f"expect_{self.kind}")
 
     @property
@@ -79,6 +81,8 @@ class Rule:
 
 @dataclass(frozen=True)
 class Freshness:
+    """How old the newest row of a batch may be on the day of its fetch."""
+
     date_column: str
     max_age_days: int
     reported_as: str

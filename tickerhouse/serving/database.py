@@ -22,6 +22,8 @@ FACTS = {"price_history": "mart_price_history", "news": "mart_news"}
 
 
 class ServingDatabase(Protocol):
+    """Where ``publish`` can load tables."""
+
     def read(self, name: str, source: Table) -> DataFrame | None:
         """A table that is loaded from ``source``; None if it does not exist."""
 

@@ -28,6 +28,7 @@ class Search:
     budget: float | None = None
 
     def matches(self) -> Column:
+        """Whether a company matches. Text ignores ASCII case but not accents; the budget ignores currency."""
         filters = []
         if self.text is not None:
             wanted = _ascii_lower(F.lit(self.text))

@@ -26,6 +26,10 @@ from tickerhouse.sources.files import Folder
 
 ship_with_tasks(__name__)
 
+# On these file systems Arrow fetches just the footer. On any other, Spark reads the file and hands over its end.
+_ARROW_SCHEMES = ("file:", "s3:", "s3a:", "gs:")
+_LAST_BYTES = f"substring(content, -least(length(content), {16 << 20}))"
+
 # Spark has no nanosecond timestamp; it reads such a column as a count of nanoseconds.
 _NANOSECONDS = "nanoseconds"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -34,10 +38,10 @@ _NUMBERS = _INTEGERS | {"float", "double", "decimal"}
 _TIMES = {"timestamp", "timestamp_ntz", _NANOSECONDS}
 
 
-def _stored_types(uri: str) -> str:
-    """A file's columns and their types as JSON, leaving out columns that hold only untyped nulls."""
-    location = re.sub(r"^s3[an]:", "s3:", uri.removeprefix("file:"))
-    footer = pq.ParquetFile(location, coerce_int96_timestamp_unit="us")
+def _stored_types(file: str | bytes) -> str:
+    """The typed columns of a file, given by its URI or its last bytes, as a JSON object of names and types."""
+    source = pa.BufferReader(file) if isinstance(file, bytes) else file.removeprefix("file:").replace("s3a:", "s3:", 1)
+    footer = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
     instants = {column.name for column in footer.schema if column.physical_type == "INT96"}
 
     def spark_type(column: pa.Field) -> str:
@@ -49,8 +53,8 @@ def _stored_types(uri: str) -> str:
     return json.dumps({column.name: spark_type(column) for column in typed})
 
 
-def _read_footers(uris: pd.Series) -> pd.Series:
-    return uris.map(_stored_types)
+def _read_footers(files: pd.Series) -> pd.Series:
+    return files.map(_stored_types)
 
 
 @dataclass
@@ -66,9 +70,10 @@ class _Scan:
 
 def _plan_scans(folder: Folder, wanted: set[str] | None, folder_keys: Iterable[str]) -> list[_Scan]:
     """Group the files into as few scans as their types allow. Only file names leave the executors."""
+    footer = F.col("uri") if folder.uri.startswith(_ARROW_SCHEMES) else F.expr(_LAST_BYTES)
     layouts = (
         folder.parquet_files()
-        .groupBy(F.pandas_udf(_read_footers, "string")("uri").alias("types"), F.pmod(F.hash("uri"), F.lit(256)))
+        .groupBy(F.pandas_udf(_read_footers, "string")(footer).alias("types"), F.pmod(F.hash("uri"), F.lit(256)))
         .agg(F.collect_list("uri").alias("uris"))
     )
     scans: list[_Scan] = []

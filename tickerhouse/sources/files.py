@@ -20,7 +20,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._qualified = self._system.makeQualified(self._hadoop_path(self.path)).toString()
+        self.uri = self._system.makeQualified(self._hadoop_path(self.path)).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -58,10 +58,10 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}")
 
     def parquet_files(self) -> DataFrame:
-        """List the Parquet files at any depth, without opening them: ``uri``, ``name`` and ``size_bytes``."""
+        """The Parquet files at any depth: ``uri``, ``name`` and ``content``, which is read only if it is used."""
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         return reader.load([self.path] if self.exists() else []).select(
             F.col("path").alias("uri"),
-            F.substr("path", F.lit(len(self._qualified) + 2)).alias("name"),
-            F.col("length").alias("size_bytes"),
+            F.substr("path", F.lit(len(self.uri) + 2)).alias("name"),
+            "content",
         )
