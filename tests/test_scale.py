@@ -66,6 +66,12 @@ def test_a_hot_key_is_split_when_its_rows_meet_their_own_aggregate(spark):
         assert "skew=true" in physical_plan(measured)
 
 
+def test_a_ticker_list_too_long_to_broadcast_selects_the_same_rows(spark, awkward_dir):
+    short, long = (RawTables(spark, awkward_dir, longest_broadcast_list=limit).listed() for limit in (100, 1))
+    assert rows_of(long.read("fetch_log")) == rows_of(short.read("fetch_log"))
+    assert 0 < long.read("fetch_log").count() < RawTables(spark, awkward_dir).read("fetch_log").count()
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

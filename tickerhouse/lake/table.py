@@ -249,14 +249,10 @@ class Table:
         if separate_by is not None:
             target = self.root.path
             folder_keys = {LOAD: F.concat(F.lit(f"{load}-"), separate_by.cast("string")), **folder_keys}
-        (
-            rows.withColumns(folder_keys)
-            .selectExpr(*dict.fromkeys([*self.columns, *folder_keys]))
-            .hint("rebalance", *folder_keys)
-            .sortWithinPartitions(*folder_keys, *self.keys)
-            .write.partitionBy(*folder_keys)
-            .parquet(target, mode="append")
-        )
+        rows = rows.withColumns(folder_keys).selectExpr(*dict.fromkeys([*self.columns, *folder_keys]))
+        if folder_keys:
+            rows = rows.hint("rebalance", *folder_keys)
+        rows.sortWithinPartitions(*folder_keys, *self.keys).write.parquet(target, "append", list(folder_keys))
         folders = {folder: size for folder, size in version.folders.items() if folder not in instead_of}
         folders |= {folder: self.root.size(folder) for folder in self._find_folders(f"{load}*")}
         commit = json.dumps({"partitioning": self.partitioning.keys, "folders": folders}, indent=1, sort_keys=True)

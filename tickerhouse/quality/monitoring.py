@@ -129,8 +129,9 @@ def restatements(cells: DataFrame) -> DataFrame:
     cells = cells.dropna(subset=figure)
     disputed = cells.groupBy(*figure).agg((F.min("value") != F.max("value")).alias("varies")).where("varies")
     reported = first_per_key(matching(cells, disputed, figure), [*figure, "fetched_at"], most_trusted_first())
+    reports = materialize(reported.select(*figure, "fetched_at", "value"), "disputed")
     return (
-        with_adjacent(reported, figure, "fetched_at", F.struct("fetched_at", "value"), "previous")
+        with_adjacent(reports, figure, "fetched_at", F.struct("fetched_at", "value"), "previous")
         .where(F.col("previous.value") != F.col("value"))
         .select(
             *figure,

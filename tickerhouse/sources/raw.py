@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import time_literal
 from tickerhouse.functions.numbers import nan_as_null
-from tickerhouse.operators.relational import matching
+from tickerhouse.operators.relational import matching, not_matching
+from tickerhouse.runtime import materialize
 from tickerhouse.session import split_skewed_joins
 
 # The fields of a vendor's company snapshot.
@@ -97,6 +98,7 @@ class RawTables:
     start: datetime | None = None
     end: datetime | None = None
     only_listed: bool = False
+    longest_broadcast_list: int = 2_000_000
 
     def __post_init__(self) -> None:
         split_skewed_joins(self.spark)
@@ -130,9 +132,15 @@ class RawTables:
             rows = rows.where(F.col("fetched_at") >= time_literal(self.start))
         if self.end is not None:
             rows = rows.where(F.col("fetched_at") < time_literal(self.end))
-        if self.only_listed:
-            rows = matching(rows, self.tickers(), ["ticker"])
-        return without_nan(rows)
+        return without_nan(self._of_listed_tickers(rows) if self.only_listed else rows)
+
+    def _of_listed_tickers(self, rows: DataFrame) -> DataFrame:
+        """Filter by the list if it is short, and else by the tickers it lacks, which are usually few."""
+        listed = self.read("tickers")
+        if listed.count() <= self.longest_broadcast_list:
+            return matching(rows, F.broadcast(listed), ["ticker"])
+        unlisted = not_matching(rows.select("ticker").distinct(), self.tickers(), ["ticker"])
+        return not_matching(rows, materialize(unlisted, "unlisted"), ["ticker"])
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
