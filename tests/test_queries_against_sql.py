@@ -15,11 +15,11 @@ from tickerhouse.runtime import utc_now
 
 
 def _queries_with_sql():
-    """The statements that share their name with a query of their package. Streams have tests of their own."""
+    """The statements that share their name with a query of their package."""
     for name, path in sql_files().items():
         package = path.parent.parent.name
         query = getattr(importlib.import_module(f"tickerhouse.{package}.queries"), name, None)
-        if query and package != "streaming":
+        if query:
             yield pytest.param(query, id=name)
 
 

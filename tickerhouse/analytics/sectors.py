@@ -9,6 +9,7 @@ from tickerhouse.functions.numbers import is_finite
 from tickerhouse.models.health import LABELS, RATIO_CHECKS
 from tickerhouse.operators.relational import join_on_keys
 from tickerhouse.operators.sequences import medians, value_distribution
+from tickerhouse.runtime import materialize
 
 _PERCENTILES = (5, 25, 50, 75, 95)
 # An estimate's position is off by at most one in this many values.
@@ -33,7 +34,9 @@ def health_summary(scored: DataFrame) -> DataFrame:
         F.struct(F.lit(level).alias("level"), sector.alias("sector"), industry.alias("industry"))
         for level, (sector, industry) in levels.items()
     ]
-    members = scored.select(F.inline(F.array(*groups)), "total_score", "health_label", "trailing_pe")
+    figures = ["total_score", "health_label", "trailing_pe"]
+    companies = materialize(scored.select("sector", "industry", *figures), "scores")
+    members = companies.select(F.inline(F.array(*groups)), *figures)
     keys = ["level", "sector", "industry"]
     counts = members.groupBy(*keys).agg(
         F.count("*").alias("companies"),

@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 # A feed time such as "Tue, 03 Mar 2026 23:30:00 -0500", up to its zone. The weekday is optional.
 _FEED_CLOCK = r"(?i)^ *(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?\d\d? [a-z]{3} \d{4} \d\d:\d\d:\d\d "
 _FEED_TIME_FORMAT = "d MMM yyyy HH:mm:ss Z"
@@ -25,7 +27,7 @@ def time_literal(value: datetime | date | int) -> Column:
 
 def to_utc(instant: Column) -> Column:
     """The zone-less UTC time of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
 def feed_timestamp(text: Column) -> Column:
@@ -73,4 +75,4 @@ def window_start(time: Column, hours: int) -> Column:
 
 def minute_number(time: Column) -> Column:
     """Whole minutes from 1970 to a zone-less time."""
-    return F.timestamp_diff("MINUTE", time_literal(datetime(1970, 1, 1)), time)
+    return F.timestamp_diff("MINUTE", time_literal(EPOCH), time)

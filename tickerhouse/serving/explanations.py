@@ -141,7 +141,8 @@ def _row(kind: str, topic: str, title: str, value: Column, outcome: Column, *sen
 
 def _explain_check(check: Check) -> Column:
     wording, value = _CHECK_WORDINGS[check.metric], nan_as_null(check.metric)
-    target = f"{'below' if check.lower_is_better else 'above'} {check.threshold:g}{wording.unit.replace(_MILLIONS, '')}"
+    side, sign = "below" if check.lower_is_better else "above", _PERCENT if wording.unit == _PERCENT else ""
+    target = f"{side} {check.threshold:g}{sign}"
     verdicts = {
         "not_counted": (~check.applies(), F.format_string("This check is not counted for %s companies.", "sector")),
         "passed": (check.passes(), F.lit(f"The check asks for a figure {target}, so it is passed.")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerhouse.functions.dates import EPOCH, time_literal
 from tickerhouse.lake.layout import Lake
 from tickerhouse.models.news import is_identified
 from tickerhouse.models.prices import BAR_KEY, adjust_for_splits, by_trade_date
@@ -37,8 +38,11 @@ def price_chart(staged: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def distinct_articles(staged: DataFrame) -> DataFrame:
-    """One row per article: its latest published version, and the sorted list of all its tickers."""
-    age = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    """One row per article: its latest published version, and the sorted list of all its tickers.
+
+    Ties go to the least ticker. The list is as long as the article is wide, at most one entry per company.
+    """
+    age = F.timestamp_diff("MICROSECOND", F.col("published_at"), time_literal(EPOCH))
     return (
         staged.where(is_identified())
         .groupBy("article_id")

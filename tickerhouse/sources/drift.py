@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -29,6 +29,7 @@ ship_with_tasks(__name__)
 # On these file systems Arrow fetches just the footer. On any other, Spark reads the file and hands over its end.
 _ARROW_SCHEMES = ("file:", "s3:", "s3a:", "gs:")
 _LAST_BYTES = f"substring(content, -least(length(content), {16 << 20}))"
+_LISTING_SALTS = 256
 
 # Spark has no nanosecond timestamp; it reads such a column as a count of nanoseconds.
 _NANOSECONDS = "nanoseconds"
@@ -68,16 +69,18 @@ class _Scan:
         return all(self.types.get(name, kind) == kind for name, kind in types.items())
 
 
+def _files_by_types(folder: Folder) -> list[Row]:
+    """Rows of ``types`` and the ``uris`` that have them; the files of a common schema fill several rows."""
+    footer = F.col("uri") if folder.uri.startswith(_ARROW_SCHEMES) else F.expr(_LAST_BYTES)
+    files = folder.parquet_files().select("uri", F.pandas_udf(_read_footers, "string")(footer).alias("types"))
+    salt = F.pmod(F.hash("uri"), F.lit(_LISTING_SALTS))
+    return sorted(files.groupBy("types", salt).agg(F.collect_list("uri").alias("uris")).collect())
+
+
 def _plan_scans(folder: Folder, wanted: set[str] | None, folder_keys: Iterable[str]) -> list[_Scan]:
     """Group the files into as few scans as their types allow. Only file names leave the executors."""
-    footer = F.col("uri") if folder.uri.startswith(_ARROW_SCHEMES) else F.expr(_LAST_BYTES)
-    layouts = (
-        folder.parquet_files()
-        .groupBy(F.pandas_udf(_read_footers, "string")(footer).alias("types"), F.pmod(F.hash("uri"), F.lit(256)))
-        .agg(F.collect_list("uri").alias("uris"))
-    )
     scans: list[_Scan] = []
-    for layout in sorted(layouts.collect()):
+    for layout in _files_by_types(folder):
         stored = {name.lower(): kind for name, kind in json.loads(layout.types).items()}
         types = {
             name: kind
