@@ -102,12 +102,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB, over views of the raw tables in a folder."""
+    """Run a statement in DuckDB, over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
