@@ -21,6 +21,7 @@ from tickerhouse.llm.words import KeyIndex, Words, ngrams, plain_words, slices
 
 _SCORES = "toxicity double, toxic_sentences array<struct<start: long, end: long, score: double>>"
 _STEM_BYTES = range(3, 9)
+_SIGHTINGS_PER_TEXT = 3
 _SIGNIFICANT_G = 10.83  # the G statistic at p = 0.001
 _MAX_PENALTY = 0.2
 _LOGIT_RANGE = (-14.0, 20.0)
@@ -63,33 +64,36 @@ def _sentences(texts: pa.Array) -> _Sentences:
     )
 
 
-def _features_by_document(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each feature once for every text that has it."""
+def _sightings(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each feature once for every sentence that has it, but only a few times for any one text."""
     for part in slices(texts):
         found = _sentences(part)
-        owners = found.owners[found.feature_sentences].view(np.uint64)
-        yield found.features[np.unique(found.features + owners, return_index=True)[1]]
+        once = np.unique(found.features + found.feature_sentences.view(np.uint64), return_index=True)[1]
+        features, owners = found.features[once], found.owners[found.feature_sentences[once]]
+        _, firsts, counts = np.unique(features + owners.view(np.uint64), return_index=True, return_counts=True)
+        yield np.repeat(features[firsts], np.minimum(counts, _SIGHTINGS_PER_TEXT))
 
 
 def _suspects(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic texts have significantly more often, and an L1 penalty for each.
+    """The features that several toxic texts have significantly more often, and an L1 penalty for each.
 
     The penalty is the number of features expected to look as guilty by chance (an adaptive lasso), so doubtful
     features must earn their weight while certain ones keep it even where others explain the same documents.
     """
     is_toxic = examples.labels == 1
-    keys, in_toxic = np.unique(
-        np.concatenate(list(_features_by_document(examples.texts.filter(is_toxic)))), return_counts=True
-    )
-    keys, in_toxic = keys[in_toxic > 1], in_toxic[in_toxic > 1]
-    index, in_clean = KeyIndex(keys), np.zeros(len(keys))
-    for features in _features_by_document(examples.texts.filter(~is_toxic)):
+    seen = np.concatenate(list(_sightings(examples.texts.filter(is_toxic))))
+    seen.sort()
+    beyond_one_text = seen[_SIGHTINGS_PER_TEXT:] == seen[:-_SIGHTINGS_PER_TEXT]
+    keys, further = np.unique(seen[_SIGHTINGS_PER_TEXT:][beyond_one_text], return_counts=True)
+    in_toxic, toxic = further + _SIGHTINGS_PER_TEXT, len(seen)
+    index, in_clean, clean = KeyIndex(keys), np.zeros(len(keys)), 0
+    for features in _sightings(examples.texts.filter(~is_toxic)):
         np.add.at(in_clean, index.find(features)[1], 1)
+        clean += len(features)
 
-    def log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / max(trials, 1)) for count in (hits, trials - hits))
+    def log_likelihood(count: np.ndarray, total: int) -> np.ndarray:
+        return count * np.log(np.maximum(count, 1) / max(total, 1))
 
-    toxic, clean = is_toxic.sum(), (~is_toxic).sum()
     pooled = log_likelihood(in_toxic + in_clean, toxic + clean)
     statistic = 2 * (log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean) - pooled)
     kept = (statistic >= _SIGNIFICANT_G) & (in_toxic * clean > in_clean * toxic)
