@@ -7,6 +7,7 @@ import bz2
 import gzip
 import json
 import lzma
+import random
 import re
 import zlib
 from urllib.parse import quote
@@ -92,6 +93,13 @@ def test_a_secret_behind_megabytes_of_compressed_padding_is_found():
     assert secret.layers == ("base64", "gzip")
 
 
+def test_a_stream_that_is_cut_off_yields_what_it_has_and_formulas_are_no_streams():
+    noise = bytes(random.Random(0).choices(b"xyz .,", k=50_000))
+    cut_off = gzip.compress(LINE.encode() + noise)[:-500]
+    assert [secret.layers for secret in scan(base64.b64encode(cut_off).decode())] == [("base64", "gzip")]
+    assert scan("x^2 + " * 100_000) == []
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     texts = [*ODD_TEXTS, "word " * 200_000 + LINE, f"token={'ab' * 16}!", f"token={'ab' * 16}!"]
     docs = with_clashing_columns(documents(spark, texts))

@@ -14,11 +14,13 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
 Span = tuple[int, int]
 
+_FEED_BYTES = 4 << 10
 _WINDOW_BYTES = 4 << 20
 _OVERLAP_BYTES = 64 << 10
 
@@ -122,29 +124,40 @@ def _base64_runs(text: str) -> Iterator[Decoded]:
                 yield Decoded("base64", inner, partial(_digit_span, joined, match.start(), shift))
 
 
-def _inflated(kind: str, data: bytes) -> Iterator[tuple[str, int]]:
-    """A stream in overlapping windows, so that a bomb cannot exhaust memory, and the bytes known to follow it."""
+def _inflated(kind: str, data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """The intact part of a stream in bounded pieces, each with the number of input bytes used so far."""
     if kind in ("gzip", "zlib"):
         inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
     else:
         inflater = bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor(memlimit=128 << 20)
-    window = b""
-    while not inflater.eof:
-        try:
-            more = inflater.decompress(data, _WINDOW_BYTES)
-        except (zlib.error, lzma.LZMAError, OSError):
-            return
-        if not more:
-            return
-        window, data = window[-_OVERLAP_BYTES:] + more, getattr(inflater, "unconsumed_tail", b"")
-        yield window.decode("latin-1"), len(inflater.unused_data)
+    with suppress(zlib.error, lzma.LZMAError, OSError, EOFError):
+        for start in range(0, len(data), _FEED_BYTES):
+            unread = fed = data[start : start + _FEED_BYTES]
+            while piece := inflater.decompress(unread, _WINDOW_BYTES):
+                yield piece, start + len(fed) - len(inflater.unused_data)
+                unread = getattr(inflater, "unconsumed_tail", b"")
+            if inflater.eof:
+                return
+
+
+def _windows(pieces: Iterator[tuple[bytes, int]]) -> Iterator[tuple[str, int]]:
+    """Gather pieces into overlapping windows, so that a compression bomb cannot exhaust memory."""
+    window, used = bytearray(), 0
+    for piece, now_used in pieces:
+        if len(window) >= _WINDOW_BYTES:
+            yield window.decode("latin-1"), used
+            del window[:-_OVERLAP_BYTES]
+        window += piece
+        used = now_used
+    yield window.decode("latin-1"), used
 
 
 def _compressed_streams(text: str) -> Iterator[Decoded]:
-    """Compression has no positions, so everything inside maps to the whole stream."""
+    """Compression has no positions, so everything inside maps to the stream up to where it was read."""
+    data = memoryview(text.encode("latin-1", "replace"))
     for match in _MAGIC.finditer(text):
-        for window, following in _inflated(match.lastgroup, text[match.start() :].encode("latin-1", "replace")):
-            whole = (match.start(), len(text) - following)
+        for window, used in _windows(_inflated(match.lastgroup, data[match.start() :])):
+            whole = (match.start(), match.start() + used)
             yield Decoded(match.lastgroup, window, lambda start, end, span=whole: span)
 
 

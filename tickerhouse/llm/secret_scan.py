@@ -67,13 +67,18 @@ def _layers(text: str) -> Iterator[tuple[str, list[Decoded]]]:
 
 
 def find_secrets(text: str) -> list[Secret]:
-    """The secrets in a text by start, then kind in the order of ``DETECTORS``, then end."""
+    """The secrets in a text by start, then kind in the order of ``DETECTORS``, then end.
+
+    A secret that shows again in further layers of the same stretch counts once, as it was first found.
+    """
     found: dict[tuple[int, int, int], Secret] = {}
+    first_ends: dict[tuple[int, int, int], int] = {}
     for content, path in _layers(text):
         for rank, (kind, pattern) in enumerate(_PATTERNS.items()):
             for match in pattern.finditer(content):
                 if len(match[1]) >= _SHORTEST_SECRET:
                     start, end = _original_span(path, *match.span(1))
+                    end = first_ends.setdefault((start, rank, hash(match[1])), end)
                     layers = tuple(layer.encoding for layer in path)
                     found.setdefault((start, rank, end), Secret(kind, start, end, layers))
     return [found[key] for key in sorted(found)]
