@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, with_clashing_columns
 from tests.support import frame
-from tickerhouse.llm.html_extraction import main_text, source_side, with_main_text
+from tickerhouse.llm.html_classifier import PRIOR, fit_classifier
+from tickerhouse.llm.html_extraction import main_text, with_main_text
+from tickerhouse.llm.min_cut import source_side
 
 FIRST = "The harbour reopened on Monday after a winter of repairs, and the first ferries left on time that morning."
 SECOND = "Traders along the quay said that they expected the busiest season in a decade, if the weather holds."
@@ -46,8 +48,9 @@ def test_the_cut_is_the_cheapest_labelling(odds, edges):
         f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div><a href=/>Imprint</a> &copy; 2020</div>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Top</a></table>",
         f"<article>{STORY.replace('<h2>', f'<div class=ad-slot>{ASIDE}</div><p hidden>{ASIDE}</p><h2>')}",
+        f"<main>{STORY.replace('</h1>', '</h1><article>')}</article></main><div><p>{ASIDE}</div>",
     ],
-    ids=["semantic tags", "class names", "bare divisions", "table layout", "advert inside"],
+    ids=["semantic tags", "class names", "bare divisions", "table layout", "advert inside", "title outside"],
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == TEXT
@@ -59,6 +62,14 @@ def test_smoothness_keeps_a_short_line_that_the_classifier_alone_drops():
     assert main_text(page, smoothness=0) == f"{FIRST}\n\n{SECOND}"
 
 
+def test_pages_with_markup_teach_the_classifier_about_pages_without(spark):
+    verse = "<div>Tide comes in</div><div>Tide goes out</div>"
+    pages = frame(spark, "page_id long, html string", enumerate([f"<nav>{MENU}</nav><article>{verse}", None] * 9))
+    assert main_text(verse) == ""
+    assert main_text(f"<ul>{MENU}</ul>{verse}", fit_classifier(pages, 9, 0.01)) == "Tide comes in\n\nTide goes out"
+    assert fit_classifier(pages.where("html IS NULL")) == fit_classifier(pages.limit(0)) == PRIOR
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> A&amp;B\n\t&lt;i&gt; un<b>bro</b>ken<br>line <!-- no --><a href=/>link</a>&#33; <ul><li>1<li>2"
     assert main_text(page) == "A&B <i> unbroken line link!\n\n1\n\n2"
@@ -71,6 +82,15 @@ def test_any_markup_is_read(parts):
     assert text == text.strip()
 
 
+@pytest.mark.parametrize("ending", ['<a href="/cut', "<!-- cut", "<a " * 50_000, "<!--" * 50_000], ids=range(4))
+def test_markup_that_is_cut_off_is_not_text(ending):
+    assert main_text(STORY + ending) == TEXT
+
+
+def test_a_reference_to_no_character_becomes_a_replacement():
+    assert main_text(f"<article>a&#{'9' * 9000};b") == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<div>" * 5000 + f"<p>{FIRST}" * 20_000
     htmls = [None, "", f"<nav>{MENU}</nav>", STORY, STORY, long]

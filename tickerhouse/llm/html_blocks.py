@@ -26,6 +26,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -115,10 +116,19 @@ class _Reader(HTMLParser):
                 self._linked += sum(map(len, data.split()))
 
 
+def _defused(html: str) -> str:
+    """Spare the parser what it raises errors on: marked sections, and numbers too long to be characters.
+
+    A closing comment ends any tag or comment that was cut off, which the parser would rescan and take for text.
+    """
+    html = _ENDLESS_REFERENCE.sub("&#xFFFD;", html.removeprefix("\ufeff"))
+    return html.replace("<![", "<!-[") + "<!--\"'-->"
+
+
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, parents first, and its blocks in page order. Broken markup is read leniently."""
     reader = _Reader()
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+    reader.feed(_defused(html))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks

@@ -9,164 +9,17 @@ cheapest labelling, in which a short line within an article stays and a stray se
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerhouse.llm.frames import with_analysis
-from tickerhouse.llm.html_blocks import HEADINGS, Block, Element, read_page
-
-# Tags, and words in class, id and role attributes, with which pages mark their furniture and their content.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_PROSE_TAGS = frozenset("blockquote p pre".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CAPACITY_UNITS = 100
-
+from tickerhouse.llm.html_blocks import Block, Element, read_page
+from tickerhouse.llm.html_classifier import PRIOR, BlockTraits, block_traits
+from tickerhouse.llm.min_cut import source_side
 
-class BlockTraits(NamedTuple):
-    """What the classifier knows of a block. A classifier is the same tuple holding a weight for each trait."""
-
-    constant: float
-    log_words: float
-    ends_sentence: float
-    link_share: float
-    is_prose: float
-    is_heading: float
-    is_title: float
-    in_article: float
-    in_content: float
-    beside_content: float
-    in_furniture: float
-
-
-DEFAULT_CLASSIFIER = BlockTraits(
-    constant=-3.0,
-    log_words=0.9,
-    ends_sentence=0.7,
-    link_share=-6.0,
-    is_prose=1.5,
-    is_heading=1.0,
-    is_title=2.0,
-    in_article=2.0,
-    in_content=3.0,
-    beside_content=-5.0,
-    in_furniture=-18.0,
-)
-
-
-def source_side(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
-    """Which nodes lie on the source's side of a minimum cut; nodes that could lie on either do not.
-
-    ``terminals`` holds each node's capacity from the source, or if negative to the sink, and ``edges`` are
-    undirected. Flow is pushed along shortest paths. Nodes that a failed search reached can never reach the sink
-    again, so they are settled at once and a long page takes linear time.
-    """
-    residual: list[dict[int, int]] = [{} for _ in terminals]
-    for one, other, capacity in edges:
-        residual[one][other] = residual[other][one] = residual[one].get(other, 0) + capacity
-    supply, settled = list(terminals), [False] * len(terminals)
-    for start in range(len(supply)):
-        while supply[start] > 0 and not settled[start]:
-            came_from, reached = {start: start}, [start]
-            for node in reached:
-                if supply[node] < 0:
-                    break
-                for other, room in residual[node].items():
-                    if room and other not in came_from and not settled[other]:
-                        came_from[other] = node
-                        reached.append(other)
-            else:
-                for node in reached:
-                    settled[node] = True
-                break
-            path, end = [], node
-            while node != start:
-                path.append((came_from[node], node))
-                node = came_from[node]
-            flow = min(supply[start], -supply[end], *(residual[one][other] for one, other in path))
-            supply[start], supply[end] = supply[start] - flow, supply[end] + flow
-            for one, other in path:
-                residual[one][other] -= flow
-                residual[other][one] += flow
-    return settled
-
-
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's names, except names such as ``has-sidebar`` that describe something else."""
-    if not element.names or element.tag in ("html", "body"):
-        return set()
-    names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in element.names.split())
-    return set().union(*(words for words in names if not words & _QUALIFIERS))
-
-
-def _wrappers(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Which elements hold ``main``, or a title and most of the text, and so are no furniture whatever their name."""
-    sizes = [0] * len(elements)
-    for block in blocks:
-        sizes[block.box] += len(block.text)
-    has_main, has_title = ([element.tag == tag for element in elements] for tag in ("main", "h1"))
-    for number in range(len(elements) - 1, 0, -1):
-        parent = elements[number].parent
-        sizes[parent] += sizes[number]
-        has_main[parent] |= has_main[number]
-        has_title[parent] |= has_title[number]
-    return [main or title and 2 * size > sizes[0] for main, title, size in zip(has_main, has_title, sizes)]
-
-
-def _regions(elements: list[Element], blocks: list[Block]) -> list[tuple[bool, bool, bool]]:
-    """Whether each element is in an article, in anything marked as content, and in furniture."""
-    regions = [(False, False, False)]
-    for element, wraps_page in zip(elements[1:], _wrappers(elements, blocks)[1:]):
-        in_article, in_content, in_furniture = regions[element.parent]
-        words = _name_words(element)
-        is_content = element.tag in ("article", "main") or bool(words & _CONTENT_WORDS)
-        is_page_header = (element.tag == "header" or "header" in words) and not (in_content or is_content)
-        is_furniture = (element.tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)) and not wraps_page
-        regions.append(
-            (
-                in_article or element.tag == "article",
-                in_content or is_content,
-                in_furniture or is_furniture or is_page_header,
-            )
-        )
-    return regions
-
-
-def block_traits(elements: list[Element], blocks: list[Block]) -> list[BlockTraits]:
-    regions = _regions(elements, blocks)
-    placed = [regions[block.box] for block in blocks]
-    clearest = max((article + content for article, content, furniture in placed if not furniture), default=0)
-    traits = []
-    for block, (in_article, in_content, in_furniture) in zip(blocks, placed):
-        tag = elements[block.box].tag
-        traits.append(
-            BlockTraits(
-                constant=1,
-                log_words=math.log1p(min(len(block.text) / 6, 150)),
-                ends_sentence=block.text[-1] in ".!?\u3002",
-                link_share=block.link_share,
-                is_prose=tag in _PROSE_TAGS,
-                is_heading=tag in HEADINGS,
-                is_title=tag == "h1",
-                in_article=in_article,
-                in_content=in_content,
-                beside_content=in_article + in_content < clearest,
-                in_furniture=in_furniture,
-            )
-        )
-    return traits
+_CAPACITY_UNITS = 100
 
 
 def _ties(elements: list[Element], blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
@@ -181,7 +34,7 @@ def _ties(elements: list[Element], blocks: list[Block], strength: float) -> Iter
         last_child[parent] = number
 
 
-def main_text(html: str, classifier: BlockTraits = DEFAULT_CLASSIFIER, smoothness: float = 2.0) -> str:
+def main_text(html: str, classifier: BlockTraits = PRIOR, smoothness: float = 2.0) -> str:
     """The content blocks of a page in order, with white space collapsed, joined by blank lines.
 
     ``smoothness`` is the cost, in log-odds, of labelling two adjacent siblings differently.
@@ -192,9 +45,7 @@ def main_text(html: str, classifier: BlockTraits = DEFAULT_CLASSIFIER, smoothnes
     return "\n\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
 
-def with_main_text(
-    pages: DataFrame, classifier: BlockTraits = DEFAULT_CLASSIFIER, smoothness: float = 2.0
-) -> DataFrame:
+def with_main_text(pages: DataFrame, classifier: BlockTraits = PRIOR, smoothness: float = 2.0) -> DataFrame:
     """Add ``text``, the ``main_text`` of the whole ``html``, to every row.
 
     Pages are read one by one, so repeated rows agree and other columns pass through, except that this name is

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerhouse.llm.decontamination import with_leaks
+from tickerhouse.llm.html_classifier import fit_classifier
 from tickerhouse.llm.html_extraction import with_main_text
 from tickerhouse.llm.jaccard_join import JaccardJoin
 from tickerhouse.llm.licenses import with_licenses
@@ -81,9 +82,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every web page."""
-    pages = with_main_text(read_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    """The main text of every web page, with a block classifier adapted to these pages."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = with_main_text(pages, fit_classifier(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
