@@ -78,7 +78,7 @@ def test_one_row_of_each_group_survives_with_its_columns(spark):
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", zip(ids, texts)))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "rank") == [(doc, "mine") for doc in (1, 3, 4, 6, 7, 8)]
+    assert rows_of(kept, "doc_id", "rank") == [(doc, "mine") for doc in (1, 3, 4, 6, 7, 8, None)]
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -214,9 +214,13 @@ def _with_component(rows: DataFrame, components: DataFrame, node: Column, name:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, with all its columns, one row of the least ``doc_id`` of each component; rows without an id go."""
+    """Keep, with all its columns, one row of the least ``doc_id`` of each component.
+
+    Rows without an id cannot be compared, and all stay.
+    """
     components = JaccardJoin.of(docs, width, threshold).components()
     firsts = settle(components.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "survivors")
     rank = unused_name(docs, "rank")
-    single = top_per_key(docs, ["doc_id"], [F.sha2(text_of(), 256)], 1, rank).drop(rank)
-    return single.join(firsts, single["doc_id"] == firsts["doc_id"], "left_semi")
+    has_id = F.col("doc_id").isNotNull()
+    single = top_per_key(docs.where(has_id), ["doc_id"], [F.sha2(text_of(), 256)], 1, rank).drop(rank)
+    return single.join(firsts, single["doc_id"] == firsts["doc_id"], "left_semi").union(docs.where(~has_id))

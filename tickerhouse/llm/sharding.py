@@ -97,8 +97,8 @@ def shard_manifest(
     Slots count from 0 without gaps, in a pseudo-random order that keeps copies apart.
 
     Equal texts share a shard, unless together they have more bytes than a shard should; then they are cut into
-    pieces. A null text counts as an empty one, with a null checksum. Repeated rows and rows without an id get
-    slots of their own. Ties are broken by digest, so the result does not depend on row order or partitioning.
+    pieces. A null text counts as an empty one. Repeated rows and rows without an id get slots of their own.
+    Ties are broken by digest, so the result does not depend on row order or partitioning.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -109,7 +109,7 @@ def shard_manifest(
         _row_key(docs).alias("row_key"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
         F.monotonically_increasing_id().alias("serial"),
     )
     rows = materialize(rows, "measured").withColumn("digest", F.col("row_key.digest"))
