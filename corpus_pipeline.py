@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by 80% of five-word shingles.
 
-    Empty texts all stay, a repeated id stays once, and rows without an id go.
+    Empty texts and rows without an id all stay, and a repeated id stays once.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
