@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 from tickerhouse.lake.layout import Lake
-from tickerhouse.lake.table import Table
 from tickerhouse.session import get_spark
 
 
@@ -33,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Raw tables of about a hundred companies."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -45,9 +46,3 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
-
-
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make merges search for the folders they must rewrite, as they do in large tables."""
-    monkeypatch.setattr(Table, "few_folders", 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,15 +11,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.records import bar, entry, filing, snapshot
-from tests.support import assert_rows, at, on, rows_of, write_tables
+from tests.support import assert_rows, at, on, raw_frame, rows_of, write_tables
 from tickerhouse.lake import landing
-from tickerhouse.lake.layout import Lake, LayoutError
+from tickerhouse.lake.layout import BRONZE_DOMAINS, Lake, LayoutError
 from tickerhouse.lake.queries import compact_price_lake
 from tickerhouse.lake.table import Table
+from tickerhouse.models.prices import stage_bars
 from tickerhouse.plans import refresh
+from tickerhouse.plans.checks import check_tables
 from tickerhouse.plans.fetching import update_fetch_state
-from tickerhouse.plans.jobs import Policy, run_job
+from tickerhouse.plans.jobs import JOBS, Policy, run_job
+from tickerhouse.plans.queries import late_fetch_recovery_job
 from tickerhouse.plans.rebuild import rebuild
+from tickerhouse.quality.assertions import ASSERTIONS, assertion_report
+from tickerhouse.runtime import run_together
 from tickerhouse.sources.files import Folder
 from tickerhouse.sources.raw import RawTables
 
@@ -132,6 +138,82 @@ def test_repeating_the_news_job_changes_nothing(raw, lake):
     assert [rows_of(table.read()) for table in tables] == before
 
 
+def _run_all(raw: RawTables, lake: Lake, **options) -> list:
+    return run_together(lake.spark, *[partial(run_job, job, raw, lake, **options) for job in JOBS])
+
+
+def test_a_fetch_delivered_after_a_newer_one_is_taken_without_being_asked_for(spark, lake, tmp_path):
+    def deliver(ticker: str, fetched_at: str) -> list:
+        tables = {
+            "tickers": [{"ticker": ticker}],
+            "price_bars": [bar(ticker, fetched_at, "2026-03-02", volume=-1)],
+            "company_info": [],
+            "statement_lines": [row | {"confidence": row["line_no"] * 2.0} for row in filing(ticker, fetched_at)],
+            "news_entries": [entry(ticker, fetched_at, 0, "a", title=None)],
+        }
+        return _run_all(RawTables(spark, write_tables(tmp_path / "raw", tables)), lake)
+
+    deliver("A", "2026-03-02 10:05")
+    assert [report.ingested.quarantined for report in deliver("B", "2026-03-02 10:04")] == [1, 1, 1]
+    for source in ("stock_prices", "financials", "news"):
+        for table in (lake[source], lake.verdicts(source), lake.quarantine(source)):
+            assert set(rows_of(table.read(), "ticker")) == {("A",), ("B",)}
+
+
+def test_repairing_after_late_fetches_equals_taking_everything_in_order(spark, awkward_dir, lake, tmp_path):
+    raw, in_order = RawTables(spark, awkward_dir), Lake(spark, str(tmp_path / "in order"))
+    _run_all(raw, in_order, stop_after_bronze=True)
+    rebuild(in_order)
+    for delivery in (raw.without(at("2026-02-01"), at("2026-03-05")), raw):
+        _run_all(delivery, lake, policy=Policy(repair=True))
+
+    def contents(of: Lake) -> list:
+        tables = [*(of[name] for name in (*ASSERTIONS, *BRONZE_DOMAINS)), *map(of.quarantine, BRONZE_DOMAINS)]
+        tables += map(of.verdicts, ("stock_prices", "financials", "news"))
+        return run_together(spark, *[partial(rows_of, table.read().drop("quarantined_at")) for table in tables])
+
+    assert contents(lake) == contents(in_order)
+    assert_rows(assertion_report({name: lake[name].read() for name in ASSERTIONS}), check_tables(lake, ASSERTIONS))
+
+
+def test_late_bars_overturn_a_verdict_of_no_history_but_displace_no_newer_bar(spark, tmp_path):
+    newer = "2026-03-12 22:00"
+    tables = {
+        "tickers": [{"ticker": "A"}, {"ticker": "NEW"}],
+        "price_bars": [
+            bar("A", FIRST, "2026-03-02"),
+            bar("A", SECOND, "2026-03-02", close=11.0),
+            bar("A", SECOND, "2026-03-10", close=11.0),
+            bar("A", newer, "2026-03-10"),
+            bar("NEW", SECOND, "2026-03-10"),
+        ],
+        "company_info": [snapshot("NEW", newer)],
+        "statement_lines": [],
+        "news_entries": [],
+    }
+    recovered = ("stg_stock_prices", "stg_company_info", "int_company_metrics", "mart_company", "mart_health_score")
+    assert_rows(
+        late_fetch_recovery_job(spark, write_tables(tmp_path, tables)),
+        [("stg_stock_prices", "A", 2, 2, 0, 1), *((table, "NEW", 0, 1, 1, 0) for table in recovered)],
+    )
+
+
+def test_a_feed_time_beyond_the_year_9999_stops_no_run(spark, lake, tmp_path):
+    entries = [entry("A", FIRST, 0, "far", published="Fri, 31 Dec 9999 23:30:00 -0500"), entry("A", SECOND, 0, "b")]
+    raw = RawTables(spark, write_tables(tmp_path, {"tickers": [{"ticker": "A"}], "news_entries": entries}))
+    assert [run_job("news", raw, lake, cutoff).status for cutoff in (CUTOFF, None)] == ["succeeded"] * 2
+    assert rows_of(lake["news"].read(), "article_id") == [("b",), ("far",)]
+
+
+def test_assertions_read_only_the_partitions_that_changed(spark, lake, monkeypatch):
+    table, read = lake["stg_stock_prices"], []
+    monkeypatch.setattr(table, "read_folders", lambda names: read.extend(names) or Table.read_folders(table, names))
+    for failures, day in enumerate(["2026-01-05", "2026-02-05"], 1):
+        table.append(stage_bars(raw_frame(spark, "price_bars", [bar("A", FIRST, day, close=None)])))
+        assert sum(result.failures for result in check_tables(lake, ["stg_stock_prices"])) == failures
+    assert read == list(table.version().folders)
+
+
 def test_a_misplaced_file_aborts_the_job_before_it_writes(raw, lake):
     stray = Path(lake.folder) / "bronze" / "company_info" / "export.parquet"
     stray.parent.mkdir(parents=True)
@@ -165,12 +247,24 @@ def test_publishing_views_again_shows_new_rows_and_spares_other_views(spark, raw
 
 def test_repeating_a_load_of_the_fetch_log_changes_nothing(spark, awkward_dir, lake):
     attempts = RawTables(spark, awkward_dir).read("fetch_log")
-    update_fetch_state(lake["fetch_state"], attempts)
+    update_fetch_state(lake, attempts)
     before = rows_of(lake["fetch_state"].read())
-    update_fetch_state(lake["fetch_state"], attempts)
+    update_fetch_state(lake, attempts)
     assert rows_of(lake["fetch_state"].read()) == before
 
 
+def test_late_attempts_correct_the_fetch_state(spark, lake):
+    def log(day: int, attempt: int, error: str | None) -> list[tuple]:
+        fetch = {"ticker": "A", "source": "news", "fetched_at": at(f"2026-03-0{day}")}
+        update_fetch_state(lake, raw_frame(spark, "fetch_log", [fetch | {"attempt": attempt, "error": error}]))
+        return rows_of(lake["fetch_state"].read(), "status", "retries", "failures_since")
+
+    assert log(3, 1, "timeout") == [("failed", 0, 1)]
+    assert log(1, 3, "timeout") == [("failed", 0, 2)]
+    assert log(2, 1, None) == [("failed", 0, 1)]
+    assert log(3, 2, None) == [("successful", 1, 0)]
+
+
 def test_compaction_keeps_one_bar_per_ticker_and_day_in_fewer_files(spark, awkward_dir):
     months: dict[tuple, list] = {}
     delivered = RawTables(spark, awkward_dir).read("price_bars")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.records import bar, entry, filing
-from tests.support import assert_rows, at, frame, raw_frame, rows_of
+from tests.records import bar, entry, filing, snapshot
+from tests.support import assert_rows, at, frame, on, raw_frame, rows_of, write_tables
 from tickerhouse.lake import schemas
+from tickerhouse.plans.queries import assertion_failure_rows
 from tickerhouse.quality import assertions, validation
+from tickerhouse.quality.queries import publish_quarantine
 from tickerhouse.quality.rules import Rule, declared_suites, parse_suites
 from tickerhouse.quality.verdicts import FilingCheck, NewsCheck, PriceCheck
 
@@ -126,3 +128,52 @@ def test_every_assertion_is_evaluated_and_only_errors_fail(spark):
 def test_the_groups_behind_a_failed_assertion_can_be_listed(spark):
     scores = frame(spark, schemas.SCORES, [("A", 1.0, "Weak"), ("A", 2.0, "Weak"), ("B", 1.0, "Weak")])
     assert_rows(assertions.failures(scores, assertions.unique("ticker")), [("A", 2)])
+
+
+def test_each_counted_failure_has_a_row_with_its_key_and_value(spark):
+    scores = frame(spark, schemas.SCORES, [("A", 1.0, "Weak"), ("A", 2.0, "Fine"), ("B", 12.0, "Fine")])
+    assert_rows(
+        assertions.failure_rows({"mart_health_score": scores}).drop("table_name", "column_name", "severity"),
+        [
+            ("A", "unique", None, None),
+            ("B", "accepted_range", 12.0, None),
+            (None, "accepted_values", None, "Fine"),
+            ("A", "label_matches_score", 2.0, "Fine"),
+            ("B", "label_matches_score", 12.0, "Fine"),
+        ],
+    )
+
+
+@pytest.fixture
+def flawed_dir(tmp_path) -> str:
+    """One flaw in each source, before and after the cut-off between the loads."""
+    tables = {
+        "price_bars": [bar("A", "2026-03-03", "2026-03-02", high=9.0), bar("A", "2026-03-03", "2026-03-03")] * 2,
+        "company_info": [snapshot("A", "2026-03-10", exchange=None, profit_margins=-6.0)],
+        "statement_lines": [row | {"label": None} if row["line_no"] else row for row in filing("A", "2026-03-02")],
+        "news_entries": [entry("A", "2026-03-10", 7, "a", title=None, source="Wire")],
+    }
+    return write_tables(tmp_path, tables)
+
+
+def test_failures_are_traced_in_every_table(spark, flawed_dir):
+    assert_rows(
+        assertion_failure_rows(spark, flawed_dir).drop("assertion", "ticker", "label", "article_id", "observed_label"),
+        [
+            ("int_company_metrics", "profit_margin_pct", "warn", on("2026-03-10"), None, None, -600.0),
+            ("stg_financials", "label", "error", None, 2025, "cash", None),
+        ],
+    )
+
+
+def test_one_view_holds_all_sources_and_can_blame_single_bars(spark, flawed_dir):
+    shown = ["source", "trade_date", "symbol", "value", "source_name", "failed_column"]
+    assert_rows(
+        publish_quarantine(spark, flawed_dir).select(*shown),
+        [
+            ("stock_prices", on("2026-03-02"), None, None, None, "multi-column"),
+            ("company_info", None, "x", None, None, "exchange"),
+            ("financials", None, None, 4.0, None, "label"),
+            ("news", None, None, None, "Wire", "title"),
+        ],
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, physical_plan, rows_of, settings
 from tickerhouse.analytics import queries as analytics
+from tickerhouse.lake import landing
+from tickerhouse.lake.table import Table
 from tickerhouse.models.warehouse import Warehouse
 from tickerhouse.operators.relational import with_group_measures
 from tickerhouse.plans.queries import ingest_news
@@ -19,6 +21,8 @@ from tickerhouse.runtime import materialize, run_together, scratch_folder
 from tickerhouse.serving import queries as serving
 from tickerhouse.sources import queries as sources
 from tickerhouse.sources.raw import RawTables
+from tickerhouse.streaming.companies import FinancialsStream
+from tickerhouse.streaming.news import ArticleStream
 
 
 def test_the_score_reads_no_long_texts_and_reduces_before_it_shuffles(spark, sample_dir):
@@ -67,9 +71,49 @@ def test_a_hot_key_is_split_when_its_rows_meet_their_own_aggregate(spark):
 
 
 def test_a_ticker_list_too_long_to_broadcast_selects_the_same_rows(spark, awkward_dir):
-    short, long = (RawTables(spark, awkward_dir, longest_broadcast_list=limit).listed() for limit in (100, 1))
-    assert rows_of(long.read("fetch_log")) == rows_of(short.read("fetch_log"))
-    assert 0 < long.read("fetch_log").count() < RawTables(spark, awkward_dir).read("fetch_log").count()
+    raw = RawTables(spark, awkward_dir)
+    broadcast = rows_of(raw.listed().read("fetch_log"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = raw.listed().read("fetch_log")
+        assert rows_of(shuffled) == broadcast and "Broadcast" not in physical_plan(shuffled)
+    assert 0 < len(broadcast) < raw.read("fetch_log").count()
+
+
+def _stored_rows(tables) -> int:
+    return sum(count for table in tables for (count,) in rows_of(table.file_statistics(), "rows"))
+
+
+@pytest.mark.parametrize(
+    ("raw_table", "land"),
+    [
+        ("price_bars", landing.land_bars),
+        ("statement_lines", landing.land_lines),
+        ("news_entries", landing.land_entries),
+    ],
+)
+def test_redelivering_one_ticker_writes_just_its_rows(spark, sample_dir, lake, monkeypatch, raw_table, land):
+    rows = RawTables(spark, sample_dir).read(raw_table)
+    land(lake, rows)
+    [table] = lake.opened_tables()
+    ticker, own = table.read().groupBy("ticker").count().first()
+    before = _stored_rows([table])
+    with monkeypatch.context() as without_reading:
+        without_reading.delattr(Table, "_scan")
+        land(lake, rows.where(F.col("ticker") == ticker))
+    assert _stored_rows([table]) == before + own and table.read().count() == before
+
+
+@pytest.mark.parametrize("stream", [ArticleStream, FinancialsStream])
+def test_streaming_a_few_tickers_writes_just_their_share(spark, sample_dir, tmp_path, stream):
+    job, rows = stream(spark, str(tmp_path)), RawTables(spark, sample_dir).read(stream.raw_tables[0])
+    job.update(rows)
+    few = F.col("ticker").isin([ticker for (ticker,) in rows_of(rows.select("ticker").distinct())[:3]])
+    tables = job.lake.opened_tables()
+    before, share = _stored_rows(tables), sum(table.read().where(few).count() for table in tables)
+    job.update(rows.where(few))
+    assert 0 < _stored_rows(tables) - before <= share
+    job.compact()
+    assert _stored_rows(tables) == before
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

@@ -14,7 +14,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_rows, at, mount, physical_plan, raw_frame, rows_of
+from tests.support import assert_rows, at, mount, physical_plan, raw_frame, rows_of, write_tables
+from tickerhouse.lake.queries import land_whole_payloads
 from tickerhouse.sources import feeds, payloads, queries
 from tickerhouse.sources.drift import read_drifting
 from tickerhouse.sources.raw import read_raw
@@ -123,6 +124,33 @@ def test_a_key_written_twice_counts_once(spark):
     assert_rows(drift.select("field", "json_type", "payloads"), [("a", "number", 1), ("A", "null", 1)])
 
 
+def test_whole_payloads_land_with_fields_that_nobody_declared(spark, tmp_path):
+    answers = [
+        ("2026-03-02 10:00", '{"replaced": 1}'),
+        ("2026-03-02 11:00", '{"tied": 1}'),
+        ("2026-03-02 11:00", '{"n": 15, "N": "15", "n": 15, "none": null}'),
+        ("2026-03-02 12:00", '{"cut off": '),
+        ("2026-03-03 10:00", "{}"),
+        ("2026-03-10 10:00", '{"new": {"s": ["s\\"x", 1]}, "flag": false, "": "\\u00e9"}'),
+    ]
+    records = [
+        {"payload_id": number, "ticker": "A", "fetched_at": at(time), "payload": text}
+        for number, (time, text) in enumerate(answers)
+    ]
+    landed = land_whole_payloads(spark, write_tables(tmp_path, {"company_payloads": records * 2}))
+    assert_rows(
+        landed.drop("ticker", "snapshot_date"),
+        [
+            ("n", "number", None, 15.0, None, None),
+            ("N", "string", "15", None, None, None),
+            ("none", "null", None, None, None, None),
+            ("new", "object", None, None, None, '{"s":["s\\"x",1]}'),
+            ("flag", "boolean", None, None, False, None),
+            ("", "string", "é", None, None, None),
+        ],
+    )
+
+
 _TEXTS = st.text('s"\\{}[],:e1 é\n', max_size=6)
 _NUMBERS = st.integers(-(10**20), 10**20) | st.floats(allow_nan=False, allow_infinity=False)
 _VALUES = st.recursive(

@@ -55,7 +55,7 @@ def test_shuffled_arrivals_and_a_stop_give_the_batch_result(spark, awkward_dir,
     assert_matches_sql(stream(spark, folder).read(), load_sql(statement), awkward_dir)
 
 
-def test_replaying_stored_fetches_in_order(spark, awkward_dir, large_tables):
+def test_replaying_stored_fetches_in_order(spark, awkward_dir):
     assert_matches_sql(queries.stream_fetch_outages(spark, awkward_dir), load_sql("stream_fetch_outages"), awkward_dir)
 
 

@@ -5,17 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, on, rows_of
+from tests.support import assert_rows, frame, mount, on, physical_plan, rows_of
 from tickerhouse.lake import incremental
 from tickerhouse.lake.partitioning import by_month
-from tickerhouse.lake.table import ConcurrentWriteError, Table
+from tickerhouse.lake.table import ConcurrentWriteError, Table, greatest
 
 SCHEMA = "ticker string, day date, value int"
 JAN, FEB, OCT = on("2026-01-05"), on("2026-02-05"), on("2026-10-05")
 STORED = [("0700", JAN, 1), ("0700", FEB, 2), (None, FEB, 3)]
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
@@ -25,14 +23,46 @@ def table(spark, tmp_path) -> Table:
     return table
 
 
-def test_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, table):
-    january, february = table.version().folders
+def _stored_rows(table: Table) -> int:
+    return sum(count for (count,) in rows_of(table.file_statistics(), "rows"))
+
+
+def test_an_upsert_writes_only_its_own_rows_until_compaction_folds_them_in(spark, table):
     table.upsert(frame(spark, SCHEMA, [(None, FEB, 30), ("NEW", JAN, 4), ("NEW", None, 5)]))
-    assert_rows(table.read(), [*STORED[:2], (None, FEB, 30), ("NEW", JAN, 4), ("NEW", None, 5)])
-    assert january in table.version().folders
-    assert table.superseded_folders() == [february]
     table.upsert(frame(spark, SCHEMA, [("NEW", None, 50)]))
-    assert_rows(table.read().where("day IS NULL"), [("NEW", None, 50)])
+    expected = [*STORED[:2], (None, FEB, 30), ("NEW", JAN, 4), ("NEW", None, 50)]
+    assert_rows(table.read(), expected)
+    assert _stored_rows(table) == 3 + 4 and table.superseded_folders() == []
+    loads = sorted(table.version().folders)
+    table.compact()
+    assert_rows(table.read(), expected)
+    assert _stored_rows(table) == 5 and table.superseded_folders() == loads
+    assert "Exchange" not in physical_plan(table.read())
+
+
+def test_only_partitions_with_overlapping_loads_are_shuffled_on_reading(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("0700", JAN, 10), ("0700", OCT, 9)]))
+    assert "Exchange" in physical_plan(table.read()) and "Exchange" not in physical_plan(table.read_from(FEB))
+    assert_rows(table.read_where(F.col("value") < 3), [("0700", FEB, 2)])
+    assert_rows(table.read_matching(frame(spark, "day date", [(JAN,)])), [("0700", JAN, 10)])
+
+
+def test_a_combining_table_takes_loads_in_any_order_on_any_file_system(spark, tmp_path):
+    keys = ["ticker", "day"]
+    table = Table(spark, mount(spark, tmp_path), SCHEMA, keys, by_month("day"), greatest(keys, ["value"]))
+    for values in ([2, 3, 3], [1], [3]):
+        table.upsert(frame(spark, SCHEMA, [("A", JAN, value) for value in values]))
+    assert_rows(table.read(), [("A", JAN, 3)])
+
+
+@pytest.mark.parametrize("place", ["", "old/deep", "{load}", "{load}/year=2026/mnth=1"])
+def test_a_stray_file_is_found_at_any_level(spark, table, place):
+    table.replace(table.read())
+    assert table.stray_file() is None
+    stray = Path(table.root.path, place.format(load=table.version().folders[0].split("/")[0]), "stray.parquet")
+    stray.parent.mkdir(parents=True, exist_ok=True)
+    stray.touch()
+    assert table.stray_file() == f"file:{stray}"
 
 
 def test_a_row_can_move_to_another_partition(spark, tmp_path):
@@ -75,11 +105,13 @@ def test_insert_missing_keeps_what_is_stored(spark, table):
 def test_replacing_a_group_can_empty_a_partition(spark, table):
     table.replace_groups(frame(spark, "ticker string", [("0700",)]), frame(spark, SCHEMA, [("0700", OCT, 7)]))
     assert_rows(table.read(), [(None, FEB, 3), ("0700", OCT, 7)])
+    table.compact()
+    assert_rows(table.read(), [(None, FEB, 3), ("0700", OCT, 7)])
 
 
 def test_recent_partitions_are_chosen_by_number_not_by_spelling(spark, table):
     table.append(frame(spark, SCHEMA, [("B", OCT, 9)]))
-    assert table.newest() == OCT
+    assert table.newest() == str(OCT)
     assert {Path(file).parent.name for file in table.read_from(FEB).inputFiles()} == {"month=2", "month=10"}
 
 

@@ -10,17 +10,19 @@ from tickerhouse.functions.dates import fetch_date, time_literal
 from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.table import Table
 from tickerhouse.models import company, financials, news, prices
+from tickerhouse.sources.payloads import with_fields
 
 
 def land_bars(lake: Lake, bars: DataFrame) -> None:
     """Replace the ticker-days that ``bars`` deliver again, and keep all others."""
     table = lake["stock_prices"]
-    table.keep_latest(bars.withColumns(table.partitioning.values()))
+    table.upsert(bars.withColumns(table.partitioning.values()))
 
 
 def append_bars(lake: Lake, bars: DataFrame) -> None:
     """Store bars as they came, one load per day of fetching, leaving superseded ones to ``compact_bars``."""
-    lake["stock_prices"].append(bars, separate_by=fetch_date())
+    table = lake["stock_prices"]
+    table.append(bars.withColumns(table.partitioning.values()), separate_by=fetch_date())
 
 
 def compact_bars(lake: Lake) -> None:
@@ -30,7 +32,12 @@ def compact_bars(lake: Lake) -> None:
 
 def land_snapshots(lake: Lake, info: DataFrame) -> None:
     """Keep one company snapshot per ticker and day of fetching."""
-    lake["company_info"].keep_latest(company.with_snapshot_date(info))
+    lake["company_info"].upsert(company.with_snapshot_date(info))
+
+
+def land_payloads(lake: Lake, payloads: DataFrame) -> None:
+    """Keep the last complete answer per ticker and day, verbatim and as ``fields`` that need no declaring."""
+    lake["company_payloads"].upsert(company.with_snapshot_date(with_fields(payloads)))
 
 
 def merge_lines(table: Table, lines: DataFrame) -> None:
@@ -38,11 +45,7 @@ def merge_lines(table: Table, lines: DataFrame) -> None:
 
     A newer fetch replaces each ticker, statement and year that it covers; lines of the same fetch add up.
     """
-    table.merge(
-        financials.last_reported(financials.filled_cells(lines)),
-        lambda stored, new: financials.of_newest_fetch(financials.without_resends(stored.unionByName(new))),
-        on=financials.STATEMENT_YEAR,
-    )
+    table.upsert(financials.last_reported(financials.filled_cells(lines)))
 
 
 def land_lines(lake: Lake, lines: DataFrame) -> None:
@@ -52,10 +55,10 @@ def land_lines(lake: Lake, lines: DataFrame) -> None:
 
 def land_entries(lake: Lake, entries: DataFrame) -> None:
     """Merge the feed entries that have a readable time into their publish days; the last arrival wins."""
-    lake["news"].keep_latest(news.dated_entries(entries), by=news.ARRIVAL_ORDER)
+    lake["news"].upsert(news.dated_entries(entries))
 
 
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:
     """Set rejected rows aside. A row that is there already stays as it is, with its first stamp."""
     table = lake.quarantine(source)
-    table.insert_missing(rejected.withColumn("quarantined_at", time_literal(now)).select(*table.columns).distinct())
+    table.insert_missing(rejected.withColumn("quarantined_at", time_literal(now)).selectExpr(*table.columns).distinct())

@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from tickerhouse.lake import schemas
 from tickerhouse.lake.partitioning import UNPARTITIONED, Partitioning, by_day, by_month, by_value
-from tickerhouse.lake.table import LOAD, Table
+from tickerhouse.lake.table import Table, Transform, greatest
 from tickerhouse.models.company import SNAPSHOT_KEY
-from tickerhouse.models.financials import CELL_KEY, ITEM_KEY, LINE_KEY, YEAR_KEY
-from tickerhouse.models.news import ARTICLE_KEY, DAY_KEY
+from tickerhouse.models.financials import CELL_KEY, ITEM_KEY, LINE_KEY, YEAR_KEY, current_cells
+from tickerhouse.models.news import ARRIVAL_ORDER, ARTICLE_KEY, DAY_KEY
 from tickerhouse.models.prices import BAR_KEY
+from tickerhouse.operators.relational import stack
 from tickerhouse.runtime import scratch_folder
 from tickerhouse.session import split_skewed_joins
-from tickerhouse.sources.listings import bronze_listing, misplaced_files
 from tickerhouse.sources.raw import FETCH_KEY
 from tickerhouse.sources.raw import SCHEMAS as RAW
 
-_Definition = tuple[str, tuple[str, ...], Partitioning]
-
-# Schema, key and partitioning of the tables of each layer.
-_LAYERS: dict[str, dict[str, _Definition]] = {
+# Schema, key and partitioning of the tables of each layer, and which rows count where it is not the last load's.
+_LAYERS: dict[str, dict[str, tuple]] = {
     "bronze": {
-        "stock_prices": (schemas.BRONZE_PRICES, BAR_KEY, by_month("trade_date")),
-        "company_info": (schemas.BRONZE_COMPANY, SNAPSHOT_KEY, by_value("snapshot_date")),
-        "financials": (schemas.BRONZE_FINANCIALS, CELL_KEY, by_value("year")),
-        "news": (schemas.BRONZE_NEWS, DAY_KEY, by_value("publish_day")),
+        "stock_prices": (schemas.BRONZE_PRICES, BAR_KEY, by_month("trade_date"), greatest(BAR_KEY)),
+        "company_info": (schemas.BRONZE_COMPANY, SNAPSHOT_KEY, by_value("snapshot_date"), greatest(SNAPSHOT_KEY)),
+        "financials": (schemas.BRONZE_FINANCIALS, CELL_KEY, by_value("year"), current_cells),
+        "news": (schemas.BRONZE_NEWS, DAY_KEY, by_value("publish_day"), greatest(DAY_KEY, ARRIVAL_ORDER)),
+        "company_payloads": (
+            schemas.BRONZE_PAYLOADS,
+            SNAPSHOT_KEY,
+            by_value("snapshot_date"),
+            greatest(SNAPSHOT_KEY, ["fetched_at", "payload_id"]),
+        ),
     },
     "silver": {
         "stg_stock_prices": (schemas.PRICES, BAR_KEY, by_month("trade_date")),
-        "stg_gated_prices": (schemas.FETCHED_PRICES, BAR_KEY, by_month("trade_date")),
+        "stg_gated_prices": (schemas.FETCHED_PRICES, BAR_KEY, by_month("trade_date"), greatest(BAR_KEY)),
         "stg_company_info": (schemas.SNAPSHOTS, SNAPSHOT_KEY, by_month("snapshot_date")),
         "stg_financials": (schemas.LINE_ITEMS, ITEM_KEY, by_value("fiscal_year")),
         "stg_news": (schemas.ARTICLES, ARTICLE_KEY, by_day("published_at", "publish_day")),
@@ -49,7 +54,7 @@ _LAYERS: dict[str, dict[str, _Definition]] = {
         "fetch_state": (schemas.FETCH_STATE, ("ticker", "source"), UNPARTITIONED),
     },
 }
-BRONZE_DOMAINS = tuple(_LAYERS["bronze"])
+BRONZE_DOMAINS = ("stock_prices", "company_info", "financials", "news")
 TABLE_NAMES = tuple(name for tables in _LAYERS.values() for name in tables)
 
 # The columns and key of the rows that each source can have quarantined.
@@ -78,22 +83,27 @@ class Lake:
     def __getitem__(self, name: str) -> Table:
         for layer, tables in _LAYERS.items():
             if name in tables:
-                return self._table(f"{layer}/{name}", *tables[name])
+                return self.table(f"{layer}/{name}", *tables[name])
         raise KeyError(name)
 
     def quarantine(self, source: str) -> Table:
         """The rejected rows of one source, with all their columns and the reason."""
         columns, keys = _QUARANTINED[source]
         schema = f"{columns}, {schemas.FAILURE}"
-        return self._table(f"quarantine/{source}", schema, (*keys, "quarantine_date"), by_value("quarantine_date"))
+        return self.table(f"quarantine/{source}", schema, (*keys, "quarantine_date"), by_value("quarantine_date"))
 
     def verdicts(self, source: str) -> Table:
         """What ingestion decided about each fetch of one source."""
-        return self._table(f"state/verdicts/{source}", schemas.VERDICTS[source], FETCH_KEY, by_month("fetched_at"))
+        return self.table(f"state/verdicts/{source}", schemas.VERDICTS[source], FETCH_KEY, by_month("fetched_at"))
+
+    def taken_fetches(self, job: str) -> Table:
+        """The fetches that finished runs of a job have taken in, as they were then."""
+        keys = (*FETCH_KEY, "raw_rows", "has_history")
+        return self.table(f"state/taken/{job}", schemas.TAKEN_FETCHES, keys)
 
     def runs(self, job: str) -> Table:
         """One row per finished run of a job, with its counts and the results of its assertions."""
-        return self._table(f"state/runs/{job}", schemas.RUNS, ("started_at",), UNPARTITIONED)
+        return self.table(f"state/runs/{job}", schemas.RUNS, ("started_at",), UNPARTITIONED)
 
     def publish_views(self, names: tuple[str, ...] = BRONZE_DOMAINS, prefix: str = "bronze_") -> dict[str, str]:
         """Create or replace a temporary SQL view per table, as it is now. Returns the view names by table."""
@@ -102,25 +112,39 @@ class Lake:
             self[name].read().createOrReplaceTempView(view)
         return views
 
-    def misplaced_files(self, *domains: str) -> DataFrame:
-        """The data files in bronze folders that lack one of their table's folder keys."""
-        layouts = {domain: (LOAD, *self[domain].partitioning.keys) for domain in domains}
-        return misplaced_files(bronze_listing(self.spark, f"{self.folder}/bronze", domains), layouts)
+    def publish_quarantine(self, view: str = "quarantine") -> str:
+        """Create or replace one SQL view of all quarantined rows, with their ``source`` and all their columns.
+
+        A filter on ``source`` or ``quarantine_date`` prunes folders. A news entry's publisher is ``source_name``.
+        """
+        tables = {source: self.quarantine(source).read() for source in _QUARANTINED}
+        tables["news"] = tables["news"].withColumnRenamed("source", "source_name")
+        stack(tables, "source").createOrReplaceTempView(view)
+        return view
 
     def audit(self, *domains: str) -> None:
-        """Refuse to go on if a bronze folder holds misplaced files. A missing folder is a first load."""
-        present = [domain for domain in domains if self[domain].root.exists()]
-        if not present:
-            return
-        count, example = self.misplaced_files(*present).agg(F.count("*"), F.min("path")).first()
-        if count:
-            raise LayoutError(f"{count} misplaced file(s) in {self.folder}, such as {example}")
-
-    def _table(self, name: str, schema: str, keys: tuple[str, ...], partitioning: Partitioning) -> Table:
+        """Refuse to go on if a bronze folder holds a misplaced file. A missing folder is a first load."""
+        for domain in domains:
+            if stray := self[domain].stray_file():
+                raise LayoutError(f"misplaced file: {stray}")
+
+    def table(
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        partitioning: Partitioning = UNPARTITIONED,
+        combine: Transform | None = None,
+    ) -> Table:
+        """The table in a subfolder of the lake; its first definition counts."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", schema, keys, partitioning)
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", schema, keys, partitioning, combine)
         return self._tables[name]
 
+    def opened_tables(self) -> list[Table]:
+        """The tables that have been asked for so far."""
+        return list(self._tables.values())
+
 
 def scratch_lake(spark: SparkSession) -> Lake:
     """A new, empty lake in the shared scratch folder."""

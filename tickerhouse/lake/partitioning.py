@@ -60,4 +60,4 @@ def folder_name(values: Mapping[str, Column]) -> Column:
 
 def calendar_position(text: str) -> tuple[int, ...]:
     """The numbers in a folder name or an ISO time, largest unit first, for comparing the two."""
-    return tuple(int(number) for number in re.findall(r"\d+", text))
+    return tuple(int(number) for number in re.findall(r"(?<!\w)-\d+|\d+", text))

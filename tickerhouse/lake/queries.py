@@ -37,6 +37,15 @@ def land_company(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]
     return lake["company_info"].read()
 
 
+def land_whole_payloads(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:
+    """The vendor's whole answers after successive loads: one row per ticker, day and top-level key."""
+    lake = scratch_lake(spark)
+    for load in RawTables(spark, data_dir).split_at(cutoffs):
+        landing.land_payloads(lake, load.read("company_payloads"))
+    fields = lake["company_payloads"].read().select(*company.SNAPSHOT_KEY, F.explode("fields").alias("field", "value"))
+    return fields.select(*company.SNAPSHOT_KEY, "field", "value.*")
+
+
 def land_statements(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:
     """Bronze statement cells after successive loads, each replacing the statement years it covers."""
     lake = scratch_lake(spark)

@@ -11,6 +11,8 @@ BRONZE_FINANCIALS = """
     depth int, is_abstract boolean, is_total boolean, section string, confidence double, period string,
     value double, year int, fiscal_year int, period_end date"""
 BRONZE_NEWS = f"{RAW['news_entries']}, article_id string, published_at timestamp_ntz, publish_day date"
+BRONZE_PAYLOADS = f"""{RAW['company_payloads']}, snapshot_date date, fields map<string, struct<
+    json_type: string, text_value: string, number_value: double, flag_value: boolean, nested_json: string>>"""
 
 _BAR_VALUES = """
     open_price double, high_price double, low_price double, close_price double, volume bigint,
@@ -52,6 +54,8 @@ NEWS = """
 FAILURE = "failed_expectation string, failed_column string, quarantine_date date, quarantined_at timestamp_ntz"
 
 PRICE_COVERAGE = "ticker string, first_fetched_at timestamp_ntz, last_saved_date date"
+TAKEN_FETCHES = "ticker string, fetched_at timestamp_ntz, raw_rows bigint, has_history boolean"
+FETCH_OUTCOMES = "ticker string, source string, fetched_at timestamp_ntz, succeeded boolean, retries int"
 FETCH_STATE = """
     ticker string, source string, last_fetched_at timestamp_ntz, status string, retries int,
     last_success_at timestamp_ntz, failures_since bigint"""

@@ -1,4 +1,4 @@
-"""Parquet tables whose writes become visible all at once.
+"""Parquet tables whose writes become visible all at once, and cost only what they bring.
 
 Overwriting Parquet in place deletes the old files before the new ones are there, so a job that stops at the
 wrong moment loses rows. Here every write is an ordinary Spark write into a new folder::
@@ -6,16 +6,18 @@ wrong moment loses rows. Here every write is an ordinary Spark write into a new
     <table>/load=000007-1f3a9c2e/year=2026/month=3/part-....parquet
 
 and then one small file under ``<table>/_commits`` names the folders that now make up the table. Until that
-file exists, readers see the table as it was. Nothing is ever deleted; ``superseded_folders`` tells a
-retention policy what it may remove.
+file exists, readers see the table as it was.
+
+An upsert neither reads nor rewrites stored rows. Readers settle which row of a key counts, in those partitions
+where loads may overlap, until ``compact`` folds the loads together. Nothing is ever deleted;
+``superseded_folders`` tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import batched
@@ -25,13 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerhouse.lake.partitioning import UNPARTITIONED, Partitioning, calendar_position, folder_name
-from tickerhouse.operators.relational import latest_per_key, matching, not_matching
-from tickerhouse.runtime import cached
-from tickerhouse.sources.files import Folder
+from tickerhouse.operators.relational import first_per_key, latest_per_key, matching, not_matching
+from tickerhouse.sources.files import Folder, Journal
 
 LOAD = "load"
+REMOVED = "_removed"
+_UPSERTED = "-upserted"
 _COMPACTED = "-compacted"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first; this write did not take effect."""
@@ -39,10 +44,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table after a number of writes, with their sizes in bytes."""
+    """The folders that make up a table after a number of writes."""
 
     number: int
-    folders: dict[str, int]
+    folders: tuple[str, ...]
+
+
+def greatest(keys: Sequence[str], by: Sequence[str] = ("fetched_at",)) -> Transform:
+    """The rule by which the row that is greatest in ``by`` counts for its key, whichever load brought it."""
+    return lambda rows: latest_per_key(rows, keys, by)
 
 
 def _load_of(folder: str) -> str:
@@ -53,22 +63,17 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _commit_file(number: int) -> str:
-    return f"_commits/{number:09d}.json"
-
-
-def _distinct_names(rows: DataFrame, name: Column) -> set[str]:
-    """Collect folder names; the partitioning bounds their number."""
-    return {value for (value,) in rows.select(name).distinct().collect()}
+def _may_overlap(folders: Iterable[str]) -> bool:
+    loads = set(map(_load_of, folders))
+    return len(loads) > 1 and any(load.endswith(_UPSERTED) for load in loads)
 
 
 class Table:
-    """A keyed table with a declared schema. It reads as empty until it is first written."""
+    """A keyed table with a declared schema. It reads as empty until it is first written.
 
-    # Up to this many folders and bytes, a merge rewrites them all without asking which it has to. That costs
-    # less than asking, and keeps frequent small loads from piling up small files.
-    few_folders = 12
-    few_bytes = 32 << 20
+    ``combine`` reduces rows to one per key, and must give the same however they were split into loads or repeated.
+    Without it, the row of the last load counts.
+    """
 
     def __init__(
         self,
@@ -77,118 +82,131 @@ class Table:
         schema: str,
         keys: Sequence[str],
         partitioning: Partitioning = UNPARTITIONED,
+        combine: Transform | None = None,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.columns = self.schema.fieldNames()
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).fieldNames()
         self.keys = tuple(keys)
         self.partitioning = partitioning
+        self.combine = combine
+        self._commits = Journal(self.root, "_commits")
+        self._rows_stay = partitioning.column in self.keys
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        return self._rows(self.version().folders)
+        return self.read_folders(self.version().folders)
 
-    def read_from(self, start: datetime | date | int | None) -> DataFrame:
-        """The calendar partitions from the one holding ``start`` on; earlier folders are not even listed."""
+    def read_from(self, start: datetime | date | int | str | None) -> DataFrame:
+        """At least the calendar partitions from the one holding ``start`` on; earlier ones are not even listed."""
         first = () if start is None else calendar_position(str(start))
-        return self._rows([folder for folder, at in self._calendar().items() if at >= first[: len(at)]])
+        recent = [part for name, part in self.parts().items() if (at := calendar_position(name)) >= first[: len(at)]]
+        return self.read_folders([folder for part in recent for folder in part])
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in its columns, which are some or all of the table's key."""
+        return self.read_folders(self._in_partitions_of(keys), lambda rows: matching(rows, keys, keys.columns))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a selective condition; Parquet statistics first find the partitions that have any."""
+        candidates = self._scan(self.version().folders).where(condition)
+        return self.read_folders(self._in_partitions_of(candidates)).where(condition)
+
+    def read_folders(self, folders: Collection[str], narrow: Transform = lambda rows: rows) -> DataFrame:
+        """The rows of whole ``parts``; ``narrow`` may drop whole keys before any are shuffled."""
+        overlapping = [folder for part in self._parts(folders).values() if _may_overlap(part) for folder in part]
+        if not overlapping:
+            return self._live(narrow(self._scan(folders)))
+        rows = narrow(self._scan(overlapping))
+        if self.combine:
+            settled = self._declared(self.combine(self._declared(rows)))
+        else:
+            number = F.substring_index(LOAD, "-", 1).cast("bigint")
+            settled = self._live(first_per_key(rows, self.keys, [number.desc()]))
+        others = set(folders).difference(overlapping)
+        return settled.union(self.read_folders(others, narrow)) if others else settled
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The partitions into which ``rows`` would fall, or more."""
-        version = self.version()
-        return self._rows(self._in_partitions_of(rows, version))
+    def parts(self) -> dict[str, list[str]]:
+        """The folders in groups that share no key: by partition, or all as one if rows can change partition."""
+        return self._parts(self.version().folders)
+
+    def part_name(self) -> Column:
+        """The name in ``parts`` of the part that a row lies in."""
+        return folder_name(self.partitioning.values()) if self._rows_stay else F.lit("")
 
-    def newest(self) -> datetime | date | int | None:
-        """The greatest value of the calendar column, found in the last partition; None if there is none."""
-        calendar = self._calendar()
+    def newest(self) -> str | None:
+        """The greatest value stored in the calendar column, found in the last partition; None if there is none.
+
+        It comes as text, because Spark's dates reach beyond the years that Python's can hold.
+        """
+        calendar = {folder: calendar_position(_partition_of(folder)) for folder in self.version().folders}
         if not calendar:
             return None
         last = max(calendar.values())
-        rows = self._rows([folder for folder, at in calendar.items() if at == last])
-        return rows.agg(F.max(self.partitioning.column)).first()[0]
+        rows = self._scan(folder for folder, at in calendar.items() if at == last)
+        return rows.agg(F.max(self.partitioning.column).cast("string")).first()[0]
 
     def replace(self, rows: DataFrame, based_on: Version | None = None) -> None:
         """Replace the whole table, provided that it is still at the version ``based_on``, if one is given."""
         version = based_on or self.version()
-        self._write(rows, version, instead_of=version.folders)
+        self._write(self._declared(rows), version, instead_of=version.folders)
 
     def append(self, rows: DataFrame, separate_by: Column | None = None) -> None:
-        """Add rows without looking at the stored ones; as one load per value of ``separate_by``, if given."""
-        self._write(rows, self.version(), separate_by=separate_by)
+        """Add rows that replace nothing; as one load per value of ``separate_by``, if given."""
+        self._write(self._declared(rows), self.version(), separate_by=separate_by)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        version = self.version()
-        with self._reusing(rows, version):
-            stored = self._rows(self._in_partitions_of(rows.select(*self.keys), version))
-            self._write(not_matching(rows, stored, self.keys), version)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        on: Sequence[str] | None = None,
-    ) -> None:
-        """Rewrite the folders that share a key with ``rows`` as ``combine(their rows, rows)``.
-
-        Only the key columns of the partitions that ``rows`` fall into are read to find those folders, so a
-        new ticker's long backfill rewrites nothing. ``on`` defaults to the table's key.
-        """
+        """Add the rows whose key is not stored yet. They are read twice, so costly ones are best cached."""
         version = self.version()
-        with self._reusing(rows, version):
-            touched = self._holding(rows.select(*(on or self.keys)), version)
-            self._write(combine(self._rows(touched), rows), version, instead_of=touched)
+        stored = self.read_folders(self._in_partitions_of(rows))
+        self._write(self._declared(not_matching(rows, stored, self.keys)), version)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with distinct keys, replacing any stored row of the same key."""
-        self.merge(self._declared(rows), lambda old, new: not_matching(old, new, self.keys).union(new))
-
-    def keep_latest(self, rows: DataFrame, by: Sequence[str] = ("fetched_at",)) -> None:
-        """Keep per key the row, stored or new, that is greatest in ``by``, whichever came first."""
-        latest = latest_per_key(self._declared(rows), self.keys, by)
-        if self.version().folders:
-            self.merge(latest, lambda old, new: latest_per_key(old.union(new), self.keys, by))
-        else:
-            self.insert_missing(latest)
+        """Add rows that may share keys with stored ones; with each other only if the table can ``combine`` them."""
+        rows = self._declared(rows)
+        self._write(self._declared(self.combine(rows)) if self.combine else rows, self.version(), suffix=_UPSERTED)
+
+    def apply_changes(self, rows: DataFrame, is_removal: Column) -> None:
+        """Upsert rows with distinct keys, except that those for which ``is_removal`` holds remove their key."""
+        if self.combine:
+            raise ValueError(f"{self.root.path} combines its loads in any order, so it cannot remove keys")
+        marked = rows.select(*self.columns, F.when(is_removal, True).alias(REMOVED))
+        self._write(marked, self.version(), suffix=_UPSERTED)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``groups`` in all its columns, and add ``rows``."""
-        on = groups.columns
-        self.merge(groups, lambda old, dropped: not_matching(old, dropped, on).union(self._declared(rows)), on)
+        dropped = self.read_matching(groups).withColumn(REMOVED, F.lit(True))
+        both = self._declared(rows).withColumn(REMOVED, F.lit(False)).union(dropped)
+        self.apply_changes(first_per_key(both, self.keys, [F.col(REMOVED)]), F.col(REMOVED))
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None, partitions_per_step: int = 24) -> None:
-        """Rewrite each partition loaded since its last compaction into few files, optionally through ``reduce``.
+    def compact(self, reduce: Transform | None = None, partitions_per_step: int = 24) -> None:
+        """Fold each part loaded since its last compaction into few files, optionally through ``reduce``.
 
-        Every step is committed on its own, so a stopped compaction resumes with the partitions left over.
+        Every step is committed on its own, so a stopped compaction resumes with the parts left over.
         """
-        loaded = [folder for folder in self.version().folders if not _load_of(folder).endswith(_COMPACTED)]
-        for step in batched(sorted(set(map(_partition_of, loaded)), key=calendar_position), partitions_per_step):
+        loaded = self._parts(folder for folder in self.version().folders if not _load_of(folder).endswith(_COMPACTED))
+        for step in batched(sorted(loaded, key=calendar_position), partitions_per_step):
             version = self.version()
-            old = {folder for folder in version.folders if _partition_of(folder) in step}
-            rows = self._rows(old)
-            self._write(reduce(rows) if reduce else rows, version, instead_of=old, suffix=_COMPACTED)
+            parts = self._parts(version.folders)
+            old = {folder for part in step for folder in parts[part]}
+            rows = self.read_folders(old)
+            self._write(self._declared(reduce(rows)) if reduce else rows, version, instead_of=old, suffix=_COMPACTED)
 
     def file_statistics(self, *measures: Column) -> DataFrame:
-        """Per partition: the number of ``files`` and ``rows``, and any further aggregates."""
+        """Per partition: the number of ``files`` and stored ``rows``, and any further aggregates."""
         counts = [F.count_distinct("_file").alias("files"), F.count("*").alias("rows")]
         files = self._scan(self.version().folders).withColumn("_file", F.col("_metadata.file_path"))
         return files.withColumns(self.partitioning.values()).groupBy(*self.partitioning.keys).agg(*counts, *measures)
 
     def version(self) -> Version:
-        """The current version, found by a doubling search so that the commits are never listed."""
-        number, step = 0, 1
-        while step:
-            if self.root.exists(_commit_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        """The current version."""
+        number, commit = self._commits.last()
         if not number:
-            return Version(0, {})
-        commit = json.loads(self.root.read_text(_commit_file(number)))
+            return Version(0, ())
         if commit["partitioning"] != self.partitioning.keys:
             raise ValueError(f"{self.root.path} is partitioned by {commit['partitioning']}")
-        return Version(number, commit["folders"])
+        return Version(number, tuple(commit["folders"]))
 
     def superseded_folders(self) -> list[str]:
         """The folders that later writes replaced or overtook; never those of a write still in progress."""
@@ -196,42 +214,47 @@ class Table:
         unused = set(self._find_folders("*")) - set(version.folders)
         return sorted(folder for folder in unused if calendar_position(folder)[0] <= version.number)
 
-    def _calendar(self) -> dict[str, tuple[int, ...]]:
-        return {folder: calendar_position(_partition_of(folder)) for folder in self.version().folders}
+    def stray_file(self) -> str | None:
+        """A Parquet file that lies outside the table's folder keys, if there is one.
+
+        Only the folders above the current partitions are listed: neither data files nor superseded loads.
+        """
+        paths = [folder.split("/") for folder in self.version().folders]
+        for depth, key in enumerate([LOAD, *self.partitioning.keys]):
+            for parent in sorted({"/".join(path[:depth]) for path in paths} if depth else {""}):
+                for child in self.root.children(parent):
+                    is_expected = child.startswith((f"{key}=", "_", "."))
+                    if not is_expected and (file := self.root.any_parquet_file(f"{parent}/{child}")):
+                        return file
+        return None
+
+    def _parts(self, folders: Iterable[str]) -> dict[str, list[str]]:
+        parts = defaultdict(list)
+        for folder in folders:
+            parts[_partition_of(folder) if self._rows_stay else ""].append(folder)
+        return parts
+
+    def _in_partitions_of(self, rows: DataFrame) -> Collection[str]:
+        """Collects partition names; the calendar or the buckets bound their number."""
+        folders = self.version().folders
+        if not folders or not self._rows_stay or self.partitioning.column not in rows.columns:
+            return folders
+        wanted = {name for (name,) in rows.select(self.part_name()).distinct().collect()}
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns)
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return self._declared(rows.where(f"{REMOVED} IS NULL"))
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root.path}/{folder}" for folder in sorted(folders)]
-        reader = self.spark.read.schema(self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean")
         if not paths:
             return reader.parquet().where("false")
         return reader.option("basePath", self.root.path).parquet(*paths)
 
-    def _rows(self, folders: Iterable[str]) -> DataFrame:
-        return self._declared(self._scan(folders))
-
-    def _are_few(self, folders: Collection[str], version: Version) -> bool:
-        return len(folders) <= self.few_folders and sum(map(version.folders.get, folders)) <= self.few_bytes
-
-    def _reusing(self, rows: DataFrame, version: Version):
-        """Cache rows that will be searched for before they are written."""
-        return nullcontext() if self._are_few(version.folders, version) else cached(rows)
-
-    def _in_partitions_of(self, rows: DataFrame, version: Version) -> set[str]:
-        if self._are_few(version.folders, version) or self.partitioning.column not in rows.columns:
-            return set(version.folders)
-        partitions = _distinct_names(rows, folder_name(self.partitioning.values()))
-        return {folder for folder in version.folders if _partition_of(folder) in partitions}
-
-    def _holding(self, keys: DataFrame, version: Version) -> set[str]:
-        candidates = self._in_partitions_of(keys, version)
-        if self._are_few(candidates, version):
-            return candidates
-        name = folder_name({key: F.col(key) for key in (LOAD, *self.partitioning.keys)})
-        return _distinct_names(matching(self._scan(candidates), keys.distinct(), keys.columns), name)
-
     def _find_folders(self, load_pattern: str) -> list[str]:
         return self.root.glob("/".join([f"{LOAD}={load_pattern}", *(f"{key}=*" for key in self.partitioning.keys)]))
 
@@ -249,14 +272,11 @@ class Table:
         if separate_by is not None:
             target = self.root.path
             folder_keys = {LOAD: F.concat(F.lit(f"{load}-"), separate_by.cast("string")), **folder_keys}
-        rows = rows.withColumns(folder_keys).selectExpr(*dict.fromkeys([*self.columns, *folder_keys]))
         if folder_keys:
-            rows = rows.hint("rebalance", *folder_keys)
+            rows = rows.withColumns(folder_keys).hint("rebalance", *folder_keys)
         rows.sortWithinPartitions(*folder_keys, *self.keys).write.parquet(target, "append", list(folder_keys))
-        folders = {folder: size for folder, size in version.folders.items() if folder not in instead_of}
-        folders |= {folder: self.root.size(folder) for folder in self._find_folders(f"{load}*")}
-        commit = json.dumps({"partitioning": self.partitioning.keys, "folders": folders}, indent=1, sort_keys=True)
+        folders = sorted({*version.folders, *self._find_folders(f"{load}*")}.difference(instead_of))
         try:
-            self.root.create_text(_commit_file(version.number + 1), commit)
+            self._commits.add(version.number + 1, {"partitioning": self.partitioning.keys, "folders": folders})
         except FileExistsError as error:
             raise ConcurrentWriteError(self.root.path) from error

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return first_per_key(lines, LINE_KEY, [F.asc("line_no")])
 
 
-def filled_cells(lines: DataFrame) -> DataFrame:
+def filled_cells(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per line and period that has a value."""
     return (
-        lines.select(*LINE_KEY, *LINE_COLUMNS, F.posexplode("periods").alias("period_pos", "cell"))
-        .select(*LINE_KEY, "period_pos", *LINE_COLUMNS, "cell.period", nan_as_null("cell.value").alias("value"))
+        lines.select(*keys, *LINE_COLUMNS, F.posexplode("periods").alias("period_pos", "cell"))
+        .select(*keys, "period_pos", *LINE_COLUMNS, "cell.period", nan_as_null("cell.value").alias("value"))
         .where(F.col("value").isNotNull())
     )
 
@@ -70,9 +70,9 @@ def _with_period_dates(cells: DataFrame) -> DataFrame:
     return fiscal.withColumn("period_end", period_end(F.col("period"), F.col("fiscal_year")))
 
 
-def melt(lines: DataFrame) -> DataFrame:
+def melt(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     """The filled cells, with the years and the end date read from their header."""
-    return _with_period_dates(filled_cells(lines).withColumn("year", period_year("period")))
+    return _with_period_dates(filled_cells(lines, keys).withColumn("year", period_year("period")))
 
 
 def without_resends(cells: DataFrame) -> DataFrame:
@@ -95,6 +95,11 @@ def of_newest_fetch(cells: DataFrame) -> DataFrame:
     return matching(cells, newest, newest.columns)
 
 
+def current_cells(cells: DataFrame) -> DataFrame:
+    """Melted cells of any number of loads, reduced to one copy of those that ``of_newest_fetch`` keeps."""
+    return of_newest_fetch(without_resends(cells))
+
+
 def most_trusted_first() -> list[Column]:
     """The order in which cells compete for one line item."""
     return [F.desc_nulls_last("confidence"), F.desc("value"), F.asc_nulls_last("section"), F.desc("year")]

@@ -94,6 +94,33 @@ def compare_by_key(new: DataFrame, old: DataFrame, keys: Sequence[str], values:
     return join_on_keys(new, before, keys, "left").withColumn("change", change).drop("_before")
 
 
+def row_changes(new: DataFrame, old: DataFrame, keys: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+    """Every key of either side with its latest values, its ``change`` and the ``changed_columns`` of an update.
+
+    ``change`` is insert, delete, update or none. Null equals only null. Finite doubles that differ by at most
+    ``tolerance`` times the larger magnitude are equal.
+    """
+
+    def differs(name: str, kind: str) -> Column:
+        after, before = f"_new.`{name}`", f"_old.`{name}`"
+        same = f"{after} <=> {before}"
+        if tolerance and kind == "double":
+            gap = f"abs({after} - {before})"
+            same += f" OR {gap} < double('inf') AND {gap} <= {tolerance!r}D * greatest(abs({after}), abs({before}))"
+        return F.expr(f"({same}) IS NOT TRUE")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*keys).alias("_key"), F.struct(*new.columns).alias(name))
+
+    changed = names_where({name: differs(name, kind) for name, kind in new.dtypes if name not in keys})
+    one_sided = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
+    pairs = side(new, "_new").join(side(old, "_old"), "_key", "full")
+    pairs = with_costly_column(pairs, "changed_columns", F.when(one_sided.isNull(), changed).otherwise(F.array()))
+    change = F.coalesce(one_sided, F.when(F.size("changed_columns") > 0, "update").otherwise("none"))
+    latest = pairs.withColumn("_row", F.coalesce("_new", "_old"))
+    return latest.select("_row.*", change.alias("change"), "changed_columns")
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however later filters and joins use it.
 

@@ -7,8 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerhouse.lake import schemas
+from tickerhouse.lake.layout import Lake
+from tickerhouse.lake.partitioning import by_day
 from tickerhouse.lake.table import Table
-from tickerhouse.operators.relational import join_on_keys
+from tickerhouse.operators.relational import with_group_measures
 
 BACKFILL_MONTHS = 24
 FEED_KEY = ("ticker", "source")
@@ -31,37 +34,35 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _advance_state(stored: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Fold fetches into state rows. A fetch is a state of its own, and those already folded in are skipped."""
-    unseen = fetches.join(stored.select(*FEED_KEY, "last_fetched_at"), list(FEED_KEY), "left").where(
-        F.col("last_fetched_at").isNull() | (F.col("fetched_at") > F.col("last_fetched_at"))
+def _whole_fetches(outcomes: DataFrame) -> DataFrame:
+    """Unite the outcomes of fetches whose attempts came in different loads."""
+    return outcomes.groupBy(*FEED_KEY, "fetched_at").agg(
+        F.bool_or("succeeded").alias("succeeded"), F.max("retries").alias("retries")
     )
-    succeeded = F.col("succeeded")
-    states = stored.unionByName(
-        unseen.select(
-            *FEED_KEY,
-            F.col("fetched_at").alias("last_fetched_at"),
-            F.when(succeeded, "successful").otherwise("failed").alias("status"),
-            "retries",
-            F.when(succeeded, F.col("fetched_at")).alias("last_success_at"),
-            (~succeeded).cast("bigint").alias("failures_since"),
-        )
-    )
-    latest = states.groupBy(*FEED_KEY).agg(
-        F.max("last_fetched_at").alias("last_fetched_at"),
-        F.max_by("status", "last_fetched_at").alias("status"),
-        F.max_by("retries", "last_fetched_at").alias("retries"),
-        F.max("last_success_at").alias("last_success_at"),
-    )
-    failures = states.where(F.col("failures_since") > 0).select(
-        *FEED_KEY, F.col("last_fetched_at").alias("failed_at"), "failures_since"
+
+
+def outcome_table(lake: Lake) -> Table:
+    """The ``fetch_outcomes`` of all attempts logged so far."""
+    keys, days = (*FEED_KEY, "fetched_at"), by_day("fetched_at", "day")
+    return lake.table("state/fetch_outcomes", schemas.FETCH_OUTCOMES, keys, days, _whole_fetches)
+
+
+def _states(outcomes: DataFrame) -> DataFrame:
+    succeeded, time = F.col("succeeded"), F.col("fetched_at")
+    outcomes = with_group_measures(outcomes, FEED_KEY, F.max(F.when(succeeded, time)).alias("last_success_at"))
+    return outcomes.groupBy(*FEED_KEY, "last_success_at").agg(
+        F.max(time).alias("last_fetched_at"),
+        F.when(F.max_by(succeeded, time), "successful").otherwise("failed").alias("status"),
+        F.max_by("retries", time).alias("retries"),
+        F.count_if(F.col("last_success_at").isNull() | (time > F.col("last_success_at"))).alias("failures_since"),
     )
-    unanswered = F.col("last_success_at").isNull() | (F.col("failed_at") > F.col("last_success_at"))
-    open_failures = join_on_keys(failures, latest, FEED_KEY).where(unanswered).groupBy(*FEED_KEY)
-    counts = open_failures.agg(F.sum("failures_since").alias("failures_since"))
-    return latest.join(counts, list(FEED_KEY), "left").fillna(0, ["failures_since"])
 
 
-def update_fetch_state(state: Table, attempts: DataFrame) -> None:
-    """Merge the next stretch of the fetch log into the state table; repeating a stretch changes nothing."""
-    state.merge(fetch_outcomes(attempts), _advance_state)
+def update_fetch_state(lake: Lake, attempts: DataFrame) -> None:
+    """Take in any part of the fetch log, and derive the state of the tickers and sources it touches again.
+
+    Attempts may come late, repeated, or apart from the others of their fetch.
+    """
+    outcomes = outcome_table(lake)
+    outcomes.upsert(fetch_outcomes(attempts))
+    lake["fetch_state"].upsert(_states(outcomes.read_matching(attempts.select(*FEED_KEY).distinct())))

@@ -1,47 +1,99 @@
-"""Take over the history of a lake that keeps one folder per ticker."""
+"""Take over the history of a lake that keeps one folder per ticker.
+
+``import_files`` lands every row of every readable file in bronze tables of their own and accounts for each file.
+``adopt_imports`` then merges those rows into the lake's current tables, where one row counts per key.
+"""
 
 from __future__ import annotations
 
+import functools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tickerhouse.lake import landing
-from tickerhouse.lake.layout import Lake, LayoutError
+from tickerhouse.lake.layout import Lake
+from tickerhouse.lake.partitioning import by_value
+from tickerhouse.lake.table import Table
 from tickerhouse.models import prices
+from tickerhouse.operators.relational import not_matching, union_all
 from tickerhouse.plans.rebuild import rebuild
-from tickerhouse.runtime import run_together
+from tickerhouse.runtime import materialize, run_together
 from tickerhouse.sources import ticker_folders
-from tickerhouse.sources.listings import bronze_listing, domain_verdicts
+from tickerhouse.sources.ticker_folders import PATH_COLUMNS, STORED_COLUMNS
+
+_LANDINGS = {
+    "stock_prices": landing.land_bars,
+    "company_info": landing.land_snapshots,
+    "financials": landing.land_lines,
+    "news": landing.land_entries,
+}
+# The columns whose greatest value the report shows for each file.
+_SHOWN = {
+    "stock_prices": ("close", "volume", "stock_splits"),
+    "company_info": ("long_name", "market_cap", "trailing_pe", "trailing_eps"),
+    "financials": ("value",),
+    "news": ("published",),
+}
+
+
+def imported_rows(lake: Lake, domain: str) -> Table:
+    """All rows of a domain's imported files, even repeated or invalid ones."""
+    schema = f"path string, row_no int, {PATH_COLUMNS}, {STORED_COLUMNS[domain]}"
+    return lake.table(f"bronze/imported_{domain}", schema, ("year", "path", "row_no"), by_value("year"))
+
+
+def import_ledger(lake: Lake) -> Table:
+    """The ``status`` of every file seen: ignored (no bronze data), misplaced, unreadable or imported."""
+    return lake.table("state/imported_files", "path string, status string", ["path"])
 
 
-def import_ticker_folders(lake: Lake, bronze_dir: str) -> list[str]:
-    """Land the domains found under ``bronze_dir``, rebuild their tables, and return the domains' names.
+def import_files(lake: Lake, tree: str | DataFrame) -> None:
+    """Import a bronze folder, or a table of ``(path, content)`` whose paths begin ``bronze/``.
 
-    The old folder is only read. Nothing is imported if any of its files is misplaced.
+    The tree is only read, and no file stops the import. Rows that are stored already are not added again, so a
+    stopped import is resumed, and mended files are picked up, by running it once more.
     """
-    spark = lake.spark
-    verdicts = domain_verdicts(bronze_listing(spark, bronze_dir)).collect()
-    for domain in verdicts:
-        if domain.verdict == "fail":
-            raise LayoutError(f"{domain.misplaced_files} misplaced file(s), such as {domain.first_misplaced}")
-
-    def import_bars() -> None:
-        landing.land_bars(lake, ticker_folders.read_bars(spark, f"{bronze_dir}/stock_prices"))
-        lake["price_coverage"].merge(prices.coverage(lake["stock_prices"].read()), prices.combine_coverage)
-
-    def import_snapshots() -> None:
-        landing.land_snapshots(lake, ticker_folders.read_snapshots(spark, f"{bronze_dir}/company_info"))
-
-    def import_statements() -> None:
-        landing.land_lines(lake, ticker_folders.read_statement_lines(spark, f"{bronze_dir}/financials"))
-
-    def import_entries() -> None:
-        landing.land_entries(lake, ticker_folders.read_entries(spark, f"{bronze_dir}/news"))
-
-    imports = {
-        "stock_prices": import_bars,
-        "company_info": import_snapshots,
-        "financials": import_statements,
-        "news": import_entries,
-    }
-    found = sorted(domain.domain for domain in verdicts if domain.verdict == "pass")
-    run_together(spark, *[imports[domain] for domain in found])
+    files = ticker_folders.tree_files(lake.spark, tree) if isinstance(tree, str) else tree
+
+    def land(domain: str) -> DataFrame:
+        rows = materialize(ticker_folders.read_domain(files, domain), "imported")
+        imported_rows(lake, domain).insert_missing(rows.where(F.col("row_no").isNotNull()))
+        return rows.where(F.col("row_no").isNull()).select("path")
+
+    unreadable = union_all(run_together(lake.spark, *[functools.partial(land, domain) for domain in STORED_COLUMNS]))
+    others = ticker_folders.with_path_columns(not_matching(files.select("path"), unreadable, ["path"]))
+    status = F.when(F.col("domain").isNull(), "ignored").when(F.col("is_placed"), "imported").otherwise("misplaced")
+    statuses = [others.select("path", status.alias("status")), unreadable.withColumn("status", F.lit("unreadable"))]
+    import_ledger(lake).upsert(union_all(statuses))
+
+
+def import_report(lake: Lake) -> DataFrame:
+    """Every file's status; for imported ones also what the path says, the stored rows and their greatest values."""
+    ledger = import_ledger(lake).read()
+    stored = union_all(
+        imported_rows(lake, domain)
+        .read()
+        .groupBy("path")
+        .agg(F.count("*").alias("row_count"), *[F.max(name).alias(name) for name in shown])
+        for domain, shown in _SHOWN.items()
+    )
+    imported = ticker_folders.with_path_columns(ledger.where("status = 'imported'")).drop("is_placed")
+    described = imported.join(stored, "path", "left").fillna(0, ["row_count"])
+    return union_all([described, ledger.where("status != 'imported'")])
+
+
+def adopt_imports(lake: Lake) -> list[str]:
+    """Merge the imported rows into bronze, rebuild the tables that depend on them, and return their domains."""
+    found = [domain for domain in _LANDINGS if imported_rows(lake, domain).version().folders]
+
+    def adopt(domain: str) -> None:
+        fetches = ticker_folders.as_fetches(imported_rows(lake, domain).read(), domain)
+        _LANDINGS[domain](lake, fetches)
+        if domain == "stock_prices":
+            coverage = lake["price_coverage"]
+            coverage.replace(prices.combine_coverage(coverage.read(), prices.coverage(fetches)))
+
+    run_together(lake.spark, *[functools.partial(adopt, domain) for domain in found])
     rebuild(lake, sources=found)
     return found

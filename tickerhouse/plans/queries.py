@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tickerhouse.lake.layout import Lake, scratch_lake
 from tickerhouse.models import prices
 from tickerhouse.models.warehouse import Warehouse
-from tickerhouse.operators.relational import stack
-from tickerhouse.plans import fetching
+from tickerhouse.operators.relational import row_changes, stack
+from tickerhouse.plans import fetching, migration
 from tickerhouse.plans.ingest import Ingestion, IngestReport
-from tickerhouse.plans.jobs import JOBS, run_job
+from tickerhouse.plans.jobs import JOBS, Policy, run_job
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.quality import assertions
 from tickerhouse.quality.verdicts import FilingCheck, NewsCheck, PriceCheck, SnapshotCheck, daily_summary
@@ -26,6 +26,7 @@ from tickerhouse.sources.raw import DEFAULT_CUTOFFS, RawTables
 log = logging.getLogger(__name__)
 
 DEFAULT_PLANNING_DAY = date(2026, 3, 20)
+DEFAULT_LATE_SPAN = (datetime(2026, 3, 9), datetime(2026, 3, 12))
 
 
 def _ingested(raw: RawTables, source: str, ingest: Callable[[Ingestion], IngestReport]) -> DataFrame:
@@ -38,6 +39,10 @@ def _rows_per_ticker(lake: Lake, table: str, name: str) -> DataFrame:
     return lake[table].read().groupBy("ticker").agg(F.count("*").alias(name))
 
 
+def _warehouse_tables(lake: Lake) -> dict[str, DataFrame]:
+    return {name: lake[name].read() for name in assertions.ASSERTIONS}
+
+
 def ingest_prices_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, check and quarantine the listed tickers' bars and snapshots; one verdict per fetch."""
     return _ingested(RawTables(spark, data_dir), "stock_prices", Ingestion.prices_and_company)
@@ -112,6 +117,42 @@ def all_sources_job(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAU
     return overview.fillna(0, list(counted)).join(lake["mart_health_score"].read(), "ticker", "left")
 
 
+def late_fetch_recovery_job(
+    spark: SparkSession, data_dir: str, late: tuple[datetime, datetime] = DEFAULT_LATE_SPAN
+) -> DataFrame:
+    """Run all jobs without the fetches of the ``late`` span, and again once those have arrived.
+
+    The jobs find the late fetches by themselves. Returns what that did to each ticker's silver and gold rows.
+    """
+    lake, raw = scratch_lake(spark), RawTables(spark, data_dir)
+
+    def deliver(fetches: RawTables) -> dict[str, DataFrame]:
+        runs = [functools.partial(run_job, job, fetches, lake, policy=Policy(repair=True)) for job in JOBS]
+        run_together(spark, *runs)
+        return _warehouse_tables(lake)
+
+    before, after = deliver(raw.without(*late)), deliver(raw)
+    compared = {name: row_changes(after[name], before[name], lake[name].keys) for name in after}
+    change = F.col("change")
+    return (
+        stack({name: rows.select("ticker", "change") for name, rows in compared.items()}, "table_name")
+        .groupBy("table_name", "ticker")
+        .agg(
+            F.count_if(change != "insert").alias("rows_before"),
+            F.count_if(change != "delete").alias("rows_after"),
+            F.count_if(change == "insert").alias("rows_added"),
+            F.count_if(change == "update").alias("rows_changed"),
+        )
+    )
+
+
+def import_ticker_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the files of a lake with one folder per ticker and day; what became of each, and what it held."""
+    lake = scratch_lake(spark)
+    migration.import_files(lake, RawTables(spark, data_dir).read("lake_contents"))
+    return migration.import_report(lake)
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six silver and two gold tables from all fetches; their rows per ticker."""
     lake = scratch_lake(spark)
@@ -124,12 +165,23 @@ def table_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the silver and gold tables and evaluate all their assertions. The overall verdict is logged."""
     lake = scratch_lake(spark)
     rebuild(lake, RawTables(spark, data_dir))
-    report = assertions.assertion_report({name: lake[name].read() for name in assertions.ASSERTIONS})
+    report = assertions.assertion_report(_warehouse_tables(lake))
     report = materialize(report, "assertions")
     log.info("table assertions %s", "passed" if assertions.passes(report.collect()) else "failed")
     return report
 
 
+def assertion_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the silver and gold tables, and list the row or key behind every failure of an assertion."""
+    lake = scratch_lake(spark)
+    rebuild(lake, RawTables(spark, data_dir))
+    day = F.coalesce("trade_date", "snapshot_date").alias("day")
+    key = ("ticker", day, "fiscal_year", "statement", "label", "article_id")
+    return assertions.failure_rows(_warehouse_tables(lake)).select(
+        "table_name", "assertion", "column_name", "severity", *key, "observed", "observed_label"
+    )
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and day, how many listed tickers were ingested, quarantined, failed or not delivered."""
     raw = RawTables(spark, data_dir).listed()
@@ -150,7 +202,7 @@ def price_fetch_plan(spark: SparkSession, data_dir: str, day: date = DEFAULT_PLA
 
 def ingest_state(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:
     """The state per ticker and source after successive loads of the fetch log: last fetch, status, retries."""
-    state = scratch_lake(spark)["fetch_state"]
+    lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        fetching.update_fetch_state(state, load.read("fetch_log"))
-    return state.read()
+        fetching.update_fetch_state(lake, load.read("fetch_log"))
+    return lake["fetch_state"].read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,31 @@ def quarantine_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantined("news", rejected, "item_pos", "id", "title", "link", "published")
 
 
+def publish_quarantine(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS, blame_bars: bool = True
+) -> DataFrame:
+    """Fill the quarantine of all four sources load by load, and read it through its one SQL view.
+
+    With ``blame_bars`` the high-low rule rejects only the bars that break it, and else their whole fetch.
+    """
+    lake, now = scratch_lake(spark), utc_now()
+    rejects: dict[str, Callable[[RawTables], DataFrame]] = {
+        "stock_prices": lambda load: PriceCheck(load.read("price_bars")).rejected(blame_bars),
+        "company_info": lambda load: SnapshotCheck(load.read("company_info")).rejected(),
+        "financials": lambda load: FilingCheck(load.read("statement_lines")).rejected(),
+        "news": lambda load: NewsCheck(load.read("news_entries")).rejected(),
+    }
+
+    def fill(source: str) -> None:
+        for load in RawTables(spark, data_dir).split_at(cutoffs):
+            landing.quarantine(lake, source, rejects[source](load), now)
+
+    run_together(spark, *[functools.partial(fill, source) for source in rejects])
+    keys = ("source", *FETCH_KEY, "trade_date", "statement", "line_no", "period_pos", "item_pos")
+    shown = ("close", "symbol", "value", "title", "source_name")
+    return spark.table(lake.publish_quarantine()).select(*keys, *shown, *_FAILURE_COLUMNS)
+
+
 def gated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver prices from only the fetches that pass validation, and quarantine the others."""
     lake, check = scratch_lake(spark), PriceCheck(read_raw(spark, data_dir, "price_bars"))
@@ -72,7 +99,7 @@ def gated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         run_together(
             spark,
             lambda: landing.quarantine(lake, "stock_prices", check.rejected(), utc_now()),
-            lambda: lake["stg_gated_prices"].keep_latest(prices.stage_bars(check.accepted())),
+            lambda: lake["stg_gated_prices"].upsert(prices.stage_bars(check.accepted())),
         )
     return lake["stg_gated_prices"].read()
 

@@ -116,17 +116,20 @@ def _with_first_reason(rows: DataFrame, reasons: Iterable[tuple[Column, str, str
     )
 
 
-def rejected_rows(suite: Suite, flagged: DataFrame, batches: DataFrame, quarantine_date: Column) -> DataFrame:
+def rejected_rows(
+    suite: Suite, flagged: DataFrame, batches: DataFrame, quarantine_date: Column, blame_rows: bool = False
+) -> DataFrame:
     """The rows to quarantine from the tallied ``batches``, with ``failed_expectation`` and ``failed_column``.
 
     A stale batch is rejected whole. Otherwise a row is named after the last failed column rule it breaks. A
     batch that fails only rules across columns is rejected whole, since these cast doubt on the delivery.
+    With ``blame_rows`` they are rules like any other, and reject only the rows that break them.
     """
     failing = batches.where("is_stale OR breaks_rules").select(
         *suite.batch_keys, "is_stale", *map(fails, suite.rules), quarantine_date.alias("quarantine_date")
     )
-    single = [rule for rule in reversed(suite.rules) if rule.column != MULTI_COLUMN]
-    across = [rule for rule in reversed(suite.rules) if rule.column == MULTI_COLUMN]
+    single = [rule for rule in reversed(suite.rules) if blame_rows or rule.column != MULTI_COLUMN]
+    across = [rule for rule in reversed(suite.rules) if rule not in single]
     no_single_failed = ~any_of(map(fails, single))
     reasons = [
         *([(F.col("is_stale"), "freshness", suite.freshness.reported_as)] if suite.freshness else []),

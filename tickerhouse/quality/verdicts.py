@@ -69,9 +69,12 @@ class PriceCheck:
         self.rows = flag_rows(self.suite, bars)
         self.batches = tally(self.suite, self.rows)
 
-    def rejected(self) -> DataFrame:
-        """Filed under the fetch's newest trading day, so that they can be traced to a market session."""
-        return rejected_rows(self.suite, self.rows, self.batches, F.col("newest_date"))
+    def rejected(self, blame_bars: bool = False) -> DataFrame:
+        """Filed under the fetch's newest trading day, so that they can be traced to a market session.
+
+        A bar whose high or low contradicts its open or close condemns its fetch, or with ``blame_bars`` only itself.
+        """
+        return rejected_rows(self.suite, self.rows, self.batches, F.col("newest_date"), blame_bars)
 
     def accepted(self) -> DataFrame:
         """The bars of the fetches that are fresh and break no rule."""

@@ -1,153 +1,108 @@
 """Read Parquet files whose columns appear, vanish, move and change type as one table.
 
 ``mergeSchema`` unites added columns but refuses a column that is an integer in one file and a double in the
-next. Here executors read the footers, files whose types agree are scanned together by Spark's own reader,
-with pruning and pushdown intact, and the scans are cast to common types and stacked.
+next. Here executors read the footers, and only the distinct pairs of column and type are collected. They then
+convert every file to the common types, and the result is stored once as an ordinary table, on which pruning
+and pushdown work and which has no small files.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickerhouse.functions.dates import to_utc
-from tickerhouse.operators.relational import union_all
-from tickerhouse.runtime import ship_with_tasks
+from tickerhouse.runtime import materialize, ship_with_tasks
 from tickerhouse.sources.files import Folder
+from tickerhouse.sources.foreign import arrow_schema, conform, convert, in_batches
 
 ship_with_tasks(__name__)
 
-# On these file systems Arrow fetches just the footer. On any other, Spark reads the file and hands over its end.
-_ARROW_SCHEMES = ("file:", "s3:", "s3a:", "gs:")
-_LAST_BYTES = f"substring(content, -least(length(content), {16 << 20}))"
-_LISTING_SALTS = 256
-
-# Spark has no nanosecond timestamp; it reads such a column as a count of nanoseconds.
-_NANOSECONDS = "nanoseconds"
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _NUMBERS = _INTEGERS | {"float", "double", "decimal"}
-_TIMES = {"timestamp", "timestamp_ntz", _NANOSECONDS}
-
-
-def _stored_types(file: str | bytes) -> str:
-    """The typed columns of a file, given by its URI or its last bytes, as a JSON object of names and types."""
-    source = pa.BufferReader(file) if isinstance(file, bytes) else file.removeprefix("file:").replace("s3a:", "s3:", 1)
-    footer = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-    instants = {column.name for column in footer.schema if column.physical_type == "INT96"}
-
-    def spark_type(column: pa.Field) -> str:
-        if pa.types.is_timestamp(column.type) and column.type.unit == "ns":
-            return _NANOSECONDS
-        return from_arrow_type(column.type, prefer_timestamp_ntz=column.name not in instants).simpleString()
-
-    typed = [column for column in footer.schema_arrow if not pa.types.is_null(column.type)]
-    return json.dumps({column.name: spark_type(column) for column in typed})
-
 
-def _read_footers(files: pd.Series) -> pd.Series:
-    return files.map(_stored_types)
 
+def _sources(folder: Folder) -> DataFrame:
+    """One column by which executors open the files.
 
-@dataclass
-class _Scan:
-    """Files that agree on the type of every column they share."""
+    That is the URI wherever Arrow knows the file system, and then it seeks to the footer and streams the rows.
+    Elsewhere Spark has to hand over whole files, which it can up to 2 GB each.
+    """
+    try:
+        FileSystem.from_uri(folder.uri.replace("s3a:", "s3:", 1).removeprefix("file:"))
+    except (pa.ArrowException, OSError):
+        return folder.parquet_files().select("content")
+    return folder.parquet_files().select(F.regexp_replace(F.regexp_replace("uri", "^s3a:", "s3:"), "^file:", ""))
 
-    types: dict[str, str] = field(default_factory=dict)
-    uris: list[str] = field(default_factory=list)
 
-    def accepts(self, types: Mapping[str, str]) -> bool:
-        return all(self.types.get(name, kind) == kind for name, kind in types.items())
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pq.ParquetFile]:
+    for source in (value.as_py() for batch in batches for value in batch.column(0)):
+        opened = pa.BufferReader(source) if isinstance(source, bytes) else source
+        with pq.ParquetFile(opened, coerce_int96_timestamp_unit="us") as file:
+            yield file
 
 
-def _files_by_types(folder: Folder) -> list[Row]:
-    """Rows of ``types`` and the ``uris`` that have them; the files of a common schema fill several rows."""
-    footer = F.col("uri") if folder.uri.startswith(_ARROW_SCHEMES) else F.expr(_LAST_BYTES)
-    files = folder.parquet_files().select("uri", F.pandas_udf(_read_footers, "string")(footer).alias("types"))
-    salt = F.pmod(F.hash("uri"), F.lit(_LISTING_SALTS))
-    return sorted(files.groupBy("types", salt).agg(F.collect_list("uri").alias("uris")).collect())
+def _spark_type(kind: pa.DataType) -> str:
+    if pa.types.is_unsigned_integer(kind):
+        return "bigint"
+    return "timestamp_ntz" if pa.types.is_timestamp(kind) else from_arrow_type(kind).simpleString()
 
 
-def _plan_scans(folder: Folder, wanted: set[str] | None, folder_keys: Iterable[str]) -> list[_Scan]:
-    """Group the files into as few scans as their types allow. Only file names leave the executors."""
-    scans: list[_Scan] = []
-    for layout in _files_by_types(folder):
-        stored = {name.lower(): kind for name, kind in json.loads(layout.types).items()}
-        types = {
-            name: kind
-            for name, kind in stored.items()
-            if name not in folder_keys and (wanted is None or name in wanted)
-        }
-        scan = next((scan for scan in scans if scan.accepts(types)), None)
-        if scan is None:
-            scans.append(scan := _Scan())
-        scan.types.update(types)
-        scan.uris.extend(layout.uris)
-    return scans
+def _stored_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = {(field.name.lower(), field.type) for file in _files(batches) for field in file.schema_arrow}
+    records = [{"name": name, "kind": _spark_type(kind)} for name, kind in found if not pa.types.is_null(kind)]
+    yield pa.RecordBatch.from_pylist(records, pa.schema({"name": pa.string(), "kind": pa.string()}))
 
 
 def _common_type(kinds: set[str]) -> str:
-    if kinds & _TIMES and kinds <= _TIMES | {"date"}:
-        return "timestamp_ntz"
     if len(kinds) == 1:
         return next(iter(kinds))
+    if kinds == {"timestamp_ntz", "date"}:
+        return "timestamp_ntz"
     if kinds <= _INTEGERS:
         return "bigint"
     return "double" if {kind.split("(")[0] for kind in kinds} <= _NUMBERS else "string"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _common_columns(sources: DataFrame) -> dict[str, str]:
+    kinds = defaultdict(set)
+    for name, kind in sources.mapInArrow(_stored_types, "name string, kind string").distinct().collect():
+        kinds[name].add(kind)
+    return {name: _common_type(kinds[name]) for name in sorted(kinds)}
 
 
-def _as_stored(name: str, kind: str | None) -> Column:
-    if kind is None:
-        return F.lit(None)
-    if kind == _NANOSECONDS:
-        return to_utc(F.timestamp_micros(F.expr(f"{_quoted(name)} div 1000")))
-    return to_utc(F.col(_quoted(name))) if kind == "timestamp" else F.col(_quoted(name))
+def _widen(values: pa.Array, target: pa.DataType) -> pa.Array:
+    """``convert``, except that a common type takes values of every kind."""
+    converted = convert(values, target)
+    if values.null_count in (converted.null_count, len(values)) or pa.types.is_floating(target):
+        return converted
+    if target == pa.string() and pa.types.is_nested(values.type):
+        return pa.array([None if value is None else str(value) for value in values.to_pylist()], target)
+    return values.cast(target)
 
 
-def read_drifting(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str] | None = None,
-    folder_keys: Mapping[str, str] | None = None,
-) -> DataFrame:
+def read_drifting(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Read every Parquet file under ``path`` as one table.
 
-    Columns unite by lower-cased name and are null where a file lacks them. Integers widen to bigint, mixed
-    numbers to double, times to zone-less UTC, and any other mix to text. ``columns`` (name to type) fixes
-    the result instead; a value that does not convert is then null. ``folder_keys`` declares the types of
-    the ``key=value`` folders to return.
+    Columns unite by lower-cased name and are null where a file lacks them, as is NaN. Integers widen to bigint,
+    mixed numbers to double, times to zone-less UTC, and any other mix to text. ``columns`` (name to type) fixes
+    the result instead; a value of another kind is then null.
     """
-    folder_keys = dict(folder_keys or {})
-    scans = _plan_scans(Folder(spark, path), columns and {name.lower() for name in columns}, folder_keys)
-    if not scans:
+    sources, converter = _sources(Folder(spark, path)), convert if columns else _widen
+    columns = columns or _common_columns(sources)
+    if not columns:
         raise FileNotFoundError(f"no Parquet files under {path}")
-    if columns is None:
-        names = dict.fromkeys(name for scan in scans for name in scan.types)
-        columns = {name: _common_type({scan.types[name] for scan in scans if name in scan.types}) for name in names}
-
-    def read(scan: _Scan) -> DataFrame:
-        schema = ", ".join(
-            f"{_quoted(name)} {'bigint' if kind == _NANOSECONDS else kind}"
-            for name, kind in (scan.types | folder_keys).items()
-        )
-        converted = [
-            _as_stored(name.lower(), scan.types.get(name.lower())).try_cast(kind).alias(name)
-            for name, kind in columns.items()
-        ]
-        files = [_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in scan.uris]
-        return spark.read.schema(schema).option("basePath", path).parquet(*files).select(*converted, *folder_keys)
-
-    return union_all(read(scan) for scan in scans)
+    declared = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    schema = arrow_schema(declared)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pa.table(part) for file in _files(batches) for part in file.iter_batches(8192, use_threads=False))
+        return in_batches(conform(part, schema, str.lower, converter) for part in parts)
+
+    return materialize(sources.mapInArrow(read, declared), "undrifted")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import threading
+import json
+import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A rename on HDFS refuses to replace a file, but one on a local disk does not.
-_RENAMING = threading.Lock()
-
 
 class Folder:
     """A folder that may not exist yet. Names passed to its methods are relative to it."""
@@ -34,9 +33,18 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def size(self, name: str) -> int:
-        """The bytes of all files under a name."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def children(self, name: str) -> list[str]:
+        """The files and folders directly under a name; none if it does not exist."""
+        entries = self._system.listStatus(self._child(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def any_parquet_file(self, name: str) -> str | None:
+        """The URI of a Parquet file at or under a name. The listing stops at the first."""
+        files = self._system.listFiles(self._child(name), True)
+        while files.hasNext():
+            if (uri := files.next().getPath().toString()).endswith(".parquet"):
+                return uri
+        return None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -46,16 +54,24 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; an existing one is never replaced."""
+        """Create a file that appears whole or not at all; an existing one is never replaced.
+
+        That holds across processes on HDFS, whose rename refuses to replace, and on local or shared disks,
+        where a hard link does the same. Object stores check and copy in two steps.
+        """
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _RENAMING:
-            if self.exists(name) or not self._system.rename(draft, self._child(name)):
-                raise FileExistsError(f"{self.path}/{name}")
+        if self.uri.startswith("file:"):
+            try:
+                os.link(draft.toUri().getPath(), self._child(name).toUri().getPath())
+            finally:
+                self._system.delete(draft, False)
+        elif self.exists(name) or not self._system.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def parquet_files(self) -> DataFrame:
         """The Parquet files at any depth: ``uri``, ``name`` and ``content``, which is read only if it is used."""
@@ -65,3 +81,28 @@ class Folder:
             F.substr("path", F.lit(len(self.uri) + 2)).alias("name"),
             "content",
         )
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Small JSON records under a name in a folder, numbered from 1. Each number can be taken only once."""
+
+    folder: Folder
+    name: str
+
+    def last(self) -> tuple[int, dict]:
+        """The last number and its record, or 0 and an empty one; a doubling search spares listing them all."""
+        number, step = 0, 1
+        while step:
+            if self.folder.exists(self._file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number, json.loads(self.folder.read_text(self._file(number))) if number else {}
+
+    def add(self, number: int, record: dict) -> None:
+        """Raises ``FileExistsError`` if another writer has taken the number."""
+        self.folder.create_text(self._file(number), json.dumps(record, indent=1, sort_keys=True))
+
+    def _file(self, number: int) -> str:
+        return f"{self.name}/{number:09d}.json"

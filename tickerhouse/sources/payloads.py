@@ -20,20 +20,25 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_members(payloads: DataFrame) -> DataFrame:
-    """Replace ``payload`` by ``members``: its marked top-level keys and values, null if it is no object."""
+    """Add ``members``: the payload's marked top-level keys and values, null if it is no object."""
     marked = F.regexp_replace("payload", _STRING_LITERAL, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"body":'), marked, F.lit(',"end":{}}'))
     parsed = with_costly_column(
         payloads, "envelope", F.from_json(wrapped, "map<string, map<string, string>>", _STRICT_JSON)
     )
     is_whole = F.map_keys("envelope") == F.array(F.lit("body"), F.lit("end"))
-    return parsed.withColumn("members", F.when(is_whole, F.col("envelope")["body"])).drop("payload", "envelope")
+    return parsed.withColumn("members", F.when(is_whole, F.col("envelope")["body"])).drop("envelope")
 
 
 def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(len(_MARK) + 1))
 
 
+def _number(value: Column) -> Column:
+    """A number beyond the range of a double comes back as "Infinity" in quotes, but without the mark."""
+    return F.btrim(value, F.lit('"')).try_cast("double")
+
+
 def _json_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
@@ -61,23 +66,44 @@ def decode_company_payloads(payloads: DataFrame) -> DataFrame:
         }
     )
     texts = [F.when(F.col(name).startswith(_MARK), _unmarked(F.col(name))).alias(name) for name in COMPANY_TEXT_FIELDS]
-    # A number beyond the range of a double comes back as "Infinity" in quotes, but without the mark.
-    numbers = [F.btrim(name, F.lit('"')).try_cast("double").alias(name) for name in COMPANY_NUMBER_FIELDS]
+    numbers = [_number(F.col(name)).alias(name) for name in COMPANY_NUMBER_FIELDS]
     return members.select(
         "payload_id", "ticker", "fetched_at", F.col("members").isNotNull().alias("is_valid"), *texts, *numbers
     ).distinct()
 
 
-def field_drift(payloads: DataFrame) -> DataFrame:
-    """Per top-level key and JSON type: how many payloads and tickers carry it, and over which days."""
-    members = _with_members(payloads.dropDuplicates(["payload_id"]))
+def _entries() -> Column:
+    """The keys and values of ``members``. Of a key written twice, the first value counts."""
     keys = F.map_keys("members")
-    # Of a key written twice in one object, the first value counts.
-    entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_entries("members")).otherwise(
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_entries("members")).otherwise(
         F.filter(F.map_entries("members"), lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
     )
+
+
+def with_fields(payloads: DataFrame) -> DataFrame:
+    """The payloads that are one complete JSON object, with ``fields``: every top-level key and its typed value."""
+
+    def typed(entry: Column) -> Column:
+        value, kind = entry["value"], _json_type(entry["value"])
+        nested = F.regexp_replace(value, _STRING_LITERAL.replace('"', f'"{_MARK}?', 1), '"$1')
+        field = F.struct(
+            kind.alias("json_type"),
+            F.when(kind == "string", _unmarked(value)).alias("text_value"),
+            F.when(kind == "number", _number(value)).alias("number_value"),
+            F.when(kind == "boolean", value == "true").alias("flag_value"),
+            F.when(kind.isin("array", "object"), nested).alias("nested_json"),
+        )
+        return F.struct(_unmarked(entry["key"]), field)
+
+    objects = _with_members(payloads).where(F.col("members").isNotNull())
+    return objects.withColumn("fields", F.map_from_entries(F.transform(_entries(), typed))).drop("members")
+
+
+def field_drift(payloads: DataFrame) -> DataFrame:
+    """Per top-level key and JSON type: how many payloads and tickers carry it, and over which days."""
+    members = _with_members(payloads.dropDuplicates(["payload_id"]))
     return (
-        members.select("ticker", fetch_date().alias("day"), F.inline(entries))
+        members.select("ticker", fetch_date().alias("day"), F.inline(_entries()))
         .groupBy(_unmarked(F.col("key")).alias("field"), _json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("payloads"),

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerhouse.models.financials import LINE_COLUMNS, melt
 from tickerhouse.runtime import materialize
-from tickerhouse.sources import feeds, listings, payloads
+from tickerhouse.sources import exports, feeds, listings, payloads
 from tickerhouse.sources.raw import read_raw
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,14 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.field_drift(read_raw(spark, data_dir, "company_payloads"))
 
 
+def melt_wide_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per filled cell of the exported statement files, with the years and end date of its column's header."""
+    cells = melt(exports.export_lines(read_raw(spark, data_dir, "lake_contents")), exports.EXPORT_LINE_KEY)
+    return cells.select(
+        "path", "line_no", "period", "ticker", "statement", *LINE_COLUMNS, "value", "year", "fiscal_year", "period_end"
+    )
+
+
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed data files that lie outside their domain's layout. Each domain's verdict is logged."""
     files = read_raw(spark, data_dir, "lake_files")

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import time_literal
 from tickerhouse.functions.numbers import nan_as_null
-from tickerhouse.operators.relational import matching, not_matching
-from tickerhouse.runtime import materialize
+from tickerhouse.operators.relational import matching
 from tickerhouse.session import split_skewed_joins
 
 # The fields of a vendor's company snapshot.
@@ -82,8 +81,10 @@ SCHEMAS = {
     "article_labels": "article_id string, sentiment string, is_holdout boolean",
     "fetch_log": f"attempt_id bigint, {_FETCH}, source string, attempt int, error string",
     "lake_files": "path string, size_bytes bigint, modified_at timestamp_ntz",
+    "lake_contents": "path string, content binary",
     "exchange_names": "exchange_code string, exchange_name string",
 }
+SCHEMAS["reworded_lines"] = SCHEMAS["statement_lines"]
 
 # Where the queries that load a table in several runs divide the fetches, unless they are told otherwise.
 DEFAULT_CUTOFFS = (datetime(2026, 3, 9),)
@@ -97,8 +98,8 @@ class RawTables:
     folder: str
     start: datetime | None = None
     end: datetime | None = None
-    only_listed: bool = False
-    longest_broadcast_list: int = 2_000_000
+    withheld: tuple[datetime, datetime] | None = None
+    chosen: DataFrame | None = None
 
     def __post_init__(self) -> None:
         split_skewed_joins(self.spark)
@@ -109,7 +110,15 @@ class RawTables:
 
     def listed(self) -> RawTables:
         """Only the fetches of tickers on the ticker list."""
-        return replace(self, only_listed=True)
+        return self.only(self.read("tickers"))
+
+    def only(self, chosen: DataFrame) -> RawTables:
+        """Only the given tickers or fetches, in place of any earlier such choice."""
+        return replace(self, chosen=chosen)
+
+    def without(self, start: datetime, end: datetime) -> RawTables:
+        """As if the fetches from ``start`` up to but excluding ``end`` had not been delivered yet."""
+        return replace(self, withheld=(start, end))
 
     def split_at(self, cutoffs: Sequence[datetime]) -> list[RawTables]:
         """Consecutive loads that hold every fetch once."""
@@ -132,15 +141,12 @@ class RawTables:
             rows = rows.where(F.col("fetched_at") >= time_literal(self.start))
         if self.end is not None:
             rows = rows.where(F.col("fetched_at") < time_literal(self.end))
-        return without_nan(self._of_listed_tickers(rows) if self.only_listed else rows)
-
-    def _of_listed_tickers(self, rows: DataFrame) -> DataFrame:
-        """Filter by the list if it is short, and else by the tickers it lacks, which are usually few."""
-        listed = self.read("tickers")
-        if listed.count() <= self.longest_broadcast_list:
-            return matching(rows, F.broadcast(listed), ["ticker"])
-        unlisted = not_matching(rows.select("ticker").distinct(), self.tickers(), ["ticker"])
-        return not_matching(rows, materialize(unlisted, "unlisted"), ["ticker"])
+        if self.withheld is not None:
+            first, end = map(time_literal, self.withheld)
+            rows = rows.where((F.col("fetched_at") < first) | (F.col("fetched_at") >= end))
+        if self.chosen is not None:
+            rows = matching(rows, self.chosen, self.chosen.columns)
+        return without_nan(rows)
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

@@ -6,78 +6,88 @@ path. They do not say when they were fetched, so the start of their folder's day
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import date_from_parts
-from tickerhouse.sources.drift import read_drifting
-from tickerhouse.sources.raw import COMPANY_NUMBER_FIELDS, COMPANY_TEXT_FIELDS, without_nan
+from tickerhouse.runtime import ship_with_tasks
+from tickerhouse.sources.files import Folder
+from tickerhouse.sources.foreign import conform, read_contents
+from tickerhouse.sources.raw import COMPANY_NUMBER_FIELDS, COMPANY_TEXT_FIELDS
 
-_DAY_FOLDERS = {"ticker": "string", "year": "int", "month": "int", "date": "int"}
-_YEAR_FOLDERS = {"ticker": "string", "statement": "string", "year": "int"}
+ship_with_tasks(__name__)
 
+PATH_COLUMNS = "ticker string, year int, day date, statement string"
+# The columns that the files of each domain are read into.
+STORED_COLUMNS = {
+    "stock_prices": """
+        open double, high double, low double, close double, volume bigint, dividends double, stock_splits double""",
+    "company_info": ", ".join(
+        [*(f"{name} string" for name in COMPANY_TEXT_FIELDS), *(f"{name} double" for name in COMPANY_NUMBER_FIELDS)]
+    ),
+    "financials": """
+        label string, depth int, is_abstract boolean, is_total boolean, section string, confidence double,
+        fiscal_year string, value double""",
+    "news": "id string, title string, link string, summary string, source string, published timestamp_ntz",
+}
 
-def _read_days(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    day = date_from_parts(F.col("year"), F.col("month"), F.col("date"))
-    problem = F.format_string("%s has a folder for a day that does not exist: %s-%s-%s", *_DAY_FOLDERS)
-    fetched_at = F.coalesce(day.cast("timestamp_ntz"), F.raise_error(problem))
-    rows = read_drifting(spark, path, columns, _DAY_FOLDERS)
-    return without_nan(rows).withColumn("fetched_at", fetched_at).drop("year", "month", "date")
+_DATA_FILE = rf"(?s)^bronze/({'|'.join(STORED_COLUMNS)})/.*\.parquet\z"
+_DAY_FILE = r"^bronze/(?!financials/)[^/]+/ticker=([^/]+)/year=(\d{4})/month=(\d\d)/date=(\d\d)/[^/]+\.parquet\z"
+_YEAR_FILE = r"^bronze/financials/ticker=([^/]+)/statement=([^/]+)/year=(\d{4})/[^/]+\.parquet\z"
 
 
-def _position_in(*folder: str, order: list[str]) -> Column:
-    """Number the rows of what was one small file."""
-    return F.row_number().over(Window.partitionBy(*folder).orderBy(*order)) - 1
+def tree_files(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The Parquet files of a bronze folder as ``(path, content)``, with paths that begin ``bronze/``."""
+    files = Folder(spark, bronze_dir).parquet_files()
+    return files.select(F.concat(F.lit("bronze/"), "name").alias("path"), "content")
 
 
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Raw price bars from ``ticker=/year=/month=/date=`` folders."""
-    columns = dict.fromkeys(["open", "high", "low", "close", "dividends", "stock splits"], "double")
-    bars = _read_days(spark, path, columns | {"volume": "bigint"}).withColumnRenamed("stock splits", "stock_splits")
-    return bars.withColumn("trade_date", F.col("fetched_at").cast("date"))
+def with_path_columns(files: DataFrame) -> DataFrame:
+    """Add ``domain`` (null for files that are no bronze data), ``is_placed`` and the ``PATH_COLUMNS``."""
 
+    def part(pattern: str, group: int) -> Column:
+        return F.nullif(F.regexp_extract("path", pattern, group), F.lit(""))
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Raw company snapshots from day folders whose columns are the vendor's camel-case keys."""
-    fields = dict.fromkeys(COMPANY_TEXT_FIELDS, "string") | dict.fromkeys(COMPANY_NUMBER_FIELDS, "double")
-    names = {name.replace("_", ""): name for name in fields}
-    return _read_days(spark, path, {key: fields[name] for key, name in names.items()}).withColumnsRenamed(names)
-
-
-def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Raw feed entries from day folders in which ``published`` is already a timestamp."""
-    columns = dict.fromkeys(["id", "title", "link", "summary", "source"], "string") | {"published": "timestamp_ntz"}
-    return _read_days(spark, path, columns).withColumns(
+    placed = files.withColumns(
         {
-            "item_pos": _position_in("ticker", "fetched_at", order=["published", "id", "link"]),
-            "published": F.concat(
-                F.date_format(F.col("published").cast("date"), "d MMM yyyy "),
-                F.substring(F.col("published").cast("string"), 12, 8),
-                F.lit(" GMT"),
-            ),
+            "domain": part(_DATA_FILE, 1),
+            "ticker": F.coalesce(part(_DAY_FILE, 1), part(_YEAR_FILE, 1)),
+            "year": F.coalesce(part(_DAY_FILE, 2), part(_YEAR_FILE, 3)).cast("int"),
+            "day": date_from_parts(*[part(_DAY_FILE, group) for group in (2, 3, 4)]),
+            "statement": part(_YEAR_FILE, 2),
         }
     )
+    return placed.withColumn("is_placed", F.col("day").isNotNull() | F.col("statement").isNotNull())
 
 
-def read_statement_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw statement lines, of one period each, from melted ``ticker=/statement=/year=`` folders."""
-    columns = {
-        "label": "string",
-        "depth": "int",
-        "is_abstract": "boolean",
-        "is_total": "boolean",
-        "section": "string",
-        "confidence": "double",
-        "fiscal_year": "string",
-        "value": "double",
-    }
-    cells = without_nan(read_drifting(spark, path, columns, _YEAR_FOLDERS))
-    return cells.withColumns(
-        {
-            "fetched_at": F.make_date("year", F.lit(1), F.lit(1)).cast("timestamp_ntz"),
-            "line_no": _position_in(*_YEAR_FOLDERS, order=list(columns)),
-            "periods": F.array(F.struct(F.col("fiscal_year").alias("period"), "value")),
-        }
-    ).drop("year", "fiscal_year", "value")
+def _under_our_names(stored: pa.Table, schema: pa.Schema) -> pa.Table:
+    return conform(stored, schema, lambda name: re.sub("[ _]", "", name.lower()))
+
+
+def read_domain(files: DataFrame, domain: str) -> DataFrame:
+    """The ``read_contents`` of a domain's well-placed files; case, spaces and underscores in names do not count."""
+    placed = with_path_columns(files.where(F.col("path").startswith(f"bronze/{domain}/"))).where("is_placed")
+    return with_path_columns(read_contents(placed, STORED_COLUMNS[domain], _under_our_names))
+
+
+def _position_in(*folder: str) -> Column:
+    """Number the rows of what was one small folder."""
+    return F.row_number().over(Window.partitionBy(*folder).orderBy("path", "row_no")) - 1
+
+
+def as_fetches(rows: DataFrame, domain: str) -> DataFrame:
+    """The rows of ``read_domain`` in the shape of the domain's raw table."""
+    fetched = rows.withColumn(
+        "fetched_at", F.coalesce("day", F.make_date("year", F.lit(1), F.lit(1))).cast("timestamp_ntz")
+    )
+    if domain == "financials":
+        periods = F.array(F.struct(F.col("fiscal_year").alias("period"), "value"))
+        return fetched.withColumns({"line_no": _position_in("ticker", "statement", "year"), "periods": periods})
+    if domain == "news":
+        day = F.date_format(F.col("published").cast("date"), "d MMM yyyy ")
+        published = F.concat(day, F.substring(F.col("published").cast("string"), 12, 8), F.lit(" GMT"))
+        return fetched.withColumns({"item_pos": _position_in("ticker", "day"), "published": published})
+    return fetched.withColumn("trade_date", F.col("day"))

@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
 No row may be dropped as late, so a watermark cannot bound a state store. The state is therefore the tables
-themselves: each increment is merged into the partitions it touches. Every merge gives the same table for
+themselves, to which each increment adds only the keys it brings. Every merge gives the same table for
 any order or repetition of increments, which makes it safe for Spark to run an increment again after a stop.
 """
 
@@ -19,7 +19,7 @@ from tickerhouse.functions.dates import fetch_date
 from tickerhouse.lake import landing
 from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.partitioning import Partitioning, by_hash
-from tickerhouse.lake.table import Table
+from tickerhouse.lake.table import Table, Transform
 from tickerhouse.runtime import run_together, utc_now
 from tickerhouse.sources.raw import RawTables, stream_raw
 
@@ -29,16 +29,16 @@ DEFAULT_BUCKETS = 8
 class StreamJob(ABC):
     """A stream with a folder of its own for its tables, its quarantine and its checkpoint.
 
-    Tables without a time axis are spread over ``buckets`` by ticker, so that an increment with few tickers
-    reads and rewrites only theirs. The number is fixed when the stream first runs.
+    Tables without a time axis are spread over ``buckets`` by ticker, which are compacted one group at a
+    time. The number is fixed when the stream first runs.
     """
 
     raw_tables: ClassVar[tuple[str, ...]]
     output: Table
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str | Lake, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
-        self.lake = Lake(spark, folder)
+        self.lake = folder if isinstance(folder, Lake) else Lake(spark, folder)
         self.buckets = buckets
         self.by_ticker = by_hash("ticker", buckets)
         self.define_tables()
@@ -80,8 +80,14 @@ class StreamJob(ABC):
             run_together(self.spark, *copies)
             self.catch_up(inbox)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning) -> Table:
-        return Table(self.spark, f"{self.lake.folder}/live/{name}", schema, keys, partitioning)
+    def compact(self) -> None:
+        """Fold the increments of all the job's tables together, which keeps reading them cheap. Not while it runs."""
+        run_together(self.spark, *[table.compact for table in self.lake.opened_tables()])
+
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning, combine: Transform | None = None
+    ) -> Table:
+        return self.lake.table(f"live/{name}", schema, keys, partitioning, combine)
 
     def _quarantine(self, source: str, rejected: DataFrame) -> None:
         landing.quarantine(self.lake, source, rejected.withColumn("quarantine_date", fetch_date()), utc_now())

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from tickerhouse.lake import landing, schemas
 from tickerhouse.lake.partitioning import by_value
-from tickerhouse.lake.table import Table
+from tickerhouse.lake.table import greatest
 from tickerhouse.models import company, financials, health
-from tickerhouse.operators.relational import matching, union_all
+from tickerhouse.operators.relational import union_all
 from tickerhouse.runtime import cached, run_together
 from tickerhouse.sources.raw import stream_raw
 from tickerhouse.streaming.base import StreamJob
 
 
-def _stored_for(table: Table, tickers: DataFrame) -> DataFrame:
-    return matching(table.read_partitions_of(tickers), tickers, ["ticker"])
-
-
 def _staged(info: DataFrame) -> DataFrame:
     return company.stage_snapshots(company.with_snapshot_date(info), "fetched_at")
 
@@ -29,14 +25,16 @@ class FinancialsStream(StreamJob):
     raw_tables = ("statement_lines",)
 
     def define_tables(self) -> None:
-        self.cells = self._table("cells", schemas.BRONZE_FINANCIALS, financials.CELL_KEY, self.by_ticker)
+        self.cells = self._table(
+            "cells", schemas.BRONZE_FINANCIALS, financials.CELL_KEY, self.by_ticker, financials.current_cells
+        )
         self.output = self._table("yearly_financials", schemas.YEARS, financials.YEAR_KEY, self.by_ticker)
 
     def update(self, increment: DataFrame) -> None:
         with cached(increment.select("ticker").distinct()) as tickers:
             if tickers.count():
                 landing.merge_lines(self.cells, increment)
-                years = financials.pivot(financials.line_items(_stored_for(self.cells, tickers)))
+                years = financials.pivot(financials.line_items(self.cells.read_matching(tickers)))
                 self.output.replace_groups(tickers, years)
 
 
@@ -52,7 +50,8 @@ class CompanyHistoryStream(StreamJob):
     def define_tables(self) -> None:
         tracked = ", ".join(f"{name} string" for name in company.TRACKED)
         schema = f"ticker string, snapshot_date date, fetched_at timestamp_ntz, {tracked}"
-        self.days = self._table("daily_profiles", schema, company.SNAPSHOT_KEY, by_value("snapshot_date"))
+        keys = company.SNAPSHOT_KEY
+        self.days = self._table("daily_profiles", schema, keys, by_value("snapshot_date"), greatest(keys))
         self.output = self._table("company_history", schemas.VERSIONS, ("ticker", "valid_from"), self.by_ticker)
 
     def rows(self, inbox: str) -> DataFrame:
@@ -62,10 +61,10 @@ class CompanyHistoryStream(StreamJob):
         (earliest,) = increment.agg(F.min("snapshot_date")).first()
         if earliest is None:
             return
-        self.days.keep_latest(increment)
+        self.days.upsert(increment)
         touched = increment.groupBy("ticker").agg(F.min("snapshot_date").alias("changed_from"))
         is_settled = F.col("snapshot_date") < F.col("changed_from")
-        stored = self.output.read_partitions_of(touched)
+        stored = self.output.read_matching(touched.select("ticker"))
         versions = stored.withColumnRenamed("valid_from", "snapshot_date").join(touched, "ticker")
         days = self.days.read_from(earliest).join(touched, "ticker")
         history = company.history(union_all([versions.where(is_settled), days.where(~is_settled)]))
@@ -82,10 +81,10 @@ class HealthScoreStream(StreamJob):
     raw_tables = ("company_info", "statement_lines")
 
     def define_tables(self) -> None:
-        self.financials = FinancialsStream(self.spark, self.lake.folder, self.buckets)
+        self.financials = FinancialsStream(self.spark, self.lake, self.buckets)
         ratios = ", ".join(f"{check.metric} double" for check in health.RATIO_CHECKS)
         schema = f"ticker string, fetched_at timestamp_ntz, snapshot_date date, sector string, {ratios}"
-        self.companies = self._table("companies", schema, ["ticker"], self.by_ticker)
+        self.companies = self._table("companies", schema, ["ticker"], self.by_ticker, greatest(["ticker"]))
         scores = "ticker string, snapshot_date date, fiscal_year int, total_score double, health_label string"
         self.output = self._table("health_scores", scores, ["ticker"], self.by_ticker)
 
@@ -97,9 +96,9 @@ class HealthScoreStream(StreamJob):
         is_snapshot = F.col("snapshot_date").isNotNull()
         run_together(
             self.spark,
-            lambda: self.companies.keep_latest(increment.where(is_snapshot)),
+            lambda: self.companies.upsert(increment.where(is_snapshot)),
             lambda: self.financials.update(increment.where(~is_snapshot)),
         )
         with cached(increment.select("ticker").distinct()) as tickers:
-            companies, years = _stored_for(self.companies, tickers), _stored_for(self.financials.output, tickers)
+            companies, years = self.companies.read_matching(tickers), self.financials.output.read_matching(tickers)
             self.output.upsert(health.scored_companies(companies, years))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickerhouse.functions.dates import window_start
 from tickerhouse.lake import schemas
 from tickerhouse.lake.partitioning import by_day, by_month
+from tickerhouse.lake.table import greatest
 from tickerhouse.models.news import ARTICLE_KEY, dated_entries, under_silver_names, with_article_id, with_publish_time
-from tickerhouse.operators.relational import matching
 from tickerhouse.quality.rules import Rule, Suite
 from tickerhouse.quality.validation import split_rows
 from tickerhouse.runtime import cached, run_together
@@ -17,12 +17,25 @@ from tickerhouse.sources import feeds
 from tickerhouse.sources.raw import FETCH_KEY
 from tickerhouse.streaming.base import StreamJob
 
+_BY_PUBLISH_DAY = by_day("published_at", "publish_day")
 # What an entry needs to find its place in the article table.
 _PLACEABLE = Suite(
     FETCH_KEY, ("item_pos",), (Rule("not_null", "article_id"), Rule("not_null", "published", read_from="published_at"))
 )
 
 
+def _one_per_article(sightings: DataFrame) -> DataFrame:
+    version = F.struct(*[name for name in sightings.columns if name not in (*ARTICLE_KEY, "first_fetched_at")])
+    return (
+        sightings.groupBy(*ARTICLE_KEY)
+        .agg(
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max_by(version, F.struct("last_fetched_at", "item_pos")).alias("latest"),
+        )
+        .select(*ARTICLE_KEY, "first_fetched_at", "latest.*")
+    )
+
+
 class ArticleStream(StreamJob):
     """Keeps the last delivered version of every article per ticker, and when it was first and last seen."""
 
@@ -30,33 +43,21 @@ class ArticleStream(StreamJob):
 
     def define_tables(self) -> None:
         schema = f"{schemas.ARTICLES}, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, item_pos int"
-        self.output = self._table("articles", schema, ARTICLE_KEY, by_day("published_at", "publish_day"))
+        self.output = self._table("articles", schema, ARTICLE_KEY, _BY_PUBLISH_DAY, _one_per_article)
 
     def update(self, increment: DataFrame) -> None:
-        accepted = dated_entries(increment).where(F.col("article_id").isNotNull())
-        _, rejected = split_rows(_PLACEABLE, with_article_id(with_publish_time(increment)))
         seen = {"first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at")}
-        articles = self._one_per_article(under_silver_names(accepted).withColumns(seen))
-        run_together(
-            self.spark,
-            lambda: self.output.merge(articles, lambda stored, new: self._one_per_article(stored.unionByName(new))),
-            lambda: self._quarantine("news", rejected),
-        )
+        with cached(with_article_id(with_publish_time(increment))) as entries:
+            accepted, rejected = split_rows(_PLACEABLE, entries)
+            run_together(
+                self.spark,
+                lambda: self.output.upsert(under_silver_names(accepted).withColumns(seen)),
+                lambda: self._quarantine("news", rejected),
+            )
 
     def read(self) -> DataFrame:
         return self.output.read().drop("item_pos")
 
-    def _one_per_article(self, sightings: DataFrame) -> DataFrame:
-        version = F.struct(*[name for name in self.output.columns if name not in (*ARTICLE_KEY, "first_fetched_at")])
-        return (
-            sightings.groupBy(*ARTICLE_KEY)
-            .agg(
-                F.min("first_fetched_at").alias("first_fetched_at"),
-                F.max_by(version, F.struct("last_fetched_at", "item_pos")).alias("latest"),
-            )
-            .select(*ARTICLE_KEY, "first_fetched_at", "latest.*")
-        )
-
 
 class FeedDocumentStream(StreamJob):
     """Keeps the last delivered version of every article per ticker, parsing raw RSS documents on the way."""
@@ -68,7 +69,8 @@ class FeedDocumentStream(StreamJob):
         schema = """
             ticker string, article_id string, headline string, source_link string, summary string,
             published_at timestamp_ntz, fetched_at timestamp_ntz, feed_id bigint, item_pos int"""
-        self.output = self._table("articles", schema, ARTICLE_KEY, by_day("published_at", "publish_day"))
+        latest = greatest(ARTICLE_KEY, self._ARRIVAL_ORDER)
+        self.output = self._table("articles", schema, ARTICLE_KEY, _BY_PUBLISH_DAY, latest)
 
     def update(self, increment: DataFrame) -> None:
         with cached(feeds.with_items(increment)) as documents:
@@ -78,7 +80,7 @@ class FeedDocumentStream(StreamJob):
             )
             run_together(
                 self.spark,
-                lambda: self.output.keep_latest(under_silver_names(entries), by=self._ARRIVAL_ORDER),
+                lambda: self.output.upsert(under_silver_names(entries)),
                 lambda: self._quarantine("news_feeds", rejected),
             )
 
@@ -97,12 +99,13 @@ class NewsVolumeStream(StreamJob):
     _WINDOW_KEY = ("ticker", "window_start")
 
     def define_tables(self) -> None:
-        window = "ticker string, window_start timestamp_ntz"
+        window, keys = "ticker string, window_start timestamp_ntz", (*self._WINDOW_KEY, "article_id")
         self.seen = self._table(
             "window_articles",
             f"{window}, article_id string, published_at timestamp_ntz",
-            (*self._WINDOW_KEY, "article_id"),
+            keys,
             by_day("window_start", "day"),
+            greatest(keys, ["published_at"]),
         )
         counts = f"{window}, articles bigint, last_published_at timestamp_ntz"
         self.output = self._table("news_volume", counts, self._WINDOW_KEY, by_month("window_start"))
@@ -115,10 +118,10 @@ class NewsVolumeStream(StreamJob):
         entries = dated_entries(increment.distinct()).where(F.col("article_id").isNotNull())
         start = window_start(F.col("published_at"), self._WINDOW_HOURS)
         with cached(entries.withColumn("window_start", start).select(*self.seen.columns)) as sightings:
-            self.seen.keep_latest(sightings, by=["published_at"])
+            self.seen.upsert(sightings)
             touched = sightings.select(*self._WINDOW_KEY).distinct()
             self.output.upsert(
-                matching(self.seen.read_partitions_of(sightings), touched, self._WINDOW_KEY)
+                self.seen.read_matching(touched)
                 .groupBy(*self._WINDOW_KEY)
                 .agg(F.count("*").alias("articles"), F.max("published_at").alias("last_published_at"))
             )

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.lake.partitioning import by_day
 from tickerhouse.operators.relational import join_on_keys
 from tickerhouse.operators.sequences import with_adjacent
-from tickerhouse.plans.fetching import FEED_KEY, fetch_outcomes
+from tickerhouse.plans.fetching import FEED_KEY, fetch_outcomes, outcome_table
 from tickerhouse.runtime import cached
 from tickerhouse.streaming.base import StreamJob
 
 
-def _any_succeeded(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy(*FEED_KEY, "fetched_at").agg(F.bool_or("succeeded").alias("succeeded"))
-
-
 def _unsettled_since(attempts: DataFrame, outages: DataFrame) -> DataFrame:
     """Per ticker and source with new attempts: their earliest time, or the start of an outage they fall into."""
     touched = attempts.groupBy(*FEED_KEY).agg(F.min("fetched_at").alias("since"))
@@ -61,16 +56,15 @@ class OutageStream(StreamJob):
     raw_tables = ("fetch_log",)
 
     def define_tables(self) -> None:
-        fetches = "ticker string, source string, fetched_at timestamp_ntz, succeeded boolean"
-        self.fetches = self._table("fetches", fetches, (*FEED_KEY, "fetched_at"), by_day("fetched_at", "day"))
+        self.fetches = outcome_table(self.lake)
         outages = """
             ticker string, source string, started_at timestamp_ntz, last_failed_at timestamp_ntz,
             failed_fetches bigint, recovered_at timestamp_ntz"""
         self.output = self._table("outages", outages, (*FEED_KEY, "started_at"), self.by_ticker)
 
     def update(self, increment: DataFrame) -> None:
-        self.fetches.merge(fetch_outcomes(increment).drop("retries"), _any_succeeded)
-        stored = self.output.read_partitions_of(increment)
+        self.fetches.upsert(fetch_outcomes(increment))
+        stored = self.output.read_matching(increment.select(*FEED_KEY).distinct())
         with cached(_unsettled_since(increment, stored)) as starts:
             (earliest,) = starts.agg(F.min("since")).first()
             if earliest is None:

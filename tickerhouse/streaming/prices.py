@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerhouse.lake import schemas
 from tickerhouse.lake.partitioning import by_month
+from tickerhouse.lake.table import greatest
 from tickerhouse.models.prices import BAR_KEY, stage_bars
 from tickerhouse.quality.rules import declared_suites
 from tickerhouse.quality.validation import split_rows
@@ -19,12 +20,12 @@ class PriceStream(StreamJob):
     raw_tables = ("price_bars",)
 
     def define_tables(self) -> None:
-        self.output = self._table("prices", schemas.FETCHED_PRICES, BAR_KEY, by_month("trade_date"))
+        self.output = self._table("prices", schemas.FETCHED_PRICES, BAR_KEY, by_month("trade_date"), greatest(BAR_KEY))
 
     def update(self, increment: DataFrame) -> None:
         sound, rejected = split_rows(declared_suites()["stock_prices"], increment)
         run_together(
             self.spark,
-            lambda: self.output.keep_latest(stage_bars(sound)),
+            lambda: self.output.upsert(stage_bars(sound)),
             lambda: self._quarantine("stock_prices", rejected),
         )
