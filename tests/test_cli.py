@@ -38,7 +38,9 @@ def test_an_imported_lake_can_be_checked_searched_and_queried(lake, old_bronze,
     def run(*arguments: str) -> int:
         return cli.main(["--lake", lake.folder, *arguments])
 
+    pd.DataFrame({"x": [1]}).to_parquet(old_bronze / "news" / "stray.parquet")
     assert run("import", str(old_bronze)) == 0
+    assert "bronze/news/stray.parquet" in capsys.readouterr().out
     bars = lake["stg_stock_prices"].read().select("ticker", "trade_date", "close_price", "volume")
     assert_rows(bars, [("0700", on("2026-03-05"), 2.0, 7), ("0700", on("2026-03-06"), 3.0, 8)])
     assert_rows(lake["int_financials_pivot"].read().select("fiscal_year", "total_assets"), [(2025, 5.0)])
@@ -54,10 +56,11 @@ def test_an_imported_lake_can_be_checked_searched_and_queried(lake, old_bronze,
     assert "load=000001" in capsys.readouterr().out
 
 
-def test_nothing_is_imported_from_a_tree_with_a_misplaced_file(lake, old_bronze):
-    pd.DataFrame({"x": [1]}).to_parquet(old_bronze / "news" / "stray.parquet")
-    assert cli.main(["--lake", lake.folder, "import", str(old_bronze)]) == cli.LAYOUT_BROKEN
-    assert not Path(lake.folder).exists()
+def test_a_misplaced_file_stops_a_job_with_its_own_exit_code(lake, awkward_dir):
+    stray = Path(lake.folder, "bronze", "news", "stray.parquet")
+    stray.parent.mkdir(parents=True)
+    stray.touch()
+    assert cli.main(["--lake", lake.folder, "run", "news", "--data", awkward_dir]) == cli.LAYOUT_BROKEN
 
 
 def test_a_stream_can_follow_a_table_that_is_a_single_file(spark, lake, sample_dir):
@@ -68,8 +71,10 @@ def test_a_stream_can_follow_a_table_that_is_a_single_file(spark, lake, sample_d
         OutageStream(spark, folder, buckets=3).read()
 
 
-def test_a_job_whose_assertions_fail_exits_with_an_error(lake, tmp_path):
-    tables = {"tickers": [{"ticker": "A"}], "news_entries": [entry("A", "2026-03-02", 0, None, link=None)]}
+def test_a_job_whose_assertions_fail_exits_with_an_error(lake, tmp_path, capsys):
+    tables = {"tickers": [{"ticker": "A"}], "news_entries": [entry("A", "2026-03-02", 0, None, link=None, title=None)]}
     data_dir = write_tables(tmp_path / "raw", tables)
     assert cli.main(["--lake", lake.folder, "run", "news", "--data", data_dir]) == cli.ASSERTIONS_FAILED
     assert lake["stg_news"].read().count() == 1
+    assert cli.main(["--lake", lake.folder, "sql", "SELECT source || ':' || failed_column FROM quarantine"]) == 0
+    assert "news:title" in capsys.readouterr().out

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import math
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.records import bar, entry, filing, snapshot
-from tests.support import assert_rows, at, rows_of, write_tables
+from tests.support import assert_rows, at, frame, on, rows_of, write_tables
 from tickerhouse.lake.layout import Lake
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.serving import queries
+from tickerhouse.serving.changes import SERVED, changes_between, last_changes, publish_changes, served_copy
 from tickerhouse.serving.database import CatalogDatabase, JdbcDatabase, publish
 from tickerhouse.serving.gold import replace_gold_facts
 from tickerhouse.sources.raw import RawTables
@@ -22,8 +25,9 @@ def data_dir(spark, tmp_path_factory) -> str:
     tables = {
         "price_bars": [
             bar("A", FIRST, "2026-03-02"),
-            bar("A", SECOND, "2026-03-02", close=99.0),
-            bar("A", SECOND, "2026-03-10"),
+            bar("A", FIRST, "2026-03-01"),
+            bar("A", SECOND, "2026-03-01", close=None),
+            bar("A", SECOND, "2026-03-10", close=2.5, stock_splits=4.0),
         ],
         "company_info": [
             snapshot("A", FIRST),
@@ -32,7 +36,12 @@ def data_dir(spark, tmp_path_factory) -> str:
             ),
         ],
         "statement_lines": filing("A", FIRST),
-        "news_entries": [entry("A", FIRST, 0, "a"), entry("A", SECOND, 0, "b")],
+        "news_entries": [
+            entry("A", FIRST, 0, "a"),
+            entry("A", FIRST, 1, "same"),
+            entry("A", SECOND, 0, "b"),
+            entry("B", SECOND, 0, "a", published="1 Mar 2026 00:00:00 GMT"),
+        ],
     }
     return write_tables(tmp_path_factory.mktemp("raw"), tables)
 
@@ -49,7 +58,7 @@ def lakes(spark, data_dir, tmp_path_factory) -> list[Lake]:
 
 
 @pytest.mark.parametrize("kind", ["catalog", "jdbc"])
-def test_publishing_overwrites_dimensions_and_appends_only_new_facts(spark, lakes, tmp_path, kind):
+def test_publishing_overwrites_dimensions_and_sends_only_new_or_changed_facts(spark, lakes, tmp_path, kind):
     name = f"serving_{uuid.uuid4().hex}"
     # Spark ships with Derby, which here lives in the test's own memory and opens no port.
     url = f"jdbc:derby:memory:{name};create=true"
@@ -62,20 +71,51 @@ def test_publishing_overwrites_dimensions_and_appends_only_new_facts(spark, lake
             spark.read.jdbc(url, f'"{table}"') if kind == "jdbc" else spark.table(f"{name}.{table}"), *columns
         )
 
-    for lake, new_facts in zip([*lakes, lakes[-1]], [1, 1, 0]):
+    for lake, bars, articles in zip([*lakes, lakes[-1]], [2, 3, 0], [2, 2, 0]):
         written = dict(rows_of(publish(lake, database), "table_name", "rows_written"))
-        assert written == {"company_lookup": 1, "health_score": 1, "price_history": new_facts, "news": new_facts}
+        assert written == {"company_lookup": 1, "health_score": 1, "price_history": bars, "news": articles}
     assert served("company_lookup", "company_name") == [("A Bank",)]
-    assert served("price_history", "close_price") == [(10.0,), (10.0,)]
-    assert served("news", "article_id") == [("a",), ("b",)]
-    publish(lakes[-1], database, reload_facts=True)
-    assert served("price_history", "close_price") == [(10.0,), (99.0,)]
+    assert served("price_history", "close_price", "adj_close") == [(10.0, 2.5), (2.5, 2.5)]
+    assert served("news", "article_id", "ticker_count") == [("a", 2), ("b", 1), ("same", 1)]
+
+
+def test_the_change_feed_names_what_changed(spark, data_dir):
+    changes = queries.gold_change_feed(spark, data_dir).where("table_name != 'company_lookup'")
+    restated = ["company_name", "currency", "adj_close", "high_52w", "low_52w"]
+    assert_rows(
+        changes,
+        [
+            ("health_score", "A", None, None, "update", ["total_score"]),
+            ("price_history", "A", on("2026-03-01"), None, "delete", []),
+            ("price_history", "A", on("2026-03-02"), None, "update", restated),
+            ("price_history", "A", on("2026-03-10"), None, "insert", []),
+            ("news_articles", None, None, "a", "update", ["tickers", "ticker_count"]),
+            ("news_articles", None, None, "b", "insert", []),
+        ],
+    )
+
+
+def test_the_served_copy_equals_gold_however_often_the_changes_are_applied(lakes, lake):
+    for state in lakes:
+        for gold in SERVED.values():
+            lake[gold].replace(state[gold].read())
+        publish_changes(lake)
+    for name, gold in SERVED.items():
+        served_copy(lake, name).apply_changes(last_changes(lake, name).read(), F.col("change") == "delete")
+        assert rows_of(served_copy(lake, name).read()) == rows_of(lake[gold].read())
+    assert publish_changes(lake).isEmpty()
+
+
+def test_rounding_noise_is_no_change(spark):
+    values = [(1.0, 1.0 + 1e-10), (1.0, 1.0 + 1e-8), (math.inf, math.inf), (math.inf, 1.0), (None, 0.0), (None, None)]
+    old, new = (frame(spark, "key int, value double", zip([None, 1, 2, 3, 4, 5], side)) for side in zip(*values))
+    assert rows_of(changes_between(new, old, ("key",)), "key", "change") == [(key, "update") for key in (1, 3, 4)]
 
 
 def test_publishing_straight_from_raw_tables(spark, data_dir):
     report = queries.publish_serving_tables(spark, data_dir)
     dimensions = [("company_lookup", "overwrite", 1, 1), ("health_score", "overwrite", 1, 1)]
-    assert_rows(report, [*dimensions, ("price_history", "append", 2, 2), ("news", "append", 2, 2)])
+    assert_rows(report, [*dimensions, ("price_history", "append", 2, 2), ("news", "append", 3, 3)])
 
 
 def test_explanations_say_what_each_figure_means_for_this_company(spark, data_dir):

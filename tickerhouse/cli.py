@@ -10,13 +10,15 @@ from pathlib import Path
 
 from tickerhouse.lake import landing
 from tickerhouse.lake.layout import BRONZE_DOMAINS, TABLE_NAMES, Lake, LayoutError
+from tickerhouse.plans import migration
+from tickerhouse.plans.checks import check_tables
 from tickerhouse.plans.fetching import plan_price_fetches, update_fetch_state
-from tickerhouse.plans.jobs import JOBS, Policy, check_tables, run_job
-from tickerhouse.plans.migration import import_ticker_folders
+from tickerhouse.plans.jobs import JOBS, Policy, run_job
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.quality.assertions import ASSERTIONS, passes
 from tickerhouse.quality.rules import parse_suites
 from tickerhouse.runtime import utc_now
+from tickerhouse.serving.changes import publish_changes
 from tickerhouse.serving.database import CatalogDatabase, JdbcDatabase, publish
 from tickerhouse.serving.gold import replace_gold_facts
 from tickerhouse.serving.screens import Search, search_companies
@@ -47,8 +49,9 @@ STREAMS = {
 
 
 def _run(lake: Lake, args: argparse.Namespace) -> int | None:
-    """Run a scheduled job on the fetches since its last run."""
-    policy = Policy(parse_suites(args.rules.read_text("utf-8")) if args.rules else {}, args.gate, args.per_ticker)
+    """Run a scheduled job on the fetches that it has not taken yet."""
+    suites = parse_suites(args.rules.read_text("utf-8")) if args.rules else {}
+    policy = Policy(suites, args.gate, args.per_ticker, args.repair, args.blame_bars)
     report = run_job(args.job, RawTables(lake.spark, args.data), lake, args.cutoff, since=args.since, policy=policy)
     return ASSERTIONS_FAILED if report.status == "failed" else None
 
@@ -66,7 +69,7 @@ def _check(lake: Lake, _args: argparse.Namespace) -> int | None:
 def _plan(lake: Lake, args: argparse.Namespace) -> None:
     """Update the fetch state from the log, and write where price fetching resumes for each ticker."""
     raw = RawTables(lake.spark, args.data)
-    update_fetch_state(lake["fetch_state"], raw.read("fetch_log"))
+    update_fetch_state(lake, raw.read("fetch_log"))
     plan_price_fetches(raw.tickers(), lake["price_coverage"].read(), args.day).write.parquet(args.output)
 
 
@@ -74,6 +77,8 @@ def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Keep a table current as raw files arrive."""
     job = STREAMS[args.name](lake.spark, f"{lake.folder}/streams/{args.name}", args.buckets)
     job.start(args.data, args.every).awaitTermination()
+    if args.compact:
+        job.compact()
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
@@ -83,16 +88,24 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
         database = JdbcDatabase(lake.spark, args.database)
     else:
         database = CatalogDatabase(lake.spark, args.database, f"{lake.folder}/serving/{args.database}")
-    publish(lake, database, reload_facts=args.reload_facts).show(truncate=False)
+    publish(lake, database).show(truncate=False)
+
+
+def _changes(lake: Lake, _args: argparse.Namespace) -> None:
+    """Rebuild the gold fact tables, and store and apply how the served copy differs from gold."""
+    replace_gold_facts(lake)
+    publish_changes(lake).groupBy("table_name", "change").count().show()
 
 
 def _import(lake: Lake, args: argparse.Namespace) -> None:
     """Take over a bronze tree that has one folder per ticker."""
-    log.info("imported %s", ", ".join(import_ticker_folders(lake, args.bronze)) or "nothing")
+    migration.import_files(lake, args.bronze)
+    log.info("adopted %s", ", ".join(migration.adopt_imports(lake)) or "nothing")
+    migration.import_ledger(lake).read().groupBy("status").agg({"*": "count", "path": "min"}).show(truncate=False)
 
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
-    """Merge a table's small files, and print the folders that it no longer needs."""
+    """Fold a table's loads into few files, and print the folders that it no longer needs."""
     table = lake[args.table]
     if args.table == "stock_prices":
         landing.compact_bars(lake)
@@ -110,7 +123,8 @@ def _search(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> None:
-    """Run a Spark SQL statement, with every table available as a view of its name."""
+    """Run a Spark SQL statement, with every table and the whole quarantine available as views."""
+    lake.publish_quarantine()
     lake.publish_views(TABLE_NAMES, prefix="")
     lake.spark.sql(args.statement).show(args.rows, truncate=80)
 
@@ -133,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rules", type=Path, help="a TOML file of rule suites that replace the declared ones")
     run.add_argument("--gate", action="store_true", help="land only what passes validation")
     run.add_argument("--per-ticker", action="store_true", help="keep a watermark per ticker, not per table")
+    run.add_argument("--repair", action="store_true", help="keep no watermark: carry late rows into silver and gold")
+    run.add_argument("--blame-bars", action="store_true", help="quarantine only the bars that break the high-low rule")
 
     full = command(_rebuild)
     full.add_argument("--data", help="the folder of raw tables; without it, bronze is the input")
@@ -148,10 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='an interval such as "5 minutes"; without it, stop when caught up')
     stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of tables keyed by ticker")
+    stream.add_argument("--compact", action="store_true", help="fold the increments together once caught up")
 
     serve = command(_publish)
     serve.add_argument("database", help="a JDBC URL, or the name of a database in Spark's catalog")
-    serve.add_argument("--reload-facts", action="store_true", help="replace the facts instead of appending")
+    command(_changes)
 
     command(_import).add_argument("bronze", help="the folder holding stock_prices, company_info, financials, news")
     command(_compact).add_argument("table", choices=TABLE_NAMES)

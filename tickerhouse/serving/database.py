@@ -1,10 +1,10 @@
-"""Publish the gold tables to a serving database: dimensions are overwritten, facts only gain new keys."""
+"""Publish the gold tables to a serving database: dimensions whole, and facts where they are new or changed."""
 
 from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -15,6 +15,7 @@ from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.table import Table
 from tickerhouse.operators.relational import not_matching, union_all
 from tickerhouse.runtime import materialize, run_together
+from tickerhouse.serving.changes import changes_between
 
 # The serving tables, and the gold tables they are loaded from.
 DIMENSIONS = {"company_lookup": "mart_company", "health_score": "mart_health_score"}
@@ -27,15 +28,22 @@ class ServingDatabase(Protocol):
     def read(self, name: str, source: Table) -> DataFrame | None:
         """A table that is loaded from ``source``; None if it does not exist."""
 
-    def write(self, name: str, rows: DataFrame, mode: str) -> None:
-        """Create the table if need be, and ``overwrite`` or ``append`` to it."""
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows in the types that the database keeps them in."""
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Create or overwrite a table."""
+
+    def apply(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert, update or delete rows, as their last column ``change`` says."""
 
 
 @dataclass(frozen=True)
 class CatalogDatabase:
     """A database in the session's catalog, for the SQL clients of the cluster's own metastore.
 
-    A table is overwritten by pointing it at a new folder, so readers never see half a load.
+    A table is overwritten by pointing it at a new folder, so readers never see half a load. Parquet files
+    cannot be updated, so that is also how changed facts are replaced.
     """
 
     spark: SparkSession
@@ -46,13 +54,21 @@ class CatalogDatabase:
         table = f"{self.name}.{name}"
         return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
 
-    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def apply(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        stored, rows = self.spark.table(f"{self.name}.{name}"), changes.where("change != 'delete'").drop("change")
+        if changes.where("change != 'insert'").isEmpty():
+            rows.write.insertInto(f"{self.name}.{name}")
+        else:
+            self.replace(name, not_matching(stored, changes, keys).union(rows))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {{folder}}", folder=self.location)
         table, folder = f"{self.name}.{name}", f"{self.location}/{name}-{uuid.uuid4().hex[:12]}"
         if not self.spark.catalog.tableExists(table):
             rows.write.saveAsTable(table, format="parquet", path=folder)
-        elif mode == "append":
-            rows.write.insertInto(table)
         else:
             rows.write.parquet(folder)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
@@ -77,26 +93,41 @@ class JdbcDatabase:
     def read(self, name: str, source: Table) -> DataFrame | None:
         if not self._has_table(name):
             return None
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=f'"{name}"', **self.properties)
         time = source.partitioning.column
-        first, last = source.read().agg(F.min(time), F.max(time)).first() if time else (None, None)
-        if first is not None:
-            bounds = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
-            reader = reader.options(partitionColumn=time, **bounds)
-        return reader.load()
-
-    def write(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
-        table, staging = f'"{name}"', f'"{name}_staging"'
-        rows.coalesce(self.connections).write.jdbc(self.url, staging, "overwrite", dict(self.properties))
-        rows.where("false").write.jdbc(self.url, table, "append", dict(self.properties))
-        columns = [
-            f'CAST("{column}" AS {self.text_type})' if self.text_type and kind == "string" else f'"{column}"'
-            for column, kind in rows.dtypes
-        ]
-        clear = [f"DELETE FROM {table}"] if mode == "overwrite" else []
-        move = f"INSERT INTO {table} SELECT DISTINCT {', '.join(columns)} FROM {staging}"
-        self._transact(*clear, move, f"DROP TABLE {staging}")
+        ordinary = time and source.read().where(F.year(time).between(1, 9999))
+        first, last = ordinary.agg(F.min(time), F.max(time)).first() if time else (None, None)
+        steps = range(1, self.connections) if first is not None else ()
+        cuts = sorted({f"'{first + (last - first) * step / self.connections}'" for step in steps})
+        lower = ["1 = 1", *(f'"{time}" >= {cut}' for cut in cuts)]
+        upper = [*(f'("{time}" < {cut} OR "{time}" IS NULL)' for cut in cuts), "1 = 1"]
+        spans = [f"{start} AND {end}" for start, end in zip(lower, upper)]
+        properties = {"preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, f'"{name}"', predicates=spans, properties=properties)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        rows.where("false").write.jdbc(self.url, f'"{name}"', "append", dict(self.properties))
+        self._move(name, rows.withColumn("change", F.lit("insert")), f'DELETE FROM "{name}"')
+
+    def apply(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        served, staged = (self._comparable(table, changes.select(*keys)) for table in (name, f"{name}_staging"))
+        same_key = " AND ".join(f"{one} = {other}" for one, other in zip(served, staged))
+        is_changed = f'EXISTS (SELECT 1 FROM "{name}_staging" WHERE {same_key})'
+        self._move(name, changes, f'DELETE FROM "{name}" WHERE {is_changed}')
+
+    def _comparable(self, table: str, rows: DataFrame) -> list[str]:
+        columns = {f'"{table}"."{column}"': self.text_type and kind == "string" for column, kind in rows.dtypes}
+        return [f"CAST({column} AS {self.text_type})" if is_cast else column for column, is_cast in columns.items()]
+
+    def _move(self, name: str, changes: DataFrame, clearing: str) -> None:
+        """Stage the changes, then in one transaction clear what they replace and insert their rows."""
+        staging = f'"{name}_staging"'
+        changes.coalesce(self.connections).write.jdbc(self.url, staging, "overwrite", dict(self.properties))
+        *columns, change = self._comparable(f"{name}_staging", changes)
+        kept = f"SELECT DISTINCT {', '.join(columns)} FROM {staging} WHERE {change} <> 'delete'"
+        self._transact(clearing, f'INSERT INTO "{name}" {kept}', f"DROP TABLE {staging}")
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -124,10 +155,12 @@ class JdbcDatabase:
 
 
 def _load(database: ServingDatabase, name: str, source: Table, mode: str) -> DataFrame:
-    rows = source.read()
+    rows = database.as_stored(source.read())
     if mode == "append" and (stored := database.read(name, source)) is not None:
-        rows = materialize(not_matching(rows, stored, source.keys), "unpublished")
-    database.write(name, rows, mode)
+        rows = materialize(changes_between(rows, stored, source.keys).drop("changed_columns"), "unpublished")
+        database.apply(name, rows, source.keys)
+    else:
+        database.replace(name, rows)
     return database.read(name, source).select(
         F.lit(name).alias("table_name"),
         F.lit(mode).alias("load_mode"),
@@ -136,12 +169,12 @@ def _load(database: ServingDatabase, name: str, source: Table, mode: str) -> Dat
     )
 
 
-def publish(lake: Lake, database: ServingDatabase, *, reload_facts: bool = False) -> DataFrame:
-    """Load the four gold tables and report the rows written and served. Publishing again appends nothing.
+def publish(lake: Lake, database: ServingDatabase) -> DataFrame:
+    """Make the four served tables equal to gold, and report the rows written and served.
 
-    A fact keeps the values it was first published with; ``reload_facts`` replaces them, as after a split.
+    Publishing again sends no facts, unless gold has changed them, as a split does to a ticker's earlier closes.
     """
-    modes = dict.fromkeys(DIMENSIONS, "overwrite") | dict.fromkeys(FACTS, "overwrite" if reload_facts else "append")
+    modes = dict.fromkeys(DIMENSIONS, "overwrite") | dict.fromkeys(FACTS, "append")
     loads = [
         functools.partial(_load, database, name, lake[gold], modes[name]) for name, gold in (DIMENSIONS | FACTS).items()
     ]

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerhouse.lake.layout import scratch_lake
+from tickerhouse.lake.layout import Lake, scratch_lake
 from tickerhouse.models.warehouse import Warehouse
 from tickerhouse.runtime import run_together, scratch_folder
 from tickerhouse.serving import explanations, gold, screens
+from tickerhouse.serving.changes import publish_changes
 from tickerhouse.serving.database import CatalogDatabase, ServingDatabase, publish
 from tickerhouse.serving.screens import Search
+from tickerhouse.sources.raw import DEFAULT_CUTOFFS, RawTables
 
 DEFAULT_SEARCHES = MappingProxyType(
     {
@@ -64,16 +67,29 @@ def health_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.explain_health(Warehouse.of(spark, data_dir).scored_companies())
 
 
-def publish_serving_tables(spark: SparkSession, data_dir: str, database: ServingDatabase | None = None) -> DataFrame:
-    """Build the four gold tables and load them into ``database``, by default a new one in Spark's catalog."""
-    warehouse, lake = Warehouse.of(spark, data_dir), scratch_lake(spark)
+def _build_gold(lake: Lake, warehouse: Warehouse) -> None:
     run_together(
-        spark,
+        lake.spark,
         lambda: lake["mart_company"].replace(warehouse.companies()),
         lambda: lake["mart_health_score"].replace(warehouse.scored_companies()),
         lambda: lake["mart_price_history"].replace(gold.price_chart(warehouse.prices(), warehouse.companies())),
         lambda: lake["mart_news"].replace(gold.distinct_articles(warehouse.articles())),
     )
+
+
+def gold_change_feed(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = DEFAULT_CUTOFFS) -> DataFrame:
+    """Publish the gold tables as of each cut-off and at the end; the keys that the last publication changed."""
+    lake = scratch_lake(spark)
+    for fetches in RawTables(spark, data_dir).growing_until(cutoffs):
+        _build_gold(lake, Warehouse(fetches))
+        changes = publish_changes(lake)
+    return changes.select("table_name", "ticker", "trade_date", "article_id", "change", "changed_columns")
+
+
+def publish_serving_tables(spark: SparkSession, data_dir: str, database: ServingDatabase | None = None) -> DataFrame:
+    """Build the four gold tables and load them into ``database``, by default a new one in Spark's catalog."""
+    lake = scratch_lake(spark)
+    _build_gold(lake, Warehouse.of(spark, data_dir))
     if database is None:
         database = CatalogDatabase(spark, f"serving_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "serving"))
     return publish(lake, database)
