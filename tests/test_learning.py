@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tests.records import bar, entry, line, snapshot
 from tests.support import assert_rows, at, frame, on, raw_frame, rows_of, run_sql, write_tables
+from tickerhouse.analytics import coverage
 from tickerhouse.analytics import queries as analytics
 from tickerhouse.learning import anomalies, queries, sentiment
 from tickerhouse.learning.peers import FUNDAMENTALS
+from tickerhouse.models.financials import MEASURE_LABELS
 from tickerhouse.models.health import RATIO_CHECKS
 from tickerhouse.portable_sql import load_sql
 from tickerhouse.sources.raw import read_raw
@@ -71,10 +73,12 @@ def test_the_mood_follows_each_articles_latest_text_and_not_its_label(spark, tmp
         entry("B", "2026-03-03", 1, None, title="It sinks", link="known-by-link"),
         entry("B", "2026-03-03", 2, "", title="It sinks"),
     ]
-    labels.append({"article_id": "edited", "sentiment": "negative", "is_holdout": True})
+    labels += [{"article_id": id_, "sentiment": "negative", "is_holdout": True} for id_ in ("edited", "known-by-link")]
     folder = write_tables(tmp_path, {"news_entries": entries, "article_labels": labels})
     mood = queries.ticker_daily_sentiment(spark, folder).select("ticker", "negative", "neutral", "positive")
     assert_rows(mood, [("TAUGHT", 10, 0, 10), ("A", 0, 0, 1), ("B", 1, 0, 1)])
+    accuracy = [("negative", 2, 1, 0.5), ("all", 2, 1, 0.5)]
+    assert_rows(queries.sentiment_holdout_accuracy(spark, folder), accuracy)
 
 
 def test_the_weekly_mood_spans_seven_calendar_days(spark):
@@ -186,7 +190,20 @@ def test_planted_price_faults_are_found_and_ordinary_moves_are_not(spark):
     assert_rows(found, in_cents + [(ticker, days[30], kind) for ticker, kind in others.items()])
 
 
-def test_labels_are_mapped_by_spelling_renaming_and_substitution(spark, tmp_path):
+def test_runs_of_bars_in_cents_are_flagged_bar_by_bar(spark):
+    days = [on("2026-01-01") + timedelta(days=day) for day in range(60)]
+    runs = {"FIRST": range(6), "LAST": range(54, 60), "TEN": range(20, 30), "HALF": range(15, 45)}
+    bars = [
+        bar(ticker, "2026-03-02", str(day), high=1e6, close=(50.0 + number % 3) * (100 if number in run else 1))
+        for ticker, run in runs.items()
+        for number, day in enumerate(days)
+    ]
+    found = anomalies.find_anomalies(raw_frame(spark, "price_bars", bars))
+    expected = [(ticker, days[number], "wrong_unit", 50.0 + number % 3) for ticker in runs for number in runs[ticker]]
+    assert_rows(found.select("ticker", "trade_date", "anomaly", "expected"), expected)
+
+
+def test_labels_are_mapped_by_spelling_and_renaming_but_not_by_likeness(spark, tmp_path):
     def statement(ticker: str, fetched_at: str, *labels: str) -> list[dict]:
         return [
             line(ticker, fetched_at, "income", number, label, {"FY 2025": 10.0 + number, "FY 2024": 20.0 + number})
@@ -210,14 +227,38 @@ def test_labels_are_mapped_by_spelling_renaming_and_substitution(spark, tmp_path
         [
             ("Total Revenue", "Total Revenue", "canonical"),
             ("revenues, total ", "Total Revenue", "spelling"),
-            ("Total Net Revenue", "Total Revenue", "synonym"),
+            ("Total Net Revenue", "Total Net Revenue", "canonical"),
             ("Turnover", "Total Revenue", "synonym"),
             ("Other Revenue Total", "Other Revenue Total", "canonical"),
             ("Cost of Sales", "Cost of Sales", "canonical"),
             ("Sales Costs", "Cost of Sales", "spelling"),
         ],
     )
-    assert Counter(rows_of(queries.harmonized_financials(spark, data_dir), "total_revenue")) == {(10.0,): 9, (20.0,): 9}
+    revenues = Counter(rows_of(queries.harmonized_financials(spark, data_dir), "total_revenue"))
+    assert revenues == {(10.0,): 8, (20.0,): 8, (None,): 2}
+
+
+def test_different_items_with_similar_words_stay_apart(spark, tmp_path):
+    flow = "Net Cash Provided by (Used in) {} Activities"
+    usual = [flow.format("Operating"), "Assets", "Liabilities", "Due to Related Parties", "A to B", "B to A"]
+    unusual = [flow.format("Financing"), "Other Assets", "Current Liabilities", "Due from Related Parties"]
+    lines = [
+        line(ticker, "2026-03-02", "cash", number, label, {"FY 2025": 70.0 + number})
+        for ticker, own in {"A": usual, "B": usual, "C": usual, "ODD": unusual}.items()
+        for number, label in enumerate([*own, MEASURE_LABELS["capex"]])
+    ]
+    data_dir = write_tables(tmp_path, {"statement_lines": lines})
+    assert set(rows_of(queries.statement_label_mapping(spark, data_dir), "match")) == {("canonical",)}
+    odd = queries.harmonized_financials(spark, data_dir).where("ticker = 'ODD'")
+    assert rows_of(odd, "free_cash_flow", "total_assets", "total_liabilities") == [(None, None, None)]
+
+
+def test_the_mapping_recovers_reworded_sample_figures(spark, sample_dir):
+    mapping = dict(rows_of(queries.reworded_label_mapping(spark, sample_dir), "label", "canonical_label"))
+    assert mapping["Net Sales"] == mapping["Turnover"] == "Total Revenue" and mapping["Total Assets"] == "Assets"
+    distinct = ["Assets", "Net Assets", "Other Assets", "Current Assets", "Liabilities and Equity", "Liabilities"]
+    distinct += ["Current Liabilities", "Term Debt, Current", "Total Revenue", "Product Revenue", "Cost of Revenue"]
+    assert len({mapping[label] for label in distinct}) == len(distinct)
 
 
 def test_article_counts_are_estimated_within_five_percent(spark, data_dir):
@@ -234,6 +275,14 @@ def test_article_counts_are_estimated_within_five_percent(spark, data_dir):
         assert estimated == pytest.approx([len(set(values)) for values in zip(*periods[grain, start])], rel=0.05)
 
 
+def test_a_second_load_of_a_day_adds_to_its_sketch(spark, tmp_path):
+    sketches = coverage.sketch_table(spark, str(tmp_path))
+    for articles in ("ab", "bc"):
+        entries = [entry("A", "2026-03-02", number, article) for number, article in enumerate(articles)]
+        sketches.append(coverage.daily_sketches(raw_frame(spark, "news_entries", entries)))
+    assert set(rows_of(coverage.estimated_counts(sketches.read()), "entries", "articles")) == {(4, 3)}
+
+
 def test_sector_percentiles_are_within_one_percent_of_their_position(spark, data_dir):
     groups = defaultdict(list)
     for row in run_sql(load_sql("company_metrics"), data_dir).to_pylist():

@@ -164,13 +164,22 @@ def test_few_vectors_get_their_exact_neighbours_across_tiles(spark):
 def test_the_index_finds_nearly_best_neighbours_despite_a_crowded_cell(spark):
     vectors = _factor_vectors(3000)
     vectors[:1000] = vectors[0]
-    found, similarities = _neighbours(spark, vectors, cell_size=20, tile_size=400)
+    found, similarities = _neighbours(spark, vectors, min_probes=1, tile_size=400)
     fifth = np.sort(similarities, axis=1)[:, -5]
     assert len({(own, neighbour) for own, neighbour, _, _ in found}) == 3000 * 5
     assert all(abs(similarity - similarities[own, neighbour]) < 1e-12 for own, neighbour, similarity, _ in found)
     assert np.mean([similarity >= fifth[own] - 0.01 for own, _, similarity, _ in found if own >= 1000]) > 0.9
 
 
+def test_default_settings_keep_their_recall_on_independent_series(spark):
+    vectors = np.random.default_rng(4).normal(size=(30_000, 60))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = frame(spark, "id int, vector array<double>", enumerate(vectors.tolist()))
+    found = [row for row in rows_of(nearest_neighbours(rows, 5)) if row[0] < 1000]
+    fifth = np.partition(vectors[:1000] @ vectors.T, -6, axis=1)[:, -6]
+    assert len(found) == 5000 and np.mean([similarity >= fifth[own] - 1e-9 for own, _, similarity, _ in found]) > 0.85
+
+
 def test_k_means_finds_planted_clusters_however_rows_are_partitioned(spark, dice):
     points = [
         (planted, 1000 * planted + dice.randint(0, 99), dice.randint(0, 99)) for planted in range(8) for _ in range(150)

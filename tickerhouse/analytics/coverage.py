@@ -37,8 +37,11 @@ def co_mentions(entries: DataFrame) -> DataFrame:
 
 def centrality(entries: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the tickers in the network whose edges are weighted by shared articles."""
-    edges = shared_groups(_mentions(entries), "article_id", "ticker").withColumnRenamed("shared", "weight")
-    return page_rank(edges, iterations).toDF("ticker", "neighbours", "centrality")
+    mentions = materialize(_mentions(entries), "mentions")
+    ranks = page_rank(mentions.select("article_id", "ticker"), iterations).toDF("ticker", "centrality")
+    # Only the number of distinct neighbours needs the pairs, and it takes them once, as they stream by.
+    ends = shared_groups(mentions, "article_id", "ticker").select(F.explode(F.array("a", "b")).alias("ticker"))
+    return ends.groupBy("ticker").agg(F.count("*").alias("neighbours")).join(ranks, "ticker")
 
 
 def stories(entries: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def stories(entries: DataFrame) -> DataFrame:
 
 
 def sketch_table(spark: SparkSession, path: str) -> Table:
-    """The table that keeps ``daily_sketches``."""
+    """The table that ``daily_sketches`` are appended to. A day may have several, which ``estimated_counts`` unites."""
     return Table(spark, path, "day date, entries bigint, articles binary, tickers binary", ["day"])
 
 

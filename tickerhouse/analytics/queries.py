@@ -96,5 +96,5 @@ def article_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of the news, and estimate distinct articles and tickers for any period from them."""
     sketches = coverage.sketch_table(spark, scratch_folder(spark, "sketches"))
-    sketches.upsert(coverage.daily_sketches(read_raw(spark, data_dir, "news_entries")))
+    sketches.append(coverage.daily_sketches(read_raw(spark, data_dir, "news_entries")))
     return coverage.estimated_counts(sketches.read())

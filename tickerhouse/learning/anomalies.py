@@ -3,6 +3,9 @@
 Each bar is compared with the median of the bars around it, on a log scale and after adjusting for recorded
 splits. What counts as far is learned per ticker from its median daily change, so that a few bad bars cannot
 widen their own tolerance, and a lively stock is not held to a quiet one's standard.
+
+A run of bars in the wrong unit can be longer than any neighbourhood, so the series is first cut wherever it steps by
+a power of ten, and every stretch is brought to the unit that most of the ticker's bars are in.
 """
 
 from __future__ import annotations
@@ -41,6 +44,30 @@ def _median_of(name: str, first: int, last: int) -> Column:
     return F.when(F.size(values) >= _MIN_BARS, F.get(values, F.floor((F.size(values) - 1) / 2).cast("int")))
 
 
+def _whole_decades(change: Column) -> Column:
+    """A change of log price in powers of ten, or 0 if it is not close to any."""
+    decades = change / math.log(10)
+    return F.when(F.abs(decades - F.rint(decades)) <= _UNIT_TOLERANCE, F.rint(decades)).otherwise(0)
+
+
+def _in_usual_unit(bars: DataFrame) -> DataFrame:
+    """Take each bar's ``unit_offset`` out of its log price. Of two units that are equally common, the larger counts.
+
+    Steps by a factor of just ten count only if they cancel out, since one that lasts is rather a split.
+    """
+    ticker, step = Window.partitionBy("ticker"), F.col("decades")
+    tens_cancel = F.sum(F.when(F.abs(step) == 1, step)).over(ticker) == 0
+    usual = F.min_by("level", F.struct(-F.col("level_bars"), "level")).over(ticker)
+    return (
+        bars.withColumn("decades", _whole_decades(F.col("log_price") - F.lag("log_price").over(by_trade_date())))
+        .withColumn("decades", F.when((F.abs(step) > 1) | tens_cancel, step).otherwise(0))
+        .withColumn("level", F.sum(step).over(by_trade_date()))
+        .withColumn("level_bars", F.count("*").over(Window.partitionBy("ticker", "level")))
+        .withColumn("unit_offset", (F.col("level") - usual) * math.log(10))
+        .withColumn("log_price", F.col("log_price") - F.col("unit_offset"))
+    )
+
+
 def _suspects(bars: DataFrame) -> DataFrame:
     """The bars that differ much from any neighbour, with their distance from the local medians, and sigmas."""
     reach = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
@@ -60,7 +87,7 @@ def _suspects(bars: DataFrame) -> DataFrame:
     return (
         bars.withColumns(around | steps)
         .withColumns({f"{name}_sigma": sigma(name, measure) for name, measure in _MEASURES.items()})
-        .where(varies)
+        .where(varies | (F.col("unit_offset") != 0))
         .withColumns(offsets | {"log_price_shift": shift})
     )
 
@@ -83,20 +110,19 @@ def find_anomalies(current_bars: DataFrame, sigmas: float = 8.0) -> DataFrame:
     """
     is_sound = ~any_of(rule.row_offends() for rule in declared_suites()["stock_prices"].rules)
     bars = adjust_for_splits(stage_bars(current_bars.withColumn("is_sound", is_sound))).where("is_sound")
-    bars = _suspects(
-        bars.withColumns({"log_price": F.ln("adj_close"), "log_volume": F.ln(F.col("volume") * F.col("split_factor"))})
-    )
+    logs = {"log_price": F.ln("adj_close"), "log_volume": F.ln(F.col("volume") * F.col("split_factor"))}
+    bars, unit = _suspects(_in_usual_unit(bars.withColumns(logs))), F.col("unit_offset")
     offset, step, volume = F.col("log_price_offset"), F.col("log_price_step"), F.col("log_volume_offset")
 
     def is_far(change: Column, measure: str = "log_price") -> Column:
         return F.abs(change) >= F.greatest(sigmas * F.col(f"{measure}_sigma"), F.lit(_MEASURES[measure].least_move))
 
-    decades = F.abs(offset) / math.log(10)
-    is_power_of_ten = (F.rint(decades) >= 1) & (F.abs(decades - F.rint(decades)) <= _UNIT_TOLERANCE)
+    is_power_of_ten = _whole_decades(offset) != 0
     lasts = is_far(F.col("log_price_shift")) & (step * F.col("log_price_shift") > 0)
     is_heavy = (volume > 0) & is_far(volume, "log_volume")
     finding = (
-        F.when(is_far(offset) & is_power_of_ten, _finding("wrong_unit", "log_price", "close_price", offset))
+        F.when(unit != 0, _finding("wrong_unit", "log_price", "close_price", unit))
+        .when(is_far(offset) & is_power_of_ten, _finding("wrong_unit", "log_price", "close_price", offset))
         .when(is_far(offset), _finding("price_spike", "log_price", "close_price", offset))
         .when(is_far(step) & lasts, _finding("level_shift", "log_price", "close_price", step))
         .when(is_heavy, _finding("volume_spike", "log_volume", "volume", volume))

@@ -1,9 +1,9 @@
 """Learn which statement labels mean the same line item.
 
-Labels with the same words, whatever their case, order, plural and punctuation, are one *wording*. Two
-wordings are then the same item if companies hardly ever report both side by side, and either a company
-renamed one to the other (the same figures came back under the new wording), or one is a near match of a
-widely used wording in the same section. No step compares all wordings with each other.
+Similar words prove nothing: "Other Assets" are not "Assets". Two labels are taken for one item on two kinds of
+evidence only. Either they are the same *wording*, apart from case, order, plural, punctuation and note numbers, or
+companies renamed one to the other, which shows in the same figures coming back under the new label. Either is
+overruled if companies report both side by side. No step compares all labels with each other.
 """
 
 from __future__ import annotations
@@ -11,98 +11,101 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.models.financials import MEASURE_LABELS, melt
+from tickerhouse.models.financials import MEASURE_LABELS, filled_cells
 from tickerhouse.operators.graph import connected_components
-from tickerhouse.operators.relational import first_per_key, join_on_keys, union_all, with_group_measures
+from tickerhouse.operators.relational import first_per_key, join_on_keys, with_group_measures
 from tickerhouse.runtime import materialize
 
-_FILLER_WORDS = ["", "a", "and", "by", "for", "from", "in", "of", "on", "the", "to"]
-# A wording is standard if it has this share of the users of the statement's most used one. Since a statement
-# has only so many lines, this bounds the number of standard wordings.
-_STANDARD_SHARE = 0.05
-_MIN_WORD_OVERLAP = 0.5
+# Words such as "to" and "from" are not among these, since they give an item its direction.
+_FILLER_WORDS = ["", "a", "an", "and", "of", "the"]
+_NOTE_NUMBER = r"\(\s*notes?\s+\d+\s*\)"
 _MIN_RENAMED_FIGURES = 2
 _MAX_SIDE_BY_SIDE_SHARE = 0.05
 
 
 def _wording() -> Column:
-    """The statement and the sorted, simplified words of the label, such as ``balance|current debt term``."""
-    singular = F.regexp_replace(F.regexp_replace(F.lower("label"), r"ies\b", "y"), r"(?<=\p{L}[\p{L}&&[^s]])s\b", "")
+    """The sorted, simplified words of the label, such as ``current debt term``."""
+    plain = F.regexp_replace(F.lower("label"), _NOTE_NUMBER, " ")
+    singular = F.regexp_replace(F.regexp_replace(plain, r"ies\b", "y"), r"(?<=\p{L}[\p{L}&&[^s]])s\b", "")
     words = F.array_except(F.split(singular, r"[^\p{L}\p{N}]+"), F.lit(_FILLER_WORDS))
-    spelt = F.when(F.size(words) > 0, F.array_join(F.sort_array(words), " ")).otherwise(F.hex("label"))
-    return F.concat("statement", F.lit("|"), spelt)
+    return F.when(F.size(words) > 0, F.array_join(F.sort_array(words), " ")).otherwise(F.col("label"))
 
 
-def _words(wording: str) -> Column:
-    return F.split(F.substring_index(wording, "|", -1), " ")
+def _label_uses(lines: DataFrame) -> DataFrame:
+    """Per company and label, the first and last fetch that had it. A ``name`` is a label within its statement."""
+    return (
+        lines.where(F.col("label").isNotNull())
+        .groupBy("ticker", "statement", "label")
+        .agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+        .withColumn("name", F.to_json(F.array("statement", "label")))
+    )
+
+
+def _spellings(labels: DataFrame) -> DataFrame:
+    """Pairs of a name and the most used one of its wording."""
+    usual = F.max(F.struct("tickers", "name"))["name"].alias("b")
+    alike = with_group_measures(labels, ["statement", "wording"], usual)
+    return alike.select(F.col("name").alias("a"), "b", F.lit(0).alias("renamings"))
 
 
 def _renamings(lines: DataFrame, uses: DataFrame) -> DataFrame:
-    """Pairs of wordings, one dropped and one new, under which a company reported the same non-zero figures."""
+    """Pairs of a dropped and a new name, and how many companies carried the same non-zero figures over.
+
+    A figure that a third passing label has too could have gone either way, and does not count.
+    """
     statement = ["ticker", "statement"]
     filed = [F.min("since").alias("first_filed"), F.max("until").alias("last_filed")]
     passing = with_group_measures(uses, statement, *filed).where("since > first_filed OR until < last_filed")
+    is_carried = (F.count("*") == 2) & (F.min("until") < F.max("since"))
     return (
-        melt(lines)
-        .join(materialize(passing.select(*statement, "label", "wording"), "passing"), [*statement, "label"])
+        filled_cells(lines)
+        .join(materialize(passing, "passing"), [*statement, "label"])
         .where(F.col("value") != 0)
+        .select(*statement, "period", "value", "name", "since", "until")
+        .distinct()
         .groupBy(*statement, "period", "value")
-        .agg(F.min("wording").alias("a"), F.max("wording").alias("b"))
-        .where(F.col("a") != F.col("b"))
+        .agg(F.min("name").alias("a"), F.max("name").alias("b"), is_carried.alias("carried"))
+        .where("carried")
         .groupBy("ticker", "a", "b")
         .agg(F.count_distinct("value").alias("figures"))
         .where(F.col("figures") >= _MIN_RENAMED_FIGURES)
-        .select("a", "b", F.lit(1.0).alias("similarity"), F.lit(True).alias("is_renaming"))
-        .distinct()
-    )
-
-
-def _near_matches(wordings: DataFrame) -> DataFrame:
-    """Pairs of a wording ``a`` and a more used, standard wording ``b`` that share enough of their words."""
-    compared = with_group_measures(wordings, ["statement"], F.max("users").alias("most_users"))
-    standard = compared.where(F.col("users") >= _STANDARD_SHARE * F.col("most_users"))
-
-    def by_word(rows: DataFrame, name: str) -> DataFrame:
-        named = [F.col("wording").alias(name), F.col("users").alias(f"{name}_users")]
-        return rows.select("statement", "section", F.explode(_words("wording")).alias("word"), *named)
-
-    overlap = F.size(F.array_intersect(_words("a"), _words("b"))) / F.size(F.array_union(_words("a"), _words("b")))
-    return (
-        by_word(wordings, "a")
-        .join(by_word(standard, "b"), ["statement", "section", "word"])
-        .where((F.col("a_users") < F.col("b_users")) & (overlap >= _MIN_WORD_OVERLAP))
-        .select("a", "b", overlap.alias("similarity"), F.lit(False).alias("is_renaming"))
-        .distinct()
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("renamings"))
     )
 
 
-def _synonyms(candidates: DataFrame, uses: DataFrame) -> DataFrame:
-    """The candidate pairs that are substitutes: all renamings, and each wording's best near match."""
+def _merges(items: DataFrame, uses: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each item ``a`` with its best attested substitute ``b`` among the more used items.
 
-    def uses_of(name: str) -> DataFrame:
-        return uses.select("ticker", "wording", "since", "until").toDF("ticker", name, f"{name}_since", f"{name}_until")
-
-    at_once = (F.col("a_since") <= F.col("b_until")) & (F.col("b_since") <= F.col("a_until"))
+    Following only the best one keeps a label that a few companies use for something else from joining two items.
+    """
+    spans = join_on_keys(uses, items, ["name"]).groupBy("ticker", "item").agg(F.min("since"), F.max("until"))
+    spans = materialize(spans.toDF("ticker", "item", "since", "until"), "item-uses")
+    ranked = items.join(spans.groupBy("item").count(), "item").select("name", F.struct("count", "item"))
+    for end in ("a", "b"):
+        evidence = evidence.join(ranked.toDF(end, f"{end}_item"), end)
+    lesser, greater = F.least("a_item", "b_item")["item"], F.greatest("a_item", "b_item")["item"]
+    candidates = evidence.where(lesser != greater).groupBy(lesser.alias("a"), greater.alias("b"))
+    candidates = materialize(candidates.agg(F.sum("renamings").alias("renamings")), "candidates")
+
+    def spans_of(end: str) -> DataFrame:
+        return spans.toDF("ticker", end, f"{end}_since", f"{end}_until")
+
+    side_by_side = F.count_if(F.expr("a_since <= b_until AND b_since <= a_until"))
+    is_rare = (side_by_side <= _MAX_SIDE_BY_SIDE_SHARE * F.count("*")) | (2 * side_by_side < F.col("renamings"))
     substitutes = (
-        join_on_keys(uses_of("a"), candidates, ["a"])
-        .join(uses_of("b"), ["ticker", "b"], "left")
-        .groupBy(*candidates.columns)
-        .agg((F.count_if(at_once) / F.count("*")).alias("side_by_side"))
-        .where(F.col("side_by_side") <= F.when(F.col("is_renaming"), 0).otherwise(_MAX_SIDE_BY_SIDE_SHARE))
-        .withColumn("renamed_to", F.when(F.col("is_renaming"), F.col("b")))
+        join_on_keys(spans_of("a"), candidates, ["a"])
+        .join(spans_of("b"), ["ticker", "b"], "left")
+        .groupBy("a", "b", "renamings")
+        .agg(is_rare.alias("is_substitute"))
+        .where("is_substitute")
     )
-    return first_per_key(substitutes, ["a", "renamed_to"], [F.desc("similarity"), F.asc("b")]).select("a", "b")
+    return first_per_key(substitutes, ["a"], [F.desc("renamings"), F.asc("b")]).select("a", "b")
 
 
-def _label_uses(lines: DataFrame) -> DataFrame:
-    """Per company and label: its wording and section, and the first and last fetch that had it."""
-    return (
-        lines.where(F.col("label").isNotNull())
-        .groupBy("ticker", "statement", "label")
-        .agg(F.min("section").alias("section"), F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-        .fillna("", ["section"])
-        .withColumn("wording", _wording())
-    )
+def _merged(items: DataFrame, components: DataFrame) -> DataFrame:
+    joined = items.join(components.toDF("item", "component"), "item", "left")
+    return materialize(joined.select("name", F.coalesce("component", "item").alias("item")), "items")
 
 
 def learn_mapping(lines: DataFrame) -> DataFrame:
@@ -112,18 +115,17 @@ def learn_mapping(lines: DataFrame) -> DataFrame:
     ``match`` tells how the two relate: canonical, spelling (the same wording) or synonym.
     """
     uses = materialize(_label_uses(lines), "label-uses")
-    labels = uses.groupBy("statement", "label", "wording").agg(F.count("*").alias("tickers"))
-    wordings = (
-        uses.groupBy("statement", "wording", "section")
-        .count()
-        .groupBy("statement", "wording")
-        .agg(F.sum("count").alias("users"), F.max(F.struct("count", "section"))["section"].alias("section"))
-    )
-    candidates = union_all([_renamings(lines, uses), _near_matches(wordings)])
-    components = connected_components(_synonyms(candidates, uses)).toDF("wording", "component")
-    items = labels.join(components, "wording", "left").withColumn("item", F.coalesce("component", "wording"))
+    labels = uses.groupBy("statement", "label", "name").agg(F.count("*").alias("tickers"))
+    labels = materialize(labels.withColumn("wording", _wording()), "labels")
+    items = labels.select("name", F.col("name").alias("item"))
+    items = _merged(items, connected_components(_merges(items, uses, _spellings(labels))))
+    renamings = materialize(_renamings(lines, uses), "renamings")
+    while not (components := connected_components(_merges(items, uses, renamings))).isEmpty():
+        items = _merged(items, components)
+
+    members = labels.join(items, "name")
     preference = [F.col("label").isin(*MEASURE_LABELS.values()).desc(), F.desc("tickers"), F.asc("label")]
-    canonical = first_per_key(items, ["item"], preference).select(
+    canonical = first_per_key(members, ["item"], preference).select(
         "item", F.col("label").alias("canonical_label"), F.col("wording").alias("canonical_wording")
     )
     match = (
@@ -131,12 +133,16 @@ def learn_mapping(lines: DataFrame) -> DataFrame:
         .when(F.col("wording") == F.col("canonical_wording"), "spelling")
         .otherwise("synonym")
     )
-    return items.join(canonical, "item").select(
+    return members.join(canonical, "item").select(
         "statement", "label", "canonical_label", match.alias("match"), "tickers"
     )
 
 
 def with_canonical_labels(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Statement lines, or cells, with every known label replaced by its canonical one."""
-    relabelled = lines.join(mapping.select("statement", "label", "canonical_label"), ["statement", "label"], "left")
+    """Statement lines, or cells, with every known label replaced by its canonical one.
+
+    The replacements are written out first: knowing how few they are, Spark need not shuffle lines by label.
+    """
+    changing = mapping.where("label != canonical_label").select("statement", "label", "canonical_label")
+    relabelled = lines.join(materialize(changing, "relabelling"), ["statement", "label"], "left")
     return relabelled.withColumn("label", F.coalesce("canonical_label", "label")).select(*lines.columns)

@@ -47,12 +47,22 @@ def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.find_anomalies(prices.current_bars(read_raw(spark, data_dir, "price_bars")))
 
 
-def statement_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_label_mapping(spark: SparkSession, data_dir: str, table: str = "statement_lines") -> DataFrame:
     """Every statement label, with the canonical label of the line item it means."""
-    return labels.learn_mapping(read_raw(spark, data_dir, "statement_lines"))
+    return labels.learn_mapping(read_raw(spark, data_dir, table))
 
 
-def harmonized_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonized_financials(spark: SparkSession, data_dir: str, table: str = "statement_lines") -> DataFrame:
     """The yearly pivot after mapping labels to their canonical form, so that it misses fewer companies."""
-    lines = read_raw(spark, data_dir, "statement_lines")
-    return financials.yearly_financials(labels.with_canonical_labels(lines, statement_label_mapping(spark, data_dir)))
+    lines = read_raw(spark, data_dir, table)
+    return financials.yearly_financials(labels.with_canonical_labels(lines, labels.learn_mapping(lines)))
+
+
+def reworded_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``statement_label_mapping`` for the companies that word their labels in their own way."""
+    return statement_label_mapping(spark, data_dir, "reworded_lines")
+
+
+def reworded_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``harmonized_financials`` for the companies that word their labels in their own way."""
+    return harmonized_financials(spark, data_dir, "reworded_lines")

@@ -26,20 +26,22 @@ _MODEL_SCHEMA = "term string, weights array<bigint>"
 _WEIGHT_SCALE = 100
 # A log-odds beyond which a class is as good as certain, or as good as ruled out.
 _DECISIVE = 50.0
-# The number of most frequent terms that the model weighs. It bounds the model, which every task receives.
-_VOCABULARY_SIZE = 1 << 16
+# Words are hashed into this many terms. That drops none, and bounds the model, which every task receives.
+_TERM_COUNT = 1 << 20
+_TOLERANCE = 1e-5
+_MAX_ITERATIONS = 500
 # Present in every article; its weights are the intercepts.
 _CONSTANT_TERM = "<article>"
 
 
 def _terms() -> Column:
-    """The distinct words of an article. A word in the title counts as another term than in the summary."""
+    """The distinct hashed words of an article. A word in the title counts as another term than in the summary."""
 
-    def words(name: str) -> Column:
-        return F.array_distinct(F.split(F.lower(F.coalesce(name, F.lit(""))), r"[^\p{L}\p{N}]+"))
+    def hashed(name: str) -> Column:
+        words = F.split(F.lower(F.coalesce(name, F.lit(""))), r"[^\p{L}\p{N}]+")
+        return F.transform(words, lambda word: F.pmod(F.xxhash64(F.lit(name), word), F.lit(_TERM_COUNT)))
 
-    in_title = F.transform(words("title"), lambda word: F.concat(F.lit("title:"), word))
-    return F.concat(in_title, words("summary"))
+    return F.array_union(hashed("title"), hashed("summary")).cast("array<string>")
 
 
 def labelled_articles(entries: DataFrame, labels: DataFrame) -> DataFrame:
@@ -59,10 +61,14 @@ def _fit(examples: DataFrame) -> dict[str, np.ndarray]:
         intercepts[seen] = 0
         return {_CONSTANT_TERM: intercepts}
     steps = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.02, elasticNetParam=0.5, maxIter=12),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERM_COUNT, binary=True),
+        LogisticRegression(
+            family="multinomial", regParam=0.02, elasticNetParam=0.5, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS
+        ),
     ]
     vectorizer, regression = Pipeline(stages=steps).fit(examples).stages
+    if regression.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the sentiment model did not converge in {_MAX_ITERATIONS} iterations")
     weights = np.zeros((regression.numFeatures, len(CLASSES)))
     weights[:, seen] = regression.coefficientMatrix.toArray().T[:, seen]
     intercepts[seen] = regression.interceptVector.toArray()[seen]

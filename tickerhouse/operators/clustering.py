@@ -1,50 +1,78 @@
 """k-means on points with whole-number coordinates.
 
-MLlib's k-means depends on how its input is partitioned and may leave clusters empty. Here the starting
-centres depend only on the set of points and the sums are exact, so the same input gives the same clusters.
+MLlib's k-means depends on how its input is partitioned and may leave clusters empty. Here every centre is drawn
+from all points by a hash of their coordinates and the sums are exact, so the same input gives the same clusters.
+Several trials share each pass over the points, and only their centres are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEED_POINTS = 512
-_SEED_TRIALS = 24
-_MAX_ITERATIONS = 30
+from tickerhouse.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_TRIALS = 16
 # Iteration ends once moving the centres would lower the cost by less than this share.
 _TOLERANCE = 2e-3
 
 
-def _seed_trial(sample: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """k-means++ and Lloyd's iteration on distinct points; every centre is nearest to at least one of them."""
+def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _one_more_centre(points: DataFrame, trials: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """A step of k-means++ for the trials that lack centres: a point drawn by its squared distance from them."""
+    lacking = {trial: centres for trial, centres in enumerate(trials) if len(centres) < count}
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            matrix, hashes = batch.to_numpy(float), pd.util.hash_pandas_object(batch, index=False).to_numpy()
+            for trial, centres in lacking.items():
+                gaps = _costs(matrix, centres).min(axis=1) if len(centres) else 1
+                uniform = ((pd.util.hash_array(hashes + np.uint64(trial * count + len(centres))) >> 12) + 0.5) / 2**52
+                keys = gaps / -np.log(uniform)
+                yield pd.DataFrame({"trial": [trial], "key": [keys.max()], "point": [matrix[keys.argmax()]]})
+
+    drawn = points.mapInPandas(draw, "trial int, key double, point array<double>").where(F.col("key") > 0)
+    best = dict(drawn.groupBy("trial").agg(F.max(F.struct("key", "point"))["point"]).collect())
+    return [np.vstack([centres, best[trial]]) if trial in best else centres for trial, centres in enumerate(trials)]
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
-    centres = random.choice(sample, 1)
-    while len(centres) < count:
-        gaps = distances(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(_MAX_ITERATIONS):
-        nearest = distances(centres).argmin(axis=1)
-        means = np.array([sample[nearest == cluster].mean(axis=0) for cluster in range(count)])
-        if np.array_equal(means, centres) or len(set(distances(means).argmin(axis=1))) < count:
+def _seeded(points: DataFrame, trials: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """Fill every trial up to ``count`` centres, or until every point is a centre."""
+    while min(map(len, trials)) < count:
+        before, trials = sum(map(len, trials)), _one_more_centre(points, trials, count)
+        if sum(map(len, trials)) == before:
             break
-        centres = means
-    return distances(centres).min(axis=1).sum(), centres
+    return trials
 
 
-def _starting_centres(points: DataFrame, axes: Sequence[str], count: int) -> np.ndarray:
-    """The best of several trials on a fixed number of distinct points, picked by their hash."""
-    picked = points.select(*axes).distinct().orderBy(F.xxhash64(*axes), *axes).take(_SEED_POINTS)
-    sample, random = np.array(picked, dtype=float), np.random.default_rng(0)
-    if len(sample) <= count:
-        return sample
-    return min((_seed_trial(sample, count, random) for _ in range(_SEED_TRIALS)), key=lambda trial: trial[0])[1]
+def _clusters(points: DataFrame, trials: list[np.ndarray]) -> list[np.ndarray]:
+    """Per trial, a row of size, cost and coordinate sums for each of its non-empty clusters."""
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            matrix, parts = batch.to_numpy(), []
+            for trial, centres in enumerate(trials):
+                costs = _costs(matrix, centres)
+                members = costs.argmin(axis=1) == np.arange(len(centres))[:, None]
+                described = {"size": members.sum(axis=1), "cost": members @ costs.min(axis=1)}
+                part = pd.DataFrame(members @ matrix, columns=batch.columns)
+                parts.append(part.assign(trial=trial, cluster=range(len(centres)), **described))
+            yield pd.concat(parts)
+
+    axes = ", ".join(f"{axis} long" for axis in points.columns)
+    sums = [F.sum("size"), F.sum("cost"), *[F.sum(F.col(axis).cast("decimal(20)")) for axis in points.columns]]
+    parts = points.mapInPandas(total, f"{axes}, trial long, cluster long, size long, cost double").where("size > 0")
+    totals = np.array(sorted(parts.groupBy("trial", "cluster").agg(*sums).collect()), dtype=float)
+    return [totals[totals[:, 0] == trial, 2:] for trial in range(len(trials))]
 
 
 def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
@@ -53,36 +81,28 @@ def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _assigned(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:
-    cost = F.array_min("_distances")
-    return points.withColumn("_distances", _squared_distances(axes, centres)).withColumns(
-        {"cluster_id": F.array_position("_distances", cost).cast("int") - 1, "_cost": cost}
-    )
-
-
 def k_means(points: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
     """Add ``cluster_id``, ``cluster_size`` and the ``distance`` to the cluster's mean.
 
-    There are ``count`` non-empty clusters, or one per distinct point if there are fewer of those.
+    There are ``count`` non-empty clusters, or one per distinct point if there are fewer of those. A cluster that
+    runs empty is seeded anew. Iteration goes on until the best trial has converged.
     """
-    centres = _starting_centres(points, axes, count)
-    if not len(centres):
+    coordinates = points.select(*axes).toDF(*[f"x{number}" for number in range(len(axes))])
+    trials = _seeded(coordinates, [np.empty((0, len(axes)))] * _TRIALS, count)
+    if not len(trials[0]):
         return points.selectExpr("*", "0 AS cluster_id", "0L AS cluster_size", "0D AS distance")
-    for _ in range(_MAX_ITERATIONS):
-        attempt = _assigned(points, axes, centres)
-        sums = [F.sum(F.col(axis).cast("decimal(20)")) for axis in axes]
-        clusters = sorted(attempt.groupBy("cluster_id").agg(F.count("*"), F.sum("_cost"), *sums).collect())
-        if len(clusters) < len(centres):
-            break
-        totals = np.array(clusters, dtype=float)
-        assigned, sizes, means = attempt, totals[:, 1], totals[:, 3:] / totals[:, [1]]
-        if sizes @ ((means - centres) ** 2).sum(axis=1) <= _TOLERANCE * totals[:, 2].sum():
+    while True:
+        clusters = _clusters(coordinates, trials)
+        moved = [totals[:, 2:] / totals[:, :1] for totals in clusters]
+        # Costs are compared in single precision, which drops the noise that the order of their sums leaves.
+        best = int(np.argmin([np.float32(totals[:, 1].sum()) for totals in clusters]))
+        centres, means, (sizes, costs) = trials[best], moved[best], clusters[best].T[:2]
+        if len(means) == len(centres) and sizes @ ((means - centres) ** 2).sum(axis=1) <= _TOLERANCE * costs.sum():
             break
-        centres = means
-    cluster = F.col("cluster_id")
-    return assigned.select(
-        *points.columns,
-        cluster,
+        trials = _seeded(coordinates, moved, count)
+    distances, cluster = _squared_distances(axes, centres), F.col("cluster_id")
+    return points.withColumn("cluster_id", F.array_position(distances, F.array_min(distances)).cast("int") - 1).select(
+        "*",
         F.lit(sizes.astype(int).tolist())[cluster].cast("bigint").alias("cluster_size"),
         F.sqrt(_squared_distances(axes, means)[cluster]).alias("distance"),
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerhouse.operators.relational import join_on_keys, with_group_measures
+from tickerhouse.operators.relational import join_on_keys, union_all, with_group_measures
 from tickerhouse.runtime import materialize
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 2
 
 
 def _edges(*ends: tuple[str, str]) -> Column:
@@ -65,29 +65,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank over undirected ``(a, b, weight)`` edges: ``(node, degree, rank)``, summing to 1.
+def page_rank(memberships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank of the nodes of distinct ``(group, node)`` rows, where an edge weighs the groups its ends share.
 
-    Values are kept as multiples of the uniform rank, so the number of nodes enters only at the end.
+    Returns ``(node, rank)``, summing to 1, for the nodes that share any. The edges are never formed: each group
+    adds up what its nodes send, and a node receives the sums of its groups less its own part in them. For that it
+    is alone in one more group, which counts negatively. Work per iteration is linear in the memberships.
     """
-    links = materialize(edges, "edges").select(_edges(("a", "b"), ("b", "a")), "weight")
-    nodes = links.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    nodes = nodes.withColumn("value", F.lit(1.0))
-    received = F.sum(F.col("value") * F.col("weight") / F.col("strength"))
+    sized = with_group_measures(memberships.toDF("group", "node"), ["group"], F.count("*").alias("size"))
+    shared = materialize(sized.where(F.col("size") > 1), "memberships")
+    nodes = shared.groupBy("node").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("groups"))
+    own = nodes.select("node", F.col("node").alias("owner"), "strength", (-F.col("groups")).alias("factor"))
+    together = join_on_keys(shared, nodes, ["node"]).select("node", "group", "strength", F.lit(1).alias("factor"))
+    links, hub = materialize(union_all([own, together]), "links"), ["group", "owner"]
+
+    # Values are kept as multiples of the uniform rank, so the number of nodes enters only at the end.
+    values = links.where(F.col("factor") < 0).select("node", F.lit(1.0).alias("value"))
     for done in range(1, iterations + 1):
-        nodes = (
-            join_on_keys(links, nodes, ["a"])
-            .groupBy(F.col("b").alias("a"))
-            .agg(
-                F.count("*").alias("degree"),
-                F.sum("weight").alias("strength"),
-                (1 - damping + damping * received).alias("value"),
-            )
-        )
+        sent = join_on_keys(links, values, ["node"]).groupBy(*hub).agg(F.expr("sum(value / strength) AS sent"))
+        received = 1 - damping + damping * F.expr("sum(factor * sent)")
+        values = join_on_keys(links, sent, hub).groupBy("node").agg(received.alias("value"))
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
-            nodes = materialize(nodes, "ranks")
-    node_count = nodes.select(F.count("*")).scalar()
-    return nodes.select(F.col("a").alias("node"), "degree", (F.col("value") / node_count).alias("rank"))
+            values = materialize(values, "ranks")
+    return values.select("node", (F.col("value") / values.select(F.count("*")).scalar()).alias("rank"))
 
 
 def shared_groups(memberships: DataFrame, group: str, member: str, block_size: int = 128) -> DataFrame:

@@ -1,20 +1,21 @@
-"""Nearest neighbours of unit vectors, by an inverted-file index.
+"""Nearest neighbours of unit vectors, by an inverted-file index that measures its own recall.
 
 Vectors are grouped into cells around k-means centres, and each searches only the cells whose centres are
 nearest to it (Jegou et al., "Product Quantization for Nearest Neighbor Search", 2011, without the
-quantization). A crowded cell is cut into tiles that different tasks search in full, so crowding costs time
-but never candidates. Similarities are always exact.
+quantization). How many cells that takes depends on the data, so it is measured: a few vectors are searched
+exactly, and the index probes as many cells as hold the wanted share of their true neighbours. A crowded cell is
+cut into tiles that different tasks search in full, so crowding costs time but never candidates. Similarities
+are always exact.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.operators.relational import join_on_keys, top_per_key
@@ -22,39 +23,83 @@ from tickerhouse.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Bounds the broadcast centres (8 MB for 60 dimensions). Beyond it cells grow, and are cut into more tiles.
-_MAX_CELLS = 16_384
-_TRAINING_VECTORS_PER_CELL = 64
+_TRAINING_PASSES = 3
+_RECALL_SAMPLE = 512
+_STEP_PRODUCTS = 1 << 22
 
 
-def _nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to ``vector``, nearest first."""
-    shared = spark.sparkContext.broadcast(centres)
+def _steps(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows and their matrix, few enough that their products with ``width`` other vectors stay small."""
+    size = max(_STEP_PRODUCTS // width, 1)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield (rows := batch.iloc[start : start + size]), np.stack(rows["vector"])
 
-    @F.pandas_udf("array<int>")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        ranked = (np.argsort(-(shared.value @ vector), kind="stable") for vector in vectors)
-        return pd.Series([cells[:count].astype(np.int32) for cells in ranked])
 
-    return nearest("vector")
+def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` greatest scores, in no order."""
+    count = min(count, scores.shape[1])
+    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 
 
-def _with_cells(vectors: DataFrame, size: int, cell_size: int, min_probes: int) -> DataFrame:
-    """Add ``cells``, the cells that a vector searches; it is stored in the first of them."""
-    spark = vectors.sparkSession
-    cells = min(math.ceil(size / cell_size), _MAX_CELLS)
-    probes = max(min_probes, math.ceil(math.sqrt(cells)))
-    if cells <= probes:
-        return vectors.withColumn("cells", F.array(F.lit(0)))
-    training = vectors.sample(fraction=min(1.0, _TRAINING_VECTORS_PER_CELL * cells / size), seed=0)
-    model = KMeans(k=cells, initMode="random", maxIter=8, distanceMeasure="cosine", seed=0).fit(
-        training.select(array_to_vector("vector").alias("features"))
-    )
-    centres = np.array(model.clusterCenters())
-    # Only occupied cells are searched, so that every probe yields at least one candidate.
-    occupied = vectors.select(_nearest_cells(spark, centres, 1)[0]).distinct().collect()
-    centres = centres[sorted(cell for (cell,) in occupied)]
-    return materialize(vectors.withColumn("cells", _nearest_cells(spark, centres, probes)), "cells")
+def _picked(vectors: DataFrame, count: int, seed: int) -> pd.DataFrame:
+    return vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(count).toArrow().to_pandas()
+
+
+def _moved_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One pass of spherical k-means over all vectors; a centre that none is nearest to disappears."""
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros_like(centres)
+        for _, matrix in _steps(batches, len(centres)):
+            np.add.at(totals, (matrix @ centres.T).argmax(axis=1), matrix)
+        yield pd.DataFrame({"place": np.flatnonzero(totals), "total": totals[totals != 0]})
+
+    summed = vectors.mapInPandas(sums, "place long, total double").groupBy("place").sum("total").toArrow()
+    moved = np.zeros_like(centres)
+    moved.flat[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
+    moved = moved[moved.any(axis=1)]
+    return (moved / np.linalg.norm(moved, axis=1, keepdims=True)).round(6) if len(moved) else centres
+
+
+def _probes_needed(vectors: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
+    """How many of their nearest cells hold the share ``recall`` of a sample's true neighbours."""
+    sample = _picked(vectors, _RECALL_SAMPLE, seed=1)
+    ids, asking = sample["id"].to_numpy(), np.stack(sample["vector"])
+    nearness = asking @ centres.T
+    turns = np.argsort(np.argsort(-nearness, axis=1, kind="stable"), axis=1).astype(np.int32) + 1
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, matrix in _steps(batches, max(len(ids), len(centres))):
+            scores = asking @ matrix.T
+            best = _greatest(scores, count + 1)
+            asker, best = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+            cells = (matrix @ centres.T).argmax(axis=1)
+            found = pd.DataFrame({"asker": asker, "similarity": scores[asker, best], "turn": turns[asker, cells[best]]})
+            yield found[ids[asker] != rows["id"].to_numpy()[best]]
+
+    found = vectors.mapInPandas(search, "asker long, similarity double, turn int")
+    true = top_per_key(found, ["asker"], [F.desc("similarity"), F.asc("turn")], count, "rank")
+    return math.ceil(true.agg(F.percentile("turn", recall)).first()[0] or 1)
+
+
+def _with_cells(vectors: DataFrame, count: int, recall: float, min_probes: int) -> DataFrame:
+    """Add ``home``, the cell that a vector is stored in, and the ``cells`` that it searches."""
+    size = vectors.count()
+    if not size:
+        return vectors.selectExpr("*", "0 AS home", "array(0) AS cells")
+    # A billion vectors of 60 dimensions get 8,000 centres, which are 4 MB for every task to receive.
+    centres = np.stack(_picked(vectors, math.ceil(math.sqrt(size) / 4), seed=0)["vector"])
+    for _ in range(_TRAINING_PASSES):
+        centres = _moved_centres(vectors, centres)
+    probes = max(_probes_needed(vectors, centres, count, recall), min_probes)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, matrix in _steps(batches, len(centres)):
+            nearness = matrix @ centres.T
+            yield rows.assign(home=nearness.argmax(axis=1), cells=list(_greatest(nearness, probes)))
+
+    return materialize(vectors.mapInPandas(place, f"{vectors.schema.toDDL()}, home long, cells array<long>"), "cells")
 
 
 def _tiled(rows: DataFrame, shards: DataFrame, own: str, other: str) -> DataFrame:
@@ -92,17 +137,16 @@ def _search_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, *, cell_size: int = 256, min_probes: int = 16, tile_size: int = 320
+    vectors: DataFrame, count: int, *, recall: float = 0.9, min_probes: int = 16, tile_size: int = 1500
 ) -> DataFrame:
     """For ``(id, vector)`` rows of unit length, return ``(id, neighbour, similarity, rank)``.
 
-    Every vector gets ``count`` neighbours, or all others if there are fewer. The search is exact while
-    there are at most ``min_probes`` cells; a task compares about ``tile_size`` vectors with as many.
+    Every vector gets ``count`` neighbours, or all others if there are fewer. About the share ``recall`` of
+    them, or more, are the true nearest. A task compares about ``tile_size`` vectors with as many.
     """
     vectors = materialize(vectors, "vectors")
-    indexed = _with_cells(vectors, vectors.count(), cell_size, max(min_probes, count + 1))
-    visits = indexed.select("id", "vector", F.posexplode("cells").alias("probe", "cell"))
-    is_home = F.col("probe") == 0
+    visits = _with_cells(vectors, count, recall, max(min_probes, count + 1)).withColumn("cell", F.explode("cells"))
+    is_home = F.col("cell") == F.col("home")
     shards = visits.groupBy("cell").agg(
         F.ceil(F.count("*") / tile_size).alias("searching_shard"),
         F.greatest(F.ceil(F.count_if(is_home) / tile_size), F.lit(1)).alias("stored_shard"),
