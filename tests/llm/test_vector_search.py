@@ -26,7 +26,8 @@ def test_recall_against_brute_force(spark, shape):
     if shape != "sphere":
         vectors = (vectors + rng.normal(size=(9, 32))[rng.integers(9, size=4000)]) * rng.lognormal(size=(4000, 1))
     rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
-    found = rows_of(BitIndex.build(rows, block_values=50_000).search(rows.where("vec_id % 20 = 0"), 20, block_values=4000))
+    index = BitIndex.build(rows, block_values=50_000)
+    found = rows_of(index.search(rows.where("vec_id % 20 = 0"), 20, block_values=4000))
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     truth = {(query, other) for query in range(0, 4000, 20) for other in np.argsort(-products[query])[:20]}
