@@ -52,7 +52,8 @@ def _run(lake: Lake, args: argparse.Namespace) -> int | None:
     """Run a scheduled job on the fetches that it has not taken yet."""
     suites = parse_suites(args.rules.read_text("utf-8")) if args.rules else {}
     policy = Policy(suites, args.gate, args.per_ticker, args.repair, args.blame_bars)
-    report = run_job(args.job, RawTables(lake.spark, args.data), lake, args.cutoff, since=args.since, policy=policy)
+    raw = RawTables(lake.spark, args.data, start=args.horizon)
+    report = run_job(args.job, raw, lake, args.cutoff, since=args.since, policy=policy)
     return ASSERTIONS_FAILED if report.status == "failed" else None
 
 
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS)
     run.add_argument("--cutoff", type=datetime.fromisoformat, help="leave fetches from this UTC time on for later")
     run.add_argument("--since", type=datetime.fromisoformat, help="take the fetches from this UTC time on again")
+    run.add_argument("--horizon", type=datetime.fromisoformat, help="do not look for fetches before this UTC time")
     run.add_argument("--rules", type=Path, help="a TOML file of rule suites that replace the declared ones")
     run.add_argument("--gate", action="store_true", help="land only what passes validation")
     run.add_argument("--per-ticker", action="store_true", help="keep a watermark per ticker, not per table")

@@ -59,6 +59,5 @@ def land_entries(lake: Lake, entries: DataFrame) -> None:
 
 
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:
-    """Set rejected rows aside. A row that is there already stays as it is, with its first stamp."""
-    table = lake.quarantine(source)
-    table.insert_missing(rejected.withColumn("quarantined_at", time_literal(now)).selectExpr(*table.columns).distinct())
+    """Set rejected rows aside. A row that is there already still counts once, with its first stamp."""
+    lake.quarantine(source).upsert(rejected.withColumn("quarantined_at", time_literal(now)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from tickerhouse.models.company import SNAPSHOT_KEY
 from tickerhouse.models.financials import CELL_KEY, ITEM_KEY, LINE_KEY, YEAR_KEY, current_cells
 from tickerhouse.models.news import ARRIVAL_ORDER, ARTICLE_KEY, DAY_KEY
 from tickerhouse.models.prices import BAR_KEY
-from tickerhouse.operators.relational import stack
+from tickerhouse.operators.relational import first_per_key, stack
 from tickerhouse.runtime import scratch_folder
 from tickerhouse.session import split_skewed_joins
 from tickerhouse.sources.raw import FETCH_KEY
@@ -89,8 +90,9 @@ class Lake:
     def quarantine(self, source: str) -> Table:
         """The rejected rows of one source, with all their columns and the reason."""
         columns, keys = _QUARANTINED[source]
-        schema = f"{columns}, {schemas.FAILURE}"
-        return self.table(f"quarantine/{source}", schema, (*keys, "quarantine_date"), by_value("quarantine_date"))
+        schema, keys = f"{columns}, {schemas.FAILURE}", (*keys, "quarantine_date")
+        earliest = partial(first_per_key, keys=keys, order=["quarantined_at"])
+        return self.table(f"quarantine/{source}", schema, keys, by_value("quarantine_date"), earliest)
 
     def verdicts(self, source: str) -> Table:
         """What ingestion decided about each fetch of one source."""

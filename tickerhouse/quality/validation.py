@@ -6,7 +6,7 @@ step sorts or gathers a whole batch, so a batch may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,13 +117,19 @@ def _with_first_reason(rows: DataFrame, reasons: Iterable[tuple[Column, str, str
 
 
 def rejected_rows(
-    suite: Suite, flagged: DataFrame, batches: DataFrame, quarantine_date: Column, blame_rows: bool = False
+    suite: Suite,
+    rows: DataFrame,
+    batches: DataFrame,
+    quarantine_date: Column,
+    blame_rows: bool = False,
+    flag: Callable[[DataFrame], DataFrame] = lambda flagged: flagged,
 ) -> DataFrame:
     """The rows to quarantine from the tallied ``batches``, with ``failed_expectation`` and ``failed_column``.
 
     A stale batch is rejected whole. Otherwise a row is named after the last failed column rule it breaks. A
     batch that fails only rules across columns is rejected whole, since these cast doubt on the delivery.
-    With ``blame_rows`` they are rules like any other, and reject only the rows that break them.
+    With ``blame_rows`` they are rules like any other, and reject only the rows that break them. ``rows`` come
+    from ``flag_rows``, unless ``flag`` does that for just the rows of the failing batches.
     """
     failing = batches.where("is_stale OR breaks_rules").select(
         *suite.batch_keys, "is_stale", *map(fails, suite.rules), quarantine_date.alias("quarantine_date")
@@ -136,7 +142,7 @@ def rejected_rows(
         *((fails(rule) & offending(rule), rule.expectation, rule.column) for rule in single),
         *((fails(rule) & no_single_failed, rule.expectation, rule.column) for rule in across),
     ]
-    return _with_first_reason(flagged.join(materialize(failing, "failing"), list(suite.batch_keys)), reasons)
+    return _with_first_reason(flag(rows.join(materialize(failing, "failing"), list(suite.batch_keys))), reasons)
 
 
 def split_rows(suite: Suite, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

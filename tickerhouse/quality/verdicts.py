@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import fetch_date
-from tickerhouse.models.financials import STATEMENTS, melt
+from tickerhouse.models.financials import LINE_COLUMNS, STATEMENTS, melt
 from tickerhouse.models.news import with_publish_time
 from tickerhouse.operators.relational import join_on_keys, stack
 from tickerhouse.quality.rules import Rule, Suite, declared_suites
@@ -105,13 +105,12 @@ class FilingCheck:
         has_year = Rule("not_null", "year")
         self.suite = (suite or declared_suites()["financials"]).with_rule(has_year)
         self.lines = lines.where(F.col("statement").isin(*STATEMENTS))
-        self.rows = flag_rows(self.suite, melt(self.lines))
         self.fetches = lines.select(*FETCH_KEY).distinct()
         is_stale_income = (F.col("statement") == "income") & F.col("is_stale")
         # At most three rows, one per statement.
         fetch = Window.partitionBy(*FETCH_KEY)
         judged = _with_status(
-            tally(self.suite, self.rows).withColumn("is_stale", is_stale_income),
+            tally(self.suite, self._flagged_cells(self.lines)).withColumn("is_stale", is_stale_income),
             failed={
                 "incomplete": F.count("*").over(fetch) < len(STATEMENTS),
                 "bad_period": F.bool_or(fails(has_year)).over(fetch),
@@ -121,10 +120,14 @@ class FilingCheck:
         reached_rules = F.col("reason").isNull() | (F.col("reason") == "rules")
         self.batches = judged.withColumn("is_accepted", reached_rules & ~F.col("breaks_rules"))
 
+    def _flagged_cells(self, lines: DataFrame) -> DataFrame:
+        carried = [f"`{name}`" for name in lines.drop(*LINE_COLUMNS, "periods").columns]
+        return flag_rows(self.suite, melt(lines, carried))
+
     def rejected(self) -> DataFrame:
-        """The income cells of stale fetches, and the rule-breaking cells of fresh ones."""
+        """The income cells of stale fetches, and the rule-breaking cells of fresh ones; only their lines are melted."""
         blamed = self.batches.where("reason = 'rules' OR reason = 'stale' AND is_stale")
-        return rejected_rows(self.suite, self.rows, blamed, fetch_date())
+        return rejected_rows(self.suite, self.lines, blamed, fetch_date(), flag=self._flagged_cells)
 
     def accepted(self) -> DataFrame:
         """A statement's lines land whole or not at all; one that fails does not hold back the other two."""

@@ -134,7 +134,15 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema; NaN, the collectors' other way to say missing, is null."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._narrowed(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
+
+    def stream(self, name: str, max_bytes_per_increment: int = 64 << 30) -> DataFrame:
+        """Follow a table as its files arrive; a backlog is worked off in increments of bounded size."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_increment)
+        # As a glob pattern, the path may match a single file as well as a folder of them.
+        return self._narrowed(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
         if "fetched_at" not in rows.columns:
             return rows
         if self.start is not None:
@@ -157,10 +165,3 @@ def without_nan(rows: DataFrame) -> DataFrame:
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one whole raw table."""
     return RawTables(spark, folder).read(name)
-
-
-def stream_raw(spark: SparkSession, folder: str, name: str, max_bytes_per_increment: int = 64 << 30) -> DataFrame:
-    """Follow a raw table as its files arrive; a backlog is worked off in increments of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_increment)
-    # As a glob pattern, the path may match a single file as well as a folder of them.
-    return without_nan(reader.parquet(f"{folder}/{{{name}.parquet}}"))

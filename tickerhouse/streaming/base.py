@@ -7,7 +7,6 @@ any order or repetition of increments, which makes it safe for Spark to run an i
 
 from __future__ import annotations
 
-import functools
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -21,7 +20,7 @@ from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.partitioning import Partitioning, by_hash
 from tickerhouse.lake.table import Table, Transform
 from tickerhouse.runtime import run_together, utc_now
-from tickerhouse.sources.raw import RawTables, stream_raw
+from tickerhouse.sources.raw import RawTables
 
 DEFAULT_BUCKETS = 8
 
@@ -47,9 +46,9 @@ class StreamJob(ABC):
     def define_tables(self) -> None:
         """Set ``output`` and any other tables that the job keeps."""
 
-    def rows(self, inbox: str) -> DataFrame:
+    def rows(self, raw: RawTables) -> DataFrame:
         """The stream whose increments go to ``update``. Only columns dropped here are spared from reading."""
-        return stream_raw(self.spark, inbox, self.raw_tables[0])
+        return raw.stream(self.raw_tables[0])
 
     @abstractmethod
     def update(self, increment: DataFrame) -> None:
@@ -61,29 +60,30 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Follow the raw tables in ``inbox`` at an interval such as "5 minutes", or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows(inbox).writeStream.option("checkpointLocation", f"{self.lake.folder}/checkpoint")
-        return writer.foreachBatch(lambda increment, _: self.update(increment)).trigger(**trigger).start()
+        return self._follow(RawTables(self.spark, inbox), "checkpoint", every)
 
     def catch_up(self, inbox: str) -> None:
         """Resume from the checkpoint, process the files that have arrived since, and stop."""
         self.start(inbox).awaitTermination()
 
     def replay(self, deliveries: Sequence[RawTables]) -> None:
-        """Backfill from stored fetches: copy each delivery into the job's own inbox, and catch up with it."""
-        inbox = f"{self.lake.folder}/inbox"
+        """Backfill by streaming stored fetches where they lie, span after span.
+
+        Each span has a checkpoint of its own, so a stopped backfill resumes with the spans left over.
+        """
         for delivery in deliveries:
-            copies = [
-                functools.partial(delivery.read(name).write.parquet, f"{inbox}/{name}.parquet", mode="append")
-                for name in self.raw_tables
-            ]
-            run_together(self.spark, *copies)
-            self.catch_up(inbox)
+            span = "-".join(f"{end:%Y%m%d%H%M%S}" if end else "open" for end in (delivery.start, delivery.end))
+            self._follow(delivery, f"backfill/{span}").awaitTermination()
 
     def compact(self) -> None:
         """Fold the increments of all the job's tables together, which keeps reading them cheap. Not while it runs."""
         run_together(self.spark, *[table.compact for table in self.lake.opened_tables()])
 
+    def _follow(self, raw: RawTables, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.rows(raw).writeStream.option("checkpointLocation", f"{self.lake.folder}/{checkpoint}")
+        return writer.foreachBatch(lambda increment, _: self.update(increment)).trigger(**trigger).start()
+
     def _table(
         self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning, combine: Transform | None = None
     ) -> Table:

@@ -11,7 +11,7 @@ from tickerhouse.lake.table import greatest
 from tickerhouse.models import company, financials, health
 from tickerhouse.operators.relational import union_all
 from tickerhouse.runtime import cached, run_together
-from tickerhouse.sources.raw import stream_raw
+from tickerhouse.sources.raw import RawTables
 from tickerhouse.streaming.base import StreamJob
 
 
@@ -54,8 +54,8 @@ class CompanyHistoryStream(StreamJob):
         self.days = self._table("daily_profiles", schema, keys, by_value("snapshot_date"), greatest(keys))
         self.output = self._table("company_history", schemas.VERSIONS, ("ticker", "valid_from"), self.by_ticker)
 
-    def rows(self, inbox: str) -> DataFrame:
-        return _staged(super().rows(inbox)).select(*self.days.columns)
+    def rows(self, raw: RawTables) -> DataFrame:
+        return _staged(super().rows(raw)).select(*self.days.columns)
 
     def update(self, increment: DataFrame) -> None:
         (earliest,) = increment.agg(F.min("snapshot_date")).first()
@@ -88,8 +88,8 @@ class HealthScoreStream(StreamJob):
         scores = "ticker string, snapshot_date date, fiscal_year int, total_score double, health_label string"
         self.output = self._table("health_scores", scores, ["ticker"], self.by_ticker)
 
-    def rows(self, inbox: str) -> DataFrame:
-        info, lines = (stream_raw(self.spark, inbox, name) for name in self.raw_tables)
+    def rows(self, raw: RawTables) -> DataFrame:
+        info, lines = map(raw.stream, self.raw_tables)
         return union_all([company.in_percent(_staged(info)).select(*self.companies.columns), lines])
 
     def update(self, increment: DataFrame) -> None:

@@ -14,7 +14,7 @@ from tickerhouse.quality.rules import Rule, Suite
 from tickerhouse.quality.validation import split_rows
 from tickerhouse.runtime import cached, run_together
 from tickerhouse.sources import feeds
-from tickerhouse.sources.raw import FETCH_KEY
+from tickerhouse.sources.raw import FETCH_KEY, RawTables
 from tickerhouse.streaming.base import StreamJob
 
 _BY_PUBLISH_DAY = by_day("published_at", "publish_day")
@@ -110,8 +110,8 @@ class NewsVolumeStream(StreamJob):
         counts = f"{window}, articles bigint, last_published_at timestamp_ntz"
         self.output = self._table("news_volume", counts, self._WINDOW_KEY, by_month("window_start"))
 
-    def rows(self, inbox: str) -> DataFrame:
-        return super().rows(inbox).select("ticker", "id", "link", "published")
+    def rows(self, raw: RawTables) -> DataFrame:
+        return super().rows(raw).select("ticker", "id", "link", "published")
 
     def update(self, increment: DataFrame) -> None:
         # Overlapping polls repeat these few columns exactly, so most rows go before their time is parsed.

@@ -1,6 +1,6 @@
 """Queries that replay the raw tables through a streaming job and return the table it ends up with.
 
-The fetches arrive in several deliveries, and the stream is restarted from its checkpoint for each.
+The fetches are streamed where they lie, in several deliveries, each under a checkpoint.
 """
 
 from __future__ import annotations
