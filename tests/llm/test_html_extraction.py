@@ -49,8 +49,9 @@ def test_the_cut_is_the_cheapest_labelling(odds, edges):
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Top</a></table>",
         f"<article>{STORY.replace('<h2>', f'<div class=ad-slot>{ASIDE}</div><p hidden>{ASIDE}</p><h2>')}",
         f"<main>{STORY.replace('</h1>', '</h1><article>')}</article></main><div><p>{ASIDE}</div>",
+        f"<article><div id=topnav>{ASIDE}</div>{STORY} <span class=sponsored><b>Buy</b> it.</span> </article>",
     ],
-    ids=["semantic tags", "class names", "bare divisions", "table layout", "advert inside", "title outside"],
+    ids=["semantic tags", "class names", "bare divisions", "table layout", "advert inside", "title outside", "inline"],
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == TEXT

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -43,11 +44,15 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text directly inside block element number ``box``, ``distance`` tree steps from the run before."""
+    """A run of text directly inside block element number ``box``, ``distance`` tree steps from the run before.
+
+    ``holder`` is the innermost element around all of it, which may be an inline one.
+    """
 
     text: str
     link_share: float
     box: int
+    holder: int
     distance: int
 
 
@@ -59,7 +64,7 @@ class _Reader(HTMLParser):
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._last_depth = self._least_depth = 0
+        self._linked = self._holder = self._last_depth = self._least_depth = 0
 
     @property
     def _current(self) -> Element:
@@ -68,11 +73,10 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         if not self._pieces:
             return
-        if words := "".join(self._pieces).split():
-            text, depth = " ".join(words), self._current.depth
-            distance = self._last_depth + depth - 2 * self._least_depth
-            self.blocks.append(Block(text, self._linked / (len(text) - len(words) + 1), self._current.box, distance))
-            self._last_depth = self._least_depth = depth
+        words, depth = "".join(self._pieces).split(), self._current.depth
+        link_share, distance = self._linked / sum(map(len, words)), self._last_depth + depth - 2 * self._least_depth
+        self.blocks.append(Block(" ".join(words), link_share, self._current.box, self._holder, distance))
+        self._last_depth = self._least_depth = depth
         self._pieces, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,10 +114,15 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         current = self._current
-        if not current.unseen:
-            self._pieces.append(data)
-            if current.in_link:
-                self._linked += sum(map(len, data.split()))
+        if current.unseen or not (self._pieces or data.strip()):
+            return
+        if not self._pieces:
+            self._holder = self._open[-1]
+        elif data.strip():
+            self._holder = self._open[bisect_right(self._open, self._holder) - 1]
+        self._pieces.append(data)
+        if current.in_link:
+            self._linked += sum(map(len, data.split()))
 
 
 def _defused(html: str) -> str:

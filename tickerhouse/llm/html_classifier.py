@@ -28,6 +28,7 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_FURNITURE_COMPOUND = re.compile(r"(adsby|advert|cookie|commentlist|footer|sidebar).*|.*(comments|footer|menu|nav)")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _PROSE_TAGS = frozenset("blockquote p pre".split())
@@ -98,7 +99,8 @@ def _regions(elements: list[Element], blocks: list[Block]) -> list[tuple[bool, b
         words = _name_words(element)
         is_content = element.tag in ("article", "main") or bool(words & _CONTENT_WORDS)
         is_page_header = (element.tag == "header" or "header" in words) and not (in_content or is_content)
-        is_furniture = (element.tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)) and not wraps_page
+        is_named_furniture = any(word in _FURNITURE_WORDS or _FURNITURE_COMPOUND.fullmatch(word) for word in words)
+        is_furniture = (element.tag in _FURNITURE_TAGS or is_named_furniture) and not wraps_page
         regions.append(
             (
                 in_article or element.tag == "article",
@@ -111,7 +113,7 @@ def _regions(elements: list[Element], blocks: list[Block]) -> list[tuple[bool, b
 
 def block_traits(elements: list[Element], blocks: list[Block]) -> list[BlockTraits]:
     regions = _regions(elements, blocks)
-    placed = [regions[block.box] for block in blocks]
+    placed = [regions[block.holder] for block in blocks]
     clearest = max((article + content for article, content, furniture in placed if not furniture), default=0)
     traits = []
     for block, (in_article, in_content, in_furniture) in zip(blocks, placed):

@@ -49,7 +49,8 @@ def with_main_text(pages: DataFrame, classifier: BlockTraits = PRIOR, smoothness
     """Add ``text``, the ``main_text`` of the whole ``html``, to every row.
 
     Pages are read one by one, so repeated rows agree and other columns pass through, except that this name is
-    replaced. A page that is null, empty or all boilerplate has an empty text, and a tied block is boilerplate.
+    replaced. A page that is null, empty or all boilerplate has an empty text, and a tied block is boilerplate. An
+    empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> dict:
