@@ -154,7 +154,8 @@ def with_leaks(
     The column ``name`` lists them in order of ``item_id``, each with its least ``distance`` in words and the
     ``end_word`` after which its first such occurrence ends; it replaces a column of that name. Null and empty
     texts hold nothing and are held by nothing. Repeated documents agree, repeated items count once, and an item
-    without an id is reported with a null one.
+    without an id is reported with a null one. An empty benchmark leaves every list empty, and an empty corpus
+    stays empty.
 
     The corpus is never shuffled. The benchmark is measured and broadcast in batches of about ``batch_bytes``,
     each of which takes one pass over the corpus.

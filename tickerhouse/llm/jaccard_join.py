@@ -11,7 +11,8 @@ The method is that of Xiao et al., "Efficient Similarity Joins for Near Duplicat
 Words are runs without ASCII white space, with A to Z lower-cased; shingles are compared by 56-bit hashes. A text
 with fewer words than a shingle is one shingle. A text that is null or has no words is linked with nothing, not
 even its copies. Rows without ``doc_id`` take no part, and rows that share one count as a single document, whose
-text is the one with the least digest. Columns other than ``doc_id`` and ``text`` are never read.
+text is the one with the least digest. Columns other than ``doc_id`` and ``text`` are never read. A pair exactly at
+the threshold is linked, texts count whole however long, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -129,7 +129,8 @@ def with_copies(
     ``quality`` weighs the fractional draw; by default it is the share of a text's words that read like prose.
     Rows whose quality is null or not positive are drawn last. A null source is a source like any other, and one
     without a positive weight gives nothing. A null text has size 0. Rows with the same key, such as repeated
-    rows, are taken or left together. Results depend on ``seed`` but not on row order or partitioning.
+    rows, are taken or left together. Results depend on ``seed`` but not on row order or partitioning. An
+    empty table stays empty.
     """
     decided, name = _with_decision(docs, weights, budget_share, max_epochs, quality, seed)
     return decided.withColumns({field: F.col(name)[field] for field in _RESULT}).drop(name)

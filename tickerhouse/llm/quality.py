@@ -122,6 +122,7 @@ class QualityModel(NamedTuple):
         """Add ``quality_score``, the chance from 0 to 1 that the whole ``text`` has label 1, to every row.
 
         Rows are scored one by one, so repeated rows agree and other columns pass through, except that this
-        name is replaced. A text that is null or has no words gets the score of the constant term alone.
+        name is replaced. A text that is null or has no words gets the score of the constant term alone. An
+        empty table stays empty.
         """
         return with_analysis(docs, "text", "quality_score double", partial(_judge, *self))

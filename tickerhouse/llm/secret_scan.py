@@ -97,7 +97,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
 
     Secrets in plain sight have no layers; they are the leftmost matches of each kind that do not overlap. Rows
     are scanned one by one, so repeated rows agree and other columns pass through, except that this name is
-    replaced. A null or empty text has an empty list.
+    replaced. A null or empty text has an empty list, and an empty table stays empty.
     """
     schema = "secrets array<struct<kind: string, start: long, end: long, layers: array<string>>>"
     return with_analysis(docs, "text", schema, lambda: lambda texts: {"secrets": _scan(texts)})

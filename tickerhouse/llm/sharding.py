@@ -98,7 +98,8 @@ def shard_manifest(
 
     Equal texts share a shard, unless together they have more bytes than a shard should; then they are cut into
     pieces. A null text counts as an empty one. Repeated rows and rows without an id get slots of their own.
-    Ties are broken by digest, so the result does not depend on row order or partitioning.
+    Ties are broken by digest, so the result does not depend on row order or partitioning. A single text is
+    never cut, however long, other columns never clash, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

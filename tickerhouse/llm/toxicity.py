@@ -186,7 +186,8 @@ class ToxicityModel(NamedTuple):
 
         Spans count code points and exclude their end. Rows are scored one by one from their whole ``text``, so
         repeated rows agree and other columns pass through, except that these two names are replaced. A text
-        that is null or has no words scores 0.
+        that is null or has no words scores 0, a sentence exactly at the threshold is listed, and an empty table
+        stays empty.
         """
         return with_analysis(docs, "text", _SCORES, partial(_judge, *self, sentence_threshold))
 

@@ -147,7 +147,8 @@ class BitIndex(NamedTuple):
 
         Scores are exact, and ties go to the smaller ``vec_id``. ``confidence`` is the width of the error bound in
         standard errors; a wider one reranks more and misses less. With ``skip_own``, the vector that has the
-        query's id is no candidate. A query with fewer candidates gets them all.
+        query's id is no candidate. A query with fewer candidates gets them all, and an empty table on either
+        side gives no rows.
         """
         min_bits, seed = self.min_bits, self.seed
 
