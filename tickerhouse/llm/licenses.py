@@ -8,8 +8,8 @@ intersection is taken. The templates are a literal of the plan, so the scan need
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -47,18 +47,13 @@ def _template_bigrams(wording: str) -> set[tuple[str, str]]:
     return set(pairwise(filter(None, re.split(_SEPARATOR, wording.lower().replace("licenc", "licens")))))
 
 
-def _cue_words(templates: Sequence[set[tuple[str, str]]], threshold: float) -> set[str]:
-    """Words of which every match must have one: without them, too few bigrams of any template are left.
+def _cue_bigrams(bigrams: set[tuple[str, str]], threshold: float) -> list[tuple[str, str]]:
+    """Bigrams of a template of which every match must have one, because the others are too few.
 
-    Long words are preferred, as they are the rarer ones in ordinary text.
+    Long ones are preferred, as they are the rarer ones in ordinary text.
     """
-    cues: set[str] = set()
-    for bigrams in templates:
-        least_overlap = threshold * len(bigrams) / (2 - threshold) - _ROUNDING
-        while len(free := [bigram for bigram in bigrams if cues.isdisjoint(bigram)]) >= least_overlap:
-            uses = Counter(word for bigram in free for word in bigram)
-            cues.add(max(uses, key=lambda word: (len(word), uses[word], word)))
-    return cues
+    least_overlap = math.ceil(threshold * len(bigrams) / (2 - threshold) - _ROUNDING)
+    return sorted(bigrams, key=lambda bigram: (len("".join(bigram)), bigram))[max(least_overlap - 1, 0) :]
 
 
 def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
@@ -84,17 +79,24 @@ def with_licenses(
     ``templates`` are ``(license, wording)`` pairs. A passage takes the licence of its closest template if their
     Dice coefficient reaches ``threshold``. Each licence is listed once with its closest passage, closest first,
     and ties go to the name that sorts first. Rows are scanned one by one, so repeated rows agree and other columns
-    pass through, except that this name is replaced. A null or empty text has an empty list.
+    pass through, except that this name is replaced. A null or empty text has an empty list, and an empty table
+    stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     known = [(name, bigrams) for name, wording in templates if (bigrams := _template_bigrams(wording))]
-    cues = sorted(_cue_words([bigrams for _, bigrams in known], threshold))
+    cues = sorted({cue for _, bigrams in known for cue in _cue_bigrams(bigrams, threshold)})
+    first_words = [F.lit(word) for word in sorted({word for word, _ in cues})]
+    whole_cues = [F.lit(" ".join(cue)) for cue in cues]
     records = [{"license": name, "bigrams": sorted(map(" ".join, bigrams))} for name, bigrams in known]
     table = F.from_json(F.lit(json.dumps(records)), "array<struct<license: string, bigrams: array<string>>>")
 
     def has_cue(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(cues))
+        def opens_cue(word: Column, at: Column) -> Column:
+            bigram = F.concat(word, F.lit(" "), F.get(words, at + 1))
+            return word.isin(first_words) & bigram.isin(whole_cues)
+
+        return F.size(F.filter(words, opens_cue)) > 0
 
     def notice(passage: Column) -> Column:
         def closest(words: Column) -> Column:
@@ -114,5 +116,5 @@ def with_licenses(
     passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
     notices = F.filter(F.transform(passages, notice), lambda found: -found["best"]["distance"] >= threshold - _ROUNDING)
     found = _let(F.sort_array(notices), one_per_license).cast(_NOTICES)
-    licenses = F.when(has_cue(_words(text)), found).otherwise(F.array().cast(_NOTICES))
+    licenses = F.when(_let(_words(text), has_cue), found).otherwise(F.array().cast(_NOTICES))
     return with_costly_column(docs, "licenses", licenses)
