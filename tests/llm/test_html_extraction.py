@@ -50,13 +50,20 @@ def test_the_cut_is_the_cheapest_labelling(odds, edges):
         f"<article>{STORY.replace('<h2>', f'<div class=ad-slot>{ASIDE}</div><p hidden>{ASIDE}</p><h2>')}",
         f"<main>{STORY.replace('</h1>', '</h1><article>')}</article></main><div><p>{ASIDE}</div>",
         f"<article><div id=topnav>{ASIDE}</div>{STORY} <span class=sponsored><b>Buy</b> it.</span> </article>",
+        f"<div class=k1><p>{ASIDE}</div><div class=k2>{STORY.replace('<h2>', '</div><div class=k2><h2>')}</div>"
+        f"<div class=k3><h3>3 replies</h3>{f'<div><b>Sam</b><p>{ASIDE} {ASIDE}</p></div>' * 3}</div>",
     ],
-    ids=["semantic tags", "class names", "bare divisions", "table layout", "advert inside", "title outside", "inline"],
+    ids=["semantic", "classes", "bare divisions", "table", "advert inside", "title outside", "inline", "opaque"],
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == TEXT
 
 
+def test_an_article_keeps_its_shortest_blocks_and_linked_paragraphs_but_no_list_of_links():
+    page = f"<article><div class=ad>Buy</div><td>1</td><div class=ad>Buy</div><p><a href=/>Source</a><ul>{MENU}</ul>"
+    assert main_text(page) == "1\n\nSource"
+
+
 def test_smoothness_keeps_a_short_line_that_the_classifier_alone_drops():
     page = f"<div><p>{FIRST}</p><div>A caption</div><p>{SECOND}</p></div>"
     assert main_text(page) == f"{FIRST}\n\nA caption\n\n{SECOND}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,7 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _PROSE_TAGS = frozenset("blockquote p pre".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TITLE_BOOST = 4
 _TEXT_TRAITS = 7
 _NEWTON_STEPS = 200
 
@@ -47,25 +49,29 @@ class BlockTraits(NamedTuple):
     is_prose: float
     is_heading: float
     is_title: float
+    in_densest: float
+    beside_densest: float
     in_article: float
     in_content: float
     beside_content: float
     in_furniture: float
 
 
-# What is believed before any page is seen, in log-odds. The first traits are of the text, the last four of markup.
+# What is believed before any page is seen, in log-odds. The first seven traits are the block's own.
 PRIOR = BlockTraits(
     constant=-3.0,
     log_words=0.9,
     ends_sentence=0.7,
-    link_share=-6.0,
+    link_share=-7.0,
     is_prose=1.5,
     is_heading=1.0,
     is_title=2.0,
-    in_article=2.0,
+    in_densest=3.0,
+    beside_densest=-8.0,
+    in_article=4.0,
     in_content=3.0,
     beside_content=-5.0,
-    in_furniture=-18.0,
+    in_furniture=-24.0,
 )
 
 
@@ -111,22 +117,62 @@ def _regions(elements: list[Element], blocks: list[Block]) -> list[tuple[bool, b
     return regions
 
 
+def _common_ancestor(elements: list[Element], one: int, other: int) -> int:
+    while one != other:
+        one, other = min(one, other), elements[max(one, other)].parent
+    return one
+
+
+def _densest_part(elements: list[Element], blocks: list[Block]) -> tuple[list[bool], bool]:
+    """Which elements lie in the likely article of a page that marks none, and whether a title heads it.
+
+    That is the element whose own paragraphs hold the most unlinked text, much rather one that starts at a title,
+    widened to that title and to the siblings that continue it: sections, and those of the same class.
+    """
+    boxes = [elements[block.box] for block in blocks]
+    amounts: Counter[int] = Counter()
+    titles: dict[int, int] = {}
+    for number, (block, box) in enumerate(zip(blocks, boxes)):
+        amounts[box.parent] += len(block.text) * (1 - block.link_share) * (box.tag not in HEADINGS)
+        if box.tag == "h1":
+            following = boxes[number + 1 : number + 3]
+            titles |= {after.parent: block.box for after in following if after.depth >= following[0].depth}
+    best = max(amounts, key=lambda parent: amounts[parent] * (_TITLE_BOOST if parent in titles else 1), default=0)
+    around_title = _common_ancestor(elements, best, titles.get(best, best))
+    root = best if elements[around_title].tag in ("", "html", "body") else around_title
+    densest, inside = elements[root], [root == 0]
+    for number, element in enumerate(elements[1:], 1):
+        is_alike = (element.parent, element.tag, element.names) == (densest.parent, densest.tag, densest.names)
+        continues = is_alike and (bool(element.names) or element.tag == "section")
+        inside.append(inside[element.parent] or number == root or continues)
+    return inside, best in titles
+
+
 def block_traits(elements: list[Element], blocks: list[Block]) -> list[BlockTraits]:
     regions = _regions(elements, blocks)
     placed = [regions[block.holder] for block in blocks]
     clearest = max((article + content for article, content, furniture in placed if not furniture), default=0)
+    in_densest, certainty = [True] * len(elements), 0
+    if clearest < 2:
+        unplaced = [block for block, (*_, furniture) in zip(blocks, placed) if not furniture]
+        in_densest, is_titled = _densest_part(elements, unplaced)
+        certainty = 1 if is_titled else 0 if clearest else 0.5
     traits = []
     for block, (in_article, in_content, in_furniture) in zip(blocks, placed):
         tag = elements[block.box].tag
+        is_central = in_densest[block.box] or tag == "h1"
+        may_link = in_article and (tag in _PROSE_TAGS or tag in HEADINGS)
         traits.append(
             BlockTraits(
                 constant=1,
                 log_words=math.log1p(min(len(block.text) / 6, 150)),
                 ends_sentence=block.text[-1] in ".!?\u3002",
-                link_share=block.link_share,
+                link_share=0 if may_link else block.link_share,
                 is_prose=tag in _PROSE_TAGS,
                 is_heading=tag in HEADINGS,
                 is_title=tag == "h1",
+                in_densest=certainty * is_central,
+                beside_densest=certainty * (not is_central),
                 in_article=in_article,
                 in_content=in_content,
                 beside_content=in_article + in_content < clearest and not (in_content and tag == "h1"),
