@@ -54,6 +54,8 @@ def test_an_imported_lake_can_be_checked_searched_and_queried(lake, old_bronze,
     assert "15000" in capsys.readouterr().out
     assert run("compact", "stock_prices") == 0
     assert "load=000001" in capsys.readouterr().out
+    assert run("compact") == 0
+    assert "state/imported_files/load=000001" in capsys.readouterr().out
 
 
 def test_a_misplaced_file_stops_a_job_with_its_own_exit_code(lake, awkward_dir):

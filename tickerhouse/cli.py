@@ -8,17 +8,17 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from tickerhouse.lake import landing
 from tickerhouse.lake.layout import BRONZE_DOMAINS, TABLE_NAMES, Lake, LayoutError
+from tickerhouse.lake.table import Table
 from tickerhouse.plans import migration
 from tickerhouse.plans.checks import check_tables
-from tickerhouse.plans.fetching import plan_price_fetches, update_fetch_state
+from tickerhouse.plans.fetching import outcome_table, plan_price_fetches, update_fetch_state
 from tickerhouse.plans.jobs import JOBS, Policy, run_job
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.quality.assertions import ASSERTIONS, passes
 from tickerhouse.quality.rules import parse_suites
 from tickerhouse.runtime import utc_now
-from tickerhouse.serving.changes import publish_changes
+from tickerhouse.serving.changes import SERVED, publish_changes, served_copy
 from tickerhouse.serving.database import CatalogDatabase, JdbcDatabase, publish
 from tickerhouse.serving.gold import replace_gold_facts
 from tickerhouse.serving.screens import Search, search_companies
@@ -105,15 +105,22 @@ def _import(lake: Lake, args: argparse.Namespace) -> None:
     migration.import_ledger(lake).read().groupBy("status").agg({"*": "count", "path": "min"}).show(truncate=False)
 
 
+def _all_tables(lake: Lake) -> list[Table]:
+    return [
+        *lake.tables(),
+        *(state(job) for job in JOBS for state in (lake.runs, lake.taken_fetches)),
+        *(served_copy(lake, name) for name in SERVED),
+        outcome_table(lake),
+        migration.import_ledger(lake),
+    ]
+
+
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
-    """Fold a table's loads into few files, and print the folders that it no longer needs."""
-    table = lake[args.table]
-    if args.table == "stock_prices":
-        landing.compact_bars(lake)
-    else:
-        table.compact()
-    for folder in table.superseded_folders():
-        print(f"{table.root.path}/{folder}")
+    """Fold the loads of one table, or of all, into few files, and print the folders that are no longer needed."""
+    for table in [lake[args.table]] if args.table else _all_tables(lake):
+        table.compact(table.combine)
+        for folder in table.superseded_folders():
+            print(f"{table.root.path}/{folder}")
 
 
 def _search(lake: Lake, args: argparse.Namespace) -> None:
@@ -173,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_changes)
 
     command(_import).add_argument("bronze", help="the folder holding stock_prices, company_info, financials, news")
-    command(_compact).add_argument("table", choices=TABLE_NAMES)
+    command(_compact).add_argument("table", nargs="?", choices=TABLE_NAMES)
 
     search = command(_search)
     search.add_argument("--text", help="part of a ticker or name")

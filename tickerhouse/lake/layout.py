@@ -87,6 +87,11 @@ class Lake:
                 return self.table(f"{layer}/{name}", *tables[name])
         raise KeyError(name)
 
+    def tables(self) -> list[Table]:
+        """The tables of all layers, with the quarantine and the verdicts."""
+        named = [self[name] for name in TABLE_NAMES]
+        return [*named, *map(self.quarantine, _QUARANTINED), *map(self.verdicts, schemas.VERDICTS)]
+
     def quarantine(self, source: str) -> Table:
         """The rejected rows of one source, with all their columns and the reason."""
         columns, keys = _QUARANTINED[source]

@@ -11,7 +11,8 @@ from tickerhouse.lake import schemas
 from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.partitioning import by_day
 from tickerhouse.lake.table import Table
-from tickerhouse.operators.relational import with_group_measures
+from tickerhouse.operators.relational import not_matching, with_group_measures
+from tickerhouse.runtime import materialize
 
 BACKFILL_MONTHS = 24
 FEED_KEY = ("ticker", "source")
@@ -59,10 +60,13 @@ def _states(outcomes: DataFrame) -> DataFrame:
 
 
 def update_fetch_state(lake: Lake, attempts: DataFrame) -> None:
-    """Take in any part of the fetch log, and derive the state of the tickers and sources it touches again.
+    """Take in any part of the fetch log, and derive the state again wherever it brings something new.
 
-    Attempts may come late, repeated, or apart from the others of their fetch.
+    Attempts may come late, repeated, or apart from the others of their fetch. The state is written first, so after
+    a stop they still count as new.
     """
     outcomes = outcome_table(lake)
-    outcomes.upsert(fetch_outcomes(attempts))
-    lake["fetch_state"].upsert(_states(outcomes.read_matching(attempts.select(*FEED_KEY).distinct())))
+    new = materialize(not_matching(fetch_outcomes(attempts), outcomes.read(), outcomes.columns), "outcomes")
+    earlier = outcomes.read_matching(new.select(*FEED_KEY).distinct())
+    lake["fetch_state"].upsert(_states(_whole_fetches(earlier.unionByName(new))))
+    outcomes.upsert(new)
