@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_c
 from tests.support import frame, rows_of
 from tickerhouse.llm.quality import QualityModel
 from tickerhouse.llm.toxicity import ToxicityModel
-from tickerhouse.llm.training import SampleBound, sample_examples
+from tickerhouse.llm.training import Examples, SampleBound, fit_on_sample
 
 
 def insulting_sentence(rng: random.Random) -> str:
@@ -99,6 +99,9 @@ def test_models_of_too_few_examples_still_score(spark, texts, marks):
 
 
 def test_the_sample_is_bounded_reproducible_and_weighted_back(spark):
+    def sample_examples(*arguments) -> Examples:
+        return Examples(*fit_on_sample(*arguments, fit=tuple))
+
     rng = random.Random(10)
     docs, labels, label = labelled(spark, [prose(rng, 4) for _ in range(300)], [1] * 30 + [0] * 270)
     sample = sample_examples(docs, labels, label, SampleBound(rows=40))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerhouse.llm.frames import Analysis, with_analysis
-from tickerhouse.llm.training import SampleBound, sample_examples, sigmoid
+from tickerhouse.llm.training import Examples, SampleBound, fit_on_sample, sigmoid
 from tickerhouse.llm.words import Words, ngrams, scramble, slices, spaced_words
 
 
@@ -64,6 +64,27 @@ def _sparse_vectors(texts: pa.Array, bits: int) -> list[tuple[np.ndarray, np.nda
     return vectors
 
 
+def _fit(examples: Examples, bits: int, ftrl: Ftrl) -> tuple[np.ndarray, np.ndarray, float]:
+    vectors = _sparse_vectors(examples.texts, bits)
+    adjusted_sums, gradient_norms = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
+
+    def leader(sums: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """The weights that minimise the regularised loss on everything seen so far."""
+        return (sums.clip(-ftrl.l1, ftrl.l1) - sums) / ((ftrl.beta + norms) / ftrl.alpha + ftrl.l2)
+
+    for _ in range(ftrl.epochs):
+        for (slots, values), truth, importance in zip(vectors, examples.labels, examples.weights):
+            sums, norms = adjusted_sums[slots], gradient_norms[slots]
+            weights = leader(sums, norms)
+            gradient = importance * (sigmoid(weights @ values) - truth) * values
+            grown = np.sqrt(norms * norms + gradient * gradient)
+            adjusted_sums[slots] = sums + gradient - (grown - norms) / ftrl.alpha * weights
+            gradient_norms[slots] = grown
+    weights = leader(adjusted_sums, gradient_norms)
+    used = np.flatnonzero(weights[:-1])
+    return used, weights[used], float(weights[-1])
+
+
 def _judge(slots: np.ndarray, weights: np.ndarray, bias: float, bits: int) -> Analysis:
     table = np.zeros(1 << bits, np.float32)
     table[slots] = weights
@@ -98,25 +119,7 @@ class QualityModel(NamedTuple):
 
         Without any example the model scores everything 0.5.
         """
-        examples = sample_examples(docs, labels, label, bound)
-        vectors = _sparse_vectors(examples.texts, bits)
-        adjusted_sums, gradient_norms = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
-
-        def leader(sums: np.ndarray, norms: np.ndarray) -> np.ndarray:
-            """The weights that minimise the regularised loss on everything seen so far."""
-            return (sums.clip(-ftrl.l1, ftrl.l1) - sums) / ((ftrl.beta + norms) / ftrl.alpha + ftrl.l2)
-
-        for _ in range(ftrl.epochs):
-            for (slots, values), truth, importance in zip(vectors, examples.labels, examples.weights):
-                sums, norms = adjusted_sums[slots], gradient_norms[slots]
-                weights = leader(sums, norms)
-                gradient = importance * (sigmoid(weights @ values) - truth) * values
-                grown = np.sqrt(norms * norms + gradient * gradient)
-                adjusted_sums[slots] = sums + gradient - (grown - norms) / ftrl.alpha * weights
-                gradient_norms[slots] = grown
-        weights = leader(adjusted_sums, gradient_norms)
-        used = np.flatnonzero(weights[:-1])
-        return cls(used, weights[used], float(weights[-1]), bits)
+        return cls(*fit_on_sample(docs, labels, label, bound, partial(_fit, bits=bits, ftrl=ftrl)), bits)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``quality_score``, the chance from 0 to 1 that the whole ``text`` has label 1, to every row.

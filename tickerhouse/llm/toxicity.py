@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerhouse.llm.frames import Analysis, analyse, text_of, with_analysis
-from tickerhouse.llm.training import Examples, SampleBound, sample_examples, sigmoid
+from tickerhouse.llm.training import Examples, SampleBound, fit_on_sample, sigmoid
 from tickerhouse.llm.words import KeyIndex, Words, ngrams, plain_words, slices
 
 _SCORES = "toxicity double, toxic_sentences array<struct<start: long, end: long, score: double>>"
@@ -131,6 +131,15 @@ def _fit_noisy_or(examples: Examples, keys: np.ndarray, penalties: np.ndarray) -
     return values
 
 
+def _fit(examples: Examples) -> tuple[np.ndarray, np.ndarray, float]:
+    if not examples.labels.any():
+        return np.empty(0, np.uint64), np.empty(0), _LOGIT_RANGE[0]
+    keys, penalties = _suspects(examples)
+    values = _fit_noisy_or(examples, keys, penalties)
+    used = np.flatnonzero(values[:-1])
+    return keys[used], values[used], float(values[-1])
+
+
 def _locate(found: _Sentences, chances: np.ndarray, threshold: float) -> list[list[dict]]:
     """For each text, its sentences at or above the threshold as trimmed spans of code points."""
     data, offsets = found.words.data, found.words.offsets
@@ -173,13 +182,7 @@ class ToxicityModel(NamedTuple):
 
         Without any toxic example the model finds nothing toxic.
         """
-        examples = sample_examples(docs, labels, label, bound)
-        if not examples.labels.any():
-            return cls(np.empty(0, np.uint64), np.empty(0), _LOGIT_RANGE[0])
-        keys, penalties = _suspects(examples)
-        values = _fit_noisy_or(examples, keys, penalties)
-        used = np.flatnonzero(values[:-1])
-        return cls(keys[used], values[used], float(values[-1]))
+        return cls(*fit_on_sample(docs, labels, label, bound, _fit))
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.5) -> DataFrame:
         """Add ``toxicity`` (0 to 1) and ``toxic_sentences`` (``start``, ``end``, ``score``) to every row.

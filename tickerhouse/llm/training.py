@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -50,9 +52,21 @@ def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return np.array(original, bool)
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> Examples:
-    """Draw whole documents by a hash of ``doc_id`` until each class has filled its half of the bound.
+def _examples(sample: pa.Table, class_sizes: np.ndarray) -> Examples:
+    sample = sample.sort_by("turn")
+    texts, classes = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    is_original = _is_original(texts, classes)
+    classes = classes[is_original]
+    weights = class_sizes[classes] / np.bincount(classes)[classes]
+    return Examples(texts.filter(is_original), classes, weights / weights.mean())
 
+
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, fit: Callable[[Examples], tuple]
+) -> tuple:
+    """Run ``fit`` in a task on a bounded sample, and collect only the arrays and numbers that it returns.
+
+    Whole documents are drawn by a hash of ``doc_id`` until each class has filled its half of the bound.
     Documents whose label is missing or neither 0 nor 1 are left out. A repeated ``doc_id`` counts once, with
     its greatest label and its shortest text, and so do near copies within the sample.
     """
@@ -71,14 +85,14 @@ def sample_examples(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
         .where(F.col("filled") <= bound.text_bytes // 2)
     )
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
-    sample = (
-        first_per_key(texts, ["doc_id"], [F.octet_length("text"), F.xxhash64("text")])
-        .select("text", "label", F.xxhash64("label", "doc_id").alias("turn"))
-        .toArrow()
-        .sort_by("turn")
-    )
-    sample = sample.filter(_is_original(sample["text"].combine_chunks(), sample["label"].to_numpy()))
-    classes = sample["label"].to_numpy()
-    sizes = dict(labelled.groupBy("label").count().collect())
-    weights = np.array([sizes.get(0, 0), sizes.get(1, 0)])[classes] / np.bincount(classes, minlength=2)[classes]
-    return Examples(sample["text"].combine_chunks(), classes, weights * len(weights) / max(weights.sum(), 1))
+    sample = first_per_key(texts, ["doc_id"], [F.octet_length("text"), F.xxhash64("text")])
+    counts = dict(labelled.groupBy("label").count().collect())
+    class_sizes = np.array([counts.get(0, 0), counts.get(1, 0)])
+
+    def fitted(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(fit(_examples(rows, class_sizes)))]})
+
+    turns = sample.select("text", "label", F.xxhash64("label", "doc_id").alias("turn"))
+    for (model,) in turns.groupBy().applyInArrow(fitted, "model binary").collect():
+        return pickle.loads(model)
+    return fit(Examples(pa.array([], pa.string()), np.empty(0, int), np.empty(0)))
