@@ -2,13 +2,15 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, with_clashing_columns, words
 from tests.support import frame, physical_plan, rows_of
-from tickerhouse.llm.decontamination import decontaminate, edit_distance_within, with_leaks
+from tickerhouse.llm import decontamination
+from tickerhouse.llm.decontamination import Tolerance, decontaminate, edit_distance_within, with_leaks
 
 ITEMS = "item_id long, text string"
 QUESTION = "Which river runs through the old town, and in which year was its first bridge built?"
@@ -23,6 +25,23 @@ def table_distance(pattern, text) -> tuple[int, int]:
     return min(row), row.index(min(row))
 
 
+def brute_force_leaks(items, texts) -> list[list[dict]]:
+    return [
+        [
+            {"item_id": number, "distance": distance, "end_word": end}
+            for number, item in enumerate(items)
+            for distance, end in [table_distance(item, text)]
+            if distance <= (len(item) // 5 if len(item) >= 10 else 0)
+        ]
+        for text in texts
+    ]
+
+
+def indexed(items):
+    table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    return decontamination._index(table, Tolerance())
+
+
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 3), max_size=120))
 def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert edit_distance_within(pattern, text) == table_distance(pattern, text)
@@ -36,21 +55,32 @@ def test_leaks_equal_brute_force(spark, batch_bytes):
         words(rng, rng.randint(0, 9)) + edited(rng, item, rng.randint(0, len(item) // 3)) + rng.choices("ab", k=20)
         for item in items * 12
     ]
-    expected = [
-        [
-            {"item_id": number, "distance": distance, "end_word": end}
-            for number, item in enumerate(items)
-            for distance, end in [table_distance(item, text)]
-            if distance <= (len(item) // 5 if len(item) >= 10 else 0)
-        ]
-        for text in texts
-    ]
+    expected = brute_force_leaks(items, texts)
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
     found = with_leaks(documents(spark, map(" ".join, texts)), benchmark, batch_bytes=batch_bytes)
     assert by_id(found, "leaks") == expected
     assert 0 < expected.count([]) < len(texts) / 2
 
 
+@pytest.mark.parametrize("portion", [50, 1 << 18])
+@pytest.mark.parametrize("stock_words", [5, 16])
+def test_items_with_a_stock_phrase_equal_brute_force_in_any_portions(monkeypatch, portion, stock_words):
+    monkeypatch.setattr(decontamination, "_PORTION", portion)
+    rng = random.Random(stock_words)
+    stock = words(rng, stock_words)
+    items = [stock + words(rng, 22 - stock_words) for _ in range(30)]
+    texts = [stock + edited(rng, item, rng.randint(0, 8)) + stock for item in items]
+    found = decontamination._Search(indexed(items)).leaks(pa.array(map(" ".join, texts)))["leaks"]
+    assert [sorted(leaks, key=lambda leak: leak["item_id"]) for leaks in found] == brute_force_leaks(items, texts)
+    assert 0 < found.count([]) < len(texts)
+
+
+def test_a_stock_phrase_is_no_piece_of_the_items_that_share_it():
+    rng = random.Random(1)
+    own = [[f"w{rng.randrange(10_000)}" for _ in range(rng.randint(18, 40))] for _ in range(2000)]
+    assert indexed([["which of the following is", *rest] for rest in own]).pieces.crowding().max() < 5
+
+
 def test_odd_rows_and_odd_items(spark):
     items = [(1, QUESTION), (1, QUESTION), (None, "one two three four five"), (2, None), (3, ""), (4, "x")]
     leaking = [QUESTION.upper().replace(" ", " -\n"), "filler " * 200_000 + QUESTION, "One, two, three, four, five."]

@@ -3,12 +3,16 @@
 An item that occurs with at most k word edits has one of any k + 1 disjoint pieces intact. The pieces of all
 items are looked up exactly at every word of the corpus, and the text around each hit is verified with the
 bit-parallel edit distance of Myers (1999). Case, punctuation and spacing are ignored throughout.
+
+Benchmarks repeat stock phrases, such as "which of the following", over thousands of items. Since any disjoint
+pieces will do, those items take theirs from their other words, so that the phrase in a text does not hit them all.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.llm.frames import Analysis, analyse, text_of, unused_name
-from tickerhouse.llm.words import KeyIndex, ngrams, plain_words, ranges, slices
+from tickerhouse.llm.words import KeyIndex, ngrams, plain_words, ranges, scramble, slices
 from tickerhouse.runtime import materialize
 
 _LEAKS = "array<struct<item_id: long, distance: int, end_word: long>>"
+_CROWDED_PIECE = 16
+_SHORT_PIECE_WORDS = 3
+_PORTION = 1 << 18
 
 
 class Tolerance(NamedTuple):
@@ -54,90 +61,143 @@ def edit_distance_within(pattern: Sequence[int], text: Sequence[int]) -> tuple[i
     return best
 
 
-def _index(items: pa.Table, tolerance: Tolerance) -> dict:
-    """The words and error budgets of the items, and their pieces in order of hash."""
-    parts = [(words.hashes(), words.counts()) for words in map(plain_words, slices(items["text"].combine_chunks()))]
-    hashes, lengths = map(np.concatenate, zip(*parts))
-    firsts = np.cumsum(lengths) - lengths
-    budgets = np.where(lengths < tolerance.exact_below, 0, tolerance.error_rate * lengths + 1e-9).astype(np.int64)
-    counts = np.where(lengths < max(tolerance.min_words, 1), 0, budgets + 1)
-    item, number = np.repeat(np.arange(len(items)), counts), ranges(np.zeros_like(counts), counts)
+class _Pieces(NamedTuple):
+    """Piece ``p`` has the hash ``keys[p]`` and is the ``widths[p]`` words of ``items[p]`` from ``offsets[p]`` on."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+    widths: np.ndarray
+
+    def take(self, which: np.ndarray) -> _Pieces:
+        return _Pieces(*(field[which] for field in self))
+
+    def crowding(self) -> np.ndarray:
+        """How many pieces have the same words as each."""
+        _, places, counts = np.unique(self.keys, return_inverse=True, return_counts=True)
+        return counts[places]
+
+
+def _cut(hashes: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> _Pieces:
+    """Cut each item into its count of near-equal pieces."""
+    item, number = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
     offsets = number * lengths[item] // counts[item]
     widths = (number + 1) * lengths[item] // counts[item] - offsets
-    keys = np.empty(len(item), np.uint64)
+    starts, keys = (np.cumsum(lengths) - lengths)[item] + offsets, np.empty(len(item), np.uint64)
     for width in np.unique(widths):
         alike = widths == width
-        laid_out = hashes[ranges((firsts[item] + offsets)[alike], widths[alike])]
+        laid_out = hashes[ranges(starts[alike], widths[alike])]
         keys[alike] = ngrams(laid_out, np.full(len(laid_out), width), width)[::width]
-    order = np.argsort(keys)
-    return {
-        "ids": items["item_id"].to_pylist(),
-        "hashes": hashes,
-        "firsts": firsts,
-        "lengths": lengths,
-        "budgets": budgets,
-        "widths": np.unique(widths),
-        "piece_keys": keys[order],
-        "piece_items": item[order],
-        "piece_offsets": offsets[order],
-    }
+    return _Pieces(keys, item, offsets, widths)
+
+
+def _choose_pieces(hashes: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> _Pieces:
+    """``counts`` disjoint pieces of each item, in order of hash.
+
+    An item with a crowded piece is cut finer and takes the rarest of those pieces, if they are less crowded.
+    """
+    even = _cut(hashes, lengths, counts)
+    sharers = np.bincount(even.items, even.crowding() - 1, len(counts))
+    fine_counts = np.where(sharers >= _CROWDED_PIECE, np.maximum(lengths // _SHORT_PIECE_WORDS, counts), 0)
+    fine = _cut(hashes, lengths, fine_counts)
+    crowding = fine.crowding()
+    rarest = np.lexsort([crowding, fine.items])[ranges(np.zeros_like(counts), fine_counts) < counts[fine.items]]
+    fine_sharers = np.bincount(fine.items[rarest], crowding[rarest] - 1, len(counts))
+    is_recut = (fine_counts > 0) & (2 * fine_sharers < sharers)
+    parts = even.take(~is_recut[even.items]), fine.take(rarest[is_recut[fine.items[rarest]]])
+    pieces = _Pieces(*map(np.concatenate, zip(*parts)))
+    return pieces.take(np.argsort(pieces.keys))
 
 
 class _Items(NamedTuple):
-    """What ``_index`` returns, with the search over it."""
+    """Item ``i`` is the ``lengths[i]`` words of ``hashes`` from ``firsts[i]`` on, and allows ``budgets[i]`` edits."""
 
     ids: list
     hashes: np.ndarray
     firsts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
-    widths: np.ndarray
-    piece_keys: np.ndarray
-    piece_items: np.ndarray
-    piece_offsets: np.ndarray
-
-    def _hits(self, pieces: KeyIndex, hashes: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word at which each exact hit starts, and the piece it is a hit of."""
-        words, hit_pieces = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for width in self.widths:
-            at, places = pieces.find(ngrams(hashes, remaining, width))
-            sharing = np.searchsorted(self.piece_keys, self.piece_keys[places], "right") - places
-            words.append(np.repeat(at, sharing))
-            hit_pieces.append(ranges(places, sharing))
-        return np.concatenate(words), np.concatenate(hit_pieces)
-
-    def _windows(self, at: np.ndarray, piece: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+    pieces: _Pieces
+
+
+def _index(items: pa.Table, tolerance: Tolerance) -> _Items:
+    parts = [(words.hashes(), words.counts()) for words in map(plain_words, slices(items["text"].combine_chunks()))]
+    hashes, lengths = map(np.concatenate, zip(*parts))
+    budgets = np.where(lengths < tolerance.exact_below, 0, tolerance.error_rate * lengths + 1e-9).astype(np.int64)
+    pieces = _choose_pieces(hashes, lengths, np.where(lengths < max(tolerance.min_words, 1), 0, budgets + 1))
+    return _Items(items["item_id"].to_pylist(), hashes, np.cumsum(lengths) - lengths, lengths, budgets, pieces)
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to about one portion, which bounds the memory for expanding them."""
+    openers = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _PORTION, prepend=-1))
+    return (slice(start, end) for start, end in pairwise([*openers, len(sizes)]))
+
+
+class _Search:
+    """A task's lookup tables over a batch of items."""
+
+    def __init__(self, items: _Items):
+        owners = np.repeat(np.arange(len(items.ids), dtype=np.uint64), items.lengths)
+        self._items, self._widths = items, np.unique(items.pieces.widths)
+        self._pieces, self._item_words = KeyIndex(items.pieces.keys), KeyIndex(np.sort(scramble(items.hashes + owners)))
+
+    def _hits(self, hashes: np.ndarray, remaining: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the word at which each exact hit starts and the piece it is a hit of."""
+        found = [self._pieces.find(ngrams(hashes, remaining, width)) for width in self._widths]
+        hits = np.hstack([np.empty((2, 0), np.int64), *found])
+        at, places = hits[:, np.argsort(hits[0])]
+        keys = self._items.pieces.keys
+        sharing = np.searchsorted(keys, keys[places], "right") - places
+        for part in _portions(sharing):
+            yield np.repeat(at[part], sharing[part]), ranges(places[part], sharing[part])
+
+    def _windows(self, at: np.ndarray, piece: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """``(text, item, start, end)`` of the stretches that could hold an item, with overlapping ones merged."""
-        text, item = np.searchsorted(bounds, at, "right") - 1, self.piece_items[piece]
-        origin = at - self.piece_offsets[piece]
-        start = np.maximum(origin - self.budgets[item], bounds[text])
-        end = np.minimum(origin + self.lengths[item] + self.budgets[item], bounds[text + 1])
+        items = self._items
+        text, item = np.searchsorted(bounds, at, "right") - 1, items.pieces.items[piece]
+        origin = at - items.pieces.offsets[piece]
+        start = np.maximum(origin - items.budgets[item], bounds[text])
+        end = np.minimum(origin + items.lengths[item] + items.budgets[item], bounds[text + 1])
         windows = np.column_stack([text, item, start, end])[np.lexsort([origin, item, text])]
         opens = np.ones(len(windows), bool)
         opens[1:] = (windows[1:, :2] != windows[:-1, :2]).any(axis=1) | (windows[1:, 2] > windows[:-1, 3])
-        yield from np.column_stack([windows[opens, :3], windows[np.roll(opens, -1), 3]]).tolist()
-
-    def search(self, pieces: KeyIndex, texts: pa.Array) -> list[list[dict]]:
-        words = plain_words(texts)
+        return np.column_stack([windows[opens, :3], windows[np.roll(opens, -1), 3]])
+
+    def _plausible(self, windows: np.ndarray, hashes: np.ndarray) -> Iterator[list[int]]:
+        """The windows that have enough of their item's words, in whatever order, to be within its budget."""
+        for part in _portions(windows[:, 3] - windows[:, 2]):
+            _, item, start, end = windows[part].T
+            window = np.repeat(np.arange(len(item)), end - start)
+            asked = scramble(hashes[ranges(start, end - start)] + item[window].astype(np.uint64))
+            shared = np.bincount(window[self._item_words.find(asked)[0]], minlength=len(item))
+            yield from windows[part][shared >= self._items.lengths[item] - self._items.budgets[item]].tolist()
+
+    def leaks(self, texts: pa.Array) -> dict:
+        items, words = self._items, plain_words(texts)
         hashes = words.hashes()
-        closest: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for text, item, start, end in self._windows(*self._hits(pieces, hashes, words.remaining()), words.bounds):
-            pattern = self.hashes[self.firsts[item] :][: self.lengths[item]].tolist()
-            distance, stop = edit_distance_within(pattern, hashes[start:end].tolist())
-            to_beat = closest[text][item]["distance"] if item in closest[text] else self.budgets[item] + 1
-            if distance < to_beat:
-                end_word = start + stop - words.bounds[text]
-                closest[text][item] = {"item_id": self.ids[item], "distance": distance, "end_word": end_word}
-        return [list(found.values()) for found in closest]
+        closest: dict[tuple[int, int], tuple[int, int]] = {}
+        for at, piece in self._hits(hashes, words.remaining()):
+            for text, item, start, end in self._plausible(self._windows(at, piece, words.bounds), hashes):
+                pattern = items.hashes[items.firsts[item] :][: items.lengths[item]].tolist()
+                distance, stop = edit_distance_within(pattern, hashes[start:end].tolist())
+                if distance <= items.budgets[item]:
+                    match = (distance, start + stop - words.bounds[text])
+                    closest[text, item] = min(match, closest.get((text, item), match))
+        leaks: list[list[dict]] = [[] for _ in range(len(texts))]
+        for (text, item), (distance, end_word) in closest.items():
+            leaks[text].append({"item_id": items.ids[item], "distance": distance, "end_word": end_word})
+        return {"leaks": leaks}
 
 
 def _leaks(batch: DataFrame, tolerance: Tolerance) -> Column:
-    index = batch.sparkSession.sparkContext.broadcast(_index(batch.toArrow(), tolerance))
+    # Plain containers, because a broadcast cannot carry classes to executors that lack this package.
+    *fields, pieces = _index(batch.toArrow(), tolerance)
+    index = batch.sparkSession.sparkContext.broadcast((fields, tuple(pieces)))
 
     def prepare() -> Analysis:
-        items = _Items(**index.value)
-        pieces = KeyIndex(items.piece_keys)
-        return lambda texts: {"leaks": items.search(pieces, texts)}
+        item_fields, piece_fields = index.value
+        return _Search(_Items(*item_fields, _Pieces(*piece_fields))).leaks
 
     return analyse(text_of(), f"leaks {_LEAKS}", prepare)["leaks"]
 
