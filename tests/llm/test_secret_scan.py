@@ -5,15 +5,18 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import io
 import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,6 +25,15 @@ from tickerhouse.llm import secret_scan
 from tickerhouse.llm.decoding import Decoded
 from tickerhouse.llm.secret_scan import Secret, find_secrets, redact_secrets, with_secrets
 
+
+def zipped(text: str) -> bytes:
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as archive:
+        for name, content in [("README", "nothing here"), ("app/.env", text)]:
+            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return file.getvalue()
+
+
 LINE = 'password = "Made.Up-42"'
 WRAPPERS = {
     "url": lambda text: quote(text, safe=""),
@@ -35,6 +47,10 @@ WRAPPERS = {
     "zlib": lambda text: quote(zlib.compress(text.encode())),
     "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
+    "zstd": lambda text: base64.b64encode(zstandard.compress(text.encode())).decode(),
+    "zip": lambda text: base64.b64encode(zipped(text)).decode(),
+    "deflate": lambda text: base64.b64encode(zlib.compress(text.encode(), wbits=-15)).decode(),
+    "form": quote_plus,
 }
 FRAGMENTS = ["token", "API_key", "\u212aey", "pa\u017fswd", "AKIA", "Q7Z" * 2, "0af" * 6]
 FRAGMENTS += ["=", ": ", '"', " ", "%3D", "\U0001f600"]
@@ -74,6 +90,7 @@ def test_any_nesting_is_unwrapped_and_mapped_into_its_blob(names):
     ("before", "secret", "after", "layers"),
     [
         ("a%20b token%3D", "abc%2Bdefg%68", "%26x", ("url",)),
+        ("q=token+%3D+%22", "abc%2Bdefgh", "%22", ("url", "form")),
         ("see /files/dG9rZW49", "YWJjZGVmZ2hp", "IG1vcmU=", ("base64",)),
         ("ｔｏｋｅｎ＝", "abcd\u200befgh", " ", ("unicode",)),
         ("%64G9rZW49", "%59WJjZGVmZ2hp", "IG1vcmU%3D", ("url", "base64")),
@@ -88,9 +105,19 @@ def test_a_layer_that_contains_itself_ends(monkeypatch):
     assert find_secrets("seed") == [Secret("assign", 0, 4, ("loop",))]
 
 
-def test_a_secret_behind_megabytes_of_compressed_padding_is_found():
-    [secret] = scan(WRAPPERS["gzip"]("." * ((8 << 20) - 15) + LINE))
-    assert secret.layers == ("base64", "gzip")
+@pytest.mark.parametrize("kind", ["gzip", "zstd", "zip", "deflate"])
+def test_a_secret_behind_megabytes_of_compressed_padding_is_found(kind):
+    [secret] = scan(WRAPPERS[kind]("." * ((8 << 20) - 15) + LINE))
+    assert secret.layers == ("base64", kind)
+
+
+def test_an_escape_that_is_escaped_over_and_over_takes_one_layer():
+    [secret] = scan("\\" + "u005c" * 3000 + "u0074oken=abcdefgh")
+    assert secret.layers == ("unicode",)
+
+
+def test_adding_to_a_variable_is_no_form_encoded_assignment():
+    assert scan("token+=next_character") == []
 
 
 def test_a_stream_that_is_cut_off_yields_what_it_has_and_formulas_are_no_streams():

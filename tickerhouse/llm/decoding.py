@@ -10,23 +10,33 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
+import zstandard
+
 Span = tuple[int, int]
 
 _FEED_BYTES = 4 << 10
 _WINDOW_BYTES = 4 << 20
 _OVERLAP_BYTES = 64 << 10
+_DICTIONARY_BYTES = 128 << 20
+# Zstandard takes no limit on its output, but four bytes of it unpack to at most 128 KiB.
+_ZSTD_FEED_BYTES = 128
+# The fixed part of a zip entry's header, which ends with the lengths of its name and of its extra field.
+_ZIP_HEADER = "<26xHH"
 
-# The first bytes of gzip, zlib, bzip2 and xz streams.
+# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams, and of deflated zip entries.
 _MAGIC = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)"
+    r"|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04[\x00-\xff]{4}\x08\x00[\x00-\xff]{20})"
 )
 _READABLE = re.compile(r"(?:[\x20-\x7e]\x00?){14}|(?:[\xe2\xef][\x80-\xbf]{2}[\x20-\x7e]*){4}")
 _BASE64 = re.compile(r"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
@@ -80,7 +90,10 @@ _ESCAPES = (
     ("url", re.compile(r"%(?:25)*([0-9A-Fa-f]{2})"), _code_point),
     (
         "unicode",
-        re.compile(r"[\\%]u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}"),
+        re.compile(
+            r"[\\%](?:u005[Cc]|u0025)*u([0-9A-Fa-f]{4})|\\(?:x5[Cc])*x([0-9A-Fa-f]{2})"
+            r"|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}"
+        ),
         _code_point,
     ),
     ("entity", re.compile(r"&(?:amp;)*(#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"), _character),
@@ -89,11 +102,14 @@ _ESCAPES = (
         re.compile(r"\xe2\x80[\x8b-\x8f]|\xef[\xbb-\xbd][\x80-\xbf]|[\x00\xad\u200b-\u200f\u2060\ufeff\uff01-\uff5e]"),
         _plain_form,
     ),
+    # Web forms write a space as a plus. Only those around an assignment are read so, as base64 has pluses too.
+    ("form", re.compile(r"""\+(?:(?=[:=]\+)|(?<=\+[:=]\+)|(?<=[:=]\+)(?=["']))"""), lambda match: " "),
 )
 
 # An RE2 pattern that every text matches in which some decoder finds work.
 ENCODED_HINT = (
     r"%[0-9A-Fa-fu]{2}|\\|&#?\w+;|[\w+/-]{19}|\xe2\x80|\xef[\xbb-\xbd]|\x1f\x8b|\x78[\x01\x5e\x9c\xda]|BZh"
+    r"|\x28\xb5|[:=]\+"
     r"|[\x00\xad\x{200b}-\x{200f}\x{2060}\x{feff}\x{ff01}-\x{ff5e}]"
 )
 
@@ -113,25 +129,41 @@ def _digit_span(run: Decoded, run_start: int, shift: int, start: int, end: int)
     return run_start + first, run_start + last
 
 
+def _is_bare_deflate(data: bytes | memoryview) -> bool:
+    """Deflate without a header has no mark, so it is known by its start unpacking to something worth a scan."""
+    try:
+        start = zlib.decompressobj(-zlib.MAX_WBITS).decompress(data[:_FEED_BYTES], _FEED_BYTES).decode("latin-1")
+    except zlib.error:
+        return False
+    return bool(_READABLE.search(start) or _MAGIC.match(start))
+
+
 def _base64_runs(text: str) -> Iterator[Decoded]:
     """Standard, URL-safe and line-wrapped base64, at all four alignments since a run may start with other text."""
     for match in _BASE64.finditer(text):
         joined = _rewritten("base64", match[0].translate(_STANDARD_ALPHABET), _LINE_BREAK, lambda _: "")
         for shift in range(4):
             digits = joined.text[shift:]
-            inner = binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==").decode("latin-1")
-            if _READABLE.search(inner) or _MAGIC.search(inner):
+            data = binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+            inner = data.decode("latin-1")
+            if _READABLE.search(inner) or _MAGIC.search(inner) or _is_bare_deflate(data):
                 yield Decoded("base64", inner, partial(_digit_span, joined, match.start(), shift))
 
 
 def _inflated(kind: str, data: memoryview) -> Iterator[tuple[bytes, int]]:
     """The intact part of a stream in bounded pieces, each with the number of input bytes used so far."""
-    if kind in ("gzip", "zlib"):
-        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
+    if kind == "zstd":
+        yield from _zstd_inflated(data)
+        return
+    if kind == "bzip2":
+        inflater = bz2.BZ2Decompressor()
+    elif kind == "xz":
+        inflater = lzma.LZMADecompressor(memlimit=_DICTIONARY_BYTES)
     else:
-        inflater = bz2.BZ2Decompressor() if kind == "bzip2" else lzma.LZMADecompressor(memlimit=128 << 20)
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if kind in ("gzip", "zlib") else -zlib.MAX_WBITS)
+    header = struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data)) if kind == "zip" else 0
     with suppress(zlib.error, lzma.LZMAError, OSError, EOFError):
-        for start in range(0, len(data), _FEED_BYTES):
+        for start in range(header, len(data), _FEED_BYTES):
             unread = fed = data[start : start + _FEED_BYTES]
             while piece := inflater.decompress(unread, _WINDOW_BYTES):
                 yield piece, start + len(fed) - len(inflater.unused_data)
@@ -140,6 +172,17 @@ def _inflated(kind: str, data: memoryview) -> Iterator[tuple[bytes, int]]:
                 return
 
 
+def _zstd_inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    inflater = zstandard.ZstdDecompressor(max_window_size=_DICTIONARY_BYTES).decompressobj()
+    with suppress(zstandard.ZstdError):
+        for start in range(0, len(data), _ZSTD_FEED_BYTES):
+            fed = data[start : start + _ZSTD_FEED_BYTES]
+            if piece := inflater.decompress(fed):
+                yield piece, start + len(fed) - len(inflater.unused_data)
+            if inflater.eof:
+                return
+
+
 def _windows(pieces: Iterator[tuple[bytes, int]]) -> Iterator[tuple[str, int]]:
     """Gather pieces into overlapping windows, so that a compression bomb cannot exhaust memory."""
     window, used = bytearray(), 0
@@ -155,10 +198,10 @@ def _windows(pieces: Iterator[tuple[bytes, int]]) -> Iterator[tuple[str, int]]:
 def _compressed_streams(text: str) -> Iterator[Decoded]:
     """Compression has no positions, so everything inside maps to the stream up to where it was read."""
     data = memoryview(text.encode("latin-1", "replace"))
-    for match in _MAGIC.finditer(text):
-        for window, used in _windows(_inflated(match.lastgroup, data[match.start() :])):
-            whole = (match.start(), match.start() + used)
-            yield Decoded(match.lastgroup, window, lambda start, end, span=whole: span)
+    marked = ((match.lastgroup, match.start()) for match in _MAGIC.finditer(text))
+    for kind, first in chain([("deflate", 0)] if _is_bare_deflate(data) else [], marked):
+        for window, used in _windows(_inflated(kind, data[first:])):
+            yield Decoded(kind, window, lambda start, end, span=(first, first + used): span)
 
 
 def inner_layers(text: str) -> Iterator[Decoded]:
