@@ -59,6 +59,42 @@ def test_only_the_article_is_left(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><article>{STORY}</article><section><article><p>{ASIDE}</article><article><p>{ASIDE}</section></main>",
+        f"<article>{STORY}<section><h3>3 Comments</h3><div><p>{ASIDE}</div></section></article>",
+        f"<article>{STORY}<div><h3>Related stories:</h3><p><a href=/>{ASIDE}</a></div></article>",
+        f"<main><article>{STORY}</article><div><article><h2><a href=/>Next</a></h2><p>{ASIDE}</article></div></main>",
+        f"<aside><article><h1>Next</h1><p>{ASIDE}</article></aside><div><article>{STORY}</article></div>",
+        f"<article>{STORY.replace('</h1>', '</h1><div><article>')}</article></div></article>",
+        f"<main><article>{STORY.replace('<h2>', '</article><article><h2>')}</article></main>",
+    ],
+    ids=["comments", "announced", "related", "teaser", "titled teaser", "nested body", "two parts"],
+)
+def test_comments_and_teasers_go_even_without_names(page):
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post comments-open share-enabled'>{}</article>",
+        f"<div class='layout sidebar-right'><div class=post>{{}}</div><div class=sidebar><p>{ASIDE}</div></div>",
+        f"<form id=page><ul class=menu>{MENU}</ul><div>{{}}</div></form>",
+        f"<article>{{}}</article><div class=sidebar><h2>About</h2><div class=content>{f'<p>{ASIDE}' * 5}</div></div>",
+    ],
+    ids=["states", "frame", "form", "long sidebar"],
+)
+def test_an_article_without_a_main_title_survives_the_names_around_it(layout):
+    assert main_text(layout.format(STORY.replace("h1>", "h2>"))) == TEXT
+
+
+def test_anchors_that_spell_a_heading_mark_no_furniture():
+    more = f"<h2 id=side-effects>Side effects</h2><section id=related-work><h2>Related work</h2><p>{FIRST}</section>"
+    assert main_text(f"<article>{STORY}{more}") == f"{TEXT}\n\nSide effects\n\nRelated work\n\n{FIRST}"
+
+
 def test_an_article_keeps_its_shortest_blocks_and_linked_paragraphs_but_no_list_of_links():
     page = f"<article><div class=ad>Buy</div><td>1</td><div class=ad>Buy</div><p><a href=/>Source</a><ul>{MENU}</ul>"
     assert main_text(page) == "1\n\nSource"

@@ -30,8 +30,16 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _FURNITURE_COMPOUND = re.compile(r"(adsby|advert|cookie|commentlist|footer|sidebar).*|.*(comments|footer|menu|nav)")
+# Headings with which unnamed furniture announces itself.
+_FURNITURE_HEADING = re.compile(
+    r"((\d+|all|reader|user) )?comments( ?\(\d+\))?|\d+ (comment|replies|reply|responses)|leave a (comment|reply)"
+    r"|(more|related) (articles|posts|stories)|you (may|might) also like|share this( \w+)?|advertisement",
+    re.IGNORECASE,
+)
+# Furniture that also lends its name to the frame around a whole page.
+_FRAME_MARKS = frozenset("form side sidebar widget".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_QUALIFIERS = frozenset("category has no tag with without".split())
+_QUALIFIERS = frozenset("category disabled enabled has no open tag with without".split())
 _PROSE_TAGS = frozenset("blockquote p pre".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TITLE_BOOST = 4
@@ -75,38 +83,78 @@ PRIOR = BlockTraits(
 )
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's names, except names such as ``has-sidebar`` that describe something else."""
+def _opening_headings(elements: list[Element], blocks: list[Block]) -> dict[int, str]:
+    """The text of each heading below the title, by its element and by the parent that it opens, if it does."""
+    headings, latest = {}, 0
+    for block in blocks:
+        box = elements[block.box]
+        if box.tag in HEADINGS and box.tag != "h1":
+            headings[block.box] = block.text
+            if box.parent > latest:
+                headings[box.parent] = block.text
+        latest = max(latest, block.holder)
+    return headings
+
+
+def _name_words(element: Element, heading: str = "") -> set[str]:
+    """The words of an element's names, except names that say nothing of its role.
+
+    Those are names such as ``has-sidebar``, and anchors such as ``side-effects`` that only spell the heading.
+    """
     if not element.names or element.tag in ("html", "body"):
         return set()
+    is_anchor = " " in heading and (element.tag == "section" or element.tag in HEADINGS)
+    anchor = {word.lower() for word in _NAME_WORD.findall(heading)} if is_anchor else None
     names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in element.names.split())
-    return set().union(*(words for words in names if not words & _QUALIFIERS))
+    return set().union(*(words for words in names if not words & _QUALIFIERS and words != anchor))
+
+
+def _is_content(element: Element, words: set[str]) -> bool:
+    return element.tag in ("article", "main") or bool(words & _CONTENT_WORDS)
+
+
+def _furniture_marks(element: Element, words: set[str]) -> set[str]:
+    named = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_COMPOUND.fullmatch(word)}
+    return named | {element.tag} if element.tag in _FURNITURE_TAGS else named
 
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Which elements hold ``main``, or a title and most of the text, and so are no furniture whatever their name."""
+    """Which elements hold ``main``, or a title and most of the text, and so are no furniture whatever their name.
+
+    On a page without ``h1``, a form or frame counts too if it holds most of the text and all marked content.
+    """
     sizes = [0] * len(elements)
     for block in blocks:
         sizes[block.box] += len(block.text)
-    has_main, has_title = ([element.tag == tag for element in elements] for tag in ("main", "h1"))
+    mains, titles, subtitles = ([int(element.tag == tag) for element in elements] for tag in ("main", "h1", "h2"))
+    marked = [int(_is_content(element, _name_words(element))) for element in elements]
     for number in range(len(elements) - 1, 0, -1):
         parent = elements[number].parent
-        sizes[parent] += sizes[number]
-        has_main[parent] |= has_main[number]
-        has_title[parent] |= has_title[number]
-    return [main or title and 2 * size > sizes[0] for main, title, size in zip(has_main, has_title, sizes)]
+        for totals in (sizes, mains, titles, subtitles, marked):
+            totals[parent] += totals[number]
+
+    def frames_page(number: int) -> bool:
+        element = elements[number]
+        has_article = marked[number] == marked[0] if marked[0] else element.tag == "form" and subtitles[number] > 0
+        return not titles[0] and has_article and _furniture_marks(element, _name_words(element)) <= _FRAME_MARKS
+
+    return [
+        mains[number] > 0 or 2 * size > sizes[0] and (titles[number] > 0 or frames_page(number))
+        for number, size in enumerate(sizes)
+    ]
 
 
 def _regions(elements: list[Element], blocks: list[Block]) -> list[tuple[bool, bool, bool]]:
     """Whether each element is in an article, in anything marked as content, and in furniture."""
-    regions = [(False, False, False)]
-    for element, wraps_page in zip(elements[1:], _wrappers(elements, blocks)[1:]):
+    regions, headings = [(False, False, False)], _opening_headings(elements, blocks)
+    for number, (element, wraps_page) in enumerate(zip(elements[1:], _wrappers(elements, blocks)[1:]), 1):
         in_article, in_content, in_furniture = regions[element.parent]
-        words = _name_words(element)
-        is_content = element.tag in ("article", "main") or bool(words & _CONTENT_WORDS)
+        heading = headings.get(number, "")
+        words = _name_words(element, heading if in_content else "")
+        is_content = _is_content(element, words)
         is_page_header = (element.tag == "header" or "header" in words) and not (in_content or is_content)
-        is_named_furniture = any(word in _FURNITURE_WORDS or _FURNITURE_COMPOUND.fullmatch(word) for word in words)
-        is_furniture = (element.tag in _FURNITURE_TAGS or is_named_furniture) and not wraps_page
+        is_announced = bool(heading and _FURNITURE_HEADING.fullmatch(heading.rstrip(":")))
+        is_furniture = (is_announced or bool(_furniture_marks(element, words))) and not wraps_page
         regions.append(
             (
                 in_article or element.tag == "article",
@@ -117,6 +165,25 @@ def _regions(elements: list[Element], blocks: list[Block]) -> list[tuple[bool, b
     return regions
 
 
+def _in_other_article(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Which elements lie in an untitled ``article`` apart from the page's own, as comments and teasers do.
+
+    The page's own articles have both a title and prose among ``blocks``. Their ancestors, siblings and children
+    are taken to continue them.
+    """
+    nearest = [0]
+    for number, element in enumerate(elements[1:], 1):
+        nearest.append(number if element.tag == "article" else nearest[element.parent])
+    titled = {nearest[block.box] for block in blocks if elements[block.box].tag == "h1"}
+    own = titled & {nearest[block.box] for block in blocks if elements[block.box].tag in _PROSE_TAGS} - {0}
+    homes, lineage = own | {elements[article].parent for article in own}, {0}
+    for article in titled:
+        while article not in lineage:
+            lineage.add(article)
+            article = nearest[elements[article].parent]
+    return [bool(own) and article not in lineage and elements[article].parent not in homes for article in nearest]
+
+
 def _common_ancestor(elements: list[Element], one: int, other: int) -> int:
     while one != other:
         one, other = min(one, other), elements[max(one, other)].parent
@@ -150,7 +217,8 @@ def _densest_part(elements: list[Element], blocks: list[Block]) -> tuple[list[bo
 
 def block_traits(elements: list[Element], blocks: list[Block]) -> list[BlockTraits]:
     regions = _regions(elements, blocks)
-    placed = [regions[block.holder] for block in blocks]
+    apart = _in_other_article(elements, [block for block in blocks if not regions[block.holder][-1]])
+    placed = [(False, False, True) if apart[block.holder] else regions[block.holder] for block in blocks]
     clearest = max((article + content for article, content, furniture in placed if not furniture), default=0)
     in_densest, certainty = [True] * len(elements), 0
     if clearest < 2:
