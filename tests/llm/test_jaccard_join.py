@@ -89,3 +89,14 @@ def test_an_empty_table_has_no_components(spark):
 def test_the_suffix_bound_never_exceeds_the_true_distance(left, right):
     arrays = [np.array(sorted(values)) for values in (left, right)]
     assert hamming_lower_bound(*arrays) <= len(left ^ right) == hamming_lower_bound(*arrays, depth=9)
+
+
+def test_texts_that_fill_in_one_template_do_not_meet_each_other(spark, monkeypatch):
+    meetings, join = [], JaccardJoin._meetings
+    monkeypatch.setattr(JaccardJoin, "_meetings", lambda *sides: meetings.append(join(*sides)) or meetings[-1])
+    template = [f"stock{number}" for number in range(91)]
+    filled = [template + [f"own{doc}x{number}" for number in range(12)] for doc in range(1500)]
+    quotes = [template[:50], template[40:]]
+    found = JaccardJoin.of(documents(spark, map(" ".join, filled + quotes)), 4, 0.85).components()
+    assert found.where("doc_id = component_id").count() == len(filled + quotes)
+    assert meetings[0].count() < 20 * len(filled)

@@ -4,8 +4,9 @@ The method is that of Xiao et al., "Efficient Similarity Joins for Near Duplicat
 
 1. Equal texts are reduced to one representative.
 2. Shingles are counted over all representatives, and each set is ordered rarest first.
-3. Two similar sets must share a shingle among their first few, so only those prefixes are joined. Length,
-   positional and suffix filters run in the join's condition.
+3. Two similar sets must share a shingle among their first few, so only those prefixes are joined, and the smaller
+   set must have it in its still shorter indexing prefix. Length, positional and suffix filters run in the join's
+   condition.
 4. Each surviving pair is verified once against the whole sets.
 
 Words are runs without ASCII white space, with A to Z lower-cased; shingles are compared by 56-bit hashes. A text
@@ -101,7 +102,8 @@ class JaccardJoin(NamedTuple):
 
         The result is quadratic in the largest group of near copies; ``components`` is not.
         """
-        postings = with_group_measures(self._postings(), ["shingle"], F.count("*").alias("holders"))
+        indexed = F.count_if(self._is_indexed(F.col("posting"))).alias("indexed")
+        postings = with_group_measures(self._postings(), ["shingle"], F.count("*").alias("holders"), indexed)
         postings = postings.where(F.col("holders") > 1).withColumn("component", F.col("posting.id"))
         postings = settle(postings, "postings")
         return self._verified(self._candidates(postings, postings)).where("linked").drop("linked")
@@ -119,7 +121,7 @@ class JaccardJoin(NamedTuple):
             self._postings(),
             ["shingle"],
             F.min_by(posting, leads).alias("leader"),
-            F.min(posting["size"]).alias("smallest"),
+            F.min(F.when(self._is_indexed(posting), posting["size"])).alias("smallest"),
             F.count("*").alias("holders"),
         )
         can_match = posting["size"] - posting["position"] >= self._needed(posting["size"], F.col("smallest"))
@@ -132,9 +134,13 @@ class JaccardJoin(NamedTuple):
         placed = _with_component(postings.drop("leader"), stars, posting["id"], "component")
         contested = (
             placed.groupBy("shingle", "component")
-            .count()
+            .agg(F.count("*").alias("count"), F.count_if(self._is_indexed(posting)).alias("indexed"))
             .groupBy("shingle")
-            .agg(F.sum("count").alias("holders"), F.max(F.struct("count", "component")).alias("largest"))
+            .agg(
+                F.sum("count").alias("holders"),
+                F.sum("indexed").alias("indexed"),
+                F.max(F.struct("count", "component")).alias("largest"),
+            )
             .where(F.col("holders") > F.col("largest.count"))
         )
         contested = settle(join_on_keys(placed, contested, ["shingle"]), "contested")
@@ -162,6 +168,10 @@ class JaccardJoin(NamedTuple):
         above, both = self.threshold.numerator, self.threshold.numerator + self.threshold.denominator
         return F.call_function("div", (left_size + right_size) * above + both - 1, F.lit(both))
 
+    def _is_indexed(self, posting: Column) -> Column:
+        """Whether a posting is early enough to be the first match with a set that is no smaller than its own."""
+        return posting["size"] - posting["position"] >= self._needed(posting["size"], posting["size"])
+
     def _may_link(self, left: Column, right: Column) -> Column:
         """False only if two postings cannot be the first shingle that two linked sets share."""
         needed = self._needed(left["size"], right["size"])
@@ -171,17 +181,27 @@ class JaccardJoin(NamedTuple):
         distance = left["position"] + right["position"] + suffix_distance
         return lengths_fit & positions_fit & (distance <= left["size"] + right["size"] - 2 * needed)
 
-    def _candidates(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
-        """Pairs from different components that pass the filters; a long posting list is salted into short ones."""
-        salts = F.ceil(F.col("holders") / _POSTINGS_PER_SALT)
-        left = probes.select(
+    def _meetings(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
+        """Join probes to the postings of their shingle, of which ``indexed`` among ``holders`` are indexed.
+
+        A posting list is salted into short ones, the indexed postings first. A probe that is not indexed visits
+        only those, so texts that merely fill in the same template never meet each other.
+        """
+        is_indexed, spread = self._is_indexed(F.col("posting")), F.xxhash64("posting.id")
+        early = F.ceil(F.col("indexed") / _POSTINGS_PER_SALT)
+        late = F.ceil((F.col("holders") - F.col("indexed")) / _POSTINGS_PER_SALT)
+        left = probes.where(early > 0).select(
             "shingle",
-            F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+            F.explode(F.sequence(F.lit(0), F.when(is_indexed, early + late).otherwise(early) - 1)).alias("salt"),
             F.col("posting").alias("probe"),
             F.col("component").alias("probe_component"),
         )
-        right = postings.withColumn("salt", F.pmod(F.xxhash64("posting.id"), salts))
-        met = left.join(right, ["shingle", "salt"]).where(
+        salt = F.when(is_indexed, F.pmod(spread, early)).otherwise(early + F.pmod(spread, late))
+        return left.join(postings.withColumn("salt", salt), ["shingle", "salt"])
+
+    def _candidates(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
+        """Pairs from different components that pass the filters."""
+        met = self._meetings(probes, postings).where(
             (F.col("probe_component") != F.col("component")) & self._may_link(F.col("probe"), F.col("posting"))
         )
         return _distinct_pairs(met, F.col("probe.id"), F.col("posting.id"))
