@@ -111,6 +111,35 @@ def test_a_secret_behind_megabytes_of_compressed_padding_is_found(kind):
     assert secret.layers == ("base64", kind)
 
 
+@pytest.mark.parametrize("encode", [bytes, base64.encodebytes])
+def test_a_stream_across_the_fourth_megabyte_of_another_is_unwrapped_to_its_end(encode):
+    member = io.BytesIO()
+    with gzip.GzipFile("long name " * 150_000, "wb", fileobj=member, mtime=0) as file:
+        file.write(b"." * 99 + LINE.encode())
+    outer = gzip.compress(b"." * ((4 << 20) - 100_000) + encode(member.getvalue()), 1, mtime=0)
+    [secret] = find_secrets(f"see {base64.b64encode(outer).decode()} end")
+    assert (secret.start, secret.end, secret.layers.count("gzip")) == (4, 4 + (4 * len(outer) + 2) // 3, 2)
+
+
+@settings(deadline=None, max_examples=200, derandomize=True)
+@given(st.lists(st.sampled_from(sorted(WRAPPERS)), max_size=3), st.integers(0, 300))
+def test_the_size_of_the_windows_changes_no_result(names, padding):
+    blob = "".join(random.Random(padding).choices("xyz .,", k=900)) + LINE
+    for name in names:
+        blob = WRAPPERS[name](blob)
+    text = WRAPPERS["gzip"]("." * padding + blob)
+    whole = find_secrets(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tickerhouse.llm.long_text._WINDOW_BYTES", 257)
+        patch.setattr("tickerhouse.llm.long_text._OVERLAP_BYTES", 64)
+        assert whole and find_secrets(text) == whole
+
+
+def test_an_assignment_padded_across_windows_is_found():
+    [secret] = find_secrets(WRAPPERS["gzip"]("token =" + " " * (4 << 20) + "abcdefgh"))
+    assert secret.layers == ("base64", "gzip")
+
+
 def test_an_escape_that_is_escaped_over_and_over_takes_one_layer():
     [secret] = scan("\\" + "u005c" * 3000 + "u0074oken=abcdefgh")
     assert secret.layers == ("unicode",)

@@ -1,6 +1,7 @@
 """Decoders that unwrap one layer of a text and can map a span of the result back to its source.
 
-Decoded bytes are held as Latin-1 text, one character per byte, so that every layer is a string.
+Decoded bytes are held as Latin-1 text, one character per byte, so that every layer reads like a string. Only
+compression can make a layer too long for memory; it is then a ``LongText``, which every decoder reads to its end.
 """
 
 from __future__ import annotations
@@ -14,19 +15,19 @@ import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import zstandard
 
+from tickerhouse.llm.long_text import LongText, Text, chunks, extended, gathered, matches
+
 Span = tuple[int, int]
 
 _FEED_BYTES = 4 << 10
-_WINDOW_BYTES = 4 << 20
-_OVERLAP_BYTES = 64 << 10
+_PIECE_BYTES = 4 << 20
 _DICTIONARY_BYTES = 128 << 20
 # Zstandard takes no limit on its output, but four bytes of it unpack to at most 128 KiB.
 _ZSTD_FEED_BYTES = 128
@@ -40,6 +41,7 @@ _MAGIC = re.compile(
 )
 _READABLE = re.compile(r"(?:[\x20-\x7e]\x00?){14}|(?:[\xe2\xef][\x80-\xbf]{2}[\x20-\x7e]*){4}")
 _BASE64 = re.compile(r"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
+_MORE_BASE64 = re.compile(r"[\w+/-]*(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
 _LINE_BREAK = re.compile(r"\r?\n")
 _CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
@@ -49,10 +51,15 @@ class Decoded(NamedTuple):
     """An inner text, its encoding's name, and the function from a span in it to the span it came from."""
 
     encoding: str
-    text: str
+    text: Text
     source: Callable[[int, int], Span]
 
 
+def _all_of(first: int, last: int) -> Callable[[int, int], Span]:
+    """The source of a layer in or under a compressed stream, where positions cannot be traced."""
+    return lambda start, end: (first, last)
+
+
 def _rewritten(encoding: str, text: str, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> Decoded:
     """The text with every match replaced; a span that touches a replacement covers all of what it replaced."""
     edits = [(0, 0, 0, 0)]
@@ -114,12 +121,25 @@ ENCODED_HINT = (
 )
 
 
-def _unescaped(text: str) -> Iterator[Decoded]:
+def _replaced(text: LongText, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> Iterator[str]:
+    done = 0
+    for offset, match in matches(pattern, text):
+        yield from chunks(text, done, offset + match.start())
+        yield decode(match)
+        done = offset + match.end()
+    yield from chunks(text, done)
+
+
+def _unescaped(text: Text) -> Iterator[Decoded]:
     """Undo the first kind of escape present. The other kinds survive that, and are undone in later layers."""
     for encoding, pattern, decode in _ESCAPES:
-        decoded = _rewritten(encoding, text, pattern, decode)
-        if decoded.text != text:
-            yield decoded
+        if isinstance(text, str):
+            decoded = _rewritten(encoding, text, pattern, decode)
+            if decoded.text != text:
+                yield decoded
+                return
+        elif any(decode(match) != match[0] for _, match in matches(pattern, text)):
+            yield Decoded(encoding, gathered(_replaced(text, pattern, decode)), _all_of(0, len(text)))
             return
 
 
@@ -129,31 +149,63 @@ def _digit_span(run: Decoded, run_start: int, shift: int, start: int, end: int)
     return run_start + first, run_start + last
 
 
-def _is_bare_deflate(data: bytes | memoryview) -> bool:
+def _bytes_at(text: Text, start: int, count: int) -> bytes:
+    return text[start : start + count].encode("latin-1", "replace")
+
+
+def _is_bare_deflate(text: Text) -> bool:
     """Deflate without a header has no mark, so it is known by its start unpacking to something worth a scan."""
+    data = _bytes_at(text, 0, _FEED_BYTES)
     try:
-        start = zlib.decompressobj(-zlib.MAX_WBITS).decompress(data[:_FEED_BYTES], _FEED_BYTES).decode("latin-1")
+        start = zlib.decompressobj(-zlib.MAX_WBITS).decompress(data, _FEED_BYTES).decode("latin-1")
     except zlib.error:
         return False
     return bool(_READABLE.search(start) or _MAGIC.match(start))
 
 
-def _base64_runs(text: str) -> Iterator[Decoded]:
+def _is_content(text: Text) -> bool:
+    return any(matches(_READABLE, text)) or any(matches(_MAGIC, text)) or _is_bare_deflate(text)
+
+
+def _base64_spans(text: Text) -> Iterator[Span]:
+    """Whole runs, each followed through as many windows as it takes."""
+    end = 0
+    for offset, match in matches(_BASE64, text):
+        if offset + match.start() >= end:
+            end = extended(_MORE_BASE64, text, offset + match.end())
+            yield offset + match.start(), end
+
+
+def _from_base64(pieces: Iterable[str]) -> Iterator[str]:
+    digits = ""
+    for piece in pieces:
+        digits += piece
+        whole = len(digits) - len(digits) % 4
+        yield binascii.a2b_base64(digits[:whole]).decode("latin-1")
+        digits = digits[whole:]
+    if len(digits) > 1:
+        yield binascii.a2b_base64(digits + "==").decode("latin-1")
+
+
+def _base64_runs(text: Text) -> Iterator[Decoded]:
     """Standard, URL-safe and line-wrapped base64, at all four alignments since a run may start with other text."""
-    for match in _BASE64.finditer(text):
-        joined = _rewritten("base64", match[0].translate(_STANDARD_ALPHABET), _LINE_BREAK, lambda _: "")
+    for start, end in _base64_spans(text):
+        run = (chunk.translate(_STANDARD_ALPHABET) for chunk in chunks(text, start, end))
+        if isinstance(text, str):
+            joined = _rewritten("base64", "".join(run), _LINE_BREAK, lambda _: "")
+        else:
+            joined = Decoded("base64", gathered("".join(chunk.split()) for chunk in run), _all_of(0, end - start))
         for shift in range(4):
-            digits = joined.text[shift:]
-            data = binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-            inner = data.decode("latin-1")
-            if _READABLE.search(inner) or _MAGIC.search(inner) or _is_bare_deflate(data):
-                yield Decoded("base64", inner, partial(_digit_span, joined, match.start(), shift))
+            pieces = _from_base64(chunks(joined.text, shift))
+            inner = "".join(pieces) if isinstance(text, str) else gathered(pieces)
+            if _is_content(inner):
+                yield Decoded("base64", inner, partial(_digit_span, joined, start, shift))
 
 
-def _inflated(kind: str, data: memoryview) -> Iterator[tuple[bytes, int]]:
-    """The intact part of a stream in bounded pieces, each with the number of input bytes used so far."""
+def _inflated(kind: str, text: Text, first: int) -> Iterator[tuple[bytes, int]]:
+    """The intact part of the stream at ``first`` in bounded pieces, each with the position read up to."""
     if kind == "zstd":
-        yield from _zstd_inflated(data)
+        yield from _zstd_inflated(text, first)
         return
     if kind == "bzip2":
         inflater = bz2.BZ2Decompressor()
@@ -161,50 +213,52 @@ def _inflated(kind: str, data: memoryview) -> Iterator[tuple[bytes, int]]:
         inflater = lzma.LZMADecompressor(memlimit=_DICTIONARY_BYTES)
     else:
         inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if kind in ("gzip", "zlib") else -zlib.MAX_WBITS)
-    header = struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data)) if kind == "zip" else 0
+    if kind == "zip":
+        header = _bytes_at(text, first, struct.calcsize(_ZIP_HEADER))
+        first += len(header) + sum(struct.unpack(_ZIP_HEADER, header))
     with suppress(zlib.error, lzma.LZMAError, OSError, EOFError):
-        for start in range(header, len(data), _FEED_BYTES):
-            unread = fed = data[start : start + _FEED_BYTES]
-            while piece := inflater.decompress(unread, _WINDOW_BYTES):
+        for start in range(first, len(text), _FEED_BYTES):
+            unread = fed = _bytes_at(text, start, _FEED_BYTES)
+            while piece := inflater.decompress(unread, _PIECE_BYTES):
                 yield piece, start + len(fed) - len(inflater.unused_data)
                 unread = getattr(inflater, "unconsumed_tail", b"")
             if inflater.eof:
                 return
 
 
-def _zstd_inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+def _zstd_inflated(text: Text, first: int) -> Iterator[tuple[bytes, int]]:
     inflater = zstandard.ZstdDecompressor(max_window_size=_DICTIONARY_BYTES).decompressobj()
     with suppress(zstandard.ZstdError):
-        for start in range(0, len(data), _ZSTD_FEED_BYTES):
-            fed = data[start : start + _ZSTD_FEED_BYTES]
+        for start in range(first, len(text), _ZSTD_FEED_BYTES):
+            fed = _bytes_at(text, start, _ZSTD_FEED_BYTES)
             if piece := inflater.decompress(fed):
                 yield piece, start + len(fed) - len(inflater.unused_data)
             if inflater.eof:
                 return
 
 
-def _windows(pieces: Iterator[tuple[bytes, int]]) -> Iterator[tuple[str, int]]:
-    """Gather pieces into overlapping windows, so that a compression bomb cannot exhaust memory."""
-    window, used = bytearray(), 0
-    for piece, now_used in pieces:
-        if len(window) >= _WINDOW_BYTES:
-            yield window.decode("latin-1"), used
-            del window[:-_OVERLAP_BYTES]
-        window += piece
-        used = now_used
-    yield window.decode("latin-1"), used
+def _unpacked(kind: str, text: Text, first: int) -> Decoded:
+    """Compression has no positions, so everything inside maps to the stream up to where it was read."""
+    last = first
 
+    def pieces() -> Iterator[str]:
+        nonlocal last
+        for piece, read in _inflated(kind, text, first):
+            last = read
+            yield piece.decode("latin-1")
 
-def _compressed_streams(text: str) -> Iterator[Decoded]:
-    """Compression has no positions, so everything inside maps to the stream up to where it was read."""
-    data = memoryview(text.encode("latin-1", "replace"))
-    marked = ((match.lastgroup, match.start()) for match in _MAGIC.finditer(text))
-    for kind, first in chain([("deflate", 0)] if _is_bare_deflate(data) else [], marked):
-        for window, used in _windows(_inflated(kind, data[first:])):
-            yield Decoded(kind, window, lambda start, end, span=(first, first + used): span)
+    inner = gathered(pieces())
+    return Decoded(kind, inner, _all_of(first, last))
+
+
+def _compressed_streams(text: Text) -> Iterator[Decoded]:
+    if _is_bare_deflate(text):
+        yield _unpacked("deflate", text, 0)
+    for offset, match in matches(_MAGIC, text):
+        yield _unpacked(match.lastgroup, text, offset + match.start())
 
 
-def inner_layers(text: str) -> Iterator[Decoded]:
+def inner_layers(text: Text) -> Iterator[Decoded]:
     """Everything that one step of decoding turns the text, or a part of it, into."""
     yield from _compressed_streams(text)
     yield from _base64_runs(text)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.llm.decoding import ENCODED_HINT, Decoded, Span, inner_layers
 from tickerhouse.llm.frames import analyse, text_of, with_analysis
+from tickerhouse.llm.long_text import Text, chunks
 
 # What a secret looks like, by kind. The group is the secret itself; the patterns suit both re and RE2.
 DETECTORS = {
@@ -30,6 +31,9 @@ DETECTORS = {
 _SHORTEST_SECRET = 8
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in DETECTORS.items()}
 _WORTH_A_LOOK = "|".join([*DETECTORS.values(), ENCODED_HINT])
+_SPACES = re.compile("  +")
+# More than any detector needs to recognise a secret, once spaces are single.
+_CARRIED = 1 << 10
 
 
 class Secret(NamedTuple):
@@ -47,6 +51,24 @@ def _original_span(path: list[Decoded], start: int, end: int) -> Span:
     return start, end
 
 
+def _digest(text: Text) -> bytes:
+    digest = hashlib.blake2b(digest_size=16)
+    for chunk in chunks(text):
+        digest.update(chunk.encode("utf-8", "surrogatepass"))
+    return digest.digest()
+
+
+def _windows(text: Text) -> Iterator[str]:
+    """A layer as the detectors read it. A long one has no positions to keep, so its runs of spaces can shrink."""
+    if isinstance(text, str):
+        yield text
+        return
+    window = ""
+    for chunk in chunks(text):
+        window = _SPACES.sub(" ", window[-_CARRIED:] + chunk)
+        yield window
+
+
 def _layers(text: str) -> Iterator[tuple[str, list[Decoded]]]:
     """Every distinct layer with the path of decodings to it, depth first so that only one path is in memory."""
     path: list[Decoded] = []
@@ -59,10 +81,9 @@ def _layers(text: str) -> Iterator[tuple[str, list[Decoded]]]:
             worklist.pop()
         elif layer.text:
             path.append(layer)
-            content = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            if (key := (content, _original_span(path, 0, len(layer.text)))) not in seen:
+            if (key := (_digest(layer.text), _original_span(path, 0, len(layer.text)))) not in seen:
                 seen.add(key)
-                yield layer.text, path
+                yield from ((window, path) for window in _windows(layer.text))
                 worklist.append(inner_layers(layer.text))
 
 
