@@ -17,16 +17,43 @@ def bigrams(text: str) -> set:
     return set(pairwise(re.findall(r"\w+", text.lower())))
 
 
+KNOWN = [(name, bigrams(wording), len(re.findall(r"\w+", wording))) for name, wording in TEMPLATES]
+
+
+def dice(own: set, other: set) -> float:
+    return 2 * len(own & other) / (len(own) + len(other))
+
+
+def brute_force_licenses(sentence: str, threshold: float) -> list[tuple[str, float]]:
+    """Compare a sentence and every window of it with every template."""
+    words = sentence.split()
+    windows = {
+        window
+        for _, template, width in KNOWN
+        for at in range(len(words) - width + 1)
+        if dice(bigrams(window := " ".join(words[at : at + width])), template) >= threshold
+    }
+    notices = []
+    for place, own in enumerate(map(bigrams, [sentence, *windows])):
+        score = max(dice(own, template) for _, template, _ in KNOWN)
+        best = [(name, template) for name, template, _ in KNOWN if dice(own, template) == score]
+        name, template = min(best, key=lambda one: one[0])
+        if score >= threshold:
+            notices.append(((score, place == 0), name, own, own & template, len(dict(best)) > 1))
+    found = {}
+    for rank, name, _, shared, is_tied in notices:
+        score, is_sentence = rank
+        is_part = any(other > rank and shared <= own for other, _, own, _, _ in notices)
+        if is_sentence or score == 1 or not (is_tied or is_part):
+            found[name] = max(score, found.get(name, 0))
+    return sorted(found.items(), key=lambda one: (-one[1], one[0]))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_nothing_against_all_templates(spark, threshold):
     rng = random.Random(16)
     texts = [" ".join(edited(rng, re.findall(r"\w+", wording), rng.randint(0, 2))) for _, wording in TEMPLATES * 2]
-    expected = []
-    for own in map(bigrams, texts):
-        distance, name = min(
-            (-2 * len(own & bigrams(wording)) / (len(own) + len(bigrams(wording))), name) for name, wording in TEMPLATES
-        )
-        expected.append([(name, -distance)] if -distance >= threshold else [])
+    expected = [brute_force_licenses(text, threshold) for text in texts]
     found = by_id(with_licenses(documents(spark, texts), threshold=threshold), "licenses")
     assert [[(notice["license"], notice["dice"]) for notice in row] for row in found] == expected
 
@@ -48,6 +75,25 @@ def test_notices_are_found_as_sentences_lines_and_wrapped_paragraphs(spark):
     assert [[notice["license"] for notice in row] for row in found] == list(cases.values())
 
 
+def test_notices_are_found_inside_longer_sentences(spark):
+    reserved, gpl = "LicenseRef-All-Rights-Reserved", "under the terms of the GNU General Public License"
+    cases = {
+        "This project is licensed under the MIT License.": [("MIT", 1.0, "licensed under the MIT License")],
+        "This software is released under the MIT Licence.": [("MIT", 1.0, "released under the MIT Licence")],
+        "Copyright 2024 Acme, all rights reserved.": [(reserved, 1.0, "all rights reserved")],
+        f"(c) Acme, all rights reserved, distributed {gpl}, version 3, as is": [
+            ("GPL-3.0", 1.0, f"distributed {gpl}, version 3"),
+            (reserved, 1.0, "all rights reserved"),
+        ],
+        f"Each of the tools in this folder is distributed {gpl} (GPL), version 3, as is": [
+            ("GPL-3.0", 9 / 11, f"{gpl} (GPL), version 3")
+        ],
+        "This project is licensed under the Foo License, with some rights reserved.": [],
+    }
+    found = by_id(with_licenses(documents(spark, cases)), "licenses")
+    assert [[tuple(notice.values()) for notice in row] for row in found] == list(cases.values())
+
+
 def test_odd_rows_and_ties_in_a_plan_without_python_or_shuffle(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "free to use", "free to use"]))
     templates = [("B", "Free to use."), ("A", "free to use"), ("wordless", "")]

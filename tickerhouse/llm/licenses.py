@@ -1,6 +1,7 @@
 """Recognise licence notices by the Dice coefficient over word bigrams, in Spark SQL expressions alone.
 
 Every paragraph, line and sentence of a text is lower-cased, stripped of punctuation and compared with templates.
+So is every window of a template's length around one of its rarer bigrams, which finds notices inside sentences.
 Sets of sizes a and b cannot score above ``2 * min(a, b) / (a + b)``, which rules out most templates before any
 intersection is taken. The templates are a literal of the plan, so the scan needs no join and no shuffle.
 """
@@ -24,6 +25,9 @@ _SEPARATOR = r"[^a-z0-9\u00df-\u1fff\u3040-\ud7ff]+"
 # The ends of paragraphs (in code comments too), lines, wrapped sentences, and sentences within a line.
 _PASSAGE_BREAKS = (r"\n[\t\r #*/;-]*+\n", r"\n", r"(?<=[.!?:])\s", r"\n|(?<=[.!?])\s")
 _NOTICES = "array<struct<license: string, dice: double, passage: string>>"
+_TEMPLATES = (
+    "array<struct<license: string, width: int, least_overlap: int, bigrams: array<string>, cues: array<string>>>"
+)
 _ROUNDING = 1e-9
 
 
@@ -36,28 +40,35 @@ def _words(text: Column) -> Column:
     return F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _SEPARATOR)
 
 
-def _bigrams(words: Column) -> Column:
+def _bigram_run(words: Column) -> Column:
+    """The bigrams in the order of the text, repeats included."""
+
     def joined(run: Column) -> Column:
         return F.transform(run, lambda word, at: F.concat(word, F.lit(" "), F.get(run, at + 1)))
 
-    return F.array_distinct(F.array_compact(_let(F.array_remove(words, ""), joined)))
-
+    return F.array_compact(_let(F.array_remove(words, ""), joined))
 
-def _template_bigrams(wording: str) -> set[tuple[str, str]]:
-    return set(pairwise(filter(None, re.split(_SEPARATOR, wording.lower().replace("licenc", "licens")))))
 
-
-def _cue_bigrams(bigrams: set[tuple[str, str]], threshold: float) -> list[tuple[str, str]]:
-    """Bigrams of a template of which every match must have one, because the others are too few.
+def _template(name: str, wording: str, threshold: float) -> dict:
+    """A template with its ``cues``: bigrams of which every match must have one, because the others are too few.
 
     Long ones are preferred, as they are the rarer ones in ordinary text.
     """
+    words = filter(None, re.split(_SEPARATOR, wording.lower().replace("licenc", "licens")))
+    run = list(map(" ".join, pairwise(words)))
+    bigrams = sorted(set(run), key=lambda bigram: (len(bigram), bigram))
     least_overlap = math.ceil(threshold * len(bigrams) / (2 - threshold) - _ROUNDING)
-    return sorted(bigrams, key=lambda bigram: (len("".join(bigram)), bigram))[max(least_overlap - 1, 0) :]
+    cues = bigrams[max(least_overlap - 1, 0) :]
+    return {"license": name, "width": len(run), "least_overlap": least_overlap, "bigrams": bigrams, "cues": cues}
+
 
+def _dice(bigrams: Column, template: Column) -> Column:
+    other = template["bigrams"]
+    return 2 * F.size(F.array_intersect(bigrams, other)) / (F.size(bigrams) + F.size(other))
 
-def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
-    """The best template among those of a fitting size, as ``(distance, license)`` with Dice = -distance."""
+
+def _ranked(bigrams: Column, templates: Column, threshold: float) -> Column:
+    """The templates of a fitting size, best first, as ``(distance, license, bigrams)`` with Dice = -distance."""
     size = F.size(bigrams)
 
     def fits(template: Column) -> Column:
@@ -65,10 +76,57 @@ def _closest(bigrams: Column, templates: Column, threshold: float) -> Column:
         return 2 * F.least(size, other) >= (threshold - _ROUNDING) * (size + other)
 
     def scored(template: Column) -> Column:
-        dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (size + F.size(template["bigrams"]))
-        return F.struct((-dice).alias("distance"), template["license"].alias("license"))
+        fields = [template[name].alias(name) for name in ("license", "bigrams")]
+        return F.struct((-_dice(bigrams, template)).alias("distance"), *fields)
+
+    return F.sort_array(F.transform(F.filter(templates, fits), scored))
+
+
+def _window_starts(run: Column, template: Column, threshold: float) -> Column:
+    """In ascending order, where the stretches of a template's length start that match it."""
+    width = template["width"]
+
+    def is_match(start: Column) -> Column:
+        dice = _let(F.array_distinct(F.slice(run, start + 1, width)), lambda bigrams: _dice(bigrams, template))
+        return (start + width <= F.size(run)) & (dice >= threshold - _ROUNDING)
+
+    hits = F.array_compact(F.transform(run, lambda bigram, at: F.when(F.array_contains(template["cues"], bigram), at)))
+    around = F.transform(hits, lambda at: F.sequence(F.greatest(at - width + 1, F.lit(0)), at))
+    return F.filter(F.array_distinct(F.flatten(around)), is_match)
+
+
+def _windows(words: Column, run: Column, templates: Column, threshold: float) -> Column:
+    """The distinct stretches of words that match a template of their own length."""
+
+    def within_reach(known: Column) -> Column:
+        return F.filter(templates, lambda one: F.size(F.array_intersect(one["bigrams"], known)) >= one["least_overlap"])
+
+    def matching(template: Column) -> Column:
+        starts = _window_starts(run, template, threshold)
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, template["width"] + 1), " "))
 
-    return F.array_min(F.transform(F.filter(templates, fits), scored))
+    candidates = _let(F.array_intersect(run, F.flatten(templates["bigrams"])), within_reach)
+    return F.array_distinct(F.flatten(F.transform(candidates, matching)))
+
+
+def _without_fragments(notices: Column) -> Column:
+    """Drop the windows that are part of a closer notice, or that lack the words which tell two licences apart."""
+
+    def is_fragment(window: Column) -> Column:
+        def holds(other: Column) -> Column:
+            is_level = (other["distance"] == window["distance"]) & ~other["is_window"]
+            is_closer = (other["distance"] < window["distance"]) | is_level
+            return is_closer & (F.size(F.array_except(window["shared"], other["bigrams"])) == 0)
+
+        return window["is_window"] & (window["distance"] > -1) & (window["is_tied"] | F.exists(notices, holds))
+
+    return F.filter(notices, lambda found: ~is_fragment(found))
+
+
+def _as_written(text: Column, window: Column) -> Column:
+    """A window's words with the case and punctuation that they have in the text."""
+    pattern = F.replace(F.replace(window, F.lit("licens"), F.lit("licen[cs]")), F.lit(" "), F.lit(_SEPARATOR))
+    return F.coalesce(F.regexp_substr(text, F.concat(F.lit("(?iu)"), pattern)), window)
 
 
 def with_licenses(
@@ -84,12 +142,11 @@ def with_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    known = [(name, bigrams) for name, wording in templates if (bigrams := _template_bigrams(wording))]
-    cues = sorted({cue for _, bigrams in known for cue in _cue_bigrams(bigrams, threshold)})
-    first_words = [F.lit(word) for word in sorted({word for word, _ in cues})]
-    whole_cues = [F.lit(" ".join(cue)) for cue in cues]
-    records = [{"license": name, "bigrams": sorted(map(" ".join, bigrams))} for name, bigrams in known]
-    table = F.from_json(F.lit(json.dumps(records)), "array<struct<license: string, bigrams: array<string>>>")
+    records = [record for name, wording in templates if (record := _template(name, wording, threshold))["bigrams"]]
+    cues = sorted({cue for record in records for cue in record["cues"]})
+    first_words = [F.lit(word) for word in sorted({cue.partition(" ")[0] for cue in cues})]
+    whole_cues = [F.lit(cue) for cue in cues]
+    table, text = F.from_json(F.lit(json.dumps(records)), _TEMPLATES), text_of()
 
     def has_cue(words: Column) -> Column:
         def opens_cue(word: Column, at: Column) -> Column:
@@ -98,23 +155,51 @@ def with_licenses(
 
         return F.size(F.filter(words, opens_cue)) > 0
 
-    def notice(passage: Column) -> Column:
-        def closest(words: Column) -> Column:
-            return F.when(has_cue(words), _let(_bigrams(words), lambda bigrams: _closest(bigrams, table, threshold)))
-
-        best = _let(_words(passage), closest)
-        return F.struct(best.alias("best"), F.length(passage).alias("length"), passage.alias("passage"))
+    def notice(passage: Column, is_window: bool) -> Column:
+        def described(bigrams: Column, ranked: Column) -> Column:
+            best = F.get(ranked, 0)
+            distance, name = best["distance"], best["license"]
+            return F.struct(
+                distance.alias("distance"),
+                name.alias("license"),
+                F.lit(is_window).alias("is_window"),
+                F.length(passage).alias("length"),
+                passage.alias("passage"),
+                F.exists(ranked, lambda one: (one["distance"] == distance) & (one["license"] != name)).alias("is_tied"),
+                bigrams.alias("bigrams"),
+                F.array_intersect(bigrams, best["bigrams"]).alias("shared"),
+            )
+
+        def closest(bigrams: Column) -> Column:
+            return _let(_ranked(bigrams, table, threshold), lambda ranked: described(bigrams, ranked))
+
+        def if_cued(words: Column) -> Column:
+            return F.when(has_cue(words), _let(F.array_distinct(_bigram_run(words)), closest))
+
+        return _let(_words(passage), if_cued)
+
+    def notices(passages: Column, is_window: bool) -> Column:
+        scored = F.transform(passages, lambda passage: notice(passage, is_window))
+        return F.filter(scored, lambda found: -found["distance"] >= threshold - _ROUNDING)
 
     def one_per_license(ranked: Column) -> Column:
-        names = ranked["best"]["license"]
-        firsts = F.filter(ranked, lambda found, at: F.array_position(names, found["best"]["license"]) == at + 1)
-        return F.transform(
-            firsts, lambda found: F.struct(found["best"]["license"], -found["best"]["distance"], found["passage"])
-        )
-
-    text = text_of()
-    passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
-    notices = F.filter(F.transform(passages, notice), lambda found: -found["best"]["distance"] >= threshold - _ROUNDING)
-    found = _let(F.sort_array(notices), one_per_license).cast(_NOTICES)
-    licenses = F.when(_let(_words(text), has_cue), found).otherwise(F.array().cast(_NOTICES))
-    return with_costly_column(docs, "licenses", licenses)
+        def listed(found: Column) -> Column:
+            passage = F.when(found["is_window"], _as_written(text, found["passage"])).otherwise(found["passage"])
+            return F.struct(found["license"], -found["distance"], passage)
+
+        def firsts(names: Column) -> Column:
+            return F.transform(F.array_distinct(names), lambda name: ranked[F.array_position(names, name) - 1])
+
+        return F.transform(_let(ranked["license"], firsts), listed)
+
+    def licenses_in(words: Column, run: Column) -> Column:
+        passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
+        found = F.concat(notices(passages, False), notices(_windows(words, run, table, threshold), True))
+        whole = _let(F.sort_array(found), _without_fragments)
+        return _let(whole, one_per_license).cast(_NOTICES)
+
+    def licenses(words: Column) -> Column:
+        found = _let(F.array_remove(words, ""), lambda own: _let(_bigram_run(own), lambda run: licenses_in(own, run)))
+        return F.when(has_cue(words), found).otherwise(F.array().cast(_NOTICES))
+
+    return with_costly_column(docs, "licenses", _let(_words(text), licenses))
