@@ -94,6 +94,28 @@ def test_notices_are_found_inside_longer_sentences(spark):
     assert [[tuple(notice.values()) for notice in row] for row in found] == list(cases.values())
 
 
+def test_the_shared_bsd_opening_goes_to_the_license_whose_clauses_follow(spark):
+    opening, third = (
+        max((wording for name, wording in TEMPLATES if name == f"BSD-{count}-Clause"), key=len) for count in (2, 3)
+    )
+    two = (
+        f"Copyright 2024 Acme. All rights reserved.\n\n{opening}\n\n"
+        "1. Redistributions of source code must retain the above copyright notice.\n\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice.\n\n"
+    )
+    three = f"{two}3. {third}\n\n"
+    cases = {
+        two: ["BSD-2-Clause"],
+        three: ["BSD-3-Clause"],
+        three.replace("the copyright holder", "Acme Inc.") * 2: ["BSD-3-Clause"],
+        two + three: ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{three}The fonts are released under the BSD 2-Clause License.": ["BSD-2-Clause", "BSD-3-Clause"],
+    }
+    found = by_id(with_licenses(documents(spark, cases)), "licenses")
+    expected = [[*names, "LicenseRef-All-Rights-Reserved"] for names in cases.values()]
+    assert [[notice["license"] for notice in row] for row in found] == expected
+
+
 def test_odd_rows_and_ties_in_a_plan_without_python_or_shuffle(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "free to use", "free to use"]))
     templates = [("B", "Free to use."), ("A", "free to use"), ("wordless", "")]

@@ -47,6 +47,10 @@ _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met:"
 )
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission."
+)
 
 # The paragraphs that mark the full text or the standard header of a licence.
 _PARAGRAPHS = (
@@ -57,11 +61,7 @@ _PARAGRAPHS = (
         "compliance with the License. You may obtain a copy of the License at",
     ),
     ("BSD-2-Clause", _BSD_GRANT),
-    (
-        "BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission.",
-    ),
+    ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     ("GPL-2.0", _GNU_GRANT.format("General", "2")),
     ("GPL-3.0", _GNU_GRANT.format("General", "3")),
     (
@@ -89,3 +89,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *_PARAGRAPHS,
 )
+
+# Pairs of templates: an opening that a longer licence shares, and the clause that the longer licence adds.
+EXTENSIONS = ((("BSD-2-Clause", _BSD_GRANT), ("BSD-3-Clause", _BSD_THIRD_CLAUSE)),)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.llm.frames import text_of
-from tickerhouse.llm.license_templates import TEMPLATES
+from tickerhouse.llm.license_templates import EXTENSIONS, TEMPLATES
 from tickerhouse.operators.relational import with_costly_column
 
 _SEPARATOR = r"[^a-z0-9\u00df-\u1fff\u3040-\ud7ff]+"
@@ -123,6 +123,28 @@ def _without_fragments(notices: Column) -> Column:
     return F.filter(notices, lambda found: ~is_fragment(found))
 
 
+def _occurrences(run: Column, template: Column, threshold: float) -> Column:
+    def apart(starts: Column) -> Column:
+        return F.filter(starts, lambda start, at: (at == 0) | (start - F.get(starts, at - 1) > template["width"] / 2))
+
+    return F.size(_let(_window_starts(run, template, threshold), apart))
+
+
+def _extended(notices: Column, run: Column, opening: Column, clause: Column, threshold: float) -> Column:
+    """Give a shared opening to the longer licence if the text has that, unless openings are left over."""
+
+    def renamed(found: Column) -> Column:
+        is_opening = found["template"] == opening["bigrams"]
+        return F.when(is_opening, found.withField("license", clause["license"])).otherwise(found)
+
+    def settled(found: Column) -> Column:
+        openings, clauses = (_occurrences(run, template, threshold) for template in (opening, clause))
+        is_longer = F.array_contains(found["license"], clause["license"]) & (openings <= F.greatest(clauses, F.lit(1)))
+        return F.when(is_longer, F.sort_array(F.transform(found, renamed))).otherwise(found)
+
+    return _let(notices, settled)
+
+
 def _as_written(text: Column, window: Column) -> Column:
     """A window's words with the case and punctuation that they have in the text."""
     pattern = F.replace(F.replace(window, F.lit("licens"), F.lit("licen[cs]")), F.lit(" "), F.lit(_SEPARATOR))
@@ -139,6 +161,8 @@ def with_licenses(
     and ties go to the name that sorts first. Rows are scanned one by one, so repeated rows agree and other columns
     pass through, except that this name is replaced. A null or empty text has an empty list, and an empty table
     stays empty.
+
+    The opening that the BSD licences share counts as BSD-3-Clause where the text has a third clause to go with it.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -168,6 +192,7 @@ def with_licenses(
                 F.exists(ranked, lambda one: (one["distance"] == distance) & (one["license"] != name)).alias("is_tied"),
                 bigrams.alias("bigrams"),
                 F.array_intersect(bigrams, best["bigrams"]).alias("shared"),
+                best["bigrams"].alias("template"),
             )
 
         def closest(bigrams: Column) -> Column:
@@ -196,6 +221,10 @@ def with_licenses(
         passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS]))
         found = F.concat(notices(passages, False), notices(_windows(words, run, table, threshold), True))
         whole = _let(F.sort_array(found), _without_fragments)
+        for pair in EXTENSIONS:
+            if all(template in templates for template in pair):
+                opening, clause = (table[records.index(_template(*template, threshold))] for template in pair)
+                whole = _extended(whole, run, opening, clause, threshold)
         return _let(whole, one_per_license).cast(_NOTICES)
 
     def licenses(words: Column) -> Column:
