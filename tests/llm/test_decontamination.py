@@ -31,7 +31,7 @@ def brute_force_leaks(items, texts) -> list[list[dict]]:
             {"item_id": number, "distance": distance, "end_word": end}
             for number, item in enumerate(items)
             for distance, end in [table_distance(item, text)]
-            if distance <= (len(item) // 5 if len(item) >= 10 else 0)
+            if distance <= len(item) // 5
         ]
         for text in texts
     ]
@@ -81,10 +81,39 @@ def test_a_stock_phrase_is_no_piece_of_the_items_that_share_it():
     assert indexed([["which of the following is", *rest] for rest in own]).pieces.crowding().max() < 5
 
 
+def leaks_of(items, texts) -> list[list[tuple]]:
+    found = decontamination._Search(indexed([item.split() for item in items])).leaks(pa.array(texts))["leaks"]
+    return [sorted(tuple(leak.values()) for leak in leaks) for leaks in found]
+
+
+def test_short_items_are_found_as_whole_texts_and_lines():
+    cases = {
+        "who wrote HAMLET": [(0, 0, 3), (1, 0, 3)],
+        "A quiz\r\nWho wrote Hamlet?\r\n\r\nYes.\nWho wrote Hamlet?": [(0, 0, 5), (1, 0, 5), (2, 0, 6)],
+        "Name the\nlargest planet.": [(3, 0, 4)],
+        "Yes, we know who wrote Hamlet.\nWho wrote Hamlet is known.": [],
+        "Who wrote": [],
+        "Hamlet": [],
+        "": [],
+    }
+    items = ["Who wrote Hamlet?", "Who wrote Hamlet", "yes", "Name the largest planet", "?"]
+    assert leaks_of(items, list(cases)) == list(cases.values())
+
+
+@pytest.mark.parametrize("length", range(5, 10))
+def test_items_of_five_to_nine_words_may_differ_in_one(length):
+    item = QUESTION.split()[:length]
+    changed = [" ".join([*item[:at], "other", *item[at + 1 :]]) for at in range(length)]
+    *once, twice = leaks_of([" ".join(item)], [*changed, " ".join(["other", "other", *item[2:]])])
+    assert [[distance for _, distance, _ in leaks] for leaks in once] == [[1]] * length
+    assert twice == []
+
+
 def test_odd_rows_and_odd_items(spark):
     items = [(1, QUESTION), (1, QUESTION), (None, "one two three four five"), (2, None), (3, ""), (4, "x")]
     leaking = [QUESTION.upper().replace(" ", " -\n"), "filler " * 200_000 + QUESTION, "One, two, three, four, five."]
-    clean = [*ODD_TEXTS, "x", QUESTION[:40], QUESTION[40:]]
+    leaking += ["x", "x"]
+    clean = [*(text for text in ODD_TEXTS if text != "x"), "solve for x", QUESTION[:40], QUESTION[40:]]
     docs = with_clashing_columns(documents(spark, clean + leaking))
     kept = decontaminate(docs.union(docs), frame(spark, ITEMS, items))
     assert kept.columns == docs.columns

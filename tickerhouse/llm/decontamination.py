@@ -6,6 +6,8 @@ bit-parallel edit distance of Myers (1999). Case, punctuation and spacing are ig
 
 Benchmarks repeat stock phrases, such as "which of the following", over thousands of items. Since any disjoint
 pieces will do, those items take theirs from their other words, so that the phrase in a text does not hit them all.
+
+Items of very few words are looked up whole, and only where they fill whole lines.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerhouse.llm.frames import Analysis, analyse, text_of, unused_name
-from tickerhouse.llm.words import KeyIndex, ngrams, plain_words, ranges, scramble, slices
+from tickerhouse.llm.words import KeyIndex, Words, ngrams, plain_words, ranges, scramble, slices
 from tickerhouse.runtime import materialize
 
 _LEAKS = "array<struct<item_id: long, distance: int, end_word: long>>"
@@ -33,12 +35,11 @@ _PORTION = 1 << 18
 class Tolerance(NamedTuple):
     """How closely a passage must follow an item.
 
-    An item of n words may differ in ``floor(error_rate * n)`` of them, but must be exact if it has fewer than
-    ``exact_below`` words. Items of fewer than ``min_words`` occur in clean text by chance and are no evidence.
+    An item of n words may differ in ``floor(error_rate * n)`` of them. Items of fewer than ``min_words`` occur
+    inside clean sentences by chance, so they count where they are, word for word, a whole text or whole lines.
     """
 
     error_rate: float = 0.2
-    exact_below: int = 10
     min_words: int = 5
 
 
@@ -77,6 +78,12 @@ class _Pieces(NamedTuple):
         _, places, counts = np.unique(self.keys, return_inverse=True, return_counts=True)
         return counts[places]
 
+    def sharers(self, at: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, each of ``at`` with every piece that has its words, given the first such piece."""
+        sharing = np.searchsorted(self.keys, self.keys[places], "right") - places
+        for part in _portions(sharing):
+            yield np.repeat(at[part], sharing[part]), ranges(places[part], sharing[part])
+
 
 def _cut(hashes: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> _Pieces:
     """Cut each item into its count of near-equal pieces."""
@@ -118,14 +125,18 @@ class _Items(NamedTuple):
     lengths: np.ndarray
     budgets: np.ndarray
     pieces: _Pieces
+    short: _Pieces
 
 
 def _index(items: pa.Table, tolerance: Tolerance) -> _Items:
     parts = [(words.hashes(), words.counts()) for words in map(plain_words, slices(items["text"].combine_chunks()))]
     hashes, lengths = map(np.concatenate, zip(*parts))
-    budgets = np.where(lengths < tolerance.exact_below, 0, tolerance.error_rate * lengths + 1e-9).astype(np.int64)
-    pieces = _choose_pieces(hashes, lengths, np.where(lengths < max(tolerance.min_words, 1), 0, budgets + 1))
-    return _Items(items["item_id"].to_pylist(), hashes, np.cumsum(lengths) - lengths, lengths, budgets, pieces)
+    is_short = lengths < max(tolerance.min_words, 1)
+    budgets = np.where(is_short, 0, tolerance.error_rate * lengths + 1e-9).astype(np.int64)
+    pieces = _choose_pieces(hashes, lengths, np.where(is_short, 0, budgets + 1))
+    short = _cut(hashes, lengths, (is_short & (lengths > 0)).astype(np.int64))
+    short = short.take(np.argsort(short.keys))
+    return _Items(items["item_id"].to_pylist(), hashes, np.cumsum(lengths) - lengths, lengths, budgets, pieces, short)
 
 
 def _portions(sizes: np.ndarray) -> Iterator[slice]:
@@ -141,16 +152,29 @@ class _Search:
         owners = np.repeat(np.arange(len(items.ids), dtype=np.uint64), items.lengths)
         self._items, self._widths = items, np.unique(items.pieces.widths)
         self._pieces, self._item_words = KeyIndex(items.pieces.keys), KeyIndex(np.sort(scramble(items.hashes + owners)))
+        self._short, self._short_widths = KeyIndex(items.short.keys), np.unique(items.short.widths)
 
     def _hits(self, hashes: np.ndarray, remaining: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In portions, the word at which each exact hit starts and the piece it is a hit of."""
         found = [self._pieces.find(ngrams(hashes, remaining, width)) for width in self._widths]
         hits = np.hstack([np.empty((2, 0), np.int64), *found])
-        at, places = hits[:, np.argsort(hits[0])]
-        keys = self._items.pieces.keys
-        sharing = np.searchsorted(keys, keys[places], "right") - places
-        for part in _portions(sharing):
-            yield np.repeat(at[part], sharing[part]), ranges(places[part], sharing[part])
+        return self._items.pieces.sharers(*hits[:, np.argsort(hits[0])])
+
+    def _whole_lines(self, words: Words, hashes: np.ndarray) -> Iterator[list[int]]:
+        """``(text, item, end_word)`` wherever a short item runs from the start of a line to the end of one."""
+        if not len(self._short_widths):
+            return
+        is_edge, remaining = np.zeros(len(hashes) + 1, bool), words.remaining()
+        breaks = np.flatnonzero((words.data == ord("\n")) | (words.data == ord("\r")))
+        is_edge[np.searchsorted(words.starts, np.append(0, breaks))] = True
+        for width in self._short_widths:
+            starts = np.flatnonzero(is_edge[:-1] & (remaining >= width))
+            starts = starts[is_edge[starts + width]]
+            found, places = self._short.find(ngrams(hashes, remaining, width)[starts])
+            for at, piece in self._items.short.sharers(starts[found], places):
+                text = np.searchsorted(words.bounds, at, "right") - 1
+                end_word = at + width - words.bounds[text]
+                yield from np.column_stack([text, self._items.short.items[piece], end_word]).tolist()
 
     def _windows(self, at: np.ndarray, piece: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """``(text, item, start, end)`` of the stretches that could hold an item, with overlapping ones merged."""
@@ -177,6 +201,8 @@ class _Search:
         items, words = self._items, plain_words(texts)
         hashes = words.hashes()
         closest: dict[tuple[int, int], tuple[int, int]] = {}
+        for text, item, end_word in self._whole_lines(words, hashes):
+            closest.setdefault((text, item), (0, end_word))
         for at, piece in self._hits(hashes, words.remaining()):
             for text, item, start, end in self._plausible(self._windows(at, piece, words.bounds), hashes):
                 pattern = items.hashes[items.firsts[item] :][: items.lengths[item]].tolist()
@@ -192,12 +218,12 @@ class _Search:
 
 def _leaks(batch: DataFrame, tolerance: Tolerance) -> Column:
     # Plain containers, because a broadcast cannot carry classes to executors that lack this package.
-    *fields, pieces = _index(batch.toArrow(), tolerance)
-    index = batch.sparkSession.sparkContext.broadcast((fields, tuple(pieces)))
+    *fields, pieces, short = _index(batch.toArrow(), tolerance)
+    index = batch.sparkSession.sparkContext.broadcast((fields, tuple(pieces), tuple(short)))
 
     def prepare() -> Analysis:
-        item_fields, piece_fields = index.value
-        return _Search(_Items(*item_fields, _Pieces(*piece_fields))).leaks
+        item_fields, piece_fields, short_fields = index.value
+        return _Search(_Items(*item_fields, _Pieces(*piece_fields), _Pieces(*short_fields))).leaks
 
     return analyse(text_of(), f"leaks {_LEAKS}", prepare)["leaks"]
 
