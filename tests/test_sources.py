@@ -211,6 +211,31 @@ def test_drifting_files_on_a_file_system_that_only_hadoop_knows(spark, drifting_
     assert_rows(read_drifting(spark, mounted).select("key", "size"), [("a", 1.0), ("b", 2.5), ("c", None)])
 
 
+def test_a_large_drifting_file_is_scanned_by_several_tasks(spark, tmp_path):
+    pq.write_table(pa.table({"key": range(40_000)}), tmp_path / "large.parquet", row_group_size=10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    rows = read_drifting(session, str(tmp_path))
+    assert len(rows.inputFiles()) > 1
+    assert sorted(rows.toArrow()["key"].to_pylist()) == list(range(40_000))
+
+
+def test_drifting_types_that_spark_lacks_keep_their_values(spark, tmp_path):
+    noon = at("2026-03-08 12:00")
+    wait = at("2026-03-08 12:01") - noon
+    columns = {
+        "a.b": pa.array([2**62], pa.uint64()),
+        "A.B": ["second of its name"],
+        "half": [2.5],
+        "times": pa.array([[noon]], pa.list_(pa.timestamp("ns", "UTC"))),
+        "wait": pa.array([wait], pa.duration("ns")),
+    }
+    pq.write_table(pa.table(columns), tmp_path / "odd.parquet")
+    rows = read_drifting(spark, str(tmp_path)).selectExpr("`a.b`", "unix_seconds(times[0])", "wait")
+    assert rows.collect() == [(str(2**62), (noon - at("1970-01-01 00:00")).total_seconds(), wait)]
+    assert read_drifting(spark, str(tmp_path), {"half": "long"}).collect() == [(2,)]
+
+
 def test_declared_columns_override_the_stored_types(spark, drifting_folder):
     rows = read_drifting(spark, drifting_folder, {"key": "string", "code": "double", "absent": "int"})
     assert_rows(rows, [("a", None, None), ("b", 7.0, None), ("c", None, None)])

@@ -1,51 +1,78 @@
 """Read Parquet files whose columns appear, vanish, move and change type as one table.
 
 ``mergeSchema`` unites added columns but refuses a column that is an integer in one file and a double in the
-next. Here executors read the footers, and only the distinct pairs of column and type are collected. They then
-convert every file to the common types, and the result is stored once as an ordinary table, on which pruning
-and pushdown work and which has no small files.
+next. Here executors read the footers, and only the distinct schemas are collected. Spark then scans the files of
+each schema, a bounded batch of paths at a time, and casts them to the common types. The result is stored once as
+an ordinary table, on which pruning and pushdown work.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import batched, groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from tickerhouse.runtime import materialize, ship_with_tasks
+from tickerhouse.runtime import materialize, scratch_folder, ship_with_tasks
 from tickerhouse.sources.files import Folder
-from tickerhouse.sources.foreign import arrow_schema, conform, convert, in_batches
 
 ship_with_tasks(__name__)
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _NUMBERS = _INTEGERS | {"float", "double", "decimal"}
+_TIMES = {"timestamp", "timestamp_ntz"}
+_PATHS_PER_SCAN = 4096
+_SCANS_PER_WRITE = 16
+_SCAN_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
+_LISTS = (pa.ListType, pa.LargeListType, pa.FixedSizeListType)
 
 
 def _sources(folder: Folder) -> DataFrame:
-    """One column by which executors open the files.
+    """Each file's ``path``, with glob characters escaped, and the ``source`` by which executors open its footer.
 
-    That is the URI wherever Arrow knows the file system, and then it seeks to the footer and streams the rows.
+    That is the URI wherever Arrow knows the file system, and then it seeks to the footer.
     Elsewhere Spark has to hand over whole files, which it can up to 2 GB each.
     """
+    source = F.regexp_replace(F.regexp_replace("uri", "^s3a:", "s3:"), "^file:", "")
     try:
         FileSystem.from_uri(folder.uri.replace("s3a:", "s3:", 1).removeprefix("file:"))
     except (pa.ArrowException, OSError):
-        return folder.parquet_files().select("content")
-    return folder.parquet_files().select(F.regexp_replace(F.regexp_replace("uri", "^s3a:", "s3:"), "^file:", ""))
+        source = F.col("content")
+    path = F.regexp_replace("uri", r"[\\\[\]{}*?]", r"\\$0")
+    return folder.parquet_files().select(path.alias("path"), source.alias("source"))
 
 
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pq.ParquetFile]:
-    for source in (value.as_py() for batch in batches for value in batch.column(0)):
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def layout(source: str | bytes) -> bytes:
         opened = pa.BufferReader(source) if isinstance(source, bytes) else source
         with pq.ParquetFile(opened, coerce_int96_timestamp_unit="us") as file:
-            yield file
+            return file.schema_arrow.remove_metadata().serialize().to_pybytes()
+
+    for batch in batches:
+        layouts = pa.array([layout(source.as_py()) for source in batch["source"]], pa.binary())
+        yield pa.record_batch({"path": batch["path"], "layout": layouts})
+
+
+def _fields(layout: bytes) -> list[pa.Field]:
+    return [field for field in pa.ipc.read_schema(pa.py_buffer(layout)) if not pa.types.is_null(field.type)]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _spark_type(kind: pa.DataType) -> str:
@@ -54,12 +81,6 @@ def _spark_type(kind: pa.DataType) -> str:
     return "timestamp_ntz" if pa.types.is_timestamp(kind) else from_arrow_type(kind).simpleString()
 
 
-def _stored_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = {(field.name.lower(), field.type) for file in _files(batches) for field in file.schema_arrow}
-    records = [{"name": name, "kind": _spark_type(kind)} for name, kind in found if not pa.types.is_null(kind)]
-    yield pa.RecordBatch.from_pylist(records, pa.schema({"name": pa.string(), "kind": pa.string()}))
-
-
 def _common_type(kinds: set[str]) -> str:
     if len(kinds) == 1:
         return next(iter(kinds))
@@ -70,21 +91,74 @@ def _common_type(kinds: set[str]) -> str:
     return "double" if {kind.split("(")[0] for kind in kinds} <= _NUMBERS else "string"
 
 
-def _common_columns(sources: DataFrame) -> dict[str, str]:
+def _common_columns(footers: DataFrame) -> dict[str, str]:
     kinds = defaultdict(set)
-    for name, kind in sources.mapInArrow(_stored_types, "name string, kind string").distinct().collect():
-        kinds[name].add(kind)
+    for (layout,) in footers.select("layout").distinct().toLocalIterator():
+        for field in _fields(layout):
+            kinds[field.name.lower()].add(_spark_type(field.type))
     return {name: _common_type(kinds[name]) for name in sorted(kinds)}
 
 
-def _widen(values: pa.Array, target: pa.DataType) -> pa.Array:
-    """``convert``, except that a common type takes values of every kind."""
-    converted = convert(values, target)
-    if values.null_count in (converted.null_count, len(values)) or pa.types.is_floating(target):
-        return converted
-    if target == pa.string() and pa.types.is_nested(values.type):
-        return pa.array([None if value is None else str(value) for value in values.to_pylist()], target)
-    return values.cast(target)
+def _scanned_type(kind: pa.DataType) -> str:
+    """The type as which Spark can scan stored values; nanosecond times and durations come as counts."""
+    if pa.types.is_struct(kind):
+        return f"struct<{', '.join(f'{_quoted(field.name)}: {_scanned_type(field.type)}' for field in kind)}>"
+    if pa.types.is_map(kind):
+        return f"map<{_scanned_type(kind.key_type)}, {_scanned_type(kind.item_type)}>"
+    if isinstance(kind, _LISTS):
+        return f"array<{_scanned_type(kind.value_type)}>"
+    if pa.types.is_duration(kind) or pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return "bigint"
+    return {pa.uint8(): "smallint", pa.uint16(): "int", pa.uint64(): "decimal(20,0)"}.get(kind) or _spark_type(kind)
+
+
+def _restored(value: Column, kind: pa.DataType) -> Column:
+    """Scanned values with those counts turned back into times and durations, at any depth."""
+    if pa.types.is_struct(kind):
+        fields = [_restored(value[field.name], field.type).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if pa.types.is_map(kind):
+        keyed = F.transform_keys(value, lambda key, _: _restored(key, kind.key_type))
+        return F.transform_values(keyed, lambda _, item: _restored(item, kind.item_type))
+    if isinstance(kind, _LISTS):
+        return F.transform(value, lambda item: _restored(item, kind.value_type))
+    if pa.types.is_duration(kind):
+        return (value.cast("decimal(19,0)") / _PER_SECOND[kind.unit]).cast("interval day to second")
+    if pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return F.timestamp_micros(F.floor(value.cast("decimal(19,0)") / 1000).cast("bigint")).cast("timestamp_ntz")
+    return value
+
+
+def _converted(field: pa.Field | None, target: str, any_kind: bool) -> Column:
+    """A stored column as ``target``. Whole numbers are rounded half to even, and null if they do not fit."""
+    if field is None:
+        return F.lit(None).cast(target)
+    stored, value = _spark_type(field.type), _restored(F.col(_quoted(field.name)), field.type)
+    kinds = {stored.split("(")[0], target.split("(")[0]}
+    if not (any_kind or stored == target or kinds <= _NUMBERS or kinds <= _TIMES):
+        return F.lit(None).cast(target)
+    if pa.types.is_floating(field.type):
+        value = F.when(~F.isnan(value), value)
+    if target in _INTEGERS and stored not in _INTEGERS:
+        value = F.bround(value)
+    if target == "string" and pa.types.is_nested(field.type):
+        return F.to_json(value)
+    # A value that its common type cannot hold must fail the read, not vanish.
+    return value.cast(target) if any_kind else value.try_cast(target)
+
+
+def _scans(footers: DataFrame, columns: Mapping[str, str], any_kind: bool) -> Iterator[DataFrame]:
+    """One scan per schema and batch of paths, in a session of their own so that the caller's settings stay."""
+    session = footers.sparkSession.newSession()
+    for key, setting in (footers.sparkSession.conf.getAll | _SCAN_SETTINGS).items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, setting)
+    for layout, files in groupby(footers.orderBy("layout").toLocalIterator(), lambda file: file.layout):
+        fields = {field.name.lower(): field for field in reversed(_fields(layout))}
+        stored = ", ".join(f"{_quoted(field.name)} {_scanned_type(field.type)}" for field in fields.values())
+        values = [_converted(fields.get(name.lower()), kind, any_kind).alias(name) for name, kind in columns.items()]
+        for paths in batched((file.path for file in files), _PATHS_PER_SCAN):
+            yield session.read.schema(stored or StructType()).parquet(*paths).select(*values)
 
 
 def read_drifting(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -94,15 +168,13 @@ def read_drifting(spark: SparkSession, path: str, columns: Mapping[str, str] | N
     mixed numbers to double, times to zone-less UTC, and any other mix to text. ``columns`` (name to type) fixes
     the result instead; a value of another kind is then null.
     """
-    sources, converter = _sources(Folder(spark, path)), convert if columns else _widen
-    columns = columns or _common_columns(sources)
-    if not columns:
+    footers = materialize(_sources(Folder(spark, path)).mapInArrow(_footers, "path string, layout binary"), "footers")
+    wanted = columns or _common_columns(footers)
+    if not wanted:
         raise FileNotFoundError(f"no Parquet files under {path}")
-    declared = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
-    schema = arrow_schema(declared)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (pa.table(part) for file in _files(batches) for part in file.iter_batches(8192, use_threads=False))
-        return in_batches(conform(part, schema, str.lower, converter) for part in parts)
-
-    return materialize(sources.mapInArrow(read, declared), "undrifted")
+    schema = StructType.fromDDL(", ".join(f"{_quoted(name)} {kind}" for name, kind in wanted.items()))
+    targets = {field.name: field.dataType.simpleString() for field in schema}
+    result = Folder(spark, scratch_folder(spark, "undrifted"))
+    for scans in batched(_scans(footers, targets, any_kind=not columns), _SCANS_PER_WRITE):
+        reduce(DataFrame.unionByName, scans).write.parquet(result.path, "append")
+    return spark.read.schema(schema).parquet(*[result.path] if result.exists() else [])
