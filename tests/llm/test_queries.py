@@ -49,6 +49,20 @@ def test_secret_digests_cover_the_listed_spans(spark, sample_dir):
         assert [row.n_assign, row.n_access, row.n_hex] == list(map(row.spans.count, ("assign", "access", "hex")))
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'\U0001f600 Token = "{"ab" * 16}" passwd=short AKIA{"Q" * 12}', "token%3Dabcdefgh", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43,access:58:74"
+    digest, of_nothing = (hashlib.sha256(text.encode()).hexdigest() for text in (spans, ""))
+    assert sorted(map(tuple, queries.secret_spans(spark, str(tmp_path)).collect())) == [
+        (0, 1, 1, 1, digest, spans),
+        (1, 0, 0, 0, of_nothing, "assign:0:16"),
+        (2, 0, 0, 0, of_nothing, ""),
+    ]
+
+
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold", "accuracy"),
     [(queries.toxicity_scores, "toxic", 3, 1, 0.92), (queries.quality_scores, "quality", 5, 0, 0.98)],

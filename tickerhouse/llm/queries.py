@@ -66,7 +66,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     plain = F.filter("secrets", lambda secret: F.size(secret["layers"]) == 0)
-    return with_secrets(read_table(spark, data_dir, "documents")).select(
+    return with_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, DETECTORS),
         F.sha2(listed(plain), 256).alias("base_sha256"),

@@ -87,10 +87,11 @@ def _layers(text: str) -> Iterator[tuple[str, list[Decoded]]]:
                 worklist.append(inner_layers(layer.text))
 
 
-def find_secrets(text: str) -> list[Secret]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Secret]:
     """The secrets in a text by start, then kind in the order of ``DETECTORS``, then end.
 
-    A secret that shows again in further layers of the same stretch counts once, as it was first found.
+    A secret that shows again in further layers of the same stretch counts once, as it was first found. The span of
+    an assignment is its value, or with ``whole_matches`` runs from its name to the end of the value.
     """
     found: dict[tuple[int, int, int], Secret] = {}
     first_ends: dict[tuple[int, int, int], int] = {}
@@ -98,30 +99,31 @@ def find_secrets(text: str) -> list[Secret]:
         for rank, (kind, pattern) in enumerate(_PATTERNS.items()):
             for match in pattern.finditer(content):
                 if len(match[1]) >= _SHORTEST_SECRET:
-                    start, end = _original_span(path, *match.span(1))
+                    start, end = _original_span(path, *match.span(0 if whole_matches else 1))
                     end = first_ends.setdefault((start, rank, hash(match[1])), end)
                     layers = tuple(layer.encoding for layer in path)
                     found.setdefault((start, rank, end), Secret(kind, start, end, layers))
     return [found[key] for key in sorted(found)]
 
 
-def _scan(texts: pa.Array) -> list[list[Secret]]:
+def _scan(texts: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
     """One vectorised pass sets aside the texts in which neither a detector nor a decoder could match."""
     secrets: list[list[Secret]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_A_LOOK)):
-        secrets[row] = find_secrets(texts[row].as_py())
+        secrets[row] = find_secrets(texts[row].as_py(), whole_matches)
     return secrets
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
+def with_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets`` (``kind``, ``start``, ``end``, ``layers``), found in the whole ``text``, to every row.
 
     Secrets in plain sight have no layers; they are the leftmost matches of each kind that do not overlap. Rows
     are scanned one by one, so repeated rows agree and other columns pass through, except that this name is
-    replaced. A null or empty text has an empty list, and an empty table stays empty.
+    replaced. A null or empty text has an empty list, and an empty table stays empty. With ``whole_matches`` the
+    span of an assignment includes its name.
     """
     schema = "secrets array<struct<kind: string, start: long, end: long, layers: array<string>>>"
-    return with_analysis(docs, "text", schema, lambda: lambda texts: {"secrets": _scan(texts)})
+    return with_analysis(docs, "text", schema, lambda: lambda texts: {"secrets": _scan(texts, whole_matches)})
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
