@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from tickerhouse.functions.dates import fetch_date
-from tickerhouse.operators.relational import any_of, names_where
+from tickerhouse.operators.relational import any_of, key_filter, names_where, sieve
 from tickerhouse.quality.rules import MULTI_COLUMN, Rule, Suite
 from tickerhouse.runtime import materialize
 
@@ -40,18 +40,23 @@ def fails(rule: Rule) -> Column:
 def _with_repeats_flagged(rows: DataFrame, suite: Suite, rule: Rule) -> DataFrame:
     """Flag every row whose value also occurs on another row of its batch.
 
-    The repeated values are written out first: knowing how few they are, Spark need not shuffle the rows.
+    Only a hash of each batch and value is shuffled; the values themselves are compared where hashes repeat.
+    All other rows stay where they lie.
     """
     if not suite.row_keys:
         return rows.withColumn(_flag_name(rule), F.lit(False))
     value_key = [*suite.batch_keys, rule.checked_column]
-    repeated = (
-        rows.where(F.col(rule.checked_column).isNotNull())
-        .groupBy(*value_key)
-        .agg(any_of(F.min(key) != F.max(key) for key in suite.row_keys).alias(_flag_name(rule)))
-        .where(offending(rule))
-    )
-    flagged = rows.join(materialize(repeated, "repeats"), value_key, "left")
+    on_several_rows = any_of(F.min(key) != F.max(key) for key in suite.row_keys).alias(_flag_name(rule))
+    hashed = rows.withColumn("_hash", F.xxhash64(*value_key))
+
+    def repeated(candidates: DataFrame, keys: list[str]) -> DataFrame:
+        filled = candidates.where(F.col(rule.checked_column).isNotNull())
+        return filled.groupBy(*keys).agg(on_several_rows).where(offending(rule))
+
+    hashes = materialize(key_filter(repeated(hashed, ["_hash"]), ["_hash"]), "repeated-hashes")
+    suspects, others = sieve(hashed, hashes, ["_hash"]), sieve(hashed, hashes, ["_hash"], "left_anti")
+    compared = suspects.join(materialize(repeated(suspects, value_key), "repeats"), value_key, "left")
+    flagged = compared.unionByName(others, allowMissingColumns=True).drop("_hash")
     return flagged.withColumn(_flag_name(rule), offending(rule).isNotNull())
 
 
@@ -142,7 +147,8 @@ def rejected_rows(
         *((fails(rule) & offending(rule), rule.expectation, rule.column) for rule in single),
         *((fails(rule) & no_single_failed, rule.expectation, rule.column) for rule in across),
     ]
-    return _with_first_reason(flag(rows.join(materialize(failing, "failing"), list(suite.batch_keys))), reasons)
+    failing, keys = materialize(failing, "failing"), list(suite.batch_keys)
+    return _with_first_reason(flag(sieve(rows, key_filter(failing, keys), keys).join(failing, keys)), reasons)
 
 
 def split_rows(suite: Suite, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
