@@ -30,14 +30,40 @@ def with_publish_time(entries: DataFrame) -> DataFrame:
 
 def dated_entries(entries: DataFrame) -> DataFrame:
     """The raw entries that have a readable time, with that time and their article id."""
-    dated = where_computable(entries, "published_at", feed_timestamp(F.col("published")))
-    return with_article_id(_with_publish_day(dated))
+    return with_article_id(_with_readable_time(entries))
+
+
+def _with_readable_time(entries: DataFrame) -> DataFrame:
+    return _with_publish_day(where_computable(entries, "published_at", feed_timestamp(F.col("published"))))
 
 
 def _with_publish_day(timed: DataFrame) -> DataFrame:
     return timed.withColumn("publish_day", F.col("published_at").cast("date"))
 
 
+def last_arrivals(entries: DataFrame) -> DataFrame:
+    """Each different entry once, with the ``fetched_at`` and ``item_pos`` of its last arrival.
+
+    A task holds only the different entries that it reads, where ranking them would sort every arrival with its
+    text. Spark aggregates by hashing only into numbers, so an arrival is one decimal: microseconds before the
+    point and the position, moved above zero, after it. A missing time or position is less than any other.
+    """
+    epoch, no_time, no_position = "TIMESTAMP_NTZ '1970-01-01'", "-9999999999999999999BD", "-2147483649L"
+    micros = f"CAST(CAST(fetched_at - {epoch} AS decimal(19, 6)) * 1000000 AS decimal(19))"
+    position = f"CAST(coalesce(item_pos - ({no_position}), 0) AS decimal(10))"
+    arrival = F.expr(f"coalesce({micros}, {no_time}) + {position} * 0.0000000001BD")
+    unpacked = {
+        "fetched_at": f"{epoch} + CAST(nullif(floor(_arrival), {no_time}) * 0.000001BD AS INTERVAL SECOND)",
+        "item_pos": f"CAST(nullif(_arrival - floor(_arrival), 0) * 10000000000 + ({no_position}) AS int)",
+    }
+    return (
+        entries.groupBy(*entries.drop(*ARRIVAL_ORDER).columns)
+        .agg(F.max(arrival).alias("_arrival"))
+        .withColumns({name: F.expr(value) for name, value in unpacked.items()})
+        .select(*entries.columns)
+    )
+
+
 def daily_articles(dated: DataFrame) -> DataFrame:
     """The last arrival of every article per ticker and publish day."""
     return latest_per_key(dated, DAY_KEY, ARRIVAL_ORDER)
@@ -48,9 +74,17 @@ def under_silver_names(entries: DataFrame) -> DataFrame:
     return entries.withColumnsRenamed({"title": "headline", "link": "source_link", "source": "source_name"})
 
 
+def _current_versions(dated: DataFrame) -> DataFrame:
+    return latest_per_key(dated, ARTICLE_KEY, ["publish_day", *ARRIVAL_ORDER])
+
+
 def stage_articles(dated: DataFrame) -> DataFrame:
     """One row per ticker and article: the last arrival on the latest day it was dated to."""
-    latest = latest_per_key(dated, ARTICLE_KEY, ["publish_day", *ARRIVAL_ORDER])
-    return under_silver_names(latest).select(
+    return under_silver_names(_current_versions(dated)).select(
         *ARTICLE_KEY, "headline", "source_link", "published_at", "source_name", "summary"
     )
+
+
+def silver_articles(entries: DataFrame) -> DataFrame:
+    """The silver article table, straight from raw entries."""
+    return stage_articles(dated_entries(last_arrivals(entries)))

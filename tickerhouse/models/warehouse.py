@@ -46,7 +46,7 @@ class Warehouse:
         return financials.yearly_financials(self.raw.read("statement_lines"), extra_labels)
 
     def articles(self) -> DataFrame:
-        return news.stage_articles(news.dated_entries(self.raw.read("news_entries")))
+        return news.silver_articles(self.raw.read("news_entries"))
 
     def scored_companies(self, *also: str) -> DataFrame:
         cash_flows = financials.pivot(self.line_items(financials.CASH_FLOW_LABELS))
