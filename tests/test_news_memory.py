@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.records import bar, entry, filing, snapshot
 from tests.support import assert_rows, at, frame, write_tables
 from tickerhouse.models import news
-from tickerhouse.serving.queries import recent_news
+from tickerhouse.serving.queries import news_articles, recent_news
 
 
 def test_the_last_arrival_is_exact_for_any_time_and_position(spark):
@@ -51,6 +51,7 @@ def _first_steps_to_hold_entries(rows) -> list[str]:
     "query",
     [
         recent_news,
+        news_articles,
     ],
 )
 def test_entries_are_collapsed_before_they_are_sorted(spark, tmp_path, monkeypatch, query):

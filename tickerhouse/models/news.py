@@ -88,3 +88,9 @@ def stage_articles(dated: DataFrame) -> DataFrame:
 def silver_articles(entries: DataFrame) -> DataFrame:
     """The silver article table, straight from raw entries."""
     return stage_articles(dated_entries(last_arrivals(entries)))
+
+
+def identified_articles(entries: DataFrame) -> DataFrame:
+    """The ``silver_articles`` that have an id, dealt out by it, so that grouping them by article shuffles nothing."""
+    dated = dated_entries(last_arrivals(entries)).where(is_identified())
+    return stage_articles(dated.repartition("article_id"))

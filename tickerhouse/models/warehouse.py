@@ -48,6 +48,10 @@ class Warehouse:
     def articles(self) -> DataFrame:
         return news.silver_articles(self.raw.read("news_entries"))
 
+    def identified_articles(self) -> DataFrame:
+        """The ``articles`` that have an id, ready to be grouped by it."""
+        return news.identified_articles(self.raw.read("news_entries"))
+
     def scored_companies(self, *also: str) -> DataFrame:
         cash_flows = financials.pivot(self.line_items(financials.CASH_FLOW_LABELS))
         return health.scored_companies(self.companies(*also), cash_flows)

@@ -38,7 +38,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold news table: one row per article, with all the tickers it appeared under."""
     table = scratch_lake(spark)["mart_news"]
-    table.replace(gold.distinct_articles(Warehouse.of(spark, data_dir).articles()))
+    table.replace(gold.distinct_articles(Warehouse.of(spark, data_dir).identified_articles()))
     return table.read()
 
 
