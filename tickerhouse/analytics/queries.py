@@ -37,7 +37,7 @@ def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a stock moved across each of its articles."""
     warehouse = Warehouse.of(spark, data_dir)
-    return markets.reactions(warehouse.articles(), warehouse.adjusted_prices())
+    return markets.reactions(warehouse.article_times(), warehouse.adjusted_prices())
 
 
 def filing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

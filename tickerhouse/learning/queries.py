@@ -29,7 +29,7 @@ def sentiment_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mood of the news about each company."""
     warehouse = Warehouse.of(spark, data_dir)
-    return sentiment.daily_mood(warehouse.articles(), _classified_articles(warehouse.raw))
+    return sentiment.daily_mood(warehouse.article_times(), _classified_articles(warehouse.raw))
 
 
 def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

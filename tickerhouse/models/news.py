@@ -90,6 +90,12 @@ def silver_articles(entries: DataFrame) -> DataFrame:
     return stage_articles(dated_entries(last_arrivals(entries)))
 
 
+def article_times(entries: DataFrame) -> DataFrame:
+    """The key and ``published_at`` of ``silver_articles``."""
+    timed = with_article_id(entries).select(*ARTICLE_KEY, *ARRIVAL_ORDER, "published")
+    return _current_versions(_with_readable_time(last_arrivals(timed))).select(*ARTICLE_KEY, "published_at")
+
+
 def identified_articles(entries: DataFrame) -> DataFrame:
     """The ``silver_articles`` that have an id, dealt out by it, so that grouping them by article shuffles nothing."""
     dated = dated_entries(last_arrivals(entries)).where(is_identified())

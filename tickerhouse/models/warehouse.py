@@ -48,6 +48,10 @@ class Warehouse:
     def articles(self) -> DataFrame:
         return news.silver_articles(self.raw.read("news_entries"))
 
+    def article_times(self) -> DataFrame:
+        """The key and ``published_at`` of ``articles``, for which no text is read."""
+        return news.article_times(self.raw.read("news_entries"))
+
     def identified_articles(self) -> DataFrame:
         """The ``articles`` that have an id, ready to be grouped by it."""
         return news.identified_articles(self.raw.read("news_entries"))

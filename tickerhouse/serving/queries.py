@@ -58,7 +58,7 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.of(spark, data_dir)
     exchanges = warehouse.raw.read("exchange_names")
     return screens.company_cards(
-        warehouse.scored_companies("exchange"), warehouse.prices(), warehouse.articles(), exchanges
+        warehouse.scored_companies("exchange"), warehouse.prices(), warehouse.article_times(), exchanges
     )
 
 
