@@ -141,7 +141,7 @@ def row_changes(new: DataFrame, old: DataFrame, keys: Sequence[str], tolerance:
         return F.expr(f"({same}) IS NOT TRUE")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("_key"), F.struct(*new.columns).alias(name))
+        return rows.select(F.struct(*keys).alias("_key"), F.struct(*new.drop(*keys).columns).alias(name))
 
     changed = names_where({name: differs(name, kind) for name, kind in new.dtypes if name not in keys})
     one_sided = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
@@ -149,7 +149,8 @@ def row_changes(new: DataFrame, old: DataFrame, keys: Sequence[str], tolerance:
     pairs = with_costly_column(pairs, "changed_columns", F.when(one_sided.isNull(), changed).otherwise(F.array()))
     change = F.coalesce(one_sided, F.when(F.size("changed_columns") > 0, "update").otherwise("none"))
     latest = pairs.withColumn("_row", F.coalesce("_new", "_old"))
-    return latest.select("_row.*", change.alias("change"), "changed_columns")
+    columns = [F.col("_key" if name in keys else "_row")[name].alias(name) for name in new.columns]
+    return latest.select(*columns, change.alias("change"), "changed_columns")
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

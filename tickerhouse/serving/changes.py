@@ -43,7 +43,7 @@ def last_changes(lake: Lake, name: str) -> Table:
 def _publish(lake: Lake, name: str) -> None:
     gold, served, changes = lake[SERVED[name]], served_copy(lake, name), last_changes(lake, name)
     changes.replace(changes_between(gold.read(), served.read(), gold.keys))
-    served.apply_changes(changes.read(), is_removal=F.col("change") == "delete")
+    served.apply_changes(changes.read(), is_removal=F.col("change") == "delete", gather=False)
 
 
 def publish_changes(lake: Lake) -> DataFrame:

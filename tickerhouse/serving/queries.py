@@ -68,12 +68,13 @@ def health_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_gold(lake: Lake, warehouse: Warehouse) -> None:
+    chart = gold.price_chart(warehouse.prices(), warehouse.companies())
     run_together(
         lake.spark,
         lambda: lake["mart_company"].replace(warehouse.companies()),
         lambda: lake["mart_health_score"].replace(warehouse.scored_companies()),
-        lambda: lake["mart_price_history"].replace(gold.price_chart(warehouse.prices(), warehouse.companies())),
-        lambda: lake["mart_news"].replace(gold.distinct_articles(warehouse.articles())),
+        lambda: lake["mart_price_history"].replace(chart, gather=False),
+        lambda: lake["mart_news"].replace(gold.distinct_articles(warehouse.identified_articles()), gather=False),
     )
 
 
