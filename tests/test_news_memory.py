@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.records import bar, entry, filing, snapshot
 from tests.support import assert_rows, at, frame, write_tables
-from tickerhouse.learning.queries import sentiment_holdout_accuracy, ticker_daily_sentiment
+from tickerhouse.learning.queries import news_sentiment, sentiment_holdout_accuracy, ticker_daily_sentiment
 from tickerhouse.models import news
 from tickerhouse.models.queries import stage_news
 from tickerhouse.serving.queries import news_articles, recent_news
@@ -57,6 +57,7 @@ def _first_steps_to_hold_entries(rows) -> list[str]:
         stage_news,
         sentiment_holdout_accuracy,
         ticker_daily_sentiment,
+        news_sentiment,
     ],
 )
 def test_entries_are_collapsed_before_they_are_sorted(spark, tmp_path, monkeypatch, query):
