@@ -55,7 +55,7 @@ def land_lines(lake: Lake, lines: DataFrame) -> None:
 
 def land_entries(lake: Lake, entries: DataFrame) -> None:
     """Merge the feed entries that have a readable time into their publish days; the last arrival wins."""
-    lake["news"].upsert(news.dated_entries(entries), gather=False)
+    lake["news"].upsert(news.dated_entries(news.last_arrivals(entries)), gather=False)
 
 
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:
