@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import fiscal_year, period_end, period_year
@@ -96,8 +96,12 @@ def of_newest_fetch(cells: DataFrame) -> DataFrame:
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
-    """Melted cells of any number of loads, reduced to one copy of those that ``of_newest_fetch`` keeps."""
-    return of_newest_fetch(without_resends(cells))
+    """Melted cells of any number of loads, reduced to one copy of those that ``of_newest_fetch`` keeps.
+
+    This takes one shuffle. What a task must see together is one year of one company's statement, once per load.
+    """
+    newest = F.max("fetched_at").over(Window.partitionBy(*STATEMENT_YEAR))
+    return without_resends(cells.withColumn("_newest", newest).where("fetched_at <=> _newest").drop("_newest"))
 
 
 def most_trusted_first() -> list[Column]:
