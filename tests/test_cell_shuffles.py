@@ -13,6 +13,7 @@ from tickerhouse.streaming.companies import FinancialsStream, HealthScoreStream
     "stream",
     [
         HealthScoreStream,
+        FinancialsStream,
     ],
 )
 def test_stored_cells_are_shuffled_once(spark, lake, tmp_path, stream):
