@@ -11,7 +11,7 @@ from tickerhouse.lake.queries import land_news
 from tickerhouse.learning.queries import news_sentiment, sentiment_holdout_accuracy, ticker_daily_sentiment
 from tickerhouse.models import news
 from tickerhouse.models.queries import stage_news
-from tickerhouse.plans.queries import assertion_failure_rows, rebuild_warehouse
+from tickerhouse.plans.queries import assertion_failure_rows, rebuild_warehouse, table_assertions
 from tickerhouse.serving.queries import news_articles, recent_news
 
 
@@ -63,6 +63,7 @@ def _first_steps_to_hold_entries(rows) -> list[str]:
         land_news,
         assertion_failure_rows,
         rebuild_warehouse,
+        table_assertions,
     ],
 )
 def test_entries_are_collapsed_before_they_are_sorted(spark, tmp_path, monkeypatch, query):
