@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.records import bar, entry, filing, snapshot
 from tests.support import assert_rows, at, frame, write_tables
-from tickerhouse.lake.queries import land_news
+from tickerhouse.lake.queries import land_news, publish_bronze_views
 from tickerhouse.learning.queries import news_sentiment, sentiment_holdout_accuracy, ticker_daily_sentiment
 from tickerhouse.models import news
 from tickerhouse.models.queries import stage_news
@@ -64,6 +64,7 @@ def _first_steps_to_hold_entries(rows) -> list[str]:
         assertion_failure_rows,
         rebuild_warehouse,
         table_assertions,
+        publish_bronze_views,
     ],
 )
 def test_entries_are_collapsed_before_they_are_sorted(spark, tmp_path, monkeypatch, query):
