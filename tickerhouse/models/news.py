@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.functions.dates import feed_timestamp
 from tickerhouse.operators.relational import latest_per_key, where_computable
+from tickerhouse.operators.sizing import spread, task_count
 
 ARTICLE_KEY = ("ticker", "article_id")
 DAY_KEY = ("ticker", "publish_day", "article_id")
@@ -86,8 +87,8 @@ def stage_articles(dated: DataFrame) -> DataFrame:
 
 
 def silver_articles(entries: DataFrame) -> DataFrame:
-    """The silver article table, straight from raw entries."""
-    return stage_articles(dated_entries(last_arrivals(entries)))
+    """The silver article table, straight from raw entries, which are counted first to size the tasks that rank."""
+    return stage_articles(spread(dated_entries(last_arrivals(entries)), ARTICLE_KEY, task_count(entries.count())))
 
 
 def article_times(entries: DataFrame) -> DataFrame:
