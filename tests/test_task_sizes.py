@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.records import bar, entry, filing, snapshot
-from tests.support import assert_matches_sql, physical_plan, write_tables
+from tests.support import assert_matches_sql, assert_rows, physical_plan, write_tables
+from tickerhouse.learning.sentiment import labelled_articles
 from tickerhouse.models.queries import stage_news
 from tickerhouse.operators import sizing
 from tickerhouse.portable_sql import load_sql
+from tickerhouse.sources.raw import RawTables
 
 
 @pytest.fixture
@@ -40,3 +42,11 @@ def test_articles_are_ranked_in_tasks_sized_by_their_entries(spark, large_dir):
     assert "hashpartitioning(ticker, article_id, 12)" in _plans(articles)
     assert "row_number(), 1, Partial" not in _plans(articles)
     assert_matches_sql(articles, load_sql("stage_news"), large_dir)
+
+
+def test_latest_texts_are_chosen_in_tasks_sized_by_their_entries(spark, large_dir):
+    raw = RawTables(spark, large_dir)
+    articles = labelled_articles(raw.read("news_entries"), raw.read("article_labels"))
+    assert "hashpartitioning(article_id, 12)" in _plans(articles)
+    assert "row_number(), 1, Partial" not in _plans(articles)
+    assert_rows(articles, [("a", "C 2026-03-02", None, "positive", "train")])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.models.news import ARRIVAL_ORDER, is_identified, last_arrivals, with_article_id
 from tickerhouse.operators.relational import latest_per_key
+from tickerhouse.operators.sizing import spread, task_count
 from tickerhouse.runtime import cached, materialize, small_frame
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,8 @@ def labelled_articles(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """Every article's latest text, its reader's ``sentiment`` if valid, and its ``label_use``."""
     order = [*ARRIVAL_ORDER, "ticker"]
     versions = with_article_id(entries).where(is_identified()).select("article_id", "title", "summary", *order)
-    texts = latest_per_key(last_arrivals(versions), ["article_id"], order)
+    different = spread(last_arrivals(versions), ["article_id"], task_count(entries.count()))
+    texts = latest_per_key(different, ["article_id"], order)
     use = F.when(F.col("sentiment").isNull(), "unlabelled").when(F.col("is_holdout"), "holdout").otherwise("train")
     return texts.join(labels.where(F.col("sentiment").isin(*CLASSES)), "article_id", "left").select(
         "article_id", "title", "summary", "sentiment", use.alias("label_use")
