@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.records import filing, snapshot
-from tests.support import physical_plan, rows_of, settings, write_tables
+from tests.records import filing, line, snapshot
+from tests.support import physical_plan, raw_frame, rows_of, settings, write_tables
 from tickerhouse.streaming.companies import FinancialsStream, HealthScoreStream
 
 
@@ -25,3 +27,22 @@ def test_stored_cells_are_shuffled_once(spark, lake, tmp_path, stream):
         cells = FinancialsStream(spark, lake).cells.read()
         assert physical_plan(cells).count("hashpartitioning(") == 1
         assert sorted(rows_of(cells, "value")) == [(7.0,), (50.0,), (100.0,)]
+
+
+def test_the_pivot_follows_dropped_lines_without_shuffling_whole_cells(spark, lake, written):
+    job = FinancialsStream(spark, lake)
+    increments = [
+        filing("A", "2026-03-02") + filing("B", "2026-03-02"),
+        [line("A", "2026-03-09", "cash", 0, "Other", {"FY 2025": 1.0, "FY 2024": 2.0})] * 2,
+        filing("A", "2026-02-23", cash_flow=3.0),
+    ]
+    for lines in increments:
+        job.update(raw_frame(spark, "statement_lines", lines))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(map(physical_plan, written)))
+    assert shuffled and not any("period_pos" in columns for columns in shuffled)
+    assert rows_of(job.read(), "ticker", "fiscal_year", "total_revenue", "operating_cash_flow") == [
+        ("A", 2024, None, None),
+        ("A", 2025, 100.0, None),
+        ("B", 2025, 100.0, 9.0),
+    ]
+    assert rows_of(job.cells.read().where("label = 'Other'"), "year", "value") == [(2024, 2.0), (2025, 1.0)]

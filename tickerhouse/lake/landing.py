@@ -40,12 +40,12 @@ def land_payloads(lake: Lake, payloads: DataFrame) -> None:
     lake["company_payloads"].upsert(company.with_snapshot_date(with_fields(payloads)))
 
 
-def merge_lines(table: Table, lines: DataFrame) -> None:
+def merge_lines(table: Table, lines: DataFrame, tasks: int = 1) -> None:
     """Melt statement lines into a table of cells.
 
     A newer fetch replaces each ticker, statement and year that it covers; lines of the same fetch add up.
     """
-    table.upsert(financials.last_reported(financials.filled_cells(lines)), gather=False)
+    table.upsert(financials.cells_by_statement(lines, tasks), gather=False)
 
 
 def land_lines(lake: Lake, lines: DataFrame) -> None:

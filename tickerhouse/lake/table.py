@@ -123,6 +123,10 @@ class Table:
         match = matching_few if few else matching
         return self.read_folders(self._in_partitions_of(keys), lambda rows: match(rows, keys, keys.columns))
 
+    def read_uncombined(self, keys: DataFrame) -> DataFrame:
+        """Every load's rows in the partitions of ``keys``, for a reader that reduces them before it combines them."""
+        return self._live(self._scan(self._in_partitions_of(keys)))
+
     def read_where(self, condition: Column) -> DataFrame:
         """The rows that meet a selective condition; Parquet statistics first find the partitions that have any."""
         candidates = self._scan(self.version().folders).where(condition)

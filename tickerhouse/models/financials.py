@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from tickerhouse.functions.dates import fiscal_year, period_end, period_year
 from tickerhouse.functions.numbers import nan_as_null
 from tickerhouse.operators.relational import first_per_key, latest_per_key, matching, pivot_greatest, where_computable
+from tickerhouse.operators.sizing import spread
 
 STATEMENTS = ("income", "balance", "cash")
 LINE_KEY = ("ticker", "fetched_at", "statement", "line_no")
 LINE_COLUMNS = ("label", "depth", "is_abstract", "is_total", "section", "confidence")
+STATEMENT_KEY = ("ticker", "statement")
 # A fetch replaces everything stored under this key, so that lines it omits disappear.
-STATEMENT_YEAR = ("ticker", "statement", "year")
+STATEMENT_YEAR = (*STATEMENT_KEY, "year")
 CELL_KEY = (*STATEMENT_YEAR, "line_no", "period_pos")
 ITEM_KEY = ("ticker", "fiscal_year", "statement", "label")
 YEAR_KEY = ("ticker", "fiscal_year")
+_ITEM_CONTENT = ("label", "section", "confidence", "value")
 
 # The yearly measures, and the exact statement labels they are read from.
 MEASURE_LABELS = {
@@ -76,7 +79,7 @@ def melt(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
 
 
 def without_resends(cells: DataFrame) -> DataFrame:
-    """Each different cell once, with the last ``fetched_at`` that reported it."""
+    """Each different cell or line once, with the last ``fetched_at`` that reported it."""
     content = [name for name in cells.columns if name != "fetched_at"]
     return cells.groupBy(*content).agg(F.max("fetched_at").alias("fetched_at"))
 
@@ -86,7 +89,20 @@ def last_reported(cells: DataFrame) -> DataFrame:
 
     Every fetch resends whole statements, so most cells go before the shuffle and before any header is parsed.
     """
-    return _with_period_dates(where_computable(without_resends(cells), "year", period_year("period")))
+    return _of_known_years(without_resends(cells))
+
+
+def _of_known_years(cells: DataFrame) -> DataFrame:
+    return _with_period_dates(where_computable(cells, "year", period_year("period")))
+
+
+def cells_by_statement(lines: DataFrame, tasks: int = 1) -> DataFrame:
+    """The melted cells of lines without resends; those whose header names no year are left out.
+
+    The lines are dealt out by statement before they are melted, so ``current_cells`` shuffles none of their cells.
+    """
+    different = without_resends(lines.select(*LINE_KEY, *LINE_COLUMNS, "periods"))
+    return _of_known_years(filled_cells(spread(different.repartition(*STATEMENT_KEY), STATEMENT_KEY, tasks)))
 
 
 def of_newest_fetch(cells: DataFrame) -> DataFrame:
@@ -126,12 +142,22 @@ def competing_cells(lines: DataFrame, labels: Mapping[str, str] | None = None) -
     With ``labels``, the cells of all other lines are blanked so that they collapse early. They are not
     filtered out, because a year that has none of the labels is still a reported year.
     """
-    content = ["label", "section", "confidence", "value"]
-    cells = filled_cells(lines).select("ticker", "fetched_at", "statement", "period", *content)
-    if labels is None:
-        return cells
+    cells = filled_cells(lines).select("ticker", "fetched_at", "statement", "period", *_ITEM_CONTENT)
+    return cells if labels is None else _blank_other_labels(cells, labels)
+
+
+def _blank_other_labels(cells: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     is_wanted = F.col("label").isin(*labels.values())
-    return cells.withColumns({name: F.when(is_wanted, F.col(name)) for name in content})
+    return cells.withColumns({name: F.when(is_wanted, F.col(name)) for name in _ITEM_CONTENT})
+
+
+def measure_cells(cells: DataFrame) -> DataFrame:
+    """Melted cells of any number of loads, reduced to what decides the yearly measures.
+
+    Of all other lines, one blank cell per statement and year remains, which tells the last fetch that covered it.
+    """
+    narrow = cells.select(*STATEMENT_YEAR, "fiscal_year", "fetched_at", *_ITEM_CONTENT)
+    return without_resends(_blank_other_labels(narrow, MEASURE_LABELS))
 
 
 def current_line_items(lines: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from tickerhouse.lake import landing, schemas
 from tickerhouse.lake.partitioning import by_value
 from tickerhouse.lake.table import greatest
 from tickerhouse.models import company, financials, health
-from tickerhouse.operators.relational import union_all
+from tickerhouse.operators.relational import matching, union_all
+from tickerhouse.operators.sizing import task_count
 from tickerhouse.runtime import cached, run_together
 from tickerhouse.sources.raw import RawTables
 from tickerhouse.streaming.base import StreamJob
@@ -31,11 +32,17 @@ class FinancialsStream(StreamJob):
         self.output = self._table("yearly_financials", schemas.YEARS, financials.YEAR_KEY, self.by_ticker)
 
     def update(self, increment: DataFrame) -> None:
-        with cached(increment.select("ticker").distinct()) as tickers:
-            if tickers.count():
-                landing.merge_lines(self.cells, increment)
-                years = financials.pivot(financials.line_items(self.cells.read_matching(tickers)))
-                self.output.replace_groups(tickers, years)
+        with cached(increment.groupBy("ticker").count()) as counts:
+            (lines,) = counts.agg(F.sum("count")).first()
+            if lines:
+                landing.merge_lines(self.cells, increment, task_count(lines, wide=True))
+                tickers = counts.select("ticker")
+                self.output.replace_groups(tickers, self._years_of(tickers))
+
+    def _years_of(self, tickers: DataFrame) -> DataFrame:
+        """Stored cells are reduced before they are shuffled; dealt out by ticker, they need no further shuffle."""
+        cells = matching(financials.measure_cells(self.cells.read_uncombined(tickers)), tickers, ["ticker"])
+        return financials.pivot(financials.line_items(financials.current_cells(cells.repartition("ticker"))))
 
 
 class CompanyHistoryStream(StreamJob):
