@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, assert_rows, physical_plan, write_
 from tickerhouse.learning.sentiment import labelled_articles
 from tickerhouse.models.queries import stage_news
 from tickerhouse.operators import sizing
+from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.portable_sql import load_sql
 from tickerhouse.sources.raw import RawTables
 
@@ -50,3 +51,10 @@ def test_latest_texts_are_chosen_in_tasks_sized_by_their_entries(spark, large_di
     assert "hashpartitioning(article_id, 12)" in _plans(articles)
     assert "row_number(), 1, Partial" not in _plans(articles)
     assert_rows(articles, [("a", "C 2026-03-02", None, "positive", "train")])
+
+
+def test_daily_company_tables_are_written_in_tasks_sized_by_their_rows(spark, lake, large_dir, written):
+    rebuild(lake, RawTables(spark, large_dir), ["company_info"])
+    assert _plans(*written).count("rangepartitioning(year, month, ticker, snapshot_date, 12)") == 2
+    for name in ("stg_company_info", "int_company_metrics"):
+        assert_rows(lake[name].file_statistics().drop("files"), [(2026, 2, 3), (2026, 3, 3)])

@@ -179,10 +179,13 @@ class Table:
         rows = self._scan(folder for folder, at in calendar.items() if at == last)
         return rows.agg(F.max(self.partitioning.column).cast("string")).first()[0]
 
-    def replace(self, rows: DataFrame, based_on: Version | None = None, gather: bool = True) -> None:
-        """Replace the whole table, provided that it is still at the version ``based_on``, if one is given."""
+    def replace(self, rows: DataFrame, based_on: Version | None = None, gather: bool = True, tasks: int = 1) -> None:
+        """Replace the whole table, provided that it is still at the version ``based_on``, if one is given.
+
+        With several ``tasks``, each gathers an equal number of rows, however well they compress.
+        """
         version = based_on or self.version()
-        self._write(self._declared(rows), version, instead_of=version.folders, gather=gather)
+        self._write(self._declared(rows), version, instead_of=version.folders, gather=gather, tasks=tasks)
 
     def append(self, rows: DataFrame, separate_by: Column | None = None, gather: bool = True) -> None:
         """Add rows that replace nothing; as one load per value of ``separate_by``, if given."""
@@ -302,6 +305,7 @@ class Table:
         separate_by: Column | None = None,
         suffix: str = "",
         gather: bool = True,
+        tasks: int = 1,
     ) -> None:
         """Write rows as a new load and commit it. Rebalancing spreads a hot partition over several tasks."""
         load = f"{version.number + 1:06d}-{uuid.uuid4().hex[:8]}{suffix}"
@@ -310,7 +314,9 @@ class Table:
             target = self.root.path
             folder_keys = {LOAD: F.concat(F.lit(f"{load}-"), separate_by.cast("string")), **folder_keys}
         rows = rows.withColumns(folder_keys)
-        if folder_keys and gather:
+        if gather and tasks > 1:
+            rows = rows.repartitionByRange(tasks, *folder_keys, *self.keys)
+        elif gather and folder_keys:
             rows = rows.hint("rebalance", *folder_keys)
         rows.sortWithinPartitions(*folder_keys, *self.keys).write.parquet(target, "append", list(folder_keys), "zstd")
         folders = sorted({*version.folders, *self._find_folders(f"{load}*")}.difference(instead_of))

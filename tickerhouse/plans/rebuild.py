@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from tickerhouse.lake.layout import BRONZE_DOMAINS, Lake
 from tickerhouse.models import company, financials, news, prices
 from tickerhouse.models.warehouse import Warehouse
+from tickerhouse.operators.sizing import task_count
 from tickerhouse.plans.refresh import replace_scores
 from tickerhouse.runtime import run_together
 from tickerhouse.sources.raw import RawTables
@@ -22,8 +23,10 @@ def _rebuild_prices(lake: Lake, full: Warehouse | None) -> None:
 
 def _rebuild_companies(lake: Lake, full: Warehouse | None) -> None:
     snapshots, metrics = lake["stg_company_info"], lake["int_company_metrics"]
-    snapshots.replace(full.snapshots() if full else company.stage_snapshots(lake["company_info"].read()))
-    metrics.replace(company.in_percent(snapshots.read()))
+    source = full.raw.read("company_info") if full else lake["company_info"].read()
+    tasks = task_count(source.count(), wide=True)
+    snapshots.replace(full.snapshots() if full else company.stage_snapshots(source), tasks=tasks)
+    metrics.replace(company.in_percent(snapshots.read()), tasks=tasks)
     lake["mart_company"].replace(company.newest_metrics(metrics.read()))
 
 
