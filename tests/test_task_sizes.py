@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.records import bar, entry, filing, snapshot
-from tests.support import assert_matches_sql, assert_rows, physical_plan, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, on, physical_plan, write_tables
 from tickerhouse.learning.sentiment import labelled_articles
+from tickerhouse.models.company import newest_metrics
 from tickerhouse.models.queries import stage_news
 from tickerhouse.operators import sizing
+from tickerhouse.plans.queries import rebuild_warehouse
 from tickerhouse.plans.rebuild import rebuild
 from tickerhouse.portable_sql import load_sql
 from tickerhouse.sources.raw import RawTables
@@ -58,3 +60,17 @@ def test_daily_company_tables_are_written_in_tasks_sized_by_their_rows(spark, la
     assert _plans(*written).count("rangepartitioning(year, month, ticker, snapshot_date, 12)") == 2
     for name in ("stg_company_info", "int_company_metrics"):
         assert_rows(lake[name].file_statistics().drop("files"), [(2026, 2, 3), (2026, 3, 3)])
+
+
+def test_line_items_are_rebuilt_in_tasks_sized_by_their_lines(spark, large_dir, written):
+    assert_matches_sql(rebuild_warehouse(spark, large_dir), load_sql("rebuild_warehouse"), large_dir)
+    assert "hashpartitioning(ticker, fiscal_year, statement, label, 48)" in _plans(*written)
+
+
+def test_older_metrics_are_left_out_before_any_sort(spark):
+    newest = [("A", on("2026-03-03"), None), (None, on("2026-03-02"), "no ticker"), ("B", None, "no day")]
+    older = [("A", on("2026-03-02"), "old"), ("A", None, "old"), (None, on("2026-03-01"), "old")]
+    rows = newest_metrics(frame(spark, "ticker string, snapshot_date date, description string", older + newest * 2))
+    operators = _plans(rows).partition("\n\n")[0]
+    assert "LeftSemi" in operators.rpartition("Sort ")[2]
+    assert_rows(rows, newest)

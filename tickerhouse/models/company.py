@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerhouse.functions.dates import fetch_date
 from tickerhouse.functions.numbers import whole_number
 from tickerhouse.operators.history import versions
-from tickerhouse.operators.relational import latest_per_key
+from tickerhouse.operators.relational import latest_per_key, matching_few
 
 SNAPSHOT_KEY = ("ticker", "snapshot_date")
 # The descriptive columns whose changes open a new version in the company history.
@@ -68,8 +68,12 @@ def in_percent(staged: DataFrame) -> DataFrame:
 
 
 def newest_metrics(metrics: DataFrame) -> DataFrame:
-    """Every ticker's newest daily row; its nulls are not filled from older ones."""
-    return latest_per_key(metrics, ["ticker"], ["snapshot_date"])
+    """Every ticker's newest daily row; its nulls are not filled from older ones.
+
+    The newest days are found from the keys alone, so that older rows are not sorted with their descriptions.
+    """
+    newest = metrics.groupBy("ticker").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return latest_per_key(matching_few(metrics, newest, SNAPSHOT_KEY), ["ticker"], ["snapshot_date"])
 
 
 def history(staged: DataFrame) -> DataFrame:

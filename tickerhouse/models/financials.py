@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerhouse.functions.dates import fiscal_year, period_end, period_year
 from tickerhouse.functions.numbers import nan_as_null
 from tickerhouse.operators.relational import first_per_key, latest_per_key, matching, pivot_greatest, where_computable
-from tickerhouse.operators.sizing import spread
+from tickerhouse.operators.sizing import spread, task_count
 
 STATEMENTS = ("income", "balance", "cash")
 LINE_KEY = ("ticker", "fetched_at", "statement", "line_no")
@@ -162,7 +162,10 @@ def measure_cells(cells: DataFrame) -> DataFrame:
 
 def current_line_items(lines: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
     """``line_items`` straight from the raw lines of any number of fetches; see ``competing_cells`` for ``labels``."""
-    return line_items(of_newest_fetch(last_reported(competing_cells(lines, labels))))
+    cells = of_newest_fetch(last_reported(competing_cells(lines, labels)))
+    if labels is None:
+        cells = spread(cells, ITEM_KEY, task_count(lines.count(), wide=True))
+    return line_items(cells)
 
 
 def free_cash_flow() -> Column:
