@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.records import bar, entry, filing, snapshot
 from tests.support import assert_matches_sql, assert_rows, frame, on, physical_plan, write_tables
+from tickerhouse.lake.queries import publish_bronze_views
 from tickerhouse.learning.sentiment import labelled_articles
 from tickerhouse.models.company import newest_metrics
 from tickerhouse.models.queries import stage_news
@@ -84,3 +85,14 @@ def test_repeated_keys_are_sought_in_tasks_sized_by_the_table(spark, large_dir):
         assert "hashpartitioning(ticker, trade_date, 12)" in _plans(rows)
     assert_rows(report.where("failures > 0").select("assertion", "failures"), [("unique", 3)])
     assert_rows(offenders.select("assertion", "ticker"), [("unique", ticker) for ticker in "ABC"])
+
+
+def test_bronze_is_landed_in_tasks_sized_by_the_raw_rows(spark, large_dir, written):
+    assert_matches_sql(publish_bronze_views(spark, large_dir), load_sql("publish_bronze_views"), large_dir)
+    last_shuffles = {re.findall(r"hashpartitioning\((.*?)\)", _plans(rows))[-1] for rows in written}
+    assert last_shuffles == {
+        "ticker, trade_date, 12",
+        "ticker, snapshot_date, 12",
+        "ticker, statement, 48",
+        "ticker, publish_day, article_id, 12",
+    }

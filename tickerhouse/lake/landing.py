@@ -1,4 +1,7 @@
-"""Land raw rows in bronze. The latest fetch always wins, so a load may be repeated or arrive out of order."""
+"""Land raw rows in bronze. The latest fetch always wins, so a load may be repeated or arrive out of order.
+
+A task holds the rows that it settles and writes, so a large load names the least number of ``tasks`` to share them.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,15 @@ from tickerhouse.functions.dates import fetch_date, time_literal
 from tickerhouse.lake.layout import Lake
 from tickerhouse.lake.table import Table
 from tickerhouse.models import company, financials, news, prices
+from tickerhouse.operators.sizing import spread, task_count
 from tickerhouse.sources.payloads import with_fields
+from tickerhouse.sources.raw import RawTables
 
 
-def land_bars(lake: Lake, bars: DataFrame) -> None:
+def land_bars(lake: Lake, bars: DataFrame, tasks: int = 1) -> None:
     """Replace the ticker-days that ``bars`` deliver again, and keep all others."""
     table = lake["stock_prices"]
-    table.upsert(bars.withColumns(table.partitioning.values()), gather=False)
+    table.upsert(spread(bars, prices.BAR_KEY, tasks).withColumns(table.partitioning.values()), gather=False)
 
 
 def append_bars(lake: Lake, bars: DataFrame) -> None:
@@ -30,9 +35,9 @@ def compact_bars(lake: Lake) -> None:
     lake["stock_prices"].compact(prices.current_bars)
 
 
-def land_snapshots(lake: Lake, info: DataFrame) -> None:
+def land_snapshots(lake: Lake, info: DataFrame, tasks: int = 1) -> None:
     """Keep one company snapshot per ticker and day of fetching."""
-    lake["company_info"].upsert(company.with_snapshot_date(info), gather=False)
+    lake["company_info"].upsert(spread(company.with_snapshot_date(info), company.SNAPSHOT_KEY, tasks), gather=False)
 
 
 def land_payloads(lake: Lake, payloads: DataFrame) -> None:
@@ -48,14 +53,29 @@ def merge_lines(table: Table, lines: DataFrame, tasks: int = 1) -> None:
     table.upsert(financials.cells_by_statement(lines, tasks), gather=False)
 
 
-def land_lines(lake: Lake, lines: DataFrame) -> None:
+def land_lines(lake: Lake, lines: DataFrame, tasks: int = 1) -> None:
     """``merge_lines`` into bronze financials."""
-    merge_lines(lake["financials"], lines)
+    merge_lines(lake["financials"], lines, tasks)
 
 
-def land_entries(lake: Lake, entries: DataFrame) -> None:
+def land_entries(lake: Lake, entries: DataFrame, tasks: int = 1) -> None:
     """Merge the feed entries that have a readable time into their publish days; the last arrival wins."""
-    lake["news"].upsert(news.dated_entries(news.last_arrivals(entries)), gather=False)
+    lake["news"].upsert(spread(news.dated_entries(news.last_arrivals(entries)), news.DAY_KEY, tasks), gather=False)
+
+
+# How each raw table is landed, and whether its rows are wide.
+RAW_LANDINGS = {
+    "price_bars": (land_bars, False),
+    "company_info": (land_snapshots, True),
+    "statement_lines": (land_lines, True),
+    "news_entries": (land_entries, False),
+}
+
+
+def land_raw(lake: Lake, raw: RawTables, name: str) -> None:
+    """Land the fetches of one raw table, in as many tasks as their rows need."""
+    (land, wide), rows = RAW_LANDINGS[name], raw.read(name)
+    land(lake, rows, task_count(rows.count(), wide))
 
 
 def quarantine(lake: Lake, source: str, rejected: DataFrame, now: datetime) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def land_prices(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]
     """Bronze prices after successive loads, each replacing the ticker-days it delivers again."""
     lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        landing.land_bars(lake, load.read("price_bars"))
+        landing.land_raw(lake, load, "price_bars")
     return lake["stock_prices"].read().select(*prices.BAR_KEY, *prices.BAR_VALUES)
 
 
@@ -33,7 +34,7 @@ def land_company(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]
     """Bronze company snapshots after successive loads: the last fetch of each ticker and day, with all fields."""
     lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        landing.land_snapshots(lake, load.read("company_info"))
+        landing.land_raw(lake, load, "company_info")
     return lake["company_info"].read()
 
 
@@ -50,7 +51,7 @@ def land_statements(spark: SparkSession, data_dir: str, cutoffs: Sequence[dateti
     """Bronze statement cells after successive loads, each replacing the statement years it covers."""
     lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        landing.land_lines(lake, load.read("statement_lines"))
+        landing.land_raw(lake, load, "statement_lines")
     table = lake["financials"]
     return table.read().select(*table.keys, "fetched_at", "label", "section", "confidence", "period", "value")
 
@@ -59,20 +60,14 @@ def land_news(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] =
     """Bronze news after successive loads of overlapping polls: the last arrival per article and publish day."""
     lake = scratch_lake(spark)
     for load in RawTables(spark, data_dir).split_at(cutoffs):
-        landing.land_entries(lake, load.read("news_entries"))
+        landing.land_raw(lake, load, "news_entries")
     return lake["news"].read().select(*news.DAY_KEY, "published_at", "title", "link", "summary", "source")
 
 
 def publish_bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all four bronze domains, publish them as SQL views, and show what each holds per ticker."""
     lake, raw = scratch_lake(spark), RawTables(spark, data_dir)
-    run_together(
-        spark,
-        lambda: landing.land_bars(lake, raw.read("price_bars")),
-        lambda: landing.land_snapshots(lake, raw.read("company_info")),
-        lambda: landing.land_lines(lake, raw.read("statement_lines")),
-        lambda: landing.land_entries(lake, raw.read("news_entries")),
-    )
+    run_together(spark, *[partial(landing.land_raw, lake, raw, name) for name in landing.RAW_LANDINGS])
     years = {
         "stock_prices": F.col("year"),
         "company_info": F.year("snapshot_date"),
