news_refresh_job: flag repeated links once per run

Symptom: Each run scanned the raw feed entries eight times and parsed every publish time twice to validate them.
Evidence: At 10 times sf0.1, the tally and the quarantine each read the 3.1 million entries twice, once just to pick out the same 21,000 rows whose link may repeat.
Fix: Those rows are picked out before any time is parsed, flagged once and written to the scratch folder, where the tally and the quarantine share them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1896 -> 1577 s, shuffle 5.13 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 4.99 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 7785 -> 6010 s, shuffle 35.14 -> 34.37 GB, spill 0.00 -> 0.00 GB, read 34.73 -> 29.42 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1979 -> 1545 s, shuffle 6.20 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 5.11 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from tickerhouse.functions.dates import fetch_date
-from tickerhouse.operators.relational import any_of, key_filter, names_where, sieve
+from tickerhouse.operators.relational import all_of, any_of, join_on_keys, key_filter, names_where, sieve
 from tickerhouse.quality.rules import MULTI_COLUMN, Rule, Suite
 from tickerhouse.runtime import materialize
 
@@ -41,7 +41,8 @@ def _with_repeats_flagged(rows: DataFrame, suite: Suite, rule: Rule) -> DataFram
     """Flag every row whose value also occurs on another row of its batch.
 
     Only a hash of each batch and value is shuffled; the values themselves are compared where hashes repeat.
-    All other rows stay where they lie.
+    Those few rows are flagged once and written out, so each use of the result scans ``rows`` only for the others,
+    which stay where they lie.
     """
     if not suite.row_keys:
         return rows.withColumn(_flag_name(rule), F.lit(False))
@@ -50,22 +51,28 @@ def _with_repeats_flagged(rows: DataFrame, suite: Suite, rule: Rule) -> DataFram
     hashed = rows.withColumn("_hash", F.xxhash64(*value_key))
 
     def repeated(candidates: DataFrame, keys: list[str]) -> DataFrame:
-        filled = candidates.where(F.col(rule.checked_column).isNotNull())
+        filled = candidates.where(all_of(F.col(key).isNotNull() for key in value_key))
         return filled.groupBy(*keys).agg(on_several_rows).where(offending(rule))
 
     hashes = materialize(key_filter(repeated(hashed, ["_hash"]), ["_hash"]), "repeated-hashes")
-    suspects, others = sieve(hashed, hashes, ["_hash"]), sieve(hashed, hashes, ["_hash"], "left_anti")
-    compared = suspects.join(materialize(repeated(suspects, value_key), "repeats"), value_key, "left")
-    flagged = compared.unionByName(others, allowMissingColumns=True).drop("_hash")
+    suspects = materialize(sieve(hashed, hashes, ["_hash"]).drop("_hash"), "suspects")
+    compared = materialize(join_on_keys(suspects, repeated(suspects, value_key), value_key, "left"), "repeats")
+    others = sieve(hashed, hashes, ["_hash"], "left_anti").drop("_hash")
+    flagged = compared.unionByName(others, allowMissingColumns=True)
     return flagged.withColumn(_flag_name(rule), offending(rule).isNotNull())
 
 
-def flag_rows(suite: Suite, rows: DataFrame) -> DataFrame:
-    """Add a boolean column per rule."""
+def flag_rows(suite: Suite, rows: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Add a boolean column per rule, and the columns that ``parse`` derives.
+
+    Repeats are sought before any parsing, unless their rule needs a parsed column.
+    """
     for rule in suite.rules:
         if rule.kind == "unique":
-            rows = _with_repeats_flagged(rows, suite, rule)
-    return rows.withColumns({_flag_name(rule): rule.row_offends() for rule in suite.rules if rule.kind != "unique"})
+            needs_parsing = not {*suite.keys, rule.checked_column}.issubset(rows.columns)
+            rows = _with_repeats_flagged(parse(rows) if needs_parsing else rows, suite, rule)
+    flags = {_flag_name(rule): rule.row_offends() for rule in suite.rules if rule.kind != "unique"}
+    return parse(rows).withColumns(flags)
 
 
 def _with_age(suite: Suite, batches: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ class NewsCheck:
     def __init__(self, entries: DataFrame, suite: Suite | None = None) -> None:
         self.suite = suite or declared_suites()["news"]
         self.entries = entries
-        self.rows = flag_rows(self.suite, with_publish_time(entries))
+        self.rows = flag_rows(self.suite, entries, parse=with_publish_time)
         self.batches = tally(self.suite, self.rows)
 
     def rejected(self) -> DataFrame:
