@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -72,9 +71,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` prints, without going through the standard output that concurrent writes share."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:

@@ -160,9 +160,16 @@ def measure_cells(cells: DataFrame) -> DataFrame:
     return without_resends(_blank_other_labels(narrow, MEASURE_LABELS))
 
 
-def current_line_items(lines: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
-    """``line_items`` straight from the raw lines of any number of fetches; see ``competing_cells`` for ``labels``."""
-    cells = of_newest_fetch(last_reported(competing_cells(lines, labels)))
+def current_line_items(
+    lines: DataFrame, labels: Mapping[str, str] | None = None, only_with_ticker: bool = False
+) -> DataFrame:
+    """``line_items`` straight from the raw lines of any number of fetches; see ``competing_cells`` for ``labels``.
+
+    ``only_with_ticker`` is for items that will be joined on their ticker. Spark would add that filter itself, but
+    to just one side of ``of_newest_fetch``, and the two sides could then no longer share a scan and a shuffle.
+    """
+    reported = last_reported(competing_cells(lines, labels))
+    cells = of_newest_fetch(reported.where(F.col("ticker").isNotNull()) if only_with_ticker else reported)
     if labels is None:
         cells = spread(cells, ITEM_KEY, task_count(lines.count(), wide=True))
     return line_items(cells)

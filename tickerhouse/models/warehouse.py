@@ -39,8 +39,8 @@ class Warehouse:
         newest = latest_per_key(self.raw.read("company_info"), ["ticker"])
         return company.in_percent(company.stage_snapshots(company.with_snapshot_date(newest), *also))
 
-    def line_items(self, labels: Mapping[str, str] | None = None) -> DataFrame:
-        return financials.current_line_items(self.raw.read("statement_lines"), labels)
+    def line_items(self, labels: Mapping[str, str] | None = None, only_with_ticker: bool = False) -> DataFrame:
+        return financials.current_line_items(self.raw.read("statement_lines"), labels, only_with_ticker)
 
     def years(self, extra_labels: Mapping[str, str] | None = None) -> DataFrame:
         return financials.yearly_financials(self.raw.read("statement_lines"), extra_labels)
@@ -56,6 +56,7 @@ class Warehouse:
         """The ``articles`` that have an id, ready to be grouped by it."""
         return news.identified_articles(self.raw.read("news_entries"))
 
-    def scored_companies(self, *also: str) -> DataFrame:
-        cash_flows = financials.pivot(self.line_items(financials.CASH_FLOW_LABELS))
-        return health.scored_companies(self.companies(*also), cash_flows)
+    def scored_companies(self, *also: str, companies: DataFrame | None = None) -> DataFrame:
+        """The companies with their scores; a caller that has stored the ``companies`` can pass them in."""
+        cash_flows = financials.pivot(self.line_items(financials.CASH_FLOW_LABELS, only_with_ticker=True))
+        return health.scored_companies(self.companies(*also) if companies is None else companies, cash_flows)

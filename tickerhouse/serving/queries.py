@@ -67,13 +67,21 @@ def health_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.explain_health(Warehouse.of(spark, data_dir).scored_companies())
 
 
+def _build_company_tables(lake: Lake, warehouse: Warehouse) -> None:
+    """The newest snapshots are chosen once; the scores and the chart take them from the stored company table."""
+    lake["mart_company"].replace(warehouse.companies())
+    companies = lake["mart_company"].read()
+    run_together(
+        lake.spark,
+        lambda: lake["mart_health_score"].replace(warehouse.scored_companies(companies=companies)),
+        lambda: lake["mart_price_history"].replace(gold.price_chart(warehouse.prices(), companies), gather=False),
+    )
+
+
 def _build_gold(lake: Lake, warehouse: Warehouse) -> None:
-    chart = gold.price_chart(warehouse.prices(), warehouse.companies())
     run_together(
         lake.spark,
-        lambda: lake["mart_company"].replace(warehouse.companies()),
-        lambda: lake["mart_health_score"].replace(warehouse.scored_companies()),
-        lambda: lake["mart_price_history"].replace(chart, gather=False),
+        lambda: _build_company_tables(lake, warehouse),
         lambda: lake["mart_news"].replace(gold.distinct_articles(warehouse.identified_articles()), gather=False),
     )
 
